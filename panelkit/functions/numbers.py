@@ -67,12 +67,6 @@ def percent_label(percent: Column) -> Column:
     return format_fixed(percent, digits=5, suffix="%")
 
 
-def median_of_sorted(values: Column) -> Column:
-    """The median of a sorted, non-empty array."""
-    size = F.size(values)
-    return (values[F.shiftright(size - 1, 1)].cast("double") + values[F.shiftright(size, 1)]) / 2
-
-
 def _finite(text: Column) -> Column:
     value = text.try_cast("double")
     return F.when(F.abs(value) < float("inf"), value)

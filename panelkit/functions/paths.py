@@ -24,8 +24,11 @@ def file_stem(path: Column) -> Column:
 
 def file_date(path: Column) -> Column:
     """The report date of a file named ``MM-dd-yyyy.csv``; null for any other name."""
-    # Slicing bytes takes constant time, whereas slicing text counts its characters first.
-    raw = path.cast("binary")
-    year, month_day = F.substring(raw, -8, 4).cast("string"), F.substring(raw, -14, 5).cast("string")
-    well_named = matches(file_name(path), rf"\d\d-\d\d-{YEAR}\.csv")
-    return F.when(well_named, F.concat_ws("-", year, month_day).try_cast("date"))
+    well_named = matches(_from_end(path, 15, 15), rf"/?\d\d-\d\d-{YEAR}\.csv")
+    year_first = F.concat_ws("-", _from_end(path, 8, 4), _from_end(path, 14, 5))
+    return F.when(well_named, year_first.try_cast("date"))
+
+
+def _from_end(text: Column, offset: int, length: int) -> Column:
+    """Slice by bytes, which takes constant time; slicing text would count its characters first."""
+    return F.substring(text.cast("binary"), -offset, length).cast("string")

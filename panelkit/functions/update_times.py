@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 from panelkit.functions.dates import YEAR
 from panelkit.functions.text import matches
 
-# M/d/yy H:m, M/d/yyyy H:m, and ISO 8601 with optional seconds, fraction and offset.
-_CLOCK = r"((?:[01]?\d|2[0-3]):[0-5]?\d)"
-_SHORT_YEAR = rf"(\d\d?)/(\d\d?)/(\d\d) {_CLOCK}"
-_LONG_YEAR = rf"(\d\d?)/(\d\d?)/({YEAR}) {_CLOCK}"
-_ISO_LOCAL = YEAR + r"-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?"
-_ISO = rf"({_ISO_LOCAL})(?:Z|[+-]\d\d:\d\d)?"
+# H:m, and the clock of ISO 8601 with its optional seconds, fraction and offset.
+_LOOSE_CLOCK = r"(?:[01]\d|2[0-3]|\d):[0-5]?\d"
+_ISO_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?"
+_OFFSET = r"(?:Z|[+-]\d\d:\d\d)?"
+
+# M/d/yy H:m, M/d/yyyy H:m and yyyy-MM-ddTHH:mm.
+_SHORT_YEAR = rf"(\d\d?)/(\d\d?)/(\d\d) ({_LOOSE_CLOCK})"
+_LONG_YEAR = rf"(\d\d?)/(\d\d?)/({YEAR}) ({_LOOSE_CLOCK})"
+_ISO = rf"({YEAR}-\d\d-\d\dT{_ISO_CLOCK}){_OFFSET}"
+
+# The usual spellings of a day that every month has, which are known to be sound without parsing.
+_SURELY_SOUND = (
+    rf"20\d\d-(?:0[1-9]|1[0-2])-(?:1\d|2[0-8]|0[1-9])T{_ISO_CLOCK}{_OFFSET}"
+    rf"|(?:[1-9]|1[0-2])/(?:1\d|2[0-8]|[1-9])/(?:\d\d|20\d\d) {_LOOSE_CLOCK}"
+)
 
 
 def parse_update_time(text: Column) -> Column:
@@ -34,7 +43,7 @@ def parse_update_time(text: Column) -> Column:
 
 def is_bad_update_time(text: Column) -> Column:
     """Whether there is text that is no time. A missing time is not a bad one."""
-    return text.isNotNull() & parse_update_time(text).isNull()
+    return text.isNotNull() & ~matches(text, _SURELY_SOUND) & parse_update_time(text).isNull()
 
 
 def update_time_format(text: Column) -> Column:

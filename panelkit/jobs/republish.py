@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.columns import PANEL_KEY
-from panelkit.jobs.intake import checked_panel
+from panelkit.jobs.intake import checked_totals
 from panelkit.operators.documents import PANEL_SCHEMA
+from panelkit.operators.panel import date_axis, delta_panel
 from panelkit.operators.revisions import current_rows
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.tables import KeyedTable
@@ -29,7 +30,8 @@ class Republisher:
         """Upsert the reports' delta panel, all or nothing. False if that run is already in."""
         if self.store.latest().includes(run_no):
             return False
-        panel = checked_panel(reports, self._aliases, self.quarantine(run_no))
+        totals = checked_totals(reports, self._aliases, self.quarantine(run_no))
+        panel = delta_panel(totals, axis=date_axis(totals))
         return self.store.upsert(panel.withColumn("run_no", F.lit(run_no)), step=run_no)
 
     def refresh(self, reports: DataFrame, revisions: DataFrame, run_no: int) -> bool:

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from panelkit.functions.ids import export_id
-from panelkit.jobs.intake import checked_panel
+from panelkit.jobs.intake import checked_totals
 from panelkit.operators.documents import to_documents, to_export
+from panelkit.operators.panel import date_axis, delta_panel, panel_size
 from panelkit.sinks.bulk import DEFAULT_INDEX, write_bulk_files
-from panelkit.sinks.csv_files import export_csv
+from panelkit.sinks.csv_files import default_files, write_csv
 from panelkit.sinks.documents import document_target
 from panelkit.sources.aliases import Aliases
 from panelkit.sources.report_files import read_report_files
@@ -47,9 +48,11 @@ def run_snapshot(
     if sink not in SINKS:
         raise ValueError(f"sink must be one of {', '.join(SINKS)}, not {sink!r}")
 
-    panel = checked_panel(read_report_files(spark, source), aliases or Aliases.of(spark), quarantine)
+    reports = read_report_files(spark, source)
+    totals = checked_totals(reports, aliases or Aliases.of(spark), quarantine)
+    panel = delta_panel(totals, axis=date_axis(totals))
     if sink == "csv":
-        export_csv(to_export(panel), target, files, options)
+        write_csv(to_export(panel), target, files or default_files(panel_size(totals)), options)
         return
 
     documents = to_documents(panel, export_id() if short_ids else None)

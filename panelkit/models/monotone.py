@@ -19,7 +19,7 @@ def repair_totals(documents: DataFrame) -> DataFrame:
     """
     totals = F.col("points.total_confirmed")
     falling = F.when(totals != F.sort_array(totals), totals)
-    pooled = F.arrow_udf(_pool_each, "array<double>", F.ArrowUDFType.SCALAR)(falling)
+    pooled = F.arrow_udf(_pool_each, "array<double>")(falling)
     series = case_series(documents).withColumn("fit", F.coalesce(pooled, totals.cast("array<double>")))
 
     rows = series.select("*", F.posexplode("points").alias("index", "point"))

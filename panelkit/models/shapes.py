@@ -2,58 +2,88 @@
 
 from __future__ import annotations
 
-from math import ceil
+from operator import add
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, PLACE
+from panelkit.functions.arrays import array_literal
 from panelkit.operators.panel import latest_date
-from panelkit.operators.rows import first_rows
+from panelkit.operators.rows import number_rows
 from panelkit.operators.series import levels
-from panelkit.storage.scratch import materialize
 
 SHAPE_WEEKS = 12
-PLACES_PER_TASK = 200_000
+MAX_ITERATIONS = 100
+# Clustering stops once no more than this share of the places would change cluster.
+SETTLED_SHARE = 0.02
+
+# Tasks add up their partial sums in no fixed order; this many digits are safe from that.
+_MEAN_DIGITS = 12
+
+Means = dict[int, list[float]]
 
 
 def curve_shapes(documents: DataFrame, min_level: int = 100) -> DataFrame:
-    """Each sizeable place's ``shape``: the share of its final level reached 1 to 12 weeks earlier."""
+    """Each sizeable place's ``shape``: its level 1 to 12 weeks ago as a share of the final one."""
     aged = documents.withColumn("age", F.datediff(latest_date(documents), DATE))
     weekly = levels(F.col("age"), [7 * weeks for weeks in range(SHAPE_WEEKS + 1)])
     places = aged.groupBy(*PLACE).agg(weekly.alias("levels"))
-    final, *earlier = (F.col("levels")[weeks] for weeks in range(SHAPE_WEEKS + 1))
-    shape = F.array(*[F.try_divide(level, final) for level in earlier])
+    final = F.col("levels")[0]
+    shape = F.transform(F.slice("levels", 2, SHAPE_WEEKS), lambda level: F.try_divide(level, final))
     sizeable = places.where(final >= min_level)
     return sizeable.select(*PLACE, final.alias("final_level"), shape.alias("shape"))
 
 
-def cluster_shapes(documents: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
+def cluster_shapes(documents: DataFrame, clusters: int = 5) -> DataFrame:
     """Group the shapes by k-means. Cluster 0 holds the earliest outbreaks and the last the latest.
 
     ``distance`` is how far a place's shape lies from the mean shape of its cluster.
+
+    The search starts from equally large groups of early to late places. MLlib cannot be given a
+    start, and its random one changes with the partitioning; this one depends on the data alone, and
+    every iteration can only improve on it.
     """
-    shapes = materialize(curve_shapes(documents))
-    places = shapes.count()
-    if not places:
-        return shapes.drop("shape").withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-
-    # The seeding samples partition by partition, so the layout is made to depend on the data alone.
-    laid_out = shapes.repartition(ceil(places / PLACES_PER_TASK), *PLACE).sortWithinPartitions(*PLACE)
-    features = array_to_vector(F.col("shape"))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=2e-3).fit(laid_out.withColumn("features", features))
-    members = model.transform(shapes.withColumn("features", features))
-
-    mean_shape = F.array(*[F.avg(F.col("shape")[week]) for week in range(SHAPE_WEEKS)])
-    means = members.groupBy("prediction").agg(mean_shape.alias("mean"))
-    earliness = F.aggregate("mean", F.lit(0.0), lambda total, share: total + share)
-    numbered = first_rows(means, [earliness.desc(), "prediction"], clusters)
-    squares = sum((F.col("shape")[week] - F.col("mean")[week]) ** 2 for week in range(SHAPE_WEEKS))
-    return members.join(F.broadcast(numbered), "prediction").select(
-        *PLACE,
-        "final_level",
-        (F.col("row_no") - 1).alias("cluster_no"),
-        F.sqrt(squares).alias("distance"),
+    earliest_first = F.aggregate("shape", F.lit(0.0), add).desc()
+    shapes = number_rows(curve_shapes(documents), [earliest_first, *PLACE])
+    places = max(shapes.count(), 1)
+
+    cluster = ((F.col("row_no") - 1) * clusters / places).cast("int")
+    means, _ = _summarize(shapes, cluster, cluster)
+    for _ in range(MAX_ITERATIONS):
+        nearest = _nearest(means)
+        new_means, moved = _summarize(shapes, nearest, cluster)
+        if moved <= SETTLED_SHARE * places:
+            break
+        cluster, means = nearest, new_means
+
+    in_order = sorted(means, key=lambda number: (-sum(means[number]), number))
+    position = F.array_position(array_literal(in_order, "int"), cluster)
+    members = shapes.withColumn("cluster_no", (position - 1).cast("int"))
+    centres = array_literal(map(means.get, in_order), "array<double>")
+    distance = F.sqrt(_squared_distance(F.get(centres, "cluster_no")))
+    return members.select(*PLACE, "final_level", "cluster_no", distance.alias("distance"))
+
+
+def _summarize(shapes: DataFrame, cluster: Column, previous: Column) -> tuple[Means, int]:
+    """The mean shape of each cluster, and how many places are not in their previous one."""
+    averages = [f"round(avg(shape[{week}]), {_MEAN_DIGITS})" for week in range(SHAPE_WEEKS)]
+    mean = F.expr(f"array({', '.join(averages)})")
+    assigned = shapes.select("shape", cluster.alias("cluster"), previous.alias("previous"))
+    moved = F.count_if(F.col("cluster") != F.col("previous"))
+    rows = sorted(assigned.groupBy("cluster").agg(mean, moved).collect())
+    return {number: mean for number, mean, _ in rows}, sum(moved for _, _, moved in rows)
+
+
+def _nearest(means: Means) -> Column:
+    centres = array_literal(means.values(), "array<double>")
+    numbers = array_literal(means, "int")
+    options = F.zip_with(
+        centres, numbers, lambda centre, n: F.struct(_squared_distance(centre), n.alias("number"))
     )
+    return F.array_min(options)["number"]
+
+
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("shape", centre, lambda a, b: (a - b) * (a - b))
+    return F.aggregate(squares, F.lit(0.0), add)

@@ -26,7 +26,7 @@ def fit_waves(documents: DataFrame, min_days: int = 21) -> DataFrame:
     little about its final size; a midpoint past its last day shows that.
     """
     series = case_series(documents).where(F.size("points") >= min_days)
-    fit_each = F.arrow_udf(_fit_each, "array<double>", F.ArrowUDFType.SCALAR)
+    fit_each = F.arrow_udf(_fit_each, "array<double>")
     fitted = series.withColumn("fit", fit_each(f"points.{DATE}", "points.total_confirmed"))
     return fitted.select(
         *PLACE,

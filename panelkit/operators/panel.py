@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelkit.columns import COUNTS, DATE, MEASURES, PLACE
+from panelkit.functions.arrays import array_literal
 from panelkit.functions.numbers import sum_or_zero
 from panelkit.operators.cleanse import default_counts
 from panelkit.storage.scratch import materialize
@@ -46,7 +46,7 @@ def report_dates(rows: DataFrame) -> list[date]:
 
 def axis_of(dates: Iterable[date]) -> Column:
     """A date axis of the given dates."""
-    return F.from_json(F.lit(json.dumps(sorted(dates), default=str)), "array<date>")
+    return array_literal(sorted(dates), "date")
 
 
 def on_dates(dates: Iterable[date]) -> Column:
@@ -60,6 +60,11 @@ def latest_date(rows: DataFrame) -> Column:
     return rows.agg(F.max(DATE)).scalar()
 
 
+def panel_size(totals: DataFrame) -> int:
+    """The number of rows in the dense panel of the totals, worked out without building it."""
+    return totals.agg(F.count_distinct(*PLACE) * F.size(date_axis(totals))).first()[0]
+
+
 def place_date_grid(reports: DataFrame) -> DataFrame:
     """Just the keys of the dense panel: every place of the reports on every one of their dates."""
     found = reports.groupingSets([PLACE, [DATE]], *PLACE, DATE).agg(F.grouping(DATE).alias("_place"))

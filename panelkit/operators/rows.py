@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.functions.arrays import array_literal
 from panelkit.storage.scratch import materialize
 
 _REPEAT_BLOCK = 10_000
@@ -37,7 +38,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row
     starts = accumulate((size for _, _, size in extents), initial=1)
     shifts = {index: start - serial for (index, serial, _), start in zip(extents, starts)}
     by_range = [shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)]
-    shift = F.from_json(F.lit(str(by_range)), "array<bigint>")[F.col("_range")]
+    shift = array_literal(by_range, "bigint")[F.col("_range")]
     return ranges.select((F.col("_serial") + shift).alias(name), *rows.columns)
 
 

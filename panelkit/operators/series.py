@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, PANEL_KEY, PLACE
-from panelkit.functions.numbers import median_of_sorted, rate_per
+from panelkit.functions.arrays import median_of_sorted
+from panelkit.functions.numbers import rate_per
 from panelkit.operators.population import with_population
 from panelkit.operators.rows import with_computed_once
 

@@ -1,5 +1,7 @@
 """Reading CSV files: by position, by header name, and with inferred types."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +56,7 @@ SELECT file_path, province_state, country_region, {sql.FILE_STEM} AS UpdatedDate
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived files stacked by header name, as text; null where a file lacks a column."""
-    rows = read_by_header(spark, restored_files(spark, data_dir), STACKED_COLUMNS)
-    return rows.withColumn("file_path", archived_path(F.col("file_path")))
+    return _stacked_files(spark, data_dir, STACKED_COLUMNS)
 
 
 _STACKED_CELLS = ", ".join(f'{sql.named_cell(name)} AS "{name}"' for name in STACKED_COLUMNS)
@@ -80,8 +81,7 @@ FROM ({UNION_BY_NAME_SQL})
 
 def header_aligned_cleanse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table for exploring the files: stacked by header name, tagged by file, places tidied."""
-    columns = (*tidy.SHORT_NAMES, *tidy.COUNT_NAMES)
-    stacked = read_by_header(spark, restored_files(spark, data_dir), columns)
+    stacked = _stacked_files(spark, data_dir, (*tidy.SHORT_NAMES, *tidy.COUNT_NAMES))
     return tidy.tidy_reports(stacked, read_table(spark, data_dir, "country_aliases"))
 
 
@@ -135,3 +135,8 @@ SELECT file_path, column_no, column_name,
     column_name IS NOT DISTINCT FROM {list(REPORT_HEADER)}[column_no] AS as_expected
 FROM contents GROUP BY file_path, column_no, column_name
 """
+
+
+def _stacked_files(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    rows = read_by_header(spark, restored_files(spark, data_dir), columns)
+    return rows.withColumn("file_path", archived_path(F.col("file_path")))

@@ -13,7 +13,7 @@ from panelkit.plans.inputs import restored_files, stored_documents
 from panelkit.plans.murmur_sql import with_export_id
 from panelkit.plans.panels import daily_deltas, entity_date_grid
 from panelkit.sinks.bulk import DEFAULT_INDEX, read_bulk_files, write_bulk_files
-from panelkit.sinks.csv_files import export_csv
+from panelkit.sinks.csv_files import default_files, write_csv
 from panelkit.sinks.documents import DocumentTable
 from panelkit.sources.csv_tables import read_export, reload_export
 from panelkit.sources.warehouse import read_aliases
@@ -86,9 +86,10 @@ KEYED_DOCUMENT_SINK_SQL = f"WITH {sql.PANEL} {_PUBLISHED_OVER_STORE}"
 
 
 def csv_single_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump the stored documents as an export of as few files as their size allows, and return it."""
+    """Dump the stored documents as an export, in one file if they fit one, and return it."""
     folder = scratch_folder(spark, "dump")
-    export_csv(to_export(stored_documents(spark, data_dir)), folder)
+    documents = stored_documents(spark, data_dir)
+    write_csv(to_export(documents), folder, default_files(documents.count()))
     return read_export(spark, folder)
 
 
@@ -102,7 +103,7 @@ def export_reload_job(spark: SparkSession, data_dir: str, files: int | None = No
     """
     folder = scratch_folder(spark, "reload")
     files = files or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    export_csv(to_export(daily_deltas(spark, data_dir)), folder, files)
+    write_csv(to_export(daily_deltas(spark, data_dir)), folder, files)
     return reload_export(spark, folder)
 
 

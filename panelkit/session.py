@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the hot keys of a join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reports compress so well that a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": str(256 << 10),
+    # One batch of a streaming job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark drop its own checkpoints once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows plan building down.

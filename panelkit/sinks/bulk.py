@@ -6,15 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from panelkit.operators.documents import DOCUMENT_SCHEMA, check_ids
-from panelkit.operators.rows import with_computed_once
 from panelkit.sinks.folders import replacing
 
 DEFAULT_INDEX = "deltas"
 DOCUMENTS_PER_FILE = 20_000
 
-_ACTION_SCHEMA = "index struct<_index: string, _id: string>"
+_LINE_SCHEMA = f"index struct<_index: string, _id: string>, {DOCUMENT_SCHEMA}"
 
 
 def write_bulk_files(
@@ -41,14 +41,17 @@ def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The query fails on an action whose id is not that of the document on the next line.
     """
-    two_lines = F.regexp_extract_all("value", F.lit(r"([^\n]+\n?[^\n]*)"))
-    pairs = spark.read.text(folder, wholetext=True).select(F.explode(two_lines).alias("pair"))
-    parsed = F.struct(
-        F.from_json(F.substring_index("pair", "\n", 1), _ACTION_SCHEMA)["index"].alias("address"),
-        F.from_json(F.substring_index("pair", "\n", -1), DOCUMENT_SCHEMA).alias("document"),
+    # Lines are paired within their file, which is small by construction and parsed in one go.
+    joined = F.replace(F.rtrim("value", F.lit("\n")), F.lit("\n"), F.lit(","))
+    as_array = F.concat(F.lit("["), joined, F.lit("]"))
+    lines = F.from_json(as_array, ArrayType(StructType.fromDDL(_LINE_SCHEMA)), {"mode": "FAILFAST"})
+    files = spark.read.text(folder, wholetext=True).select(lines.alias("lines"))
+
+    numbered = files.select("lines", F.posexplode_outer("lines").alias("number", "action"))
+    pairs = numbered.where(F.col("number").bitwiseAND(1) == 0).select(
+        "action.index.*", F.get("lines", F.col("number") + 1).dropFields("index").alias("document")
     )
-    requests = with_computed_once(pairs, "request", parsed).select("pair", "request.*")
-    agrees = F.col("address._id") == F.col("document.id").cast("string")
-    message = F.concat(F.lit("an action does not match its document: "), "pair")
-    checked = requests.where(F.assert_true(agrees, message).isNull())
-    return checked.select(F.col("address._index").alias("indexName"), "document.*")
+    agrees = F.col("_id") == F.col("document.id").cast("string")
+    message = F.format_string("action %s is followed by document %s", "_id", "document.id")
+    checked = pairs.where(F.assert_true(agrees, message).isNull())
+    return checked.select(F.col("_index").alias("indexName"), "document.*")

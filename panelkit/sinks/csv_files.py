@@ -3,44 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from math import ceil
 
 from pyspark.sql import DataFrame
 
 from panelkit.sinks.folders import replacing
-from panelkit.storage.scratch import materialize
+from panelkit.sources.dialect import HEADED_CSV
 
 ROWS_PER_FILE = 5_000_000
 
-# Left to itself, Spark trims cells and escapes quotes with a backslash.
-_RFC_4180 = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 
-
-def write_csv(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> None:
-    """Replace the folder with the rows as they are partitioned, in files of bounded length."""
-    settings = {**_RFC_4180, "maxRecordsPerFile": ROWS_PER_FILE, **(options or {})}
-    replacing(rows, folder).options(**settings).csv(folder)
-
-
-def export_csv(
+def write_csv(
     rows: DataFrame,
     folder: str,
     files: int | None = None,
     options: Mapping[str, str] | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Replace the folder with the given number of files.
+    """Replace the folder with that many ``files``; without a number, each task writes its own.
 
-    By default that is one file, and one more for every further ``rows_per_file``, so that a large
-    export never goes through a single task. The rows are shuffled into place, not coalesced, which
-    leaves the work before the write at full width.
+    Rows are shuffled into the chosen files, not coalesced, so the work before the write stays
+    parallel. A file is continued in another after `ROWS_PER_FILE` rows.
     """
-    if files is None:
-        rows = materialize(rows)
-        files = max(1, ceil(rows.count() / rows_per_file))
-    write_csv(rows.repartition(files), folder, {"maxRecordsPerFile": "0", **(options or {})})
+    if files is not None:
+        rows = rows.repartition(files)
+    settings = {**HEADED_CSV, "maxRecordsPerFile": ROWS_PER_FILE, **(options or {})}
+    replacing(rows, folder).options(**settings).csv(folder)
+
+
+def default_files(row_count: int) -> int | None:
+    """One file for an export that fits one. A larger one is never sent through a single task."""
+    return 1 if row_count <= ROWS_PER_FILE else None

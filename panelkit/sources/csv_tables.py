@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from panelkit.columns import COUNTS, DATE, PLACE
 from panelkit.operators.documents import EXPORT_SCHEMA, camel_case
+from panelkit.sources.dialect import HEADED_CSV
 from panelkit.sources.warehouse import SCHEMAS
 
 
@@ -51,4 +52,4 @@ def read_census(spark: SparkSession, path: str) -> DataFrame:
 
 def _reader(spark: SparkSession) -> DataFrameReader:
     # A quoted name may span lines, so each file is one task. The CSV sink bounds the file size.
-    return spark.read.options(header=True, escape='"', multiLine=True, pathGlobFilter="*.csv")
+    return spark.read.options(multiLine=True, pathGlobFilter="*.csv", **HEADED_CSV)

@@ -22,9 +22,10 @@ from panelkit.storage.filesystem import Location
 
 LINES_PER_PIECE = 1_000_000
 
-# What is percent-escaped in a path before it goes on disk: unusual characters, a name that would be
-# hidden, empty or climb out of the folder, and a slash that would make one file another's folder.
-_UNSAFE = re.compile(r"[^A-Za-z0-9 ()._/-]|(?:^|(?<=/))[._/]|(?<=\.csv)/")
+# Paths come from data, so they are percent-escaped before they go on disk. A mark then goes before
+# a name that would be empty, hidden or climb out of the folder, and after a folder named like a file.
+_MARK = "!"
+_NEEDS_MARK = re.compile(r"(?<=/)(?=[._/])|(?<=\.csv)(?=/)")
 
 
 def csv_lines(lines: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
 
 def archived_path(restored_path: Column) -> Column:
     """The path that a restored file has in the archive."""
-    return F.url_decode(restored_path)
+    return F.url_decode(F.replace(restored_path, F.lit(_MARK)))
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +79,7 @@ def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     filesystem, root = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root_uri), safe=":/@"))
     files = 0
     for target, chunks in groupby(_chunks(batches), key=itemgetter(0)):
-        escaped = _UNSAFE.sub(lambda found: "%" + found[0].encode().hex("%").upper(), target)
+        escaped = _NEEDS_MARK.sub(_MARK, quote(target, safe="/ ()"))
         parent = posixpath.dirname(f"{root}/{escaped}")
         draft = f"{parent}/.{uuid.uuid4().hex}"
         filesystem.create_dir(parent)

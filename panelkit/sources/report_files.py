@@ -14,6 +14,7 @@ from panelkit.functions.numbers import parse_int, parse_number
 from panelkit.functions.paths import file_date
 from panelkit.functions.text import header_names
 from panelkit.operators.rows import with_computed_once
+from panelkit.sources.dialect import HEADED_CSV
 from panelkit.storage.filesystem import Location
 from panelkit.storage.scratch import as_lookup, materialize
 
@@ -86,7 +87,7 @@ def _text_cells(
     reader: DataFrameReader | DataStreamReader, folder: str, names: Sequence[str]
 ) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in names])
-    return reader.schema(schema).options(header=True, escape='"', **_CSV_FILES).csv(folder)
+    return reader.schema(schema).options(**HEADED_CSV, **_CSV_FILES).csv(folder)
 
 
 def _typed_reports(

@@ -46,10 +46,14 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     both sides are shuffled afresh, the shape in which adaptive execution splits a hot key.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
-        return rows
-    rows = materialize(rows)
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > limit:
+        rows = materialize(rows)
+        size = _measured_bytes(rows)
+    return F.broadcast(rows) if size <= limit else rows
+
+
+def _measured_bytes(rows: DataFrame) -> int:
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
-    measured = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if measured <= limit else rows
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

@@ -169,7 +169,7 @@ class KeyedTable(CommittedTable):
     def _combine(self, segments: Sequence[str], whole: bool) -> DataFrame:
         rows = super()._combine(segments, whole)
         if len(segments) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            rows = rows.withColumn("_newest", F.max("_version").over(Window.partitionBy(*self.key)))
+            rows = rows.where(F.col("_version") == F.col("_newest")).drop("_newest")
         # A deletion must be kept for as long as an older segment may still hold its key.
         return rows.where(~F.col("_deleted")) if whole else rows
