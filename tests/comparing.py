@@ -35,12 +35,13 @@ def assert_same_rows(actual, expected) -> None:
     for got, wanted in zip(actual, expected):
         same = got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted)))
         assert same, f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same column names and types in the same order, and the same rows."""
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    got, wanted = ([(f.name, f.type) for f in table.schema] for table in (actual, expected))
+    assert got == wanted, f"got columns {got}, expected {wanted}"
     assert_same_rows(actual, expected)
 
 
