@@ -12,3 +12,4 @@ COUNTS = tuple(name for pair in zip(TOTALS, INCREMENTS) for name in pair)
 RAW_PLACE = ("province_state", "country_region")
 POINT = ("latitude", "longitude")
 REPORT_CELLS = (*RAW_PLACE, "last_update", *MEASURES, *POINT)
+REJECT_COLUMNS = ("file_path", *REPORT_CELLS, "reason")

@@ -38,7 +38,7 @@ def parse_feed_count(text: Column) -> Column:
 
 def parse_leading_number(text: Column) -> Column:
     """The number that opens the text, so 12.5 for ``12.5N``; 0 if there is none."""
-    return F.coalesce(_finite(F.regexp_extract(text, rf"\A *({NUMBER})", 1)), F.lit(0.0))
+    return F.coalesce(_finite(F.regexp_substr(text, F.lit(rf"\A *{NUMBER}"))), F.lit(0.0))
 
 
 def sum_or_zero(values: Column | str) -> Column:

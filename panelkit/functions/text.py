@@ -24,9 +24,9 @@ def csv_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
-def header_names(line: Column) -> Column:
-    """The cells of a header line, without the byte-order mark that some editors put first."""
-    return csv_cells(F.regexp_replace(line, r"\A\uFEFF", ""))
+def without_bom(line: Column) -> Column:
+    """A header line without the byte-order mark that some editors put first."""
+    return F.regexp_replace(line, r"\A\uFEFF", "")
 
 
 def _unquote(cell: Column) -> Column:

@@ -22,7 +22,7 @@ _OFFSET = r"(?:Z|[+-]\d\d:\d\d)?"
 # M/d/yy H:m, M/d/yyyy H:m and yyyy-MM-ddTHH:mm.
 _SHORT_YEAR = rf"(\d\d?)/(\d\d?)/(\d\d) ({_LOOSE_CLOCK})"
 _LONG_YEAR = rf"(\d\d?)/(\d\d?)/({YEAR}) ({_LOOSE_CLOCK})"
-_ISO = rf"({YEAR}-\d\d-\d\dT{_ISO_CLOCK}){_OFFSET}"
+_ISO = rf"\A{YEAR}-\d\d-\d\dT{_ISO_CLOCK}(?={_OFFSET}\z)"
 
 # The usual spellings of a day that every month has, which are known to be sound without parsing.
 _SURELY_SOUND = (
@@ -34,7 +34,7 @@ _SURELY_SOUND = (
 def parse_update_time(text: Column) -> Column:
     """The time as ``timestamp_ntz``; null if it is missing, misspelt or impossible."""
     year_first = (
-        F.when(~text.contains("/"), F.regexp_extract(text, rf"\A{_ISO}\z", 1))
+        F.when(~text.contains("/"), F.regexp_substr(text, F.lit(_ISO)))
         .when(matches(text, _SHORT_YEAR), F.regexp_replace(text, _SHORT_YEAR, "20$3-$1-$2 $4"))
         .when(matches(text, _LONG_YEAR), F.regexp_replace(text, _LONG_YEAR, "$3-$1-$2 $4"))
     )

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from panelkit.columns import DATE, PLACE
 from panelkit.jobs.intake import checked_totals
 from panelkit.jobs.totals_merge import TOTALS_SCHEMA
+from panelkit.operators.axis import axis_of, report_dates
 from panelkit.operators.documents import PANEL_SCHEMA
-from panelkit.operators.panel import axis_of, delta_panel, report_dates
+from panelkit.operators.panel import delta_panel
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.tables import AppendTable
 

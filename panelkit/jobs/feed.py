@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from panelkit.columns import DATE, PLACE, POINT
 from panelkit.functions.geo import is_usable_point
 from panelkit.jobs.intake import checked_totals
+from panelkit.operators.axis import date_axis
 from panelkit.operators.dashboard import FEED_COUNTS
-from panelkit.operators.panel import date_axis, delta_panel
+from panelkit.operators.panel import delta_panel
 from panelkit.operators.population import state_populations, with_population
 from panelkit.sinks.csv_files import write_csv
 from panelkit.sources.aliases import Aliases

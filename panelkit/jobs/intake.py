@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from panelkit.columns import PANEL_KEY
-from panelkit.operators.cleanse import cleanse, with_location, with_reason
-from panelkit.operators.panel import measure_sums
-from panelkit.operators.rows import repeat_rows
-from panelkit.sinks.quarantine import QUARANTINE_COLUMNS, write_quarantine
+from panelkit.operators.cleanse import cleanse
+from panelkit.operators.panel import measure_sums, totals_and_rejects
+from panelkit.sinks.quarantine import write_quarantine
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.scratch import materialize
 
@@ -22,19 +20,11 @@ def checked_totals(
     """The materialized daily totals of the reports, with any ``extra`` aggregates.
 
     Bad rows go to the ``quarantine`` folder. Without one the job is strict: the first bad row stops
-    it here, before any output is touched.
-
-    Either way the reports are read once. Bad rows pass through the aggregate in groups of their
-    own, so the totals and the quarantine come from the same scan of the same files.
+    it here, before any output is touched. Either way the reports are read once.
     """
     if quarantine is None:
         clean = cleanse(reports, aliases, strict=True)
         return materialize(clean.groupBy(*PANEL_KEY).agg(*measure_sums(), *extra))
-
-    reject = F.when(F.isnotnull("reason"), F.struct(*QUARANTINE_COLUMNS))
-    rows = with_location(with_reason(reports).withColumn("reject", reject), aliases)
-    groups = materialize(rows.groupBy(*PANEL_KEY, "reject").agg(*measure_sums(), *extra))
-
-    rejects = groups.where(F.isnotnull("reject")).select("reject.*", "report_rows")
-    write_quarantine(repeat_rows(rejects, "report_rows"), quarantine)
-    return groups.where(F.isnull("reject")).drop("reject")
+    totals, rejects = totals_and_rejects(reports, aliases, extra)
+    write_quarantine(rejects, quarantine)
+    return totals

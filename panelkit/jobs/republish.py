@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from panelkit.columns import PANEL_KEY
 from panelkit.jobs.intake import checked_totals
+from panelkit.operators.axis import date_axis
 from panelkit.operators.documents import PANEL_SCHEMA
-from panelkit.operators.panel import date_axis, delta_panel
+from panelkit.operators.panel import delta_panel
 from panelkit.operators.revisions import current_rows
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.tables import KeyedTable

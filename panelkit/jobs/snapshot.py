@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 from panelkit.functions.ids import export_id
 from panelkit.jobs.intake import checked_totals
+from panelkit.operators.axis import date_axis
 from panelkit.operators.documents import to_documents, to_export
-from panelkit.operators.panel import date_axis, delta_panel, panel_size
+from panelkit.operators.panel import delta_panel, panel_size
 from panelkit.sinks.bulk import DEFAULT_INDEX, write_bulk_files
 from panelkit.sinks.csv_files import default_files, write_csv
 from panelkit.sinks.documents import document_target

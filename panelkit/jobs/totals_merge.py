@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.columns import PANEL_KEY
+from panelkit.operators.axis import on_dates, report_dates
 from panelkit.operators.cleanse import cleanse
-from panelkit.operators.panel import on_dates, report_dates, sum_reports
+from panelkit.operators.panel import sum_reports
 from panelkit.operators.revisions import adjusted_totals, totals_adjustments
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.scratch import materialize

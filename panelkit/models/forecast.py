@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, PLACE
-from panelkit.operators.panel import latest_date
+from panelkit.operators.axis import latest_date
 from panelkit.operators.series import levels
 from panelkit.storage.scratch import materialize
 

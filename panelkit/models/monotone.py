@@ -44,5 +44,8 @@ def pool_adjacent_violators(values: Sequence[int]) -> list[float]:
 
 
 def _pool_each(series: pa.Array) -> pa.Array:
-    fits = [values and pool_adjacent_violators(values) for values in series.to_pylist()]
+    fits = [
+        pool_adjacent_violators(totals.values.to_numpy().tolist()) if totals.is_valid else None
+        for totals in series
+    ]
     return pa.array(fits, pa.list_(pa.float64()))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from operator import add
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, PLACE
 from panelkit.functions.arrays import array_literal
-from panelkit.operators.panel import latest_date
+from panelkit.operators.axis import latest_date
 from panelkit.operators.rows import number_rows
 from panelkit.operators.series import levels
 
-SHAPE_WEEKS = 12
+# A shape is a place's level 1 to 12 weeks ago, each as a share of its final level.
+SHAPE = tuple(f"share_{weeks}" for weeks in range(1, 13))
 MAX_ITERATIONS = 100
 # Clustering stops once no more than this share of the places would change cluster.
 SETTLED_SHARE = 0.02
@@ -25,14 +26,14 @@ Means = dict[int, list[float]]
 
 
 def curve_shapes(documents: DataFrame, min_level: int = 100) -> DataFrame:
-    """Each sizeable place's ``shape``: its level 1 to 12 weeks ago as a share of the final one."""
+    """The ``final_level`` and shape of each place that has reached ``min_level``."""
     aged = documents.withColumn("age", F.datediff(latest_date(documents), DATE))
-    weekly = levels(F.col("age"), [7 * weeks for weeks in range(SHAPE_WEEKS + 1)])
+    weekly = levels(F.col("age"), [7 * weeks for weeks in range(len(SHAPE) + 1)])
     places = aged.groupBy(*PLACE).agg(weekly.alias("levels"))
-    final = F.col("levels")[0]
-    shape = F.transform(F.slice("levels", 2, SHAPE_WEEKS), lambda level: F.try_divide(level, final))
-    sizeable = places.where(final >= min_level)
-    return sizeable.select(*PLACE, final.alias("final_level"), shape.alias("shape"))
+    level = F.col("levels")
+    shares = [F.try_divide(level[n], level[0]).alias(name) for n, name in enumerate(SHAPE, 1)]
+    sizeable = places.where(level[0] >= min_level)
+    return sizeable.select(*PLACE, level[0].alias("final_level"), *shares)
 
 
 def cluster_shapes(documents: DataFrame, clusters: int = 5) -> DataFrame:
@@ -44,13 +45,12 @@ def cluster_shapes(documents: DataFrame, clusters: int = 5) -> DataFrame:
     start, and its random one changes with the partitioning; this one depends on the data alone, and
     every iteration can only improve on it.
     """
-    earliest_first = F.aggregate("shape", F.lit(0.0), add).desc()
-    shapes = number_rows(curve_shapes(documents), [earliest_first, *PLACE])
+    shapes = number_rows(curve_shapes(documents), [sum(map(F.col, SHAPE)).desc(), *PLACE])
     places = max(shapes.count(), 1)
 
     cluster = ((F.col("row_no") - 1) * clusters / places).cast("int")
     means, _ = _summarize(shapes, cluster, cluster)
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(MAX_ITERATIONS if means else 0):
         nearest = _nearest(means)
         new_means, moved = _summarize(shapes, nearest, cluster)
         if moved <= SETTLED_SHARE * places:
@@ -60,30 +60,26 @@ def cluster_shapes(documents: DataFrame, clusters: int = 5) -> DataFrame:
     in_order = sorted(means, key=lambda number: (-sum(means[number]), number))
     position = F.array_position(array_literal(in_order, "int"), cluster)
     members = shapes.withColumn("cluster_no", (position - 1).cast("int"))
-    centres = array_literal(map(means.get, in_order), "array<double>")
-    distance = F.sqrt(_squared_distance(F.get(centres, "cluster_no")))
+    mean = F.get(array_literal(map(means.get, in_order), "array<double>"), "cluster_no")
+    distance = F.sqrt(sum((F.col(name) - mean[n]) ** 2 for n, name in enumerate(SHAPE)))
     return members.select(*PLACE, "final_level", "cluster_no", distance.alias("distance"))
 
 
 def _summarize(shapes: DataFrame, cluster: Column, previous: Column) -> tuple[Means, int]:
     """The mean shape of each cluster, and how many places are not in their previous one."""
-    averages = [f"round(avg(shape[{week}]), {_MEAN_DIGITS})" for week in range(SHAPE_WEEKS)]
-    mean = F.expr(f"array({', '.join(averages)})")
-    assigned = shapes.select("shape", cluster.alias("cluster"), previous.alias("previous"))
-    moved = F.count_if(F.col("cluster") != F.col("previous"))
-    rows = sorted(assigned.groupBy("cluster").agg(mean, moved).collect())
-    return {number: mean for number, mean, _ in rows}, sum(moved for _, _, moved in rows)
+    assigned = shapes.withColumns({"cluster": cluster, "previous": previous})
+    moved = F.count_if(F.col("cluster") != F.col("previous")).alias("moved")
+    rows = assigned.groupBy("cluster").agg(moved, *map(F.avg, SHAPE)).collect()
+    means = {number: [round(share, _MEAN_DIGITS) for share in mean] for number, _, *mean in rows}
+    return means, sum(row.moved for row in rows)
 
 
 def _nearest(means: Means) -> Column:
-    centres = array_literal(means.values(), "array<double>")
-    numbers = array_literal(means, "int")
-    options = F.zip_with(
-        centres, numbers, lambda centre, n: F.struct(_squared_distance(centre), n.alias("number"))
-    )
-    return F.array_min(options)["number"]
+    options = [F.struct(_remoteness(mean), F.lit(n).alias("number")) for n, mean in means.items()]
+    return F.array_min(F.array(*options))["number"]
 
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("shape", centre, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), add)
+def _remoteness(mean: Sequence[float]) -> Column:
+    """The squared distance to a mean, less the shape's own length, which all means have in common."""
+    product = " + ".join(f"{share!r}D * {name}" for share, name in zip(mean, SHAPE))
+    return sum(share * share for share in mean) - 2 * F.expr(product)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.columns import DATE, MEASURES, POINT, RAW_PLACE
+from panelkit.columns import DATE, MEASURES, POINT, RAW_PLACE, REJECT_COLUMNS
 from panelkit.functions import places
 from panelkit.functions.paths import file_date
 from panelkit.functions.update_times import is_bad_update_time
@@ -25,7 +25,12 @@ def with_file_date(reports: DataFrame) -> DataFrame:
 
 
 def with_reason(reports: DataFrame) -> DataFrame:
-    """Add the date and ``reason``: the row's first defect, or null for a sound row."""
+    """Add the date and ``reason``: the row's first defect, or null for a sound row.
+
+    Rows that have been judged already are left as they are.
+    """
+    if "reason" in reports.columns:
+        return reports
     state, country = map(F.col, RAW_PLACE)
     reason = (
         F.when(F.col(DATE).isNull(), "no_file_date")
@@ -94,8 +99,7 @@ def default_coordinates(reports: DataFrame) -> DataFrame:
 
 def rejected(reports: DataFrame) -> DataFrame:
     """The defective rows as they came, each with its ``reason``."""
-    screened = with_reason(reports)
-    return screened.where(F.col("reason").isNotNull()).select(*reports.columns, "reason")
+    return with_reason(reports).where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
 
 
 def cleanse(reports: DataFrame, aliases: Aliases, *, strict: bool = False) -> DataFrame:

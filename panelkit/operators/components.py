@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.storage.scratch import materialize
+from panelkit.storage.scratch import materialize, materialize_table
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         )
         moves = materialize(offers.groupBy("node").agg(F.min_by("best", "priority").alias("best")))
         passes.append(moves)
-        edges = materialize(_tidy(_follow(_follow(edges, "a", moves), "b", moves)))
+        edges = materialize_table(_tidy(_follow(_follow(edges, "a", moves), "b", moves)))
 
     # Going backwards resolves the small late passes before they meet the large first one.
     resolved = passes.pop()

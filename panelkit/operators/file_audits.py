@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from panelkit.columns import DATE, MEASURES, RAW_PLACE
 from panelkit.functions.numbers import INTEGER, PLAIN_DECIMAL, sum_or_zero
 from panelkit.functions.paths import file_folder
-from panelkit.functions.text import csv_cells, header_names, matches
+from panelkit.functions.text import csv_cells, matches, without_bom
 from panelkit.functions.update_times import parse_update_time
+from panelkit.operators.axis import spread_over_axis
 from panelkit.operators.cleanse import with_file_date, with_reason
-from panelkit.operators.panel import spread_over_axis
 from panelkit.operators.revisions import DELIVERY
-from panelkit.sources.line_archive import csv_lines, header_lines
+from panelkit.sources.line_archive import csv_lines
 from panelkit.sources.report_files import REPORT_HEADER
 from panelkit.storage.scratch import as_lookup, materialize
 
@@ -27,19 +27,31 @@ def infer_layouts(lines: DataFrame) -> DataFrame:
     Unlike Spark's own inference, which merges all files into one schema, this keeps them apart.
     """
     lines = csv_lines(lines)
-    headers = materialize(header_lines(lines))
-    data = lines.join(as_lookup(headers.drop("line_text")), ["file_path", "line_no"], "left_anti")
-    cells = data.select("file_path", F.posexplode(csv_cells(F.col("line_text"))).alias("index", "cell"))
-    cell = F.col("cell")
-    width = F.when(matches(cell, INTEGER), 1).when(matches(cell, PLAIN_DECIMAL), 2).otherwise(3)
-    contents = cells.where(cell != "").groupBy("file_path", "index").agg(
-        F.max(width).alias("width"), F.count("*").alias("filled_cells")
+    starts = lines.groupBy("file_path").agg(F.min("line_no").alias("header_no"))
+    is_header, text, cell = F.col("line_no") == F.col("header_no"), F.col("line_text"), F.col("cell")
+    split = csv_cells(F.when(is_header, without_bom(text)).otherwise(text))
+    cells = lines.join(as_lookup(starts), "file_path").select(
+        "file_path", "line_no", "header_no", F.posexplode(split).alias("index", "cell")
+    )
+
+    width = (
+        F.when(is_header | (cell == ""), 0)
+        .when(matches(cell, INTEGER), 1)
+        .when(matches(cell, PLAIN_DECIMAL), 2)
+        .otherwise(3)
+    )
+    # The name is a key at first: an aggregate over text would make Spark sort all the cells.
+    tallies = cells.groupBy(
+        "file_path", "index", F.when(is_header, cell).alias("column_name"), width.alias("width")
+    ).count()
+    columns = tallies.groupBy("file_path", "index").agg(
+        F.max("column_name").alias("column_name"),
+        F.max("width").alias("width"),
+        sum_or_zero(F.when(F.col("width") > 0, F.col("count"))).alias("filled_cells"),
     )
 
-    titles = F.posexplode(header_names(F.col("line_text"))).alias("index", "column_name")
-    columns = headers.select("file_path", titles).join(contents, ["file_path", "index"], "left")
     expected = F.get(F.lit(list(REPORT_HEADER)), "index")
-    return columns.fillna(0).select(
+    return columns.dropna(subset="column_name").select(
         "file_path",
         (F.col("index") + 1).alias("column_no"),
         "column_name",

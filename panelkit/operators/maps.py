@@ -14,6 +14,7 @@ from panelkit.operators.cleanse import with_file_date
 from panelkit.operators.components import smallest_linked
 from panelkit.operators.dashboard import dated
 from panelkit.operators.panel import measure_sums
+from panelkit.operators.rows import with_computed_once
 
 HOT_CELL_CASES = 50
 
@@ -36,11 +37,14 @@ def hot_regions(records: DataFrame, min_cases: float = HOT_CELL_CASES) -> DataFr
     A region is named by its least cell. Once the records are summed, a week holds at most the
     64,800 cells of the grid whatever the input size, so one task labels it in a single step.
     """
-    latitude, longitude = map(F.col, POINT)
+    points = with_computed_once(dated(records), "point", F.struct(*POINT))
+    latitude, longitude = F.col("point.latitude"), F.col("point.longitude")
     # The feed turns each unreadable coordinate into 0 by itself, so either 0 rules a point out.
-    located = is_on_globe(latitude, longitude) & (latitude != 0) & (longitude != 0)
-    cells = dated(records).where(located).groupBy("week_start", *grid_cell(latitude, longitude))
-    hot = cells.agg(sum_or_zero("new_cases").alias("cell_cases")).where(F.col("cell_cases") >= min_cases)
+    located = points.where(is_on_globe(latitude, longitude) & (latitude != 0) & (longitude != 0))
+    cells = located.groupBy("week_start", *grid_cell(latitude, longitude)).agg(
+        sum_or_zero("new_cases").alias("cell_cases")
+    )
+    hot = cells.where(F.col("cell_cases") >= min_cases)
 
     schema = f"{hot.schema.toNullable().toDDL()}, region_lat int, region_lon int"
     region = Window.partitionBy("week_start", "region_lat", "region_lon")

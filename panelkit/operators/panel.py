@@ -2,62 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.columns import COUNTS, DATE, MEASURES, PLACE
-from panelkit.functions.arrays import array_literal
+from panelkit.columns import COUNTS, DATE, MEASURES, PANEL_KEY, PLACE, REJECT_COLUMNS
 from panelkit.functions.numbers import sum_or_zero
-from panelkit.operators.cleanse import default_counts
+from panelkit.operators.axis import by_date, date_axis, latest_date, spread_over_axis
+from panelkit.operators.cleanse import default_counts, with_location, with_reason
+from panelkit.operators.rows import repeat_rows
+from panelkit.sources.aliases import Aliases
 from panelkit.storage.scratch import materialize
 
-
-def by_date(keys: Sequence[str] = PLACE) -> WindowSpec:
-    """One series in date order."""
-    return Window.partitionBy(*keys).orderBy(DATE)
+PREVIOUS = tuple(f"previous_{measure}" for measure in MEASURES)
 
 
 def measure_sums() -> list[Column]:
-    """Aggregates for the 64-bit sum of each measure, and ``report_rows`` for the rows behind them."""
+    """Aggregates for each measure's 64-bit sum, and ``report_rows`` for the rows behind them."""
     sums = [sum_or_zero(measure).alias(measure) for measure in MEASURES]
     return [*sums, F.count("*").alias("report_rows")]
 
 
-def sum_reports(reports: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
+def sum_reports(clean: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     """Daily totals: counties, feeds, spellings and repeated rows all add up."""
-    return reports.groupBy(*keys, DATE).agg(*measure_sums())
+    return clean.groupBy(*keys, DATE).agg(*measure_sums())
 
 
-def date_axis(rows: DataFrame) -> Column:
-    """The dates that occur in the rows, as a sorted array that any expression can read.
+def totals_and_rejects(
+    reports: DataFrame, aliases: Aliases, extra: Sequence[Column] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The materialized daily totals of raw reports, with ``extra`` aggregates, and the bad rows.
 
-    Its length is bounded by the calendar, however many rows there are.
+    Bad rows pass through the aggregate in groups of their own, so both results come from one scan
+    of the same files.
     """
-    return rows.agg(F.sort_array(F.collect_set(DATE))).scalar()
-
-
-def report_dates(rows: DataFrame) -> list[date]:
-    """The dates of `date_axis` as a list, for jobs that plan their work by date."""
-    return rows.agg(F.sort_array(F.collect_set(DATE))).first()[0]
-
-
-def axis_of(dates: Iterable[date]) -> Column:
-    """A date axis of the given dates."""
-    return array_literal(sorted(dates), "date")
-
-
-def on_dates(dates: Iterable[date]) -> Column:
-    """Whether a row has one of the dates, as a filter that reaches the scan."""
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(dates))
-    return F.expr(f"{DATE} IN ({literals})") if literals else F.lit(False)
-
-
-def latest_date(rows: DataFrame) -> Column:
-    """The last date of the rows, as a value that any expression can read."""
-    return rows.agg(F.max(DATE)).scalar()
+    reject = F.when(F.isnotnull("reason"), F.struct(*REJECT_COLUMNS))
+    rows = with_location(with_reason(reports).withColumn("reject", reject), aliases)
+    groups = materialize(rows.groupBy(*PANEL_KEY, "reject").agg(*measure_sums(), *extra))
+    rejects = groups.where(F.isnotnull("reject")).select("reject.*", "report_rows")
+    return groups.where(F.isnull("reject")).drop("reject"), repeat_rows(rejects, "report_rows")
 
 
 def panel_size(totals: DataFrame) -> int:
@@ -65,74 +49,43 @@ def panel_size(totals: DataFrame) -> int:
     return totals.agg(F.count_distinct(*PLACE) * F.size(date_axis(totals))).first()[0]
 
 
-def place_date_grid(reports: DataFrame) -> DataFrame:
+def place_date_grid(clean: DataFrame) -> DataFrame:
     """Just the keys of the dense panel: every place of the reports on every one of their dates."""
-    found = reports.groupingSets([PLACE, [DATE]], *PLACE, DATE).agg(F.grouping(DATE).alias("_place"))
-    found = materialize(found)
-    places = found.where(F.col("_place") == 1)
-    return places.select(*PLACE, F.explode(date_axis(found)).alias(DATE))
-
+    places_and_dates = clean.groupingSets([PLACE, [DATE]], *PLACE, DATE)
+    found = materialize(places_and_dates.agg((F.grouping(DATE) == 1).alias("is_place")))
+    return found.where("is_place").select(*PLACE, F.explode(date_axis(found)).alias(DATE))
 
-def with_axis_positions(rows: DataFrame, axis: Column, keys: Sequence[str] = PLACE) -> DataFrame:
-    """Add the ``position`` of each row's date on the axis, from 1, and that of the series' next row.
-
-    After a series' last row, ``next_position`` is one past the end of the axis.
-    """
-    placed = rows.withColumn("position", F.array_position(axis, F.col(DATE)).cast("int"))
-    linked = placed.withColumn("next_position", F.lead("position").over(by_date(keys)))
-    return linked.withColumn("next_position", F.coalesce("next_position", F.size(axis) + 1))
 
-
-def spread_over_axis(rows: DataFrame, axis: Column, keys: Sequence[str] = PLACE) -> DataFrame:
-    """Give each series a row on every date of the axis. Added rows are null and not ``reported``.
-
-    ``rows`` holds at most one row per series and date, all of them on the axis. No grid is built
-    and joined: each row emits itself and the gap that follows it, the first also the gap before
-    it. Only the sparse rows are shuffled, and the result stays partitioned by series.
-    """
-    is_first = F.row_number().over(by_date(keys)) == 1
-    spans = with_axis_positions(rows.withColumn("_is_first", is_first), axis, keys)
-    start = F.when(F.col("_is_first"), 1).otherwise(F.col("position"))
-    cells = spans.withColumn("_date", F.explode(F.slice(axis, start, F.col("next_position") - start)))
-    reported = F.col("_date") == F.col(DATE)
-    values = [name for name in rows.columns if name not in (*keys, DATE)]
-    return cells.select(
-        *keys,
-        F.col("_date").alias(DATE),
-        *[F.when(reported, F.col(name)).alias(name) for name in values],
-        reported.alias("reported"),
-    )
+def densify_with_previous(
+    totals: DataFrame, keys: Sequence[str] = PLACE, axis: Column | None = None
+) -> DataFrame:
+    """`densify`, with each measure's value on the report date before as ``previous_<measure>``."""
+    totals = totals.select(*keys, DATE, *MEASURES)
+    if axis is None:
+        totals = materialize(totals)
+        axis = date_axis(totals)
+    cells = spread_over_axis(totals, axis, keys, lagged=MEASURES)
+    return default_counts(cells, (*MEASURES, *PREVIOUS))
 
 
 def densify(
     totals: DataFrame, keys: Sequence[str] = PLACE, axis: Column | None = None
 ) -> DataFrame:
-    """Every series on every report date, with zeros where it did not report.
+    """Every series on every report date, with zeros where it has not ``reported``.
 
     Report dates are those that occur in ``totals``, not a calendar. Finding them takes a pass of
     its own, so the totals are materialized unless the caller brings the ``axis``.
     """
-    totals = totals.select(*keys, DATE, *MEASURES)
-    if axis is None:
-        totals = materialize(totals)
-        axis = date_axis(totals)
-    return default_counts(spread_over_axis(totals, axis, keys))
+    return densify_with_previous(totals, keys, axis).drop(*PREVIOUS)
 
 
-def with_previous(panel: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
-    """Add ``previous_<measure>``: the value on the series' preceding row, or 0 on its first."""
-    series = by_date(keys)
-    return panel.withColumns({f"previous_{m}": F.lag(m, 1, 0).over(series) for m in MEASURES})
-
-
-def with_increments(panel: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
-    """Replace each measure by ``total_<measure>`` and ``new_<measure>``. Negatives are kept."""
+def with_increments(rows: DataFrame) -> DataFrame:
+    """Turn each measure and its previous value into ``total_<measure>`` and ``new_<measure>``."""
     counts = []
-    for measure in MEASURES:
+    for measure, previous in zip(MEASURES, PREVIOUS):
         counts.append(F.col(measure).alias(f"total_{measure}"))
-        counts.append((F.col(measure) - F.col(f"previous_{measure}")).alias(f"new_{measure}"))
-    others = [name for name in panel.columns if name not in MEASURES]
-    return with_previous(panel, keys).select(*others, *counts)
+        counts.append((F.col(measure) - F.col(previous)).alias(f"new_{measure}"))
+    return rows.select("*", *counts).drop(*MEASURES, *PREVIOUS)
 
 
 def delta_panel(
@@ -142,7 +95,7 @@ def delta_panel(
 
     A missing report counts as a total of 0, so totals of 5, none, 7 give increments of 5, -5, 7.
     """
-    return with_increments(densify(totals, keys, axis), keys).select(*keys, DATE, *COUNTS)
+    return with_increments(densify_with_previous(totals, keys, axis)).select(*keys, DATE, *COUNTS)
 
 
 def carry_forward(totals: DataFrame) -> DataFrame:
@@ -151,15 +104,18 @@ def carry_forward(totals: DataFrame) -> DataFrame:
     Each place runs from its own first date to the last date of all; ``as_of_date`` says which
     report a row repeats.
     """
-    totals = materialize(totals.select(*PLACE, DATE, *MEASURES))
-    steps = with_increments(totals).withColumn("_next", F.lead(DATE).over(by_date()))
+    totals = materialize(totals.select(*PANEL_KEY, *MEASURES))
+    series = by_date()
+    previous = {name: F.lag(m, 1, 0).over(series) for m, name in zip(MEASURES, PREVIOUS)}
+    steps = with_increments(totals.withColumns({**previous, "_next": F.lead(DATE).over(series)}))
+
     until = F.coalesce(F.date_sub("_next", 1), latest_date(totals))
     days = steps.withColumnRenamed(DATE, "as_of_date").withColumn(
         DATE, F.explode(F.sequence("as_of_date", until))
     )
     carried = F.col(DATE) > F.col("as_of_date")
     flat = {f"new_{m}": F.when(carried, 0).otherwise(F.col(f"new_{m}")) for m in MEASURES}
-    return days.withColumns(flat).select(*PLACE, DATE, "as_of_date", *COUNTS)
+    return days.withColumns(flat).select(*PANEL_KEY, "as_of_date", *COUNTS)
 
 
 def latest_standing(totals: DataFrame) -> DataFrame:
@@ -185,12 +141,12 @@ def narrow_counts(
 ) -> DataFrame:
     """Cast counts to 32 bits without ever wrapping.
 
-    A count that does not fit becomes null and sets ``overflow``; with ``strict`` it fails the query.
+    A count that does not fit becomes null and sets ``overflow``, or with ``strict`` is an error.
     """
     narrow = {name: F.col(name).try_cast("int") for name in counts}
     lost = F.array(*[F.col(name).isNotNull() & narrow[name].isNull() for name in counts])
     overflow = F.array_contains(lost, True)
     if strict:
-        message = F.concat(F.lit("a count does not fit 32 bits: "), F.to_json(F.struct(*rows.columns)))
+        message = F.format_string("a count does not fit 32 bits: %s", F.to_json(F.struct("*")))
         rows = rows.where(F.assert_true(~overflow, message).isNull())
     return rows.withColumns({**narrow, "overflow": overflow})

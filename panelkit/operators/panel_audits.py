@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, MEASURES, PANEL_KEY, PLACE
 from panelkit.functions.ids import export_id
+from panelkit.operators.axis import by_date, date_axis, with_axis_position
 from panelkit.operators.dashboard import dated
-from panelkit.operators.panel import by_date, date_axis, with_axis_positions, with_previous
 from panelkit.operators.revisions import pair_panels
 from panelkit.storage.scratch import materialize
 
@@ -16,7 +16,7 @@ FEED_MEASURES = ("cases", "deaths")
 
 
 def negative_increments(dense: DataFrame) -> DataFrame:
-    """Each fall of a total in the dense panel, put down to a missing report or to a revision."""
+    """Each fall in a panel from `densify_with_previous`, put down to a gap or to a revision."""
     steps = [
         F.struct(
             F.lit(measure).alias("measure"),
@@ -27,7 +27,7 @@ def negative_increments(dense: DataFrame) -> DataFrame:
         for measure in MEASURES
     ]
     cause = F.when(F.col("reported"), "revised_down").otherwise("missing_report")
-    rows = with_previous(dense).select(*PANEL_KEY, F.inline(F.array(*steps)), cause.alias("cause"))
+    rows = dense.select(*PANEL_KEY, F.inline(F.array(*steps)), cause.alias("cause"))
     return rows.where(F.col("delta") < 0)
 
 
@@ -38,14 +38,14 @@ def reporting_gaps(totals: DataFrame) -> DataFrame:
     """
     totals = materialize(totals.select(*PANEL_KEY, "confirmed"))
     axis = date_axis(totals)
-    rows = with_axis_positions(totals, axis)
-    position, following = F.col("position"), F.col("next_position")
-    linked = rows.withColumn("confirmed_after", F.lead("confirmed").over(by_date()))
-    return linked.where(following > position + 1).select(
+    following = {f"{name}_after": F.lead(name).over(by_date()) for name in ("position", "confirmed")}
+    linked = with_axis_position(totals, axis).withColumns(following)
+    first, last = F.col("position") + 1, F.coalesce(F.col("position_after") - 1, F.size(axis))
+    return linked.where(first <= last).select(
         *PLACE,
-        F.element_at(axis, position + 1).alias("gap_start"),
-        F.element_at(axis, following - 1).alias("gap_end"),
-        (following - position - 1).cast("bigint").alias("missed_dates"),
+        F.element_at(axis, first).alias("gap_start"),
+        F.element_at(axis, last).alias("gap_end"),
+        (last - first + 1).cast("bigint").alias("missed_dates"),
         F.col("confirmed").alias("confirmed_before"),
         "confirmed_after",
     )

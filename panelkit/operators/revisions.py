@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.columns import COUNTS, MEASURES, PANEL_KEY
+from panelkit.operators.axis import date_axis
 from panelkit.operators.cleanse import cleanse
-from panelkit.operators.panel import date_axis, delta_panel, sum_reports
+from panelkit.operators.panel import delta_panel, sum_reports
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.scratch import as_lookup, materialize
 

@@ -64,26 +64,6 @@ def rolling_week(documents: DataFrame, populations: DataFrame) -> DataFrame:
     )
 
 
-def doublings(documents: DataFrame) -> DataFrame:
-    """For each positive total, the latest earlier date on which it was at most half as large.
-
-    Totals can fall, so the search goes through the place's own history, held as one array.
-    """
-    rows = case_series(documents).select("*", F.posexplode("points").alias("index", "point"))
-    half = F.shiftright("point.total_confirmed", 1)
-    earlier = F.slice("points.total_confirmed", 1, F.col("index"))
-    steps_back = F.array_position(F.transform(F.reverse(earlier), lambda total: total <= half), True)
-    rows = rows.withColumn("steps_back", steps_back.cast("int"))
-    found = F.when(F.col("steps_back") > 0, F.col("points")[F.col("index") - F.col("steps_back")])
-    return rows.select(
-        *PLACE,
-        "point.*",
-        found[DATE].alias("half_date"),
-        found["total_confirmed"].alias("half_total"),
-        F.datediff(F.col("point")[DATE], found[DATE]).alias("doubling_days"),
-    )
-
-
 def anomalies(
     documents: DataFrame, radius_days: int = 7, min_neighbours: int = 7, min_score: float = 6.0
 ) -> DataFrame:

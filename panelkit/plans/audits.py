@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelkit.columns import MEASURES, POINT, REPORT_CELLS
 from panelkit.operators import file_audits, panel_audits
+from panelkit.operators.panel import densify_with_previous
 from panelkit.operators.rows import first_rows
 from panelkit.plans import sql_parts as sql
 from panelkit.plans.inputs import (
@@ -15,7 +16,7 @@ from panelkit.plans.inputs import (
     stored_documents,
 )
 from panelkit.plans.murmur_sql import with_export_id
-from panelkit.plans.panels import daily_deltas, dense_panel, entity_date_grid
+from panelkit.plans.panels import daily_deltas, entity_date_grid
 from panelkit.sources.warehouse import read_table
 
 PREVIEW_ORDER = ("file_path", "country_region", "province_state", "last_update", *MEASURES, *POINT)
@@ -111,7 +112,7 @@ FROM (SELECT *, record_date - updated_at::DATE AS lag_days FROM clean) GROUP BY
 
 def negative_increment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every negative increment, and whether a missing report or a real revision caused it."""
-    return panel_audits.negative_increments(dense_panel(spark, data_dir))
+    return panel_audits.negative_increments(densify_with_previous(report_totals(spark, data_dir)))
 
 
 NEGATIVE_INCREMENT_AUDIT_SQL = f"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, MEASURES, PANEL_KEY, PLACE
 from panelkit.operators import panel
+from panelkit.operators.axis import date_axis, spread_over_axis
 from panelkit.plans import sql_parts as sql
 from panelkit.plans.inputs import clean_reports, report_totals
 from panelkit.storage.scratch import materialize
@@ -55,7 +56,7 @@ ENTITY_DATE_GRID_SQL = f"WITH {sql.PANEL} FROM grid"
 def grid_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid with the totals that were reported, and nulls rather than zeros in the gaps."""
     totals = materialize(report_totals(spark, data_dir).select(*PANEL_KEY, *MEASURES))
-    return panel.spread_over_axis(totals, panel.date_axis(totals)).drop("reported")
+    return spread_over_axis(totals, date_axis(totals)).drop("reported")
 
 
 GRID_LEFT_JOIN_SQL = f"""
@@ -82,7 +83,7 @@ FILL_GAP_ZEROS_SQL = f"WITH {sql.PANEL} SELECT * EXCLUDE (reported) FROM dense W
 
 def previous_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the dense panel beside the totals that its increments are measured from."""
-    return panel.with_previous(dense_panel(spark, data_dir).drop("reported"))
+    return panel.densify_with_previous(report_totals(spark, data_dir)).drop("reported")
 
 
 PREVIOUS_TOTALS_SQL = f"""

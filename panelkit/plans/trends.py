@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.columns import PANEL_KEY
+from panelkit.models.doubling import doublings
 from panelkit.operators import estimates, rollups, series
 from panelkit.plans import sql_parts as sql
 from panelkit.plans.inputs import raw_reports, stored_documents
@@ -87,7 +88,7 @@ FROM days JOIN starts USING (country) WHERE record_date >= start_date
 
 def doubling_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each place and date, how many days ago its total was last at most half as large."""
-    return series.doublings(stored_documents(spark, data_dir))
+    return doublings(stored_documents(spark, data_dir))
 
 
 DOUBLING_TIMES_SQL = """

@@ -6,12 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.columns import REPORT_CELLS
+from panelkit.columns import REJECT_COLUMNS
 from panelkit.sinks.folders import replacing
 
 log = logging.getLogger(__name__)
 
-QUARANTINE_COLUMNS = ("file_path", *REPORT_CELLS, "reason")
 QUARANTINE_SCHEMA = """
     file_path string, province_state string, country_region string, last_update string,
     confirmed int, deaths int, recovered int, latitude double, longitude double, reason string
@@ -20,7 +19,7 @@ QUARANTINE_SCHEMA = """
 
 def write_quarantine(rejected: DataFrame, folder: str) -> dict[str, int]:
     """Replace the quarantine with the rejected rows; log and return their number per reason."""
-    rows = rejected.select(*QUARANTINE_COLUMNS)
+    rows = rejected.select(*REJECT_COLUMNS)
     replacing(rows, folder).parquet(folder)
     counts = dict(read_quarantine(rows.sparkSession, folder).groupBy("reason").count().collect())
     for reason, count in sorted(counts.items()):

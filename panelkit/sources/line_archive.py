@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.text import is_blank
 from panelkit.storage.filesystem import Location
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 200_000
 
 # Paths come from data, so they are percent-escaped before they go on disk. A mark then goes before
 # a name that would be empty, hidden or climb out of the folder, and after a folder named like a file.
@@ -33,13 +33,6 @@ def csv_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_path").endswith(".csv") & ~is_blank(F.col("line_text")))
 
 
-def header_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each file."""
-    return lines.groupBy("file_path").agg(
-        F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("line_text")
-    )
-
-
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
     """Write the archived CSV files under ``folder``; return the glob at which to read them.
 
@@ -53,7 +46,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     piece = F.floor(F.col("line_no") / lines_per_piece)
     pieces = lines.withColumn("piece", piece)
     if not lines.where(~F.col("line_no").between(0, lines_per_piece - 1)).isEmpty():
-        headed = pieces.select("file_path", "piece").distinct().join(header_lines(lines), "file_path")
+        headed = pieces.select("file_path", "piece").distinct().join(_header_lines(lines), "file_path")
         pieces = pieces.unionByName(headed.where(F.col("piece") != piece))
 
     target = F.concat(F.lit("piece-"), "piece", F.lit("/"), "file_path")
@@ -74,6 +67,13 @@ def archived_path(restored_path: Column) -> Column:
     return F.url_decode(F.replace(restored_path, F.lit(_MARK)))
 
 
+def _header_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file."""
+    return lines.groupBy("file_path").agg(
+        F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("line_text")
+    )
+
+
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write sorted lines to their files. A file appears by rename, so a retried task is harmless."""
     filesystem, root = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root_uri), safe=":/@"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from panelkit.columns import DATE, MEASURES, POINT, REPORT_CELLS
 from panelkit.functions.numbers import parse_int, parse_number
 from panelkit.functions.paths import file_date
-from panelkit.functions.text import header_names
+from panelkit.functions.text import csv_cells, without_bom
 from panelkit.operators.rows import with_computed_once
 from panelkit.sources.dialect import HEADED_CSV
 from panelkit.storage.filesystem import Location
@@ -124,7 +124,7 @@ def _file_headers(spark: SparkSession, folder: str) -> DataFrame:
     # One task reads a file's opening block from start to end, so its serials follow line order.
     opening = lines.where((F.col("block") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
     first = opening.groupBy("file_uri").agg(F.min_by("value", "serial").alias("line"))
-    return first.select("file_uri", header_names(F.col("line")).alias("names"))
+    return first.select("file_uri", csv_cells(without_bom(F.col("line"))).alias("names"))
 
 
 def _column_names(headers: DataFrame) -> list[str]:

@@ -1,4 +1,4 @@
-"""Small metadata operations on any file system that the session can reach. None of them deletes."""
+"""Small metadata operations on any file system that the session can reach."""
 
 from __future__ import annotations
 
@@ -49,6 +49,13 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def make_temporary_folder(self, prefix: str) -> Location:
+        """Create a folder of a new name in this one, to be removed when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
     def move_to(self, target: Location) -> None:
         """Rename to a name that must still be free."""
         if target.exists():

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.storage.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _BYTES_PER_FIELD = 16
@@ -27,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/panelkit/{label}-{uuid.uuid4().hex}"
+    """A new, empty folder in the shared one. It is removed when the application ends."""
+    return str(Location(spark, shared_folder(spark)).make_temporary_folder(f"panelkit-{label}"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,6 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """`materialize` for loops.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies, until the planner
+    chokes on the number itself. A written table starts again from its true size.
+    """
+    folder = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join to a far larger table in which one key may be hot.
 

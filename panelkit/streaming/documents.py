@@ -10,19 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelkit.columns import COUNTS, DATE, MEASURES, PANEL_KEY, PLACE
-from panelkit.operators.cleanse import cleanse, default_counts, rejected
+from panelkit.columns import COUNTS, MEASURES, PANEL_KEY, PLACE
+from panelkit.operators.axis import axis_of, on_dates, report_dates, spread_over_axis
 from panelkit.operators.documents import PANEL_SCHEMA
-from panelkit.operators.panel import (
-    axis_of,
-    on_dates,
-    report_dates,
-    spread_over_axis,
-    sum_reports,
-    with_increments,
-)
-from panelkit.storage.scratch import materialize
-from panelkit.streaming.job import ReportStreamJob, each_batch
+from panelkit.operators.panel import totals_and_rejects, with_increments
+from panelkit.streaming.job import ReportStreamJob
 
 
 class DeltaDocuments(ReportStreamJob):
@@ -36,18 +28,21 @@ class DeltaDocuments(ReportStreamJob):
     KEY = PANEL_KEY
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"documents": each_batch(rows, self.take)}
+        return {"documents": rows.writeStream.foreachBatch(self.take)}
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(rejected(batch).hint("rebalance"), step=batch_id)
+        """Set the batch's bad rows aside, then write the documents that its good rows change."""
         if self.table.latest().includes(batch_id):
             return
-        arrived = materialize(sum_reports(cleanse(batch, self.aliases)))
+        arrived, rejects = totals_and_rejects(batch, self.aliases)
+        self.quarantine.append(rejects, step=batch_id)
         known_dates = report_dates(self.table.written_rows())
         self.table.upsert(changed_documents(self.table.read(), known_dates, arrived), step=batch_id)
 
 
-def changed_documents(stored: DataFrame, known_dates: Collection[date], arrived: DataFrame) -> DataFrame:
+def changed_documents(
+    stored: DataFrame, known_dates: Collection[date], arrived: DataFrame
+) -> DataFrame:
     """The documents that are new or different once the ``arrived`` totals join a stored panel.
 
     A date's total bears on its own documents and on the next date's increments. So only those dates
@@ -70,8 +65,7 @@ def changed_documents(stored: DataFrame, known_dates: Collection[date], arrived:
         (F.count("stored").over(Window.partitionBy(*PLACE)) == 0).alias("new_place"),
     )
 
-    series = (*PLACE, "new_place")
     axis = F.when(F.col("new_place"), axis_of(all_dates)).otherwise(axis_of(needed))
-    panel = with_increments(default_counts(spread_over_axis(rows, axis, series)), series)
-    differs = ~F.struct(*COUNTS).eqNullSafe(F.col("stored"))
-    return panel.where((F.col("new_place") | on_dates(changing)) & differs).select(*PANEL_KEY, *COUNTS)
+    cells = spread_over_axis(rows, axis, (*PLACE, "new_place"), lagged=MEASURES)
+    panel = with_increments(cells.fillna(0)).where(F.col("new_place") | on_dates(changing))
+    return panel.where(~F.struct(*COUNTS).eqNullSafe(F.col("stored"))).select(*PANEL_KEY, *COUNTS)

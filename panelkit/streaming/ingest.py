@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.columns import REPORT_CELLS
-from panelkit.operators.cleanse import cleanse, rejected
-from panelkit.streaming.job import ReportStreamJob, StreamJob, each_batch
+from panelkit.operators.cleanse import cleanse, rejected, with_reason
+from panelkit.streaming.job import ReportStreamJob, StreamJob
 
 
 class CleanReports(ReportStreamJob):
@@ -20,12 +20,16 @@ class CleanReports(ReportStreamJob):
     """
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"clean": each_batch(rows, self.take)}
+        return {"clean": rows.writeStream.foreachBatch(self.take)}
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch to whichever of the two tables does not have it yet."""
-        self.quarantine.append(rejected(batch).hint("rebalance"), step=batch_id)
-        self.table.append(cleanse(batch, self.aliases), step=batch_id)
+        """Append the batch, parsed and judged once, to whichever table does not have it yet."""
+        judged = with_reason(batch).persist()
+        try:
+            self.quarantine.append(rejected(judged).hint("rebalance"), step=batch_id)
+            self.table.append(cleanse(judged, self.aliases), step=batch_id)
+        finally:
+            judged.unpersist()
 
 
 class DistinctReports(StreamJob):
@@ -50,6 +54,7 @@ class DistinctReports(StreamJob):
         return {"distinct": writer.foreachBatch(self.take)}
 
     def take(self, new_reports: DataFrame, batch_id: int) -> None:
+        """Append the reports that this batch saw first."""
         if not self.table.append(new_reports, step=batch_id):
             # The table has this batch, but Spark saves its state only if the rows are computed.
             new_reports.write.format("noop").mode("append").save()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -66,19 +65,6 @@ class ReportStreamJob(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
 
-def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """Hand every batch of a stateless stream to ``handle``, read once however often it is used."""
-
-    def cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return rows.writeStream.foreachBatch(cached)
-
-
 def upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Upsert the groups of a streaming aggregate that each batch touches.
 

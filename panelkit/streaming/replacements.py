@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.columns import DATE, MEASURES
+from panelkit.operators.axis import on_dates, report_dates
 from panelkit.operators.cleanse import with_location, with_reason
-from panelkit.operators.panel import measure_sums, on_dates, report_dates
+from panelkit.operators.panel import measure_sums
 from panelkit.operators.revisions import DELIVERY, latest_deliveries
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.scratch import materialize

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from panelkit.operators import panel
+from panelkit.operators.axis import date_axis, spread_over_axis
 from panelkit.operators.cleanse import cleanse
 from panelkit.operators.panel_audits import negative_increments, reporting_gaps
 from tests import brute_force
@@ -50,7 +51,7 @@ def test_gaps_and_falls_are_explained(totals_of):
         reporting_gaps(totals_of(GAPPY)).drop("country"),
         [("Avon", day(2), day(2), 1, 3, 8), ("Bree", day(3), day(5), 2, 1, None)],
     )
-    falls = negative_increments(panel.densify(totals_of(GAPPY)))
+    falls = negative_increments(panel.densify_with_previous(totals_of(GAPPY)))
     assert_same_rows(
         falls.select("state", "record_date", "cause"),
         [
@@ -91,7 +92,7 @@ def test_a_null_key_is_a_series_like_any_other(spark):
         [(None, day(1), 5), ("a", day(2), 6)], "site string, record_date date, reading int"
     )
     assert_same_rows(
-        panel.spread_over_axis(rows, panel.date_axis(rows), keys=["site"]).drop("reported"),
+        spread_over_axis(rows, date_axis(rows), keys=["site"]).drop("reported"),
         [(None, day(1), 5), (None, day(2), None), ("a", day(1), None), ("a", day(2), 6)],
     )
 

@@ -79,10 +79,14 @@ def session_stub(master: str, settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_scratch_folders_are_fresh_and_lie_in_the_configured_folder():
+def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
+    folders = {Path(scratch_folder(spark, "job")) for _ in range(2)}
+    assert [folder.parent for folder in folders] == [Path(shared_folder(spark))] * 2
+
+
+def test_the_shared_folder_is_the_one_that_the_cluster_names():
     cluster = session_stub("yarn", {"spark.checkpoint.dir": "hdfs://example/shared/"})
-    folders = {scratch_folder(cluster, "job") for _ in range(2)}
-    assert [folder.startswith("hdfs://example/shared/panelkit/job-") for folder in folders] == [True] * 2
+    assert shared_folder(cluster) == "hdfs://example/shared"
 
 
 def test_only_a_local_session_may_do_without_a_shared_folder():
