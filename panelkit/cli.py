@@ -1,4 +1,4 @@
-"""The command line: ``python -m panelkit COMMAND``, or the same arguments after ``spark-submit``."""
+"""The command line: ``python -m panelkit COMMAND``, also under ``spark-submit``."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.functions.ids import DEFAULT_ID_BITS, ID_TYPES
 from panelkit.jobs.backfill import Backfill
 from panelkit.jobs.feed import build_feed
 from panelkit.jobs.population import load_population
@@ -51,7 +52,7 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
         options=dict(args.option),
         files=args.files,
         index=args.index,
-        short_ids=args.short_ids,
+        id_bits=args.id_bits,
     )
 
 
@@ -85,7 +86,7 @@ def _listing(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stack daily files by header name and tidy them without rejecting any row."""
-    stacked = read_by_header(spark, args.input)
+    stacked = read_by_header(spark, args.input, tidy.TIDIED_NAMES)
     _deliver(tidy.tidy_reports(stacked, _aliases(spark, args).countries), args)
 
 
@@ -133,26 +134,33 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("--input", required=True, help="folder, file or glob to read")
-        where = "Parquet folder; without it, the first rows are shown" if shows else "where to write"
+        where = "Parquet folder; without it, a few rows are shown" if shows else "where to write"
         sub.add_argument("--target", required=not shows, help=where)
         if aliases:
-            sub.add_argument("--aliases", help="folder of alias tables to use for the built-in ones")
+            sub.add_argument("--aliases", help="folder of alias tables; default: the built-in ones")
         if quarantine:
-            sub.add_argument("--quarantine", help="folder for bad rows; without it they stop the job")
+            sub.add_argument("--quarantine", help="folder for bad rows; without it they are errors")
         return sub
 
     snapshot = command("snapshot", _snapshot, aliases=True, quarantine=True)
     snapshot.add_argument("--sink", required=True, choices=SINKS)
-    snapshot.add_argument("--option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    snapshot.add_argument(
+        "--option",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a setting of the sink's writer or connector; may be repeated",
+    )
     snapshot.add_argument("--files", type=_positive, help="number of CSV files")
     snapshot.add_argument("--index", default=DEFAULT_INDEX, help="index named in bulk requests")
-    snapshot.add_argument("--short-ids", action="store_true", help="key documents by the 32-bit id")
+    snapshot.add_argument("--id-bits", type=int, choices=ID_TYPES, default=DEFAULT_ID_BITS)
 
     command("backfill", _backfill, aliases=True).add_argument("--max-months", type=_positive)
 
     watch = command("watch", _watch, aliases=True)
     watch.add_argument("--table", choices=WATCHED_TABLES, default="panel")
-    watch.add_argument("--every", help="such as '1 minute'; without it, take what is there and stop")
+    watch.add_argument("--every", help="such as '1 minute'; default: take what is there and stop")
 
     feed = command("feed", _feed, aliases=True, quarantine=True)
     feed.add_argument("--census", required=True, help="the census CSV")

@@ -16,7 +16,7 @@ def is_compound(province_state: Column) -> Column:
 
 
 def state_part(province_state: Column) -> Column:
-    """``WA`` for both ``WA`` and ``King County, WA``; null if a comma is never followed by a space."""
+    """``WA`` for both ``WA`` and ``King County, WA``; null if no comma has a space after it."""
     first_two = F.substring_index(province_state, _SEPARATOR, 2)
     return F.when(~is_compound(province_state), province_state).when(
         province_state.contains(_SEPARATOR), F.substring_index(first_two, _SEPARATOR, -1)

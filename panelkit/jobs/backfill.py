@@ -37,7 +37,9 @@ class Backfill:
         self._totals = AppendTable(spark, f"{folder}/totals", TOTALS_SCHEMA)
         self._places = AppendTable(spark, f"{folder}/places", "state string, country string")
 
-    def run(self, reports: DataFrame, aliases: Aliases, max_months: int | None = None) -> list[date]:
+    def run(
+        self, reports: DataFrame, aliases: Aliases, max_months: int | None = None
+    ) -> list[date]:
         """Build the unfinished months in order, at most ``max_months``; return their first days."""
         if not self._totals.latest().segments:
             self._totals.append(checked_totals(reports, aliases, self.quarantine))

@@ -54,7 +54,7 @@ def build_feed(
 
 
 def write_feed(feed: DataFrame, target: str) -> None:
-    """Write rows shaped like the ``dashboard_feed`` table under the headings that the page expects."""
+    """Write rows shaped like the ``dashboard_feed`` table under the page's own headings."""
     write_csv(feed.withColumnRenamed("report_date", "date"), target)
 
 
@@ -66,4 +66,5 @@ def read_built_feed(spark: SparkSession, folder: str) -> DataFrame:
         **dict.fromkeys(FEED_COUNTS.values(), "bigint"),
     }
     cells = read_feed(spark, folder)
-    return cells.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()}).fillna("")
+    typed = cells.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+    return typed.fillna("")

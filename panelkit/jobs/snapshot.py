@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from panelkit.functions.ids import export_id
+from panelkit.functions.ids import DEFAULT_ID_BITS
 from panelkit.jobs.intake import checked_totals
 from panelkit.operators.axis import date_axis
 from panelkit.operators.documents import to_documents, to_export
@@ -31,7 +31,7 @@ def run_snapshot(
     options: Mapping[str, str] | None = None,
     files: int | None = None,
     index: str = DEFAULT_INDEX,
-    short_ids: bool = False,
+    id_bits: int = DEFAULT_ID_BITS,
 ) -> None:
     """Read the daily files under ``source`` and write their totals and increments to ``target``.
 
@@ -44,7 +44,7 @@ def run_snapshot(
         options: Settings for the sink's writer or connector, which override its defaults.
         files: The number of CSV files; by default one, unless the export is very large.
         index: The index that bulk requests address.
-        short_ids: Key documents by the export's 32-bit id, to feed an index that already is.
+        id_bits: The width of document ids, which must stay the same for one store or index.
     """
     if sink not in SINKS:
         raise ValueError(f"sink must be one of {', '.join(SINKS)}, not {sink!r}")
@@ -56,8 +56,8 @@ def run_snapshot(
         write_csv(to_export(panel), target, files or default_files(panel_size(totals)), options)
         return
 
-    documents = to_documents(panel, export_id() if short_ids else None)
+    documents = to_documents(panel, id_bits)
     if sink == "es":
-        document_target(spark, target, options).publish(documents)
+        document_target(spark, target, options, id_bits).publish(documents)
     else:
         write_bulk_files(documents, target, index, options=options)

@@ -25,7 +25,7 @@ def estimate_death_lags(documents: DataFrame, max_lag: int = 21, min_pairs: int
 
     recent = Window.partitionBy("country").orderBy(F.unix_date(DATE)).rangeBetween(-max_lag, 0)
     earlier = F.collect_list(F.struct(F.col(DATE).alias("case_date"), "cases")).over(recent)
-    pairs = days.withColumn("earlier", earlier).select("country", DATE, "deaths", F.inline("earlier"))
+    pairs = days.withColumn("earlier", earlier).drop("cases").select("*", F.inline("earlier"))
 
     spread = F.stddev_pop("cases") * F.stddev_pop("deaths")
     lags = pairs.groupBy("country", F.datediff(DATE, "case_date").alias("lag_days")).agg(

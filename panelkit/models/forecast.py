@@ -28,8 +28,8 @@ def forecast_week(documents: DataFrame, holdout_days: int = WEEK) -> DataFrame:
 
     The cutoff lies ``holdout_days`` before the last date, and no later count reaches the model. By
     default that holds the last week out, so that ``actual_new`` can judge both ``predicted_new``
-    and ``baseline_new``, the guess that the week before repeats. With 0 the forecast is for the week
-    to come, and ``actual_new`` is null.
+    and ``baseline_new``, the guess that the week before repeats. With 0 the forecast is for the
+    week to come, and ``actual_new`` is null.
 
     The model is a ridge regression, on a log scale, of how far the baseline was off in the weeks
     before the cutoff. With nothing to learn from, the forecast is the baseline.
@@ -44,7 +44,7 @@ def forecast_week(documents: DataFrame, holdout_days: int = WEEK) -> DataFrame:
             F.date_add(F.max(DATE), F.min(age) - holdout_days).alias("cutoff_date"),
             F.min(age).alias("newest_age"),
             F.min(F.when(age >= holdout_days, age)).alias("newest_known_age"),
-            F.array(*[levels(age, [o + days for days in _OFFSETS]) for o in origins]).alias("examples"),
+            F.array(*[_example(age, origin) for origin in origins]).alias("examples"),
         )
     )
 
@@ -67,7 +67,7 @@ def forecast_week(documents: DataFrame, holdout_days: int = WEEK) -> DataFrame:
 
 
 def forecast_errors(forecasts: DataFrame) -> Row:
-    """``places``, and the mean absolute error in ``ln(1 + cases)`` of ``model`` and ``baseline``."""
+    """The ``places``, and the mean absolute error of ``model`` and ``baseline`` on a log scale."""
 
     def error(guess: str) -> Column:
         return F.avg(F.abs(F.log1p(guess) - F.log1p("actual_new")))
@@ -79,6 +79,10 @@ def forecast_errors(forecasts: DataFrame) -> Row:
     ).first()
 
 
+def _example(age: Column, origin: int) -> Column:
+    return levels(age, [origin + days for days in _OFFSETS])
+
+
 def _level(days_before: int) -> Column:
     return F.col("levels")[_OFFSETS.index(days_before)]
 
@@ -97,7 +101,8 @@ def _learn_correction(examples: DataFrame) -> Column:
         return F.lit(0.0)
     features = _features()
     miss = F.log1p(_rise(0, -WEEK)) - F.log1p(_rise(WEEK, 0))
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), miss.alias("label"))
+    vector = array_to_vector(F.array(*features))
+    training = examples.select(vector.alias("features"), miss.alias("label"))
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
     intercept, *weights = (
         round(float(value), _COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients)

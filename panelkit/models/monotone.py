@@ -20,18 +20,22 @@ def repair_totals(documents: DataFrame) -> DataFrame:
     totals = F.col("points.total_confirmed")
     falling = F.when(totals != F.sort_array(totals), totals)
     pooled = F.arrow_udf(_pool_each, "array<double>")(falling)
-    series = case_series(documents).withColumn("fit", F.coalesce(pooled, totals.cast("array<double>")))
+    fit = F.coalesce(pooled, totals.cast("array<double>"))
+    series = case_series(documents).withColumn("fit", fit)
 
     rows = series.select("*", F.posexplode("points").alias("index", "point"))
     repaired = F.get("fit", "index")
     previous = F.coalesce(F.get("fit", F.col("index") - 1), F.lit(0.0))
     return rows.select(
-        *PLACE, "point.*", repaired.alias("repaired_total"), (repaired - previous).alias("repaired_new")
+        *PLACE,
+        "point.*",
+        repaired.alias("repaired_total"),
+        (repaired - previous).alias("repaired_new"),
     )
 
 
 def pool_adjacent_violators(values: Sequence[int]) -> list[float]:
-    """Isotonic regression: merge neighbouring blocks into their mean while the left one is higher."""
+    """Isotonic regression: merge neighbouring blocks into their mean while the left is higher."""
     blocks: list[tuple[int, int]] = []
     for total in values:
         size = 1

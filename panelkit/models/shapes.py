@@ -80,6 +80,6 @@ def _nearest(means: Means) -> Column:
 
 
 def _remoteness(mean: Sequence[float]) -> Column:
-    """The squared distance to a mean, less the shape's own length, which all means have in common."""
+    """The squared distance to a mean, less the one term that is the same for every mean."""
     product = " + ".join(f"{share!r}D * {name}" for share, name in zip(mean, SHAPE))
     return sum(share * share for share in mean) - 2 * F.expr(product)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +13,9 @@ from panelkit.columns import DATE, PLACE
 from panelkit.operators.series import case_series
 
 START_RATES = (0.05, 0.1, 0.2, 0.4)
-RATE_RANGE = (1e-3, 2.0)
+MIN_RATE, MAX_RATE = 1e-3, 2.0
+# The most that a curve may still grow after its last day, as a power of e.
+MAX_GROWTH_AHEAD = 7.0
 
 _RESULTS = ("final_size", "rate", "midpoint_day", "rmse")
 _MIDPOINTS_AT_ONCE = 512
@@ -19,11 +23,21 @@ _MAX_STEPS = 25
 _MIN_GAIN = 1e-4
 
 
+class Curve(NamedTuple):
+    """A logistic curve, its ``shape`` on the fitted days at height 1, and its error on them."""
+
+    final_size: float
+    rate: float
+    midpoint_day: float
+    rmse: float
+    shape: np.ndarray
+
+
 def fit_waves(documents: DataFrame, min_days: int = 21) -> DataFrame:
     """Fit ``final_size / (1 + exp(-rate * (t - midpoint_day)))`` to each place's positive totals.
 
-    ``t`` counts calendar days from the place's ``first_date``. A series that has not yet turned says
-    little about its final size; a midpoint past its last day shows that.
+    ``t`` counts calendar days from the place's ``first_date``. A series that has not yet turned
+    says little about its final size; a midpoint past its last day shows that.
     """
     series = case_series(documents).where(F.size("points") >= min_days)
     fit_each = F.arrow_udf(_fit_each, "array<double>")
@@ -36,44 +50,43 @@ def fit_waves(documents: DataFrame, min_days: int = 21) -> DataFrame:
     )
 
 
-def fit_logistic(days: np.ndarray, totals: np.ndarray) -> tuple[float, float, float, float]:
-    """Final size, rate, midpoint and RMSE of a least-squares fit; ``days`` start at 0.
+def fit_logistic(days: np.ndarray, totals: np.ndarray) -> Curve:
+    """The least-squares curve through the totals; ``days`` ascend from 0.
 
     A scan over whole midpoints and a few rates avoids the local minima, and Gauss-Newton steps then
-    refine its winner. For a given rate and midpoint the best size has a closed form.
+    refine its winner. A step that does not help is tried again shorter.
     """
-    rate, midpoint = _scan(days, totals)
-    shape, size, error = _scaled(days, totals, rate, midpoint)
+    best = _sized(days, totals, *_scan(days, totals))
     stride = 1.0
     for _ in range(_MAX_STEPS):
-        slope = shape * (1 - shape)
-        jacobian = np.stack([shape, slope * (days - midpoint), -slope * rate], axis=1)
-        step = stride * np.linalg.lstsq(jacobian, totals / size - shape)[0]
-        new_rate = min(max(rate + step[1], RATE_RANGE[0]), RATE_RANGE[1])
-        new_midpoint = min(max(midpoint + step[2], -days[-1]), 2 * days[-1])
-        new_shape, new_size, new_error = _scaled(days, totals, new_rate, new_midpoint)
-        gain = error - new_error
-        if gain > 0:
-            rate, midpoint, shape, size, error = new_rate, new_midpoint, new_shape, new_size, new_error
-        if abs(gain) <= _MIN_GAIN * error:
+        trial = _sized(days, totals, *_step(days, totals, best, stride))
+        gain = best.rmse - trial.rmse
+        best, stride = (trial, min(1.0, stride * 2)) if gain > 0 else (best, stride / 4)
+        if abs(gain) <= _MIN_GAIN * best.rmse:
             break
-        stride = min(1.0, stride * 2) if gain > 0 else stride / 4
-    return float(size), float(rate), float(midpoint), float(np.sqrt(error / len(days)))
+    return best
 
 
 def _logistic(exponent: np.ndarray) -> np.ndarray:
-    # The cap keeps both the exponential and the square of the result within a double's range.
     return 1 / (1 + np.exp(np.minimum(-exponent, 300)))
 
 
-def _scaled(
-    days: np.ndarray, totals: np.ndarray, rate: float, midpoint: float
-) -> tuple[np.ndarray, float, float]:
-    """The curve of height 1, the size that fits it best, and the squared error that remains."""
+def _sized(days: np.ndarray, totals: np.ndarray, rate: float, midpoint: float) -> Curve:
+    """The best curve of that rate and midpoint, whose size has a closed form."""
     shape = _logistic(rate * (days - midpoint))
     size = (shape @ totals) / (shape @ shape)
     residuals = totals - size * shape
-    return shape, size, residuals @ residuals
+    return Curve(size, rate, midpoint, np.sqrt(residuals @ residuals / len(days)), shape)
+
+
+def _step(days: np.ndarray, totals: np.ndarray, curve: Curve, stride: float) -> tuple[float, float]:
+    """The rate and midpoint that a share of one Gauss-Newton step leads to, kept within bounds."""
+    slope = curve.shape * (1 - curve.shape)
+    jacobian = np.stack([curve.shape, slope * (days - curve.midpoint_day), -slope * curve.rate], 1)
+    change = stride * np.linalg.lstsq(jacobian, totals / curve.final_size - curve.shape)[0]
+    rate = min(max(curve.rate + change[1], MIN_RATE), MAX_RATE)
+    latest = days[-1] + MAX_GROWTH_AHEAD / rate
+    return rate, min(max(curve.midpoint_day + change[2], -days[-1]), latest)
 
 
 def _scan(days: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
@@ -92,5 +105,6 @@ def _fit_each(dates: pa.Array, totals: pa.Array) -> pa.Array:
     fits = []
     for place_dates, place_totals in zip(dates, totals):
         days = place_dates.values.view(pa.int32()).to_numpy().astype(float)
-        fits.append(fit_logistic(days - days[0], place_totals.values.to_numpy().astype(float)))
+        curve = fit_logistic(days - days[0], place_totals.values.to_numpy().astype(float))
+        fits.append([getattr(curve, name) for name in _RESULTS])
     return pa.array(fits, pa.list_(pa.float64()))

@@ -53,7 +53,7 @@ def with_canonical(rows: DataFrame, name: str, spelling: Column, aliases: DataFr
 
 
 def with_location(reports: DataFrame, aliases: Aliases) -> DataFrame:
-    """Add ``country``, ``state`` and ``county``. They mean nothing where the raw place is defective.
+    """Add ``country``, ``state`` and ``county``, which mean nothing for a defective raw place.
 
     A report for a whole country gets that country as its state. ``UK`` is the exception: it stays
     a series of its own beside ``United Kingdom``.
@@ -72,7 +72,7 @@ def with_location(reports: DataFrame, aliases: Aliases) -> DataFrame:
 
 
 def resolve_spellings(reports: DataFrame, aliases: Aliases) -> DataFrame:
-    """Each distinct raw place with its location, or nulls if it has none, and its number of rows."""
+    """Each distinct raw place with its location, or nulls if it has none, and its row count."""
     state, country = map(F.col, RAW_PLACE)
     spellings = reports.groupBy(*RAW_PLACE).agg(F.count("*").alias("report_rows"))
     resolved = ~(places.lacks_country(state, country) | places.is_bad_compound(state))

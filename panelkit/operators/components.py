@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     Edges are never partitioned by node, so a hub's edges stay spread over the tasks.
     """
     a, b = F.col("a"), F.col("b")
-    edges = materialize(_tidy(edges))
+    edges = materialize(_tidy(edges.select(a.cast("bigint"), b.cast("bigint"))))
     passes = []
     while not passes or not edges.isEmpty():
         salt = F.lit(len(passes))
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").cast("bigint").alias("a"), F.greatest("a", "b").cast("bigint").alias("b")
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
@@ -76,7 +76,8 @@ def _best_in_group(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         order = np.argsort(priorities)
         ranks = np.argsort(order)[ends]
         best = order[smallest_linked(len(nodes), ranks[: len(a)], ranks[len(a) :])]
-        yield pa.record_batch({"node": nodes[order], "best": nodes[best], "priority": priorities[best]})
+        offers = [nodes[order], nodes[best], priorities[best]]
+        yield pa.record_batch(offers, names=["node", "best", "priority"])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:

@@ -99,7 +99,8 @@ def linked_facets(records: DataFrame, selection: Selection) -> DataFrame:
 
     That is what linked charts show: a chart's own selection is highlighted, not cut out of it.
     """
-    values = {"date": format_iso_date(F.col(DATE)), "country": F.col("country"), "state": F.col("state")}
+    day = format_iso_date(F.col(DATE))
+    values = {"date": day, "country": F.col("country"), "state": F.col("state")}
     facets = [
         F.struct(
             F.lit(facet).alias("facet"),
@@ -116,7 +117,7 @@ def linked_facets(records: DataFrame, selection: Selection) -> DataFrame:
 
 
 def latest_records(records: DataFrame, count: int = LISTING_ROWS) -> DataFrame:
-    """The ``count`` latest records, numbered and sorted by total cases: not the ``count`` largest."""
+    """The ``count`` latest records, not the largest, then numbered and sorted by total cases."""
     by_cases = F.desc_nulls_last("total_cases")
     tie_breaks = map(F.desc_nulls_last, ("new_cases", "new_deaths", "total_deaths", "population"))
     newest_first = [F.desc(DATE), by_cases, "country", "state", *tie_breaks]
@@ -144,20 +145,24 @@ def weekly_by_country(records: DataFrame) -> DataFrame:
     weeks = dated(records).groupBy("country", "week_start").agg(
         F.bit_count(weekdays).cast("bigint").alias("days_covered"), *new_count_sums()
     )
-    week_before = Window.partitionBy("country").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_week = Window.partitionBy("country").orderBy(F.unix_date("week_start"))
+    week_before = by_week.rangeBetween(-7, -7)
     weeks = weeks.withColumn("previous_new_cases", F.first("new_cases").over(week_before))
     previous = F.col("previous_new_cases")
-    return weeks.withColumn("change_percent", rate_per(F.col("new_cases") - previous, previous, 100))
+    change = F.col("new_cases") - previous
+    return weeks.withColumn("change_percent", rate_per(change, previous, 100))
 
 
 def monthly_by_place(records: DataFrame) -> DataFrame:
     """Per place and month: new cases and deaths, the worst day, and the total it closed with."""
     cases, total, day = F.col("new_cases"), F.col("total_cases"), F.unix_date(DATE)
+    worst_day = F.when(cases.isNotNull(), F.struct(cases, -day))
+    latest_total = F.when(total.isNotNull(), F.struct(day, total))
     return dated(records).groupBy("country", "state", "month_start").agg(
         *new_count_sums(),
         F.max(cases).alias("peak_new_cases"),
-        F.max_by(DATE, F.when(cases.isNotNull(), F.struct(cases, -day))).alias("peak_date"),
-        F.max_by(total, F.when(total.isNotNull(), F.struct(day, total))).alias("closing_total_cases"),
+        F.max_by(DATE, worst_day).alias("peak_date"),
+        F.max_by(total, latest_total).alias("closing_total_cases"),
     )
 
 

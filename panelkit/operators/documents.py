@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.columns import COUNTS, DATE, INCREMENTS, PANEL_KEY, PLACE, TOTALS
-from panelkit.functions.ids import document_id, export_id
+from panelkit.functions.ids import DEFAULT_ID_BITS, ID_TYPES, document_id, export_id
 
 PANEL_SCHEMA = """
     state string, country string, record_date date, total_confirmed bigint, new_confirmed bigint,
@@ -16,10 +16,9 @@ EXPORT_SCHEMA = """
     state string, country string, recordDate date, totalConfirmed bigint, totalDeaths bigint,
     totalRecovered bigint, id int, newConfirmed bigint, newDeaths bigint, newRecovered bigint
 """
-DOCUMENT_SCHEMA = """
-    id bigint, recordDate date, state string, country string, totalConfirmed bigint,
-    newConfirmed bigint, totalDeaths bigint, newDeaths bigint, totalRecovered bigint,
-    newRecovered bigint
+_DOCUMENT_FIELDS = """
+    recordDate date, state string, country string, totalConfirmed bigint, newConfirmed bigint,
+    totalDeaths bigint, newDeaths bigint, totalRecovered bigint, newRecovered bigint
 """
 
 
@@ -43,14 +42,15 @@ def to_export(panel: DataFrame) -> DataFrame:
     return with_camel_case(panel.select(*PANEL_KEY, *TOTALS, export_id().alias("id"), *INCREMENTS))
 
 
-def to_documents(panel: DataFrame, id_: Column | None = None) -> DataFrame:
-    """Documents: id, date and place, then a total and an increment per measure.
-
-    Pass `export_id` as ``id_`` to keep feeding an index that is keyed by the 32-bit id.
-    """
-    id_ = document_id() if id_ is None else id_.cast("bigint")
+def to_documents(panel: DataFrame, id_bits: int = DEFAULT_ID_BITS) -> DataFrame:
+    """Documents: id, date and place, then a total and an increment per measure."""
     counts = [F.col(name).cast("bigint") for name in COUNTS]
-    return with_camel_case(panel.select(id_.alias("id"), DATE, *PLACE, *counts))
+    return with_camel_case(panel.select(document_id(id_bits).alias("id"), DATE, *PLACE, *counts))
+
+
+def document_schema(id_bits: int = DEFAULT_ID_BITS) -> str:
+    """The schema of `to_documents`."""
+    return f"id {ID_TYPES[id_bits]}, {_DOCUMENT_FIELDS}"
 
 
 def check_ids(documents: DataFrame, stored: DataFrame | None = None) -> None:

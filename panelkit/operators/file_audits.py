@@ -22,13 +22,14 @@ CELL_TYPES = ("empty", "integer", "decimal", "text")
 
 
 def infer_layouts(lines: DataFrame) -> DataFrame:
-    """One row per archived file and header cell: the type of its column, and whether it is in place.
+    """Per archived file and header cell: the type of its column, and whether it is in its place.
 
     Unlike Spark's own inference, which merges all files into one schema, this keeps them apart.
     """
     lines = csv_lines(lines)
     starts = lines.groupBy("file_path").agg(F.min("line_no").alias("header_no"))
-    is_header, text, cell = F.col("line_no") == F.col("header_no"), F.col("line_text"), F.col("cell")
+    is_header = F.col("line_no") == F.col("header_no")
+    text, cell = F.col("line_text"), F.col("cell")
     split = csv_cells(F.when(is_header, without_bom(text)).otherwise(text))
     cells = lines.join(as_lookup(starts), "file_path").select(
         "file_path", "line_no", "header_no", F.posexplode(split).alias("index", "cell")
@@ -94,7 +95,8 @@ def delivery_calendar(reports: DataFrame) -> DataFrame:
     )
     calendar = days.agg(F.sequence(F.min(DATE), F.max(DATE))).scalar()
     days_taken = F.datediff(F.col("first_received_at").cast("date"), DATE)
-    status = F.when(~F.col("reported"), "missing").when(days_taken <= 1, "on_time").otherwise("late")
+    timing = F.when(days_taken <= 1, "on_time").otherwise("late")
+    status = F.when(F.col("reported"), timing).otherwise("missing")
     filled = spread_over_axis(days, calendar, keys=["feed"]).fillna(0, "deliveries")
     return filled.withColumn("status", status).drop("reported")
 
@@ -115,7 +117,7 @@ def repeated_places(reports: DataFrame) -> DataFrame:
 
 
 def update_lags(clean: DataFrame) -> DataFrame:
-    """Per country and date, how far the rows' own update times lag behind the date of their file."""
+    """Per country and date, how far the rows' own update times lag behind their file's date."""
     updated_on = parse_update_time(F.col("last_update")).cast("date")
     lag = F.col("lag")
     return clean.withColumn("lag", F.datediff(DATE, updated_on)).groupBy("country", DATE).agg(

@@ -46,7 +46,7 @@ def similar_states(clean: DataFrame) -> DataFrame:
 
 
 def _neighbouring_names(names: DataFrame) -> DataFrame:
-    """``id_a`` and ``id_b`` of names at most one edit apart, in both orders, and of each with itself."""
+    """The ids of names at most one edit apart, in both orders, and of each name with itself."""
     # Slot 2i is the place before character i, and slot 2i + 1 is that character.
     slots = names.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length("folded"))))
     before = F.left("folded", F.shiftright("slot", 1))

@@ -62,7 +62,8 @@ def _with_regions(week: pa.Table) -> pa.Table:
     grid = np.full((_ROWS + 1, _COLUMNS), -1)
     grid[row, column] = cells
 
-    beside = np.concatenate([grid[row + up, (column + east) % _COLUMNS] for up, east in _NEIGHBOURS])
+    shifted = [grid[row + north, (column + east) % _COLUMNS] for north, east in _NEIGHBOURS]
+    beside = np.concatenate(shifted)
     touching = beside >= 0
     least = smallest_linked(len(week), np.tile(cells, len(_NEIGHBOURS))[touching], beside[touching])
     week = week.append_column("region_lat", week["cell_lat"].take(least))

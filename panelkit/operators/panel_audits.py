@@ -38,7 +38,8 @@ def reporting_gaps(totals: DataFrame) -> DataFrame:
     """
     totals = materialize(totals.select(*PANEL_KEY, "confirmed"))
     axis = date_axis(totals)
-    following = {f"{name}_after": F.lead(name).over(by_date()) for name in ("position", "confirmed")}
+    series = by_date()
+    following = {f"{name}_after": F.lead(name).over(series) for name in ("position", "confirmed")}
     linked = with_axis_position(totals, axis).withColumns(following)
     first, last = F.col("position") + 1, F.coalesce(F.col("position_after") - 1, F.size(axis))
     return linked.where(first <= last).select(

@@ -50,4 +50,5 @@ def with_population(rows: DataFrame, populations: DataFrame, key: str = "state")
 def with_population_share(rows: DataFrame, count: str = "total_confirmed") -> DataFrame:
     """Add the count as ``population_percent``, and that as the dashboard's ``percent_label``."""
     percent = percent_of(F.col(count), F.col("population"))
-    return rows.withColumns({"population_percent": percent, "percent_label": percent_label(percent)})
+    label = percent_label(percent)
+    return rows.withColumns({"population_percent": percent, "percent_label": label})

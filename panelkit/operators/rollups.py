@@ -53,7 +53,10 @@ def dashboard_tiles(documents: DataFrame) -> DataFrame:
         "month": month_start(F.col(DATE)),
         "to_date": F.lit(None).cast("date"),
     }
-    periods = [F.struct(F.lit(p).alias("period"), s.alias("period_start")) for p, s in starts.items()]
+    periods = [
+        F.struct(F.lit(period).alias("period"), start.alias("period_start"))
+        for period, start in starts.items()
+    ]
     days = country_and_world(documents).select("*", F.inline(F.array(*periods)))
     tiles = days.groupBy("geo_level", "country", "period", "period_start").agg(
         F.max(DATE).alias("as_of_date"),
@@ -96,7 +99,8 @@ def top_places(documents: DataFrame, count: int = TOP_PLACES) -> DataFrame:
     """
     rising = documents.where(F.col("new_confirmed") > 0)
     order = Window.partitionBy(DATE).orderBy(F.desc("new_confirmed"), "country", "state")
-    top = rising.withColumn("place_rank", F.row_number().over(order)).where(F.col("place_rank") <= count)
+    ranked = rising.withColumn("place_rank", F.row_number().over(order))
+    top = ranked.where(F.col("place_rank") <= count)
     increases = rising.groupBy(DATE).agg(F.sum("new_confirmed").alias("increase"))
     share = rate_per(F.col("new_confirmed"), F.col("increase"), 100).alias("share_percent")
     return top.join(increases, DATE).select(

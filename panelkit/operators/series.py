@@ -86,7 +86,9 @@ def anomalies(
     return rows.where(F.abs("score") > min_score).drop("nearby", "deviations")
 
 
-def first_crossings(documents: DataFrame, thresholds: Sequence[int] = ALERT_THRESHOLDS) -> DataFrame:
+def first_crossings(
+    documents: DataFrame, thresholds: Sequence[int] = ALERT_THRESHOLDS
+) -> DataFrame:
     """The first date on which each place reached each threshold. Works on a stream too."""
     candidates = documents.withColumn("threshold", F.explode(F.lit(list(thresholds))))
     reached = candidates.where(F.col("total_confirmed") >= F.col("threshold"))

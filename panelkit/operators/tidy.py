@@ -18,6 +18,7 @@ SHORT_NAMES = {
 }
 COORDINATE_NAMES = ("Latitude", "Longitude")
 COUNT_NAMES = ("Confirmed", "Deaths", "Recovered")
+TIDIED_NAMES = (*SHORT_NAMES, *COUNT_NAMES)
 
 
 def with_file_stem(rows: DataFrame) -> DataFrame:
@@ -45,9 +46,10 @@ def without_state(reports: DataFrame, country_aliases: DataFrame) -> DataFrame:
 
 
 def with_comma_parts(reports: DataFrame) -> DataFrame:
-    """Add the state cell's ``first_part`` and ``second_part``, and the latter without ship notes."""
+    """Add the state cell's ``first_part``, its ``second_part``, and that without ship notes."""
     cell = F.col("province_state")
-    parts = reports.withColumns({"first_part": comma_part(cell, 0), "second_part": comma_part(cell, 1)})
+    first, second = comma_part(cell, 0), comma_part(cell, 1)
+    parts = reports.withColumns({"first_part": first, "second_part": second})
     return parts.withColumn("stripped_state", without_ship_note(F.col("second_part")))
 
 

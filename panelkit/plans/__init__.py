@@ -1,6 +1,6 @@
 """Named queries. Each takes ``(spark, data_dir)`` and ties operators or jobs to the warehouse.
 
-A query that writes does so in a new folder under ``spark.checkpoint.dir`` and returns what it wrote.
+A query that writes does so in a new folder under ``spark.checkpoint.dir`` and returns its output.
 Beside a query ``name`` stands ``NAME_SQL``, the same result stated plainly for DuckDB over views
 named after the tables. The tests compare the two.
 """

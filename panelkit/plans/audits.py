@@ -80,7 +80,7 @@ FROM calendar LEFT JOIN sent USING (feed, record_date) GROUP BY feed, record_dat
 
 
 def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places that a file lists more than once, and the cases that are overcounted as a result."""
+    """The places that a file lists more than once, and the cases overcounted as a result."""
     return file_audits.repeated_places(raw_reports(spark, data_dir))
 
 
@@ -135,7 +135,8 @@ def reporting_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORTING_GAP_RUNS_SQL = f"""
 WITH {sql.PANEL},
 numbered AS (
-    SELECT *, sum(reported::INT) OVER (PARTITION BY state, country ORDER BY record_date) AS report_no
+    SELECT *,
+        sum(reported::INT) OVER (PARTITION BY state, country ORDER BY record_date) AS report_no
     FROM dense),
 runs AS (
     SELECT state, country, report_no, min(record_date) FILTER (NOT reported) AS gap_start,
@@ -168,7 +169,8 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 STORE_RECONCILIATION_SQL = f"""
 WITH {sql.PANEL},
 paired AS (
-    FROM (SELECT state, country, record_date, [{sql.COUNTS}]::BIGINT[] AS kept FROM stored_documents)
+    FROM (
+        SELECT state, country, record_date, [{sql.COUNTS}]::BIGINT[] AS kept FROM stored_documents)
     FULL JOIN (SELECT state, country, record_date, [{sql.COUNTS}] AS fresh FROM deltas)
     USING (state, country, record_date))
 SELECT state, country, count(*) FILTER (kept = fresh) AS same_documents,

@@ -60,7 +60,9 @@ FROM judged GROUP BY ALL
 """
 
 
-def normalize_update_times(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def normalize_update_times(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each row's update time in UTC and the form it was written in; ``as_of`` where it has none."""
     text = F.col("last_update")
     return read_reports(spark, data_dir).select(

@@ -1,5 +1,6 @@
 """The dashboard page: building its feed, typing it, and the tables and filters that it shows."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +100,11 @@ FROM ({LATEST_TOP_TABLE_SQL}) ORDER BY rowNo
 """
 
 
-def dimension_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records in each of the saved selections by date, country and state."""
-    slices = dashboard.slice_records(feed_records(spark, data_dir), SAVED_SLICES)
+def dimension_slice(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = SAVED_SLICES
+) -> DataFrame:
+    """The records in each of several named selections by date, country and state."""
+    slices = dashboard.slice_records(feed_records(spark, data_dir), selections)
     counts = ("new_cases", "total_cases", "new_deaths", "total_deaths")
     return slices.select("slice_name", DATE, "country", "state", *counts)
 
@@ -121,9 +124,11 @@ WHERE country IN {WATCHED_COUNTRIES} AND state IN ('Roskeriwick', '')
 """
 
 
-def linked_filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_filter_facets(
+    spark: SparkSession, data_dir: str, selection: Selection = LINKED_SELECTION
+) -> DataFrame:
     """The totals by date, by country and by state, each under the other two dimensions' filters."""
-    return dashboard.linked_facets(feed_records(spark, data_dir), LINKED_SELECTION)
+    return dashboard.linked_facets(feed_records(spark, data_dir), selection)
 
 
 LINKED_FILTER_FACETS_SQL = f"""
@@ -203,7 +208,7 @@ FROM countries
 
 
 def iso_date_parse_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date text in the feed with the date it means and the page's label; null if it is none."""
+    """Each date text in the feed with the date it means, if any, and the page's label for it."""
     feed = read_table(spark, data_dir, "dashboard_feed")
     texts = feed.groupBy("report_date").agg(F.count("*").alias("feed_rows"))
     parsed = parse_iso_date(F.col("report_date"))
@@ -239,7 +244,8 @@ WITH {sql.RECORDS} SELECT week_start, count(*) AS feed_rows, {_NEW_COUNTS} FROM
 def percent_of_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's total cases as a percent of its country's population."""
     shares = with_population_share(feed_records(spark, data_dir), "total_cases")
-    return shares.select(DATE, "country", "state", "total_cases", "population", "population_percent")
+    figures = ("total_cases", "population", "population_percent")
+    return shares.select(DATE, "country", "state", *figures)
 
 
 PERCENT_OF_POPULATION_SQL = f"""

@@ -81,7 +81,7 @@ FROM ({UNION_BY_NAME_SQL})
 
 def header_aligned_cleanse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table for exploring the files: stacked by header name, tagged by file, places tidied."""
-    stacked = _stacked_files(spark, data_dir, (*tidy.SHORT_NAMES, *tidy.COUNT_NAMES))
+    stacked = _stacked_files(spark, data_dir, tidy.TIDIED_NAMES)
     return tidy.tidy_reports(stacked, read_table(spark, data_dir, "country_aliases"))
 
 

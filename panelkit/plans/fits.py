@@ -30,7 +30,7 @@ FROM aged WHERE day >= -13 AND total_confirmed > 0 GROUP BY ALL HAVING days_used
 
 
 def death_lag_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each country, how many days deaths trail cases by, and the deaths per case at that lag."""
+    """For each country, by how many days deaths trail cases, and the deaths per case then."""
     return estimate_death_lags(stored_documents(spark, data_dir))
 
 
@@ -62,7 +62,8 @@ def wave_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of each place's last week made from the weeks before it; its error is logged."""
     forecasts = forecast_week(stored_documents(spark, data_dir))
-    log.info("forecast for %d places: model error %s, baseline error %s", *forecast_errors(forecasts))
+    errors = forecast_errors(forecasts)
+    log.info("forecast for %d places: model error %s, baseline error %s", *errors)
     return forecasts
 
 

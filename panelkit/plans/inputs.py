@@ -42,4 +42,5 @@ def census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restored_files(spark: SparkSession, data_dir: str) -> str:
     """Restore the line archive to CSV files in the shared folder, and return where they are."""
-    return restore_files(read_table(spark, data_dir, "report_lines"), scratch_folder(spark, "files"))
+    lines = read_table(spark, data_dir, "report_lines")
+    return restore_files(lines, scratch_folder(spark, "files"))

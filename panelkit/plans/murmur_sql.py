@@ -17,7 +17,8 @@ def with_export_id(rows: str) -> str:
     ):
         for step in _hash_steps(words, length):
             query = f"(SELECT * REPLACE (({step})::UBIGINT AS h) FROM {query})"
-    return f"(SELECT * EXCLUDE (h), (h::BIGINT - ((h >> 31) << 32)::BIGINT)::INT AS id FROM {query})"
+    signed = "(h::BIGINT - ((h >> 31) << 32)::BIGINT)::INT"
+    return f"(SELECT * EXCLUDE (h), {signed} AS id FROM {query})"
 
 
 def _times(value: str, factor: int) -> str:

@@ -95,7 +95,7 @@ FROM dense WINDOW w AS (PARTITION BY state, country ORDER BY record_date)
 
 
 def narrow_counts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The daily totals for consumers of 32-bit counts; a sum that does not fit is null and flagged."""
+    """The daily totals as 32-bit counts; a sum that does not fit is null and flagged."""
     return panel.narrow_counts(report_totals(spark, data_dir).drop("report_rows"), strict=strict)
 
 
@@ -115,7 +115,9 @@ def county_daily_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.delta_panel(totals, COUNTY_KEYS)
 
 
-COUNTY_DAILY_DELTAS_SQL = f"WITH {sql.panel_of('daily_reports', ', '.join(COUNTY_KEYS))} FROM deltas"
+COUNTY_DAILY_DELTAS_SQL = f"""
+WITH {sql.panel_of("daily_reports", "county, state, country")} FROM deltas
+"""
 
 
 def carry_forward_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

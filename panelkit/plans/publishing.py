@@ -53,7 +53,7 @@ DOCUMENT_PUBLISH_JOB_SQL = f"WITH {sql.FILE_PANEL} {_PUBLISHED_OVER_STORE}"
 
 
 def snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job from the archived files to bulk request files, and return their documents."""
+    """Run the main job from the archived files to bulk requests, and return their documents."""
     folder = scratch_folder(spark, "snapshot")
     _run_on_archive(spark, data_dir, "bulk", folder)
     return read_bulk_files(spark, f"{folder}/output")
@@ -64,8 +64,10 @@ _BULK_REQUESTS = f"SELECT '{DEFAULT_INDEX}' AS indexName, {sql.DOCUMENT_FIELDS}
 SNAPSHOT_JOB_SQL = f"WITH {sql.FILE_PANEL} {_BULK_REQUESTS}"
 
 
-def bulk_document_export(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
-    """Write the reports' delta panel as bulk requests for ``index``, and return them parsed back."""
+def bulk_document_export(
+    spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX
+) -> DataFrame:
+    """Write the reports' delta panel as bulk requests, and return them parsed back."""
     folder = scratch_folder(spark, "bulk")
     write_bulk_files(to_documents(daily_deltas(spark, data_dir)), folder, index)
     return read_bulk_files(spark, folder)
@@ -123,7 +125,7 @@ RENAME_TOTALS_SQL = f"WITH {sql.PANEL} SELECT {sql.EXPORT_FIELDS} FROM {with_exp
 
 def document_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delta panel as the documents of an index that is keyed by the 32-bit id."""
-    return to_documents(daily_deltas(spark, data_dir), export_id())
+    return to_documents(daily_deltas(spark, data_dir), id_bits=32)
 
 
 DOCUMENT_PROJECTION_SQL = f"""

@@ -7,7 +7,8 @@ SUMS = """
     sum(confirmed)::BIGINT AS confirmed, sum(deaths)::BIGINT AS deaths,
     sum(recovered)::BIGINT AS recovered"""
 REPORT_CELLS = """
-    province_state, country_region, last_update, confirmed, deaths, recovered, latitude, longitude"""
+    province_state, country_region, last_update, confirmed, deaths, recovered,
+    latitude, longitude"""
 DOCUMENT_FIELDS = """
     record_date AS recordDate, state, country,
     total_confirmed::BIGINT AS totalConfirmed, new_confirmed::BIGINT AS newConfirmed,
@@ -31,8 +32,8 @@ UPDATED_AT = r"""
             THEN try_strptime(regexp_replace(last_update, '/(\d\d) ', '/20\1 '), '%m/%d/%Y %H:%M')
         WHEN regexp_full_match(
             last_update, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d:\d\d)?')
-            THEN try_cast(left(last_update, 16) || coalesce(nullif(
-                regexp_extract(last_update, '^.{16}(:\d\d(\.\d{1,6})?)', 1), ''), ':00') AS TIMESTAMP)
+            THEN try_cast(
+                regexp_extract(last_update, '^.{16}(:\d\d(\.\d{1,6})?)?') AS TIMESTAMP)
     END"""
 
 COUNTY = r"""
@@ -140,7 +141,7 @@ data_lines AS (
 def number(text: str, pattern: str = NUMBER, kind: str = "DOUBLE") -> str:
     """The text as a finite number if all of it fits the pattern, else null."""
     value = f"try_cast({text} AS {kind})"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def _count(position: int) -> str:
@@ -152,7 +153,8 @@ FILE_ROWS = f"""{LINES},
 file_rows AS (
     SELECT file_path, cells[1] AS province_state, cells[2] AS country_region,
         cells[3] AS last_update, {_count(4)} AS confirmed, {_count(5)} AS deaths,
-        {_count(6)} AS recovered, {number("cells[7]")} AS latitude, {number("cells[8]")} AS longitude
+        {_count(6)} AS recovered,
+        {number("cells[7]")} AS latitude, {number("cells[8]")} AS longitude
     FROM data_lines)"""
 FILE_PANEL = f"{FILE_ROWS}, {panel_of('file_rows')}"
 

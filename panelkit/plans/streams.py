@@ -52,7 +52,7 @@ STREAM_DELTA_DOCUMENTS_SQL = f"WITH {sql.PANEL} FROM deltas"
 
 
 def stream_file_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals per country and date, kept up as corrected files displace their earlier versions."""
+    """The totals per country and date, kept up as corrected files displace earlier versions."""
     folder = scratch_folder(spark, "live-countries")
     job = CurrentCountryTotals(spark, folder, read_aliases(spark, data_dir))
     return replay_rows(job, read_all_deliveries(spark, data_dir))

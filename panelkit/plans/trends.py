@@ -17,7 +17,8 @@ _HEADLINE_FIGURES = """
 
 def country_world_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals, increments, active cases and fatality share per country and for the world."""
-    return rollups.with_headline_figures(rollups.country_and_world(stored_documents(spark, data_dir)))
+    totals = rollups.country_and_world(stored_documents(spark, data_dir))
+    return rollups.with_headline_figures(totals)
 
 
 COUNTRY_WORLD_ROLLUP_SQL = f"""
@@ -62,7 +63,8 @@ SELECT record_date,
     row_number() OVER (PARTITION BY record_date ORDER BY new_confirmed DESC, country, state)::INT
         AS place_rank,
     state, country, new_confirmed, total_confirmed,
-    100 * new_confirmed::BIGINT / sum(new_confirmed) OVER (PARTITION BY record_date) AS share_percent
+    100 * new_confirmed::BIGINT / sum(new_confirmed) OVER (PARTITION BY record_date)
+        AS share_percent
 FROM stored_documents WHERE new_confirmed > 0 QUALIFY place_rank <= 25
 """
 
@@ -129,7 +131,7 @@ def approx_reporting_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_increment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical and the extreme increase across places on each date, for bands and colour scales."""
+    """The typical and the extreme increase across places on each date, for chart scales."""
     return estimates.increment_quantiles(stored_documents(spark, data_dir))
 
 

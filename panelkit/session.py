@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": str(256 << 10),
     # One batch of a streaming job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No row is ever too late, so streaming state only grows and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Let Spark drop its own checkpoints once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows plan building down.

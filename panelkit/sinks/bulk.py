@@ -1,4 +1,4 @@
-"""Bulk request files: newline-delimited JSON that a search index loads without a live connection."""
+"""Bulk request files: newline-delimited JSON for a search index to load at a later time."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from panelkit.operators.documents import DOCUMENT_SCHEMA, check_ids
+from panelkit.functions.ids import DEFAULT_ID_BITS
+from panelkit.operators.documents import check_ids, document_schema
 from panelkit.sinks.folders import replacing
 
 DEFAULT_INDEX = "deltas"
 DOCUMENTS_PER_FILE = 20_000
 
-_LINE_SCHEMA = f"index struct<_index: string, _id: string>, {DOCUMENT_SCHEMA}"
+_ACTION_SCHEMA = "index struct<_index: string, _id: string>"
 
 
 def write_bulk_files(
@@ -36,7 +37,7 @@ def write_bulk_files(
     replacing(pairs, folder).options(**settings).text(folder)
 
 
-def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_bulk_files(spark: SparkSession, folder: str, id_bits: int = DEFAULT_ID_BITS) -> DataFrame:
     """The documents in bulk files, each after its ``indexName``.
 
     The query fails on an action whose id is not that of the document on the next line.
@@ -44,7 +45,8 @@ def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:
     # Lines are paired within their file, which is small by construction and parsed in one go.
     joined = F.replace(F.rtrim("value", F.lit("\n")), F.lit("\n"), F.lit(","))
     as_array = F.concat(F.lit("["), joined, F.lit("]"))
-    lines = F.from_json(as_array, ArrayType(StructType.fromDDL(_LINE_SCHEMA)), {"mode": "FAILFAST"})
+    any_line = StructType.fromDDL(f"{_ACTION_SCHEMA}, {document_schema(id_bits)}")
+    lines = F.from_json(as_array, ArrayType(any_line), {"mode": "FAILFAST"})
     files = spark.read.text(folder, wholetext=True).select(lines.alias("lines"))
 
     numbered = files.select("lines", F.posexplode_outer("lines").alias("number", "action"))

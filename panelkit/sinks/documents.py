@@ -6,7 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators.documents import DOCUMENT_SCHEMA, check_ids
+from panelkit.functions.dates import format_iso_date
+from panelkit.functions.ids import DEFAULT_ID_BITS
+from panelkit.operators.documents import check_ids, document_schema
 from panelkit.storage.tables import KeyedTable
 
 INDEX_PREFIX = "index:"
@@ -15,8 +17,14 @@ INDEX_PREFIX = "index:"
 class DocumentTable:
     """Documents in a Parquet table, for running without a search cluster."""
 
-    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
-        self._table = KeyedTable(spark, path, DOCUMENT_SCHEMA, ["id"], options=options)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        options: Mapping[str, str] | None = None,
+        id_bits: int = DEFAULT_ID_BITS,
+    ):
+        self._table = KeyedTable(spark, path, document_schema(id_bits), ["id"], options=options)
 
     def publish(self, documents: DataFrame) -> None:
         """Upsert all documents or none. Ids are checked against the stored documents as well."""
@@ -24,6 +32,7 @@ class DocumentTable:
         self._table.upsert(documents)
 
     def read(self) -> DataFrame:
+        """The current version of every document."""
         return self._table.read()
 
 
@@ -31,8 +40,7 @@ class SearchIndex:
     """A live Elasticsearch index. The public Spark connector must be on the class path."""
 
     FORMAT = "org.elasticsearch.spark.sql"
-    # Connector settings: the field that keys a document, and dates as dates rather than text.
-    DEFAULT_OPTIONS = {"es.mapping.id": "id", "es.mapping.date.rich": "true"}
+    DEFAULT_OPTIONS = {"es.nodes": "localhost", "es.mapping.id": "id"}
 
     def __init__(self, index: str, options: Mapping[str, str] | None = None):
         self.index = index
@@ -41,13 +49,15 @@ class SearchIndex:
     def publish(self, documents: DataFrame) -> None:
         """Index the documents straight from the tasks. A retried task rewrites the same ids."""
         check_ids(documents)
+        # The connector sends a date as a number, which a new index would not take for a date.
+        documents = documents.withColumn("recordDate", format_iso_date(documents["recordDate"]))
         documents.write.format(self.FORMAT).options(**self.options).mode("append").save(self.index)
 
 
 def document_target(
-    spark: SparkSession, target: str, options: Mapping[str, str] | None = None
+    spark: SparkSession, target: str, options: Mapping[str, str] | None, id_bits: int
 ) -> DocumentTable | SearchIndex:
     """The live index for ``index:NAME``; for any other target, the table at that path."""
     if target.startswith(INDEX_PREFIX):
         return SearchIndex(target.removeprefix(INDEX_PREFIX), options)
-    return DocumentTable(spark, target, options)
+    return DocumentTable(spark, target, options, id_bits)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from panelkit.storage.filesystem import Location
 
-_SPARK_OUTPUT = ("part-", ".part-", "_", "._")
+_SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that takes the place of an earlier output in ``folder``.
 
-    A folder that holds anything else is refused, so that a mistyped target costs nobody their files.
+    A folder that holds anything else is refused, so a mistyped target costs nobody their files.
     """
     for name in Location(rows.sparkSession, folder).names():
         if not name.startswith(_SPARK_OUTPUT):

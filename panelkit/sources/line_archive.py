@@ -1,4 +1,4 @@
-"""The line archive: delivered files kept as a table of ``file_path``, ``line_no``, ``line_text``."""
+"""The line archive: delivered files, kept as a table with one row for each of their lines."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ from panelkit.storage.filesystem import Location
 LINES_PER_PIECE = 200_000
 
 # Paths come from data, so they are percent-escaped before they go on disk. A mark then goes before
-# a name that would be empty, hidden or climb out of the folder, and after a folder named like a file.
+# a name that would be empty, hidden or climb upwards, and after a folder that is named like a file.
 _MARK = "!"
 _NEEDS_MARK = re.compile(r"(?<=/)(?=[._/])|(?<=\.csv)(?=/)")
 
@@ -46,7 +46,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     piece = F.floor(F.col("line_no") / lines_per_piece)
     pieces = lines.withColumn("piece", piece)
     if not lines.where(~F.col("line_no").between(0, lines_per_piece - 1)).isEmpty():
-        headed = pieces.select("file_path", "piece").distinct().join(_header_lines(lines), "file_path")
+        every_piece = pieces.select("file_path", "piece").distinct()
+        headed = every_piece.join(_header_lines(lines), "file_path")
         pieces = pieces.unionByName(headed.where(F.col("piece") != piece))
 
     target = F.concat(F.lit("piece-"), "piece", F.lit("/"), "file_path")
@@ -75,7 +76,7 @@ def _header_lines(lines: DataFrame) -> DataFrame:
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write sorted lines to their files. A file appears by rename, so a retried task is harmless."""
+    """Write sorted lines to their files. Each appears by rename, so a retried task is harmless."""
     filesystem, root = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root_uri), safe=":/@"))
     files = 0
     for target, chunks in groupby(_chunks(batches), key=itemgetter(0)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = path.rstrip("/") or "/"
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text

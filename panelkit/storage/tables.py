@@ -64,7 +64,8 @@ class CommittedTable:
         bound = 1
         while self._commit_file(bound).exists():
             bound *= 2
-        version = bisect_left(range(1, bound), True, key=lambda n: not self._commit_file(n).exists())
+        candidates = range(1, bound)
+        version = bisect_left(candidates, True, key=lambda n: not self._commit_file(n).exists())
         return Commit(**json.loads(self._commit_file(version).read_text())) if version else Commit()
 
     def read(self) -> DataFrame:
@@ -99,7 +100,7 @@ class CommittedTable:
 
     def _write(self, rows: DataFrame, label: str) -> str:
         name = f"{label}-{uuid.uuid4().hex}"
-        rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in self._schema])
+        rows = rows.to(self._schema)
         if DATE in rows.columns:
             # Date order lets a read of a few dates skip most of each file.
             rows = rows.sortWithinPartitions(DATE)
@@ -122,7 +123,7 @@ class AppendTable(CommittedTable):
     """A table that only gains rows."""
 
     def append(self, rows: DataFrame, *, step: int | None = None, label: str = "rows") -> bool:
-        """Add the rows as a segment named after ``label``. False if the step was already applied."""
+        """Add the rows as a segment named after ``label``. False if the step is already in."""
         base = self.latest()
         if base.includes(step):
             return False

@@ -36,7 +36,9 @@ class DailyTotals(ReportStreamJob):
 class SlidingWeeks(StreamJob):
     """Keeps each country's seven-day case and death counts from arriving feed rows."""
 
-    SCHEMA = "country string, window_end date, feed_rows bigint, new_cases double, new_deaths double"
+    SCHEMA = """
+        country string, window_end date, feed_rows bigint, new_cases double, new_deaths double
+    """
     KEY = ("country", "window_end")
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
@@ -54,5 +56,5 @@ class ThresholdAlerts(StreamJob):
         return {"alerts": writer.foreachBatch(self.take)}
 
     def take(self, crossings: DataFrame, batch_id: int) -> None:
-        """Write the new and corrected alerts; the state also emits those that a batch only confirms."""
+        """Write new and corrected alerts, but not those that the batch has merely confirmed."""
         self.table.upsert(crossings.join(self.table.written_rows(), crossings.columns, "left_anti"))

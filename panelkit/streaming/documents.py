@@ -14,6 +14,7 @@ from panelkit.columns import COUNTS, MEASURES, PANEL_KEY, PLACE
 from panelkit.operators.axis import axis_of, on_dates, report_dates, spread_over_axis
 from panelkit.operators.documents import PANEL_SCHEMA
 from panelkit.operators.panel import totals_and_rejects, with_increments
+from panelkit.storage.scratch import as_lookup
 from panelkit.streaming.job import ReportStreamJob
 
 
@@ -56,7 +57,7 @@ def changed_documents(
 
     nearby = stored.where(on_dates(needed)).select(*PANEL_KEY, F.struct(*COUNTS).alias("stored"))
     if arrived_dates.issubset(known_dates):
-        nearby = nearby.join(arrived.select(*PLACE).distinct(), list(PLACE), "left_semi")
+        nearby = nearby.join(as_lookup(arrived.select(*PLACE).distinct()), list(PLACE), "left_semi")
 
     rows = nearby.join(arrived, list(PANEL_KEY), "full").fillna(0, list(MEASURES)).select(
         *PANEL_KEY,

@@ -37,7 +37,7 @@ class StreamJob(ABC):
         """The job's streaming queries by name, not yet started."""
 
     def start(self, rows: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Take a batch every ``interval``, such as ``"1 minute"``; without one, take what is there."""
+        """Take a batch every ``interval``, like ``"1 minute"``, or else just what is there now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")

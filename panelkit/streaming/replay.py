@@ -26,7 +26,8 @@ def replay_rows(job: StreamJob, rows: DataFrame, batches: int = BATCHES) -> Data
     The job is stopped after each batch and started again from its saved progress.
     """
     spark = rows.sparkSession
-    waiting, inbox = Location(spark, f"{job.folder}/waiting"), Location(spark, f"{job.folder}/inbox")
+    folder = Location(spark, job.folder)
+    waiting, inbox = folder / "waiting", folder / "inbox"
     batch = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
     rows.withColumn("batch", batch).write.partitionBy("batch").parquet(str(waiting))
 

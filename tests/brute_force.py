@@ -12,8 +12,9 @@ def delta_panel(reports: Sequence[dict]) -> list[tuple]:
     totals = Counter()
     for row in reports:
         date = datetime.strptime(row["file_path"][-14:-4], "%m-%d-%Y").date()
+        key = (row["province_state"], row["country_region"], date)
         for measure in MEASURES:
-            totals[row["province_state"], row["country_region"], date, measure] += row.get(measure) or 0
+            totals[*key, measure] += row.get(measure) or 0
 
     dates = sorted({key[2] for key in totals})
     rows = []
@@ -48,5 +49,6 @@ def edit_distance(a: str, b: str) -> int:
 def isotonic(values: Sequence[int]) -> list[float]:
     """By the max-min formula over the means of all runs that hold each position."""
     size = len(values)
-    mean = {(a, b): sum(values[a : b + 1]) / (b - a + 1) for a in range(size) for b in range(a, size)}
+    runs = [(a, b) for a in range(size) for b in range(a, size)]
+    mean = {(a, b): sum(values[a : b + 1]) / (b - a + 1) for a, b in runs}
     return [max(min(mean[a, b] for b in range(i, size)) for a in range(i + 1)) for i in range(size)]

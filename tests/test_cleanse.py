@@ -16,7 +16,7 @@ LOCATIONS = [
     ("King County, WA", "US", "United States", "Washington", "King"),
     ("Toronto, ON", "Canada", "Canada", "ON", "Toronto"),
     ("Washington, D.C.", "US", "United States", "D.C.", "Washington"),
-    ("Omaha, NE (From Diamond Princess)", "US", "United States", "NE (From Diamond Princess)", "Omaha"),
+    ("Omaha, NE (From Diamond Princess)", "X", "X", "NE (From Diamond Princess)", "Omaha"),
     ("\tAustin, TX, USA", "US", "United States", "Texas", "Austin"),
     ("From Diamond Princess", "Australia", "Australia", "Diamond Princess", UNKNOWN),
     ("WA", "Australia", "Australia", "Washington", UNKNOWN),
@@ -55,8 +55,11 @@ def test_each_row_is_accepted_or_rejected_for_its_first_defect(spark, aliases):
 
     rejected = cleanse.rejected(reports).select("reason", "file_path")
     assert_same_rows(rejected, [(reason, row["file_path"]) for reason, row in DEFECTS.items()])
-    clean = cleanse.cleanse(reports, aliases).select("record_date", "country", "confirmed", "deaths")
-    assert_same_rows(clean, [(day(5), "China", -1, 0)] * 2)
+    clean = cleanse.cleanse(reports, aliases)
+    assert_same_rows(
+        clean.select("record_date", "country", "confirmed", "deaths"),
+        [(day(5), "China", -1, 0)] * 2,
+    )
 
 
 @pytest.mark.parametrize("reason", DEFECTS)

@@ -86,7 +86,8 @@ def run(command: str, source: str, target: Path, *more: str) -> None:
 
 
 def csv_records(folder: Path) -> list[dict]:
-    return [row for file in folder.glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    files = [file.read_text().splitlines() for file in folder.glob("*.csv")]
+    return [row for lines in files for row in csv.DictReader(lines)]
 
 
 def assert_is_the_panel(records) -> None:
@@ -137,15 +138,16 @@ def test_a_live_index_is_written_through_the_connector(source, monkeypatch):
 
 
 def test_the_bulk_sink_can_keep_the_short_ids(source, target):
-    run("snapshot", source, target, "--sink", "bulk", "--index", "cases", "--short-ids")
-    lines = [json.loads(line) for file in target.glob("part-*") for line in file.read_text().splitlines()]
+    run("snapshot", source, target, "--sink", "bulk", "--index", "cases", "--id-bits", "32")
+    text = "".join(file.read_text() for file in target.glob("part-*"))
+    lines = [json.loads(line) for line in text.splitlines()]
     actions, documents = lines[::2], lines[1::2]
     assert actions == [{"index": {"_index": "cases", "_id": str(doc["id"])}} for doc in documents]
     assert all(abs(document["id"]) <= 2**31 for document in documents)
     assert_is_the_panel(documents)
 
 
-def test_a_bad_row_stops_the_job_before_it_writes_unless_there_is_a_quarantine(source, target, tmp_path):
+def test_a_bad_row_stops_the_job_unless_there_is_a_quarantine(source, target, tmp_path):
     run("snapshot", source, target, "--sink", "csv")
     before = sorted(target.iterdir())
     write_files(Path(source), {"late/01-26-2020.csv": [SIX_COLUMNS, *["Hubei,,,1,1,1"] * 2]})
@@ -173,7 +175,8 @@ def test_a_missing_or_unknown_sink_is_refused(spark, source, target, sink):
 
 def test_backfilling_and_watching_give_the_same_panel(spark, aliases, source, target):
     run("backfill", source, target / "backfill")
-    assert_is_the_panel(with_camel_case(Backfill(spark, f"{target}/backfill").table.read()).collect())
+    backfilled = Backfill(spark, f"{target}/backfill").table.read()
+    assert_is_the_panel(with_camel_case(backfilled).collect())
     run("watch", source, target / "watch")
     watched = DeltaDocuments(spark, f"{target}/watch", aliases).table.read()
     assert_is_the_panel(with_camel_case(watched).collect())

@@ -37,7 +37,8 @@ def test_merged_sketches_estimate_distinct_places(spark):
 
 def test_quantiles_are_observed_values_of_about_the_right_rank(spark):
     random = Random(2)
-    rows = [series(f"Town {n}", "Aland", [int(random.paretovariate(1) * 9)])[0] for n in range(30_000)]
+    sizes = [int(random.paretovariate(1) * 9) for _ in range(30_000)]
+    rows = [series(f"Town {n}", "Aland", [size])[0] for n, size in enumerate(sizes)]
     rows += series("Alone", "Aland", [None, 9, 4, 0])
     by_date = defaultdict(list)
     for row in rows:
@@ -51,13 +52,15 @@ def test_quantiles_are_observed_values_of_about_the_right_rank(spark):
         assert (row.places, row.max_new) == (len(values), values[-1])
         for name, quantile in estimates.QUANTILES.items():
             ranks = [rank for rank, value in enumerate(values, 1) if value == row[name]]
-            assert min(abs(rank - quantile * len(values)) for rank in ranks) <= len(values) / 1000 + 1
+            off_by = min(abs(rank - quantile * len(values)) for rank in ranks)
+            assert off_by <= len(values) / 1000 + 1
 
 
 def test_a_sample_takes_whole_series_in_exact_numbers(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sizes = {"": 1, "Twenty": 20, "Twenty-one": 21, "Large": 2000}
-    rows = [row for c, size in sizes.items() for n in range(size) for row in series(str(n), c, [1, 0, 3])]
+    all_places = [(str(n), country) for country, size in sizes.items() for n in range(size)]
+    rows = [row for place in all_places for row in series(*place, [1, 0, 3])]
     documents = frame(spark, "stored_documents", rows)
     sample = estimates.sample_series(documents)
 

@@ -28,10 +28,11 @@ def check(spark):
 
 
 def test_file_date_needs_the_exact_name_and_a_real_day(check):
-    named = dict.fromkeys(["02-29-2020.csv", "a/b/02-29-2020.csv", "州/02-29-2020.csv"], date(2020, 2, 29))
-    misnamed = ["notes.csv", "02-29-2021.csv", "2-29-2020.csv", "x02-29-2020.csv", "州02-29-2020.csv"]
-    misnamed += ["02-29-2020.csv\n", "02-29-2020.csv/x", "02-29-2020 (1).csv", "01-01-0000.csv", ""]
-    check(paths.file_date, {**named, **dict.fromkeys(misnamed)})
+    named = ["02-29-2020.csv", "a/b/02-29-2020.csv", "州/02-29-2020.csv"]
+    misnamed = ["notes.csv", "02-29-2021.csv", "2-29-2020.csv", "x02-29-2020.csv", ""]
+    misnamed += ["02-29-2020.csv\n", "02-29-2020.csv/x", "02-29-2020 (1).csv", "01-01-0000.csv"]
+    misnamed += ["州02-29-2020.csv"]
+    check(paths.file_date, dict.fromkeys(named, date(2020, 2, 29)) | dict.fromkeys(misnamed))
 
 
 def test_file_stem_and_folder(check):
@@ -61,7 +62,8 @@ def test_update_times_are_the_written_wall_clock(check):
 def test_update_time_validity_agrees_with_the_calendar(check):
     cases = {}
     clocks = [(0, 0), (23, 59), (24, 0), (9, 60)]
-    for year, month, day, (hour, minute) in product((2000, 2020, 2021), range(14), range(33), clocks):
+    years = (2000, 2020, 2021)
+    for year, month, day, (hour, minute) in product(years, range(14), range(33), clocks):
         try:
             bad = not datetime(year, month, day, hour, minute)
         except ValueError:
@@ -74,7 +76,9 @@ def test_update_time_validity_agrees_with_the_calendar(check):
 
 def test_only_a_missing_update_time_gets_the_default(spark, check):
     as_of = datetime(2020, 3, 8, 2, 30)
-    check(lambda value: update_times.update_time_or_default(value, as_of), {None: as_of, "soon": None})
+    check(
+        lambda value: update_times.update_time_or_default(value, as_of), {None: as_of, "soon": None}
+    )
 
     now = update_times.update_time_or_default(F.lit(None).cast("string"))
     stamped = spark.range(1).select(now).first()[0]
@@ -83,7 +87,10 @@ def test_only_a_missing_update_time_gets_the_default(spark, check):
 
 def test_calendar_buckets(check):
     sunday = date(2020, 3, 1)
-    check(dates.week_start, {sunday: sunday, date(2020, 3, 7): sunday, date(2020, 1, 1): date(2019, 12, 29)})
+    check(
+        dates.week_start,
+        {sunday: sunday, date(2020, 3, 7): sunday, date(2020, 1, 1): date(2019, 12, 29)},
+    )
     check(dates.month_start, {date(2020, 2, 29): date(2020, 2, 1), None: None})
     check(dates.parse_iso_date, {"2020-03-01": sunday, "2020-3-1": None, "2020-02-30": None})
 
@@ -91,10 +98,8 @@ def test_calendar_buckets(check):
 def test_number_parsers(check):
     check(numbers.parse_int, {"+7": 7, "-007": -7, "12.0": None, " 1": None, "2147483648": None})
     check(numbers.parse_plain_decimal, {"12.0": 12, "3000000000": 3e9, "1e1": None, "1,204": None})
-    check(
-        numbers.parse_feed_count,
-        {None: 0, " ": 0, " 12 ": 12, ".5": 0.5, "1.2e1": 12, "n/a": None, "NaN": None, "1e999": None},
-    )
+    check(numbers.parse_feed_count, {None: 0, " ": 0, " 12 ": 12, ".5": 0.5, "1.2e1": 12})
+    check(numbers.parse_feed_count, dict.fromkeys(["n/a", "NaN", "1e999"]))
     check(numbers.parse_leading_number, {"12.5N": 12.5, " -3e": -3, "N12": 0, "": 0, None: 0})
 
 
@@ -141,7 +146,10 @@ def test_csv_cells_take_a_very_long_quoted_cell(check):
 
 def test_ids_are_stable(spark):
     keys = spark.createDataFrame(
-        [("Washington", "United States", date(2020, 3, 1)), ("Washingto", "nUnited States", date(2020, 3, 1))],
+        [
+            ("Washington", "United States", date(2020, 3, 1)),
+            ("Washingto", "nUnited States", date(2020, 3, 1)),
+        ],
         "state string, country string, record_date date",
     )
     first, shifted = keys.select(export_id(), document_id()).collect()

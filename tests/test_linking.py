@@ -31,7 +31,8 @@ def grouped(labelled) -> set[frozenset]:
 def test_each_node_finds_the_smallest_it_is_linked_to(edges):
     left, right = np.array(edges, dtype=int).reshape(-1, 2).T
     groups = brute_force.components([*edges, *zip(range(40), range(40))])
-    assert dict(enumerate(smallest_linked(40, left, right))) == {n: min(g) for g in groups for n in g}
+    expected = {node: min(group) for group in groups for node in group}
+    assert dict(enumerate(smallest_linked(40, left, right))) == expected
 
 
 @pytest.mark.parametrize("edges_per_chunk", [40, 10**6])
@@ -40,7 +41,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, edges_per_c
     edges = [*pairwise(range(-600, 0)), *[(2**62, leaf) for leaf in range(1000, 1500)]]
     edges += [tuple(random.sample(range(2000, 2400), 2)) for _ in range(150)] * 2
     table = spark.createDataFrame(pa.table(list(zip(*edges, (7, 7))), names=["a", "b"]))
-    assert grouped(connected_components(table, edges_per_chunk).collect()) == brute_force.components(edges)
+    labelled = connected_components(table, edges_per_chunk).collect()
+    assert grouped(labelled) == brute_force.components(edges)
 
 
 def test_spellings_are_linked_through_chains_of_points_but_not_through_the_origin(spark):
@@ -48,11 +50,13 @@ def test_spellings_are_linked_through_chains_of_points_but_not_through_the_origi
         return report(state, "Aland", 1, latitude=latitude, longitude=longitude)
 
     chain = [seen(f"Name {n:02}", float(n + step), 1.0) for n in range(40) for step in (0, 1)]
-    apart = [seen("Name 20", 0.0, 0.0), seen("Nowhere", 0.0, 0.0), seen(None, None, 1.0), seen("", 99.0, 1.0)]
+    apart = [seen("Name 20", 0.0, 0.0), seen("Nowhere", 0.0, 0.0)]
+    apart += [seen(None, None, 1.0), seen("", 99.0, 1.0)]
     clusters = spelling_clusters(frame(spark, "daily_reports", chain + apart))
+    chained = [(f"Name {n:02}", "Name 20", 40) for n in range(40)]
     assert_same_rows(
         clusters.select("province_state", "main_state", "cluster_size"),
-        [*[(f"Name {n:02}", "Name 20", 40) for n in range(40)], ("Nowhere", "Nowhere", 1), ("", "", 1)],
+        [*chained, ("Nowhere", "Nowhere", 1), ("", "", 1)],
     )
 
 
@@ -60,13 +64,16 @@ def test_similar_states_are_all_pairs_within_one_edit(spark):
     short = ["".join(letters) for size in range(4) for letters in product("aAb 😀", repeat=size)]
     long = "lake ward " * 40 + "end"
     places = [(name, "Aland") for name in short]
-    places += [(name, "Borea") for name in ("a", long, long[1:], long[:-1] + "x", long[:200] + long[202:])]
+    variants = ("a", long, long[1:], long[:-1] + "x", long[:200] + long[202:])
+    places += [(name, "Borea") for name in variants]
 
     expected = []
     for (a, country), (b, other) in combinations(sorted(places), 2):
-        if country == other and (edits := brute_force.edit_distance(a.strip().lower(), b.strip().lower())) <= 1:
+        edits = brute_force.edit_distance(a.strip().lower(), b.strip().lower())
+        if country == other and edits <= 1:
             expected.append((country, a, b, edits, 1, 1))
-    assert_same_rows(similar_states(spark.createDataFrame(places, "state string, country string")), expected)
+    clean = spark.createDataFrame(places, "state string, country string")
+    assert_same_rows(similar_states(clean), expected)
 
 
 def test_hot_regions_wrap_around_the_date_line_and_stay_within_their_week(spark):
@@ -87,5 +94,6 @@ def test_hot_regions_wrap_around_the_date_line_and_stay_within_their_week(spark)
         for region in brute_force.components(touching)
         for cell in region
     ]
-    found = hot_regions(type_feed(frame(spark, "dashboard_feed", rows))).drop("cell_cases").collect()
+    records = type_feed(frame(spark, "dashboard_feed", rows))
+    found = hot_regions(records).drop("cell_cases").collect()
     assert_same_rows([(row[0].day, *row[1:]) for row in found], expected)

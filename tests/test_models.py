@@ -70,7 +70,8 @@ def test_growth_of_known_series(documents):
 def test_a_wave_fit_recovers_its_curve_whatever_else_is_fitted(documents):
     wave = {"wave": [int(total) for total in logistic(np.arange(70), 1e6, 0.17, 38.4)]}
     alone = fit_waves(documents(wave)).first()
-    assert (alone.final_size, alone.rate, alone.midpoint_day) == pytest.approx((1e6, 0.17, 38.4), rel=1e-4)
+    parameters = (alone.final_size, alone.rate, alone.midpoint_day)
+    assert parameters == pytest.approx((1e6, 0.17, 38.4), rel=1e-4)
     together = fit_waves(documents({**wave, "line": range(1, 99), "short": range(21)})).collect()
     assert alone in together and len(together) == 2
 
@@ -107,11 +108,13 @@ def test_a_planted_death_lag_is_found(spark):
 
     def country(name: str, deaths: list[int]) -> list[dict]:
         rows = series("Avon", name, [10**6] * 60)
-        return [{**row, "new_confirmed": n, "new_deaths": d} for row, n, d in zip(rows, cases, deaths)]
+        days = zip(rows, cases, deaths)
+        return [{**row, "new_confirmed": new, "new_deaths": died} for row, new, died in days]
 
     delayed = [0] * 9 + [n // 10 for n in cases]
-    rows = country("Aland", delayed) + country("Constant", [1] * 60) + country("Brief", delayed[:27])
-    assert_same_rows(estimate_death_lags(frame(spark, "stored_documents", rows)), [("Aland", 9, 51, 1.0, 0.1)])
+    rows = country("Aland", delayed) + country("Flat", [1] * 60) + country("Brief", delayed[:27])
+    lags = estimate_death_lags(frame(spark, "stored_documents", rows))
+    assert_same_rows(lags, [("Aland", 9, 51, 1.0, 0.1)])
 
 
 def test_the_forecast_beats_the_baseline_on_the_held_out_week(sample, sample_levels):
@@ -130,7 +133,7 @@ def test_counts_after_the_cutoff_never_reach_the_forecast(sample, sample_levels)
     late = F.col("record_date") > sample_levels.columns[-8].date()
     scrambled = F.when(late, F.hash("state", "record_date")).otherwise(F.col("total_confirmed"))
     altered = sample.withColumn("total_confirmed", scrambled).repartition(5)
-    first, second = (rows_of(forecast_week(table).drop("actual_new")) for table in (sample, altered))
+    first, second = (rows_of(forecast_week(rows).drop("actual_new")) for rows in (sample, altered))
     assert first == second
 
 
@@ -141,8 +144,16 @@ def test_without_history_the_forecast_is_the_baseline(documents):
 
 def test_the_week_to_come_can_be_forecast(documents):
     steady = documents({f"{n} a day": range(n, 60 * n, n) for n in range(1, 9)})
-    forecasts = forecast_week(steady, holdout_days=0).select("cutoff_date", "actual_new", "predicted_new")
-    assert_same_rows(forecasts, [(day(59), None, 7.0 * n) for n in range(1, 9)])
+    assert_same_rows(
+        forecast_week(steady, holdout_days=0).select("cutoff_date", "actual_new", "predicted_new"),
+        [(day(59), None, 7.0 * n) for n in range(1, 9)],
+    )
+
+
+def test_identical_histories_with_different_outcomes_can_be_learned_from(documents):
+    places = {f"gains {n}": [5, *[5 + n] * 14] for n in (0, 3, 99)}
+    forecasts = forecast_week(documents(places)).collect()
+    assert [0 <= row.predicted_new < np.inf for row in forecasts] == [True] * 3
 
 
 def test_clusters_are_tight_and_repeatable(sample, sample_levels):
@@ -154,12 +165,14 @@ def test_clusters_are_tight_and_repeatable(sample, sample_levels):
 
     means = np.array([shapes[found.cluster_no == number].mean(axis=0) for number in range(5)])
     distances = np.linalg.norm(shapes[:, None] - means, axis=2)
-    assert found.distance.to_numpy() == pytest.approx(distances[range(len(found)), found.cluster_no])
+    own = distances[range(len(found)), found.cluster_no]
+    assert found.distance.to_numpy() == pytest.approx(own)
     assert np.mean(distances.argmin(axis=1) == found.cluster_no) >= 0.95
     assert np.all(np.diff(means.sum(axis=1)) < 0)
 
     fifths = np.array_split(shapes[np.argsort(shapes.sum(axis=1))], 5)
-    assert (found.distance**2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in fifths)
+    scatter_of_fifths = sum(((part - part.mean(axis=0)) ** 2).sum() for part in fifths)
+    assert (found.distance**2).sum() <= scatter_of_fifths
     assert_same_rows(cluster_shapes(sample.repartition(7)), result)
 
 

@@ -37,13 +37,8 @@ def test_a_gap_counts_as_zero_and_a_day_without_files_is_no_date(totals_of):
 
 def test_carrying_forward_fills_the_calendar_with_the_last_report(totals_of):
     days = panel.carry_forward(totals_of(GAPPY)).where("state = 'Avon'").orderBy("record_date")
-    assert [(row.as_of_date.day, row.total_confirmed, row.new_confirmed) for row in days.collect()] == [
-        (1, 3, 3),
-        (1, 3, 0),
-        (3, 8, 5),
-        (3, 8, 0),
-        (5, 7, -1),
-    ]
+    found = [(row.as_of_date.day, row.total_confirmed, row.new_confirmed) for row in days.collect()]
+    assert found == [(1, 3, 3), (1, 3, 0), (3, 8, 5), (3, 8, 0), (5, 7, -1)]
 
 
 def test_gaps_and_falls_are_explained(totals_of):

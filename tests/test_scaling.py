@@ -62,7 +62,7 @@ def test_top_lists_are_cut_down_in_each_task(plan):
         "totals_version_history",
     ],
 )
-def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, configure, name):
+def test_results_hold_when_nothing_can_be_broadcast(spark, awkward_dir, configure, name):
     configure(NO_BROADCASTS | MANY_TASKS)
     result = QUERIES[name].run(spark, awkward_dir)
     assert_same_table(result.toArrow(), run_sql(QUERIES[name].sql, awkward_dir))
@@ -73,7 +73,8 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_d
 def skewed(spark):
     """300,000 rows, a third of them under one key."""
     key = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id"))
-    return spark.range(0, 300_000, numPartitions=12).select(key.alias("key"), F.xxhash64("id").alias("load"))
+    rows = spark.range(0, 300_000, numPartitions=12)
+    return rows.select(key.alias("key"), F.xxhash64("id").alias("load"))
 
 
 def test_a_lookup_that_turns_out_small_is_broadcast(skewed, configure):
@@ -98,7 +99,8 @@ def test_a_hot_key_is_split_when_the_lookup_is_large(skewed, configure):
 
 def test_rows_are_numbered_across_many_tasks(skewed, configure):
     configure(MANY_TASKS)
-    numbered = number_rows(skewed, ["key", "load"]).withColumn("task", F.spark_partition_id()).toArrow()
+    in_order = number_rows(skewed, ["key", "load"])
+    numbered = in_order.withColumn("task", F.spark_partition_id()).toArrow()
     assert numbered["row_no"].to_pylist() == list(range(1, 300_001))
     assert numbered.equals(numbered.sort_by([("key", "ascending"), ("load", "ascending")]))
     assert max(count["counts"] for count in numbered["task"].value_counts().to_pylist()) < 75_000

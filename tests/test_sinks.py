@@ -40,7 +40,8 @@ def test_any_name_survives_an_export(spark, panel_of, tmp_path):
 
 def test_names_that_look_like_numbers_stay_text(spark, panel_of, tmp_path):
     write_csv(to_export(panel_of(["007"], [1])), str(tmp_path))
-    assert_same_rows(reload_export(spark, str(tmp_path)).select("state", "country"), [("007", "700")])
+    reloaded = reload_export(spark, str(tmp_path))
+    assert_same_rows(reloaded.select("state", "country"), [("007", "700")])
 
 
 def test_a_folder_with_other_files_is_not_overwritten(panel_of, tmp_path):
@@ -50,38 +51,42 @@ def test_a_folder_with_other_files_is_not_overwritten(panel_of, tmp_path):
     assert (tmp_path / "thesis.csv").exists()
 
 
-def test_bulk_files_are_bounded_and_hold_whole_pairs(spark, panel_of, tmp_path):
-    documents = to_documents(panel_of(NAMES))
+@pytest.mark.parametrize("id_bits", [64, 128])
+def test_bulk_files_are_bounded_and_hold_whole_pairs(spark, panel_of, tmp_path, id_bits):
+    documents = to_documents(panel_of(NAMES), id_bits)
     write_bulk_files(documents.coalesce(2), str(tmp_path), "cases", documents_per_file=5)
 
     for file in tmp_path.glob("part-*"):
         *lines, rest = file.read_text("utf-8").split("\n")
         assert rest == "" and len(lines) <= 10
         assert ["index" in json.loads(line) for line in lines] == [True, False] * (len(lines) // 2)
-    assert_same_rows(read_bulk_files(spark, str(tmp_path)), documents.select(F.lit("cases"), "*"))
+    parsed = read_bulk_files(spark, str(tmp_path), id_bits)
+    assert_same_rows(parsed, documents.select(F.lit("cases"), "*"))
 
 
 @pytest.mark.parametrize("after_action", [['{"id":2}'], []])
 def test_an_action_without_its_document_is_an_error(spark, tmp_path, after_action):
     # Damaged on purpose.
-    folder = write_files(tmp_path, {"part-0": ['{"index":{"_index":"i","_id":"1"}}', *after_action]})
+    lines = ['{"index":{"_index":"i","_id":"1"}}', *after_action]
+    folder = write_files(tmp_path, {"part-0": lines})
     with pytest.raises(PySparkException, match="action 1 is followed by"):
         read_bulk_files(spark, folder).collect()
 
 
-def test_publishing_replaces_by_id_and_deletes_nothing(spark, panel_of, tmp_path):
-    store = DocumentTable(spark, str(tmp_path))
-    store.publish(to_documents(panel_of(["a", "b"], [1])))
-    store.publish(to_documents(panel_of(["b", "c"], [2])))
+@pytest.mark.parametrize("id_bits", [64, 128])
+def test_publishing_replaces_by_id_and_deletes_nothing(spark, panel_of, tmp_path, id_bits):
+    store = DocumentTable(spark, str(tmp_path), id_bits=id_bits)
+    store.publish(to_documents(panel_of(["a", "b"], [1]), id_bits))
+    store.publish(to_documents(panel_of(["b", "c"], [2]), id_bits))
     assert_same_rows(store.read().select("state", "totalConfirmed"), [("a", 1), ("b", 2), ("c", 2)])
 
 
 def test_shared_ids_are_refused_before_anything_is_written(spark, panel_of, tmp_path):
     store = DocumentTable(spark, str(tmp_path / "store"))
-    store.publish(to_documents(panel_of(["a"], [1]), F.lit(7)))
+    store.publish(to_documents(panel_of(["a"], [1])).withColumn("id", F.lit(7)))
 
     repeated = to_documents(panel_of(["b", "b"], [1]))
-    usurping = to_documents(panel_of(["c"], [1]), F.lit(7))
+    usurping = to_documents(panel_of(["c"], [1])).withColumn("id", F.lit(7))
     for documents in (repeated, usurping):
         with pytest.raises(SharedIdError):
             store.publish(documents)

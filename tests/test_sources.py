@@ -13,7 +13,10 @@ from tests.warehouses import EIGHT_COLUMNS, SIX_COLUMNS, archived, day, frame, w
 def test_cells_bind_by_position_and_a_bad_number_spoils_only_itself(spark, tmp_path):
     files = {
         "a+b/03-01-2020.csv": ["", "\ufeffDeaths,Confirmed", " x ,y,,12.0,2", "   ", "short"],
-        "about.csv": [f"{EIGHT_COLUMNS},Notes\r", '"a ""b"", c","",,3000000000,+1,1,12.5N,-7.25,n\r'],
+        "about.csv": [
+            f"{EIGHT_COLUMNS},Notes\r",
+            '"a ""b"", c","",,3000000000,+1,1,12.5N,-7.25,n\r',
+        ],
         "03-02-2020.csv": [SIX_COLUMNS],
         "03-03-2020.txt": [SIX_COLUMNS, "ignored"],
     }
@@ -28,16 +31,21 @@ def test_cells_bind_by_position_and_a_bad_number_spoils_only_itself(spark, tmp_p
 
 
 def test_a_glob_of_files_is_read_too(spark, tmp_path):
-    write_files(tmp_path, {name: [SIX_COLUMNS, "a,b"] for name in ("03-01-2020.csv", "04-01-2020.csv")})
+    write_files(tmp_path, dict.fromkeys(["03-01-2020.csv", "04-01-2020.csv"], [SIX_COLUMNS, "a,b"]))
     rows = read_report_files(spark, f"{tmp_path}/03-*.csv").select("file_path", "record_date")
     assert_same_rows(rows, [("03-01-2020.csv", day(1))])
 
 
 def test_layouts_are_stacked_by_name_in_first_seen_order(spark, tmp_path):
-    files = {"1.csv": ["\ufeffb,a", "1,2", "1,2"], "2.csv": [" ", 'a,"c,d",a,b', "3,4,5"], "3.csv": ["e"]}
+    files = {
+        "1.csv": ["﻿b,a", "1,2", "1,2"],
+        "2.csv": [" ", 'a,"c,d",a,b', "3,4,5"],
+        "3.csv": ["e"],
+    }
     stacked = read_by_header(spark, write_files(tmp_path, files))
     assert stacked.columns == ["b", "a", "c,d", "e", "file_path"]
-    assert_same_rows(stacked, [("1", "2", None, None, "1.csv")] * 2 + [(None, "3", "4", None, "2.csv")])
+    repeated = ("1", "2", None, None, "1.csv")
+    assert_same_rows(stacked, [repeated, repeated, (None, "3", "4", None, "2.csv")])
 
 
 def test_a_file_that_many_tasks_read_has_one_header(spark, tmp_path, configure):

@@ -74,7 +74,9 @@ def test_a_commit_file_is_never_replaced(spark, tmp_path):
 def session_stub(master: str, settings: dict) -> SimpleNamespace:
     folders = []
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: next(iter(folders), None), setCheckpointDir=folders.append
+        master=master,
+        getCheckpointDir=lambda: next(iter(folders), None),
+        setCheckpointDir=folders.append,
     )
     return SimpleNamespace(conf=settings, sparkContext=context)
 

@@ -22,14 +22,24 @@ from panelkit.streaming.replay import stream_parquet
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at_commit
-from tests.warehouses import SIX_COLUMNS, arrow_table, day, feed_row, frame, report, series, write_files
+from tests.warehouses import (
+    SIX_COLUMNS,
+    arrow_table,
+    day,
+    feed_row,
+    frame,
+    report,
+    series,
+    write_files,
+)
 
 BAD_ROW = report("Stateless", None, 1)
 
 
 def run_with_crash(job, stream, table: str) -> None:
     """Die after the table has taken the batch but before Spark records it, then start again."""
-    with pytest.raises(StreamingQueryException, match="stopped"), stopped_at_commit(table, committed=True):
+    crash = stopped_at_commit(table, committed=True)
+    with pytest.raises(StreamingQueryException, match="stopped at"), crash:
         job.run(stream)
     job.run(stream)
 
@@ -96,11 +106,20 @@ def test_the_document_store_equals_a_full_run_after_every_batch(spark, aliases,
 
 @pytest.mark.parametrize(
     ("states", "days"),
-    [("AB", [4]), ("A", [2, 10]), ("A", [20]), ("A", [0]), ("B", [5, 7]), ("Z", [6]), ("AZ", [1, 9, 12])],
+    [
+        ("AB", [4]),
+        ("A", [2, 10]),
+        ("A", [20]),
+        ("A", [0]),
+        ("B", [5, 7]),
+        ("Z", [6]),
+        ("AZ", [1, 9, 12]),
+    ],
 )
 def test_exactly_the_documents_that_differ_are_rewritten(spark, aliases, states, days):
     random = Random(7)
-    earlier = [report(random.choice("ABC"), "Aland", n, random.randrange(3)) for n in [*range(2, 13, 2)] * 2]
+    even_days = [*range(2, 13, 2)] * 2
+    earlier = [report(random.choice("ABC"), "Aland", n, random.randrange(3)) for n in even_days]
     batch = [report(state, "Aland", n, random.randrange(3)) for state in states for n in days]
     before, after = brute_force.delta_panel(earlier), brute_force.delta_panel(earlier + batch)
 
@@ -110,15 +129,17 @@ def test_exactly_the_documents_that_differ_are_rewritten(spark, aliases, states,
     assert_same_rows(changed, set(after) - set(before))
 
 
-def test_a_newer_delivery_withdraws_the_older_whichever_comes_first(spark, aliases, folder, deliver):
+def test_a_newer_delivery_withdraws_the_older_in_either_order(spark, aliases, folder, deliver):
     job = CurrentCountryTotals(spark, folder, aliases)
 
     def totals(rows, **how):
         return deliver(job, rows, **how).select("country", "confirmed", "source_files")
 
-    first = [report("A", "Aland", 1, 1), report("B", "Borea", 1, 2), report("A", "Aland", 1, 100, feed="b")]
+    other_feed = report("A", "Aland", 1, 100, feed="b")
+    first = [report("A", "Aland", 1, 1), report("B", "Borea", 1, 2), other_feed]
     assert_same_rows(totals(first), [("Aland", 101, 2), ("Borea", 2, 1)])
-    assert_same_rows(totals([report("A", "Aland", 1, 10, hour=5)], crash_after="ledger"), [("Aland", 110, 2)])
+    newer = [report("A", "Aland", 1, 10, hour=5)]
+    assert_same_rows(totals(newer, crash_after="ledger"), [("Aland", 110, 2)])
     rest_and_stale = [report("C", "Aland", 1, 20, hour=5), report("B", "Borea", 1, 7, hour=2)]
     assert_same_rows(totals(rest_and_stale), [("Aland", 130, 2)])
     assert_same_rows(totals([report("Stateless", None, 1, hour=9)]), [("Aland", 100, 1)])
@@ -127,7 +148,8 @@ def test_a_newer_delivery_withdraws_the_older_whichever_comes_first(spark, alias
 def test_a_report_is_passed_on_once_across_crashes(spark, folder, deliver):
     job = DistinctReports(spark, folder)
     deliver(job, [report(None, "Aland", 1, 1)] * 3, crash_after="table")
-    deliver(job, [report(None, "Aland", 1, 1, hour=900), report(None, "Aland", 1, 2)], crash_after="table")
+    resent_and_corrected = [report(None, "Aland", 1, 1, hour=900), report(None, "Aland", 1, 2)]
+    deliver(job, resent_and_corrected, crash_after="table")
     table = deliver(job, [report(None, "Aland", 1, 2), report(None, "Aland", 1, None)])
     assert_same_rows(table.select("confirmed"), [(1,), (2,), (None,)])
 

@@ -45,7 +45,8 @@ def test_a_stopped_republish_can_be_started_again(spark, aliases, reports, tmp_p
     assert job.refresh(reports(FIRST), reports(REVISIONS), run_no=2)
     assert not job.publish(reports(FIRST), run_no=1)
     stranded = [(*row, 1) for row in brute_force.delta_panel(FIRST) if row[0] == "Avno"]
-    assert_same_rows(job.store.read(), [(*row, 2) for row in brute_force.delta_panel(CURRENT)] + stranded)
+    fresh = [(*row, 2) for row in brute_force.delta_panel(CURRENT)]
+    assert_same_rows(job.store.read(), fresh + stranded)
 
 
 def test_a_merge_writes_only_what_changed_and_counts_once(spark, aliases, reports, tmp_path):
@@ -76,7 +77,8 @@ def test_the_change_feed_turns_the_old_panel_into_the_new(aliases, reports):
         assert (panel.pop(change[:3], None) is None) == (change.change_type == "insert")
         if change.change_type != "delete":
             panel[change[:3]] = change[4:10]
-    assert_same_rows([key + counts for key, counts in panel.items()], brute_force.delta_panel(CURRENT))
+    changed = [key + counts for key, counts in panel.items()]
+    assert_same_rows(changed, brute_force.delta_panel(CURRENT))
 
 
 def test_a_file_sent_again_unchanged_changes_nothing(aliases, reports):
@@ -85,16 +87,17 @@ def test_a_file_sent_again_unchanged_changes_nothing(aliases, reports):
 
 
 def test_history_has_a_version_for_each_change_and_each_return(aliases, reports):
-    states = ["Avon", "Avon", "Bad,Row", "Avon", "Avon"]
-    rows = [report(s, "Aland", 1, n, hour=h) for h, (s, n) in enumerate(zip(states, [0, 0, 0, 0, 4]))]
+    sent = [("Avon", 0), ("Avon", 0), ("Bad,Row", 0), ("Avon", 0), ("Avon", 4)]
+    rows = [report(state, "Aland", 1, cases, hour=hour) for hour, (state, cases) in enumerate(sent)]
     history = version_history(reports(rows), aliases).select("valid_from", "valid_to", "confirmed")
-    hours = [datetime(2020, 3, 2, hour) for hour in range(5)]
-    assert_same_rows(history, [(hours[0], hours[2], 0), (hours[3], hours[4], 0), (hours[4], None, 4)])
+    at = [datetime(2020, 3, 2, hour) for hour in range(5)]
+    assert_same_rows(history, [(at[0], at[2], 0), (at[3], at[4], 0), (at[4], None, 4)])
 
 
-def test_a_backfill_resumes_without_showing_or_redoing_half_a_month(spark, aliases, reports, tmp_path):
+def test_a_backfill_resumes_and_never_shows_half_a_month(spark, aliases, reports, tmp_path):
     # March, April and June; Bree first reports in June.
-    rows = [report("Avon", "Aland", n, n) for n in (1, 31, 32, 100)] + [report("Bree", "Aland", 101)]
+    rows = [report("Avon", "Aland", n, n) for n in (1, 31, 32, 100)]
+    rows.append(report("Bree", "Aland", 101))
     source = reports([*rows, report("Stateless", None, 1)])
     expected = [(row[2].replace(day=1), *row) for row in brute_force.delta_panel(rows)]
 

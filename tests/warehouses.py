@@ -45,7 +45,8 @@ def series(state: str, country: str, totals: Sequence[int | None], start: int =
             counts = {"total_confirmed": total, "new_confirmed": total - previous}
             deaths = {"total_deaths": total // 10, "new_deaths": total // 10 - previous // 10}
             place = {"record_date": day(number), "state": state, "country": country}
-            documents.append({**place, **counts, **deaths, "total_recovered": 0, "new_recovered": 0})
+            recovered = {"total_recovered": 0, "new_recovered": 0}
+            documents.append(place | counts | deaths | recovered)
             previous = total
     return documents
 
@@ -82,12 +83,15 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
     return str(folder)
 
 
-def write_warehouse(folder: Path, rows: Mapping[str, Sequence[dict]], base: Path | None = None) -> str:
+def write_warehouse(
+    folder: Path, rows: Mapping[str, Sequence[dict]], base: Path | None = None
+) -> str:
     """Write all tables, each with the given rows after those of the ``base`` warehouse."""
     for name in SCHEMAS:
         table = arrow_table(name, rows.get(name, []))
         if base is not None:
-            table = pa.concat_tables([pq.read_table(base / f"{name}.parquet").cast(table.schema), table])
+            existing = pq.read_table(base / f"{name}.parquet").cast(table.schema)
+            table = pa.concat_tables([existing, table])
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
@@ -156,7 +160,8 @@ def awkward_rows() -> dict[str, list[dict]]:
 
 
 def _awkward_reports() -> list[dict]:
-    near = ["Avon", "avon", " AVON ", "Avo", "Aven", "Avonn", "vAon", "Ävon", "ävon", "A", "B", "Av😀n"]
+    near = ["Avon", "avon", " AVON ", "Avo", "Aven", "Avonn", "vAon", "Ävon", "ävon", "Av😀n"]
+    near += ["A", "B"]
     return [
         *[report(name, name, 1) for name in NAMES],
         *[report(name, "Aland", 2) for name in [*NAMES, *COMPOUNDS, *near]],
@@ -180,13 +185,15 @@ def _awkward_lines() -> list[dict]:
         return ",".join(map(quoted, cells))
 
     one_line_names = [name for name in NAMES if "\n" not in name]
+    ragged = ["Short", "", ",", SIX_COLUMNS, "A,B,,1,,,,,,9", "#a, b "]
+    strange_header = '﻿"Deaths",,Confirmed,Deaths,"a,b",Country/Region'
     files = {
         "odd/03-01-2020.csv": [SIX_COLUMNS, *[line(n, n, "", "1") for n in one_line_names]],
         "odd/03-02-2020.csv": [EIGHT_COLUMNS, *[line("N", "Aland", "", *[n] * 5) for n in NUMBERS]],
-        "odd/03-03-2020.csv": ["", "  ", SIX_COLUMNS, "Short", "", ",", SIX_COLUMNS, "A,B,,1,,,,,,9"],
-        "odd/03-04-2020.csv": ['\ufeff"Deaths",,Confirmed,Deaths,"a,b",Country/Region', "1,2,3,4,5,UK"],
+        "odd/03-03-2020.csv": ["", "  ", SIX_COLUMNS, *ragged],
+        "odd/03-04-2020.csv": [strange_header, "1,2,3,4,5,UK"],
         "odd/03-05-2020.csv": [SIX_COLUMNS],
-        "odd/03-06-2020.csv": [SIX_COLUMNS, *[line(n, "Aland", "", "2") for n in COMPOUNDS], "#a, b "],
+        "odd/03-06-2020.csv": [SIX_COLUMNS, *[line(n, "Aland", "", "2") for n in COMPOUNDS]],
         "odd/03-07-2020.csv": ["", " "],
         **{path: [SIX_COLUMNS, "Filed,Aland,,1,2,3"] for path in PATHS},
     }
@@ -201,7 +208,7 @@ def _awkward_feed() -> list[dict]:
     return [
         *[feed_row(text) for text in dates],
         *[feed_row("2020-03-02", name, name) for name in NAMES],
-        *[feed_row("2020-03-03", "Numbers", str(n), n, n, latitude=n, longitude=n) for n in NUMBERS],
+        *[feed_row("2020-03-03", "N", str(n), n, n, latitude=n, longitude=n) for n in NUMBERS],
         *[feed_row("2020-03-04", new="50", longitude=lon, latitude=lat) for lon, lat in cells],
         *[feed_row("2020-05-01", total=total) for total in ("n/a", "-0.0000001", "1.25", "1.25")],
         feed_row("2020-05-01", None, None, country_population_2018="0"),
