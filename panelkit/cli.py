@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.functions.ids import DEFAULT_ID_BITS, ID_TYPES
@@ -36,12 +37,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name:28}{query.summary}")
-    else:
-        args.run(build_session(args.master), args)
+        return
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+    except (OSError, ValueError, AnalysisException, SparkRuntimeException) as error:
+        raise SystemExit(f"panelkit {args.command}: {error}") from error
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn daily files into totals and increments, and write them to a sink."""
+    _reports(spark, args)
     run_snapshot(
         spark,
         args.input,
@@ -58,8 +63,7 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the panel month by month; run it again to go on after a stop."""
-    reports = read_report_files(spark, args.input)
-    Backfill(spark, args.target).run(reports, _aliases(spark, args), args.max_months)
+    Backfill(spark, args.target).run(_reports(spark, args), _aliases(spark, args), args.max_months)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,7 +74,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the dashboard's CSV from daily files and the census."""
-    reports, census = read_report_files(spark, args.input), read_census(spark, args.census)
+    reports, census = _reports(spark, args), read_census(spark, args.census)
     build_feed(reports, _aliases(spark, args), census, args.target, args.quarantine)
 
 
@@ -100,6 +104,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(named_queries()[args.name].run(spark, args.input), args)
 
 
+def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The input's rows. Finding none is taken for a mistake, lest an output be emptied by it."""
+    reports = read_report_files(spark, args.input)
+    if reports.isEmpty():
+        raise FileNotFoundError(f"no report rows under {args.input}")
+    return reports
+
+
 def _aliases(spark: SparkSession, args: argparse.Namespace) -> Aliases:
     return read_aliases(spark, args.aliases) if args.aliases else Aliases.of(spark)
 

@@ -13,6 +13,7 @@ from panelkit.operators.dashboard import FEED_COUNTS
 from panelkit.operators.panel import delta_panel
 from panelkit.operators.population import state_populations, with_population
 from panelkit.sinks.csv_files import write_csv
+from panelkit.sinks.folders import check_apart
 from panelkit.sources.aliases import Aliases
 from panelkit.sources.csv_tables import read_feed
 
@@ -29,6 +30,7 @@ def build_feed(
     A place's point is the last usable one it reported. The census knows no countries, so a
     country's population is the sum over its states in the panel.
     """
+    check_apart(reports.sparkSession, target, quarantine)
     point = F.when(is_usable_point(*map(F.col, POINT)), F.struct(*POINT))
     totals = checked_totals(reports, aliases, quarantine, extra=[F.max(point).alias("point")])
 

@@ -13,7 +13,8 @@ from panelkit.operators.documents import to_documents, to_export
 from panelkit.operators.panel import delta_panel, panel_size
 from panelkit.sinks.bulk import DEFAULT_INDEX, write_bulk_files
 from panelkit.sinks.csv_files import default_files, write_csv
-from panelkit.sinks.documents import document_target
+from panelkit.sinks.documents import INDEX_PREFIX, document_target
+from panelkit.sinks.folders import check_apart, check_replaceable
 from panelkit.sources.aliases import Aliases
 from panelkit.sources.report_files import read_report_files
 
@@ -48,6 +49,9 @@ def run_snapshot(
     """
     if sink not in SINKS:
         raise ValueError(f"sink must be one of {', '.join(SINKS)}, not {sink!r}")
+    check_apart(spark, source, quarantine, None if target.startswith(INDEX_PREFIX) else target)
+    if sink != "es":
+        check_replaceable(spark, target)
 
     reports = read_report_files(spark, source)
     totals = checked_totals(reports, aliases or Aliases.of(spark), quarantine)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark would warn about every daily file whose header is short or reordered.
+    "spark.log.level": "ERROR",
     # Split the hot keys of a join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Reports compress so well that a few megabytes are worth several tasks.
@@ -30,8 +33,16 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Results never depend on these settings, nor on the time zone."""
-    builder = SparkSession.builder.appName("panelkit").config(map={**SETTINGS, **(settings or {})})
+    """Start or reuse a session. Results never depend on its settings, nor on the time zone.
+
+    `SETTINGS` only fill in what neither ``settings`` nor ``spark-submit`` nor the cluster has set.
+    """
+    given = list((settings or {}).items())
+    # The settings from outside can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given).setAppName("panelkit")
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        conf.setMaster(master)
+    for key, value in SETTINGS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()

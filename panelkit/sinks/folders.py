@@ -1,20 +1,32 @@
 """Replacing the contents of an output folder."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from itertools import permutations
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from panelkit.storage.filesystem import Location
 
 _SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that takes the place of an earlier output in ``folder``.
-
-    A folder that holds anything else is refused, so a mistyped target costs nobody their files.
-    """
-    for name in Location(rows.sparkSession, folder).names():
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder with anything but an earlier output, so a typo costs nobody their files."""
+    for name in Location(spark, folder).names():
         if not name.startswith(_SPARK_OUTPUT):
             raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier output")
+
+
+def check_apart(spark: SparkSession, *folders: str | None) -> None:
+    """Refuse a job whose folders coincide or nest: one would replace, or be read as, another."""
+    paths = [f"{Location(spark, folder).qualified()}/" for folder in folders if folder]
+    for outer, inner in permutations(paths, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"{inner} must lie outside {outer}")
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier output in ``folder``."""
+    check_replaceable(rows.sparkSession, folder)
     return rows.write.mode("overwrite")
 
 

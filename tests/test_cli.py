@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from panelkit.cli import main
@@ -116,6 +115,8 @@ def test_publishing_twice_equals_publishing_once(spark, source, target):
         run("snapshot", source, target, "--sink", "es", "--option", "compression=gzip")
         assert_is_the_panel(DocumentTable(spark, str(target)).read().collect())
     assert list(target.rglob("*.gz.parquet"))
+    with pytest.raises(SystemExit, match="ids of 64 bits, not 32"):
+        run("snapshot", source, target, "--sink", "es", "--id-bits", "32")
 
 
 def test_a_live_index_is_written_through_the_connector(source, monkeypatch):
@@ -152,7 +153,7 @@ def test_a_bad_row_stops_the_job_unless_there_is_a_quarantine(source, target, tm
     before = sorted(target.iterdir())
     write_files(Path(source), {"late/01-26-2020.csv": [SIX_COLUMNS, *["Hubei,,,1,1,1"] * 2]})
 
-    with pytest.raises(PySparkException, match="late/01-26-2020.csv: state_without_country"):
+    with pytest.raises(SystemExit, match="late/01-26-2020.csv: state_without_country"):
         run("snapshot", source, target, "--sink", "csv")
     assert sorted(target.iterdir()) == before
 
@@ -173,6 +174,21 @@ def test_a_missing_or_unknown_sink_is_refused(spark, source, target, sink):
     assert not target.exists()
 
 
+def test_an_input_without_reports_does_not_empty_the_export(source, target, tmp_path):
+    run("snapshot", source, target, "--sink", "csv")
+    nothing = write_files(tmp_path / "wrong folder", {"notes.txt": ["no reports"]})
+    with pytest.raises(SystemExit, match="no report rows"):
+        run("snapshot", nothing, target, "--sink", "csv")
+    assert_is_the_panel(csv_records(target))
+
+
+def test_folders_that_overlap_are_refused(source, target):
+    with pytest.raises(SystemExit, match="must lie outside"):
+        run("snapshot", source, target, "--sink", "csv", "--quarantine", f"file:{target}/")
+    with pytest.raises(SystemExit, match="must lie outside"):
+        run("snapshot", source, Path(source) / "export", "--sink", "csv")
+
+
 def test_backfilling_and_watching_give_the_same_panel(spark, aliases, source, target):
     run("backfill", source, target / "backfill")
     backfilled = Backfill(spark, f"{target}/backfill").table.read()
