@@ -18,7 +18,6 @@ MIN_RATE, MAX_RATE = 1e-3, 2.0
 MAX_GROWTH_AHEAD = 7.0
 
 _RESULTS = ("final_size", "rate", "midpoint_day", "rmse")
-_MIDPOINTS_AT_ONCE = 512
 _MAX_STEPS = 25
 _MIN_GAIN = 1e-4
 
@@ -90,17 +89,24 @@ def _step(days: np.ndarray, totals: np.ndarray, curve: Curve, stride: float) ->
 
 
 def _scan(days: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
+    """The start rate and whole midpoint that explain most of the totals' sum of squares."""
+    on_calendar = np.bincount(days.astype(int), totals)
+    reported = np.bincount(days.astype(int))
     candidates = []
-    for first in range(0, int(days[-1]) + 1, _MIDPOINTS_AT_ONCE):
-        midpoints = np.arange(first, min(first + _MIDPOINTS_AT_ONCE, days[-1] + 1))
-        offsets = days - midpoints[:, None]
-        for rate in START_RATES:
-            shapes = _logistic(rate * offsets)
-            explained = (shapes @ totals) ** 2 / np.einsum("ij,ij->i", shapes, shapes)
-            candidates.append((explained.max(), rate, midpoints[explained.argmax()]))
+    for rate in START_RATES:
+        shape = _logistic(rate * np.arange(-days[-1], days[-1] + 1))
+        explained = _slide(on_calendar, shape) ** 2 / _slide(reported, shape**2)
+        candidates.append((explained.max(), rate, float(explained.argmax())))
     return max(candidates)[1:]
 
 
+def _slide(values: np.ndarray, curve: np.ndarray) -> np.ndarray:
+    """The values' dot product with the curve centred on each of their days in turn, by FFT."""
+    size = 1 << len(curve).bit_length()
+    products = np.fft.irfft(np.fft.rfft(values, size) * np.fft.rfft(curve[::-1], size), size)
+    return products[len(values) - 1 : len(curve)]
+
+
 def _fit_each(dates: pa.Array, totals: pa.Array) -> pa.Array:
     fits = []
     for place_dates, place_totals in zip(dates, totals):

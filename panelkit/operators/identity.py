@@ -83,7 +83,8 @@ def spelling_clusters(reports: DataFrame) -> DataFrame:
     spellings = sightings.groupBy(*SPELLING).agg(F.sum("count").alias("report_rows"))
     spellings = materialize(spellings.withColumn("node", F.monotonically_increasing_id()))
 
-    visits = sightings.dropna(subset=POINT).join(spellings, list(SPELLING)).select(*POINT, "node")
+    located = sightings.dropna(subset=POINT).join(spellings, list(SPELLING))
+    visits = materialize(located.select(*POINT, "node"))
     hubs = as_lookup(visits.groupBy(*POINT).agg(F.min("node").alias("hub")))
     edges = visits.join(hubs, list(POINT)).selectExpr("node AS a", "hub AS b")
 

@@ -86,12 +86,9 @@ def anomalies(
     return rows.where(F.abs("score") > min_score).drop("nearby", "deviations")
 
 
-def first_crossings(
+def thresholds_reached(
     documents: DataFrame, thresholds: Sequence[int] = ALERT_THRESHOLDS
 ) -> DataFrame:
-    """The first date on which each place reached each threshold. Works on a stream too."""
+    """Each document once for every ``threshold`` that its total is at or above."""
     candidates = documents.withColumn("threshold", F.explode(F.lit(list(thresholds))))
-    reached = candidates.where(F.col("total_confirmed") >= F.col("threshold"))
-    return reached.groupBy(*PLACE, "threshold").agg(
-        F.min(DATE).alias("reached_on"), F.min_by("total_confirmed", DATE).alias("total_confirmed")
-    )
+    return candidates.where(F.col("total_confirmed") >= F.col("threshold"))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkit.functions.dates import format_iso_date
 from panelkit.functions.ids import DEFAULT_ID_BITS
 from panelkit.operators.documents import check_ids, document_schema
-from panelkit.storage.filesystem import Location
 from panelkit.storage.tables import KeyedTable
 
 INDEX_PREFIX = "index:"
@@ -26,18 +25,15 @@ class DocumentTable:
         id_bits: int = DEFAULT_ID_BITS,
     ):
         self._table = KeyedTable(spark, path, document_schema(id_bits), ["id"], options=options)
-        self._id_bits = str(id_bits)
-        self._id_bits_file = Location(spark, path) / "id-bits"
-        used = self._id_bits_file.read_text() if self._id_bits_file.exists() else self._id_bits
-        if used != self._id_bits:
+        self._facts = {"id_bits": id_bits}
+        used = self._table.latest().facts.get("id_bits", id_bits)
+        if used != id_bits:
             raise ValueError(f"the documents in {path} have ids of {used} bits, not {id_bits}")
 
     def publish(self, documents: DataFrame) -> None:
         """Upsert all documents or none. Ids are checked against the stored documents as well."""
         check_ids(documents, stored=self._table.written_rows())
-        if not self._id_bits_file.exists():
-            self._id_bits_file.create_text(self._id_bits)
-        self._table.upsert(documents)
+        self._table.upsert(documents, facts=self._facts)
 
     def read(self) -> DataFrame:
         """The current version of every document."""

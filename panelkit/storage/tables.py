@@ -12,7 +12,8 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +25,15 @@ from panelkit.storage.filesystem import Location
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: its segments, oldest first, and the last step that it includes."""
+    """One state of a table: its segments, oldest first, and the last step that it includes.
+
+    ``facts`` are small things that a writer knows about the rows and would rather not scan for.
+    """
 
     version: int = 0
     step: int | None = None
     segments: list[str] = field(default_factory=list)
+    facts: dict[str, Any] = field(default_factory=dict)
 
     def includes(self, step: int | None) -> bool:
         return step is not None and self.step is not None and step <= self.step
@@ -83,8 +88,9 @@ class CommittedTable:
         return [f"{segments}/{name}" for name in segments.names() if name not in live]
 
     def _add(self, base: Commit, rows: DataFrame, step: int | None, label: str) -> None:
-        step = base.step if step is None else step
-        commit = self._commit(base, step, [*base.segments, self._write(rows, label)])
+        if step is not None:
+            base = replace(base, step=step)
+        commit = self._commit(base, [*base.segments, self._write(rows, label)])
         if self._max_segments and len(commit.segments) > self._max_segments:
             # The oldest segment is rewritten only once the others outweigh it.
             oldest, *newer = [self._segment(name).size() for name in commit.segments]
@@ -92,7 +98,7 @@ class CommittedTable:
 
     def _fold(self, base: Commit, keep: int) -> None:
         folded = self._write(self._combine(base.segments[keep:], whole=keep == 0), "compacted")
-        self._commit(base, base.step, [*base.segments[:keep], folded])
+        self._commit(base, [*base.segments[:keep], folded])
 
     def _combine(self, segments: Sequence[str], whole: bool) -> DataFrame:
         folders = [str(self._segment(name)) for name in segments]
@@ -107,8 +113,8 @@ class CommittedTable:
         rows.write.options(**self._options).parquet(str(self._segment(name)))
         return name
 
-    def _commit(self, base: Commit, step: int | None, segments: list[str]) -> Commit:
-        commit = Commit(base.version + 1, step, segments)
+    def _commit(self, base: Commit, segments: list[str]) -> Commit:
+        commit = replace(base, version=base.version + 1, segments=segments)
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
         return commit
 
@@ -145,18 +151,23 @@ class KeyedTable(CommittedTable):
         self.key = list(key)
 
     def upsert(
-        self, rows: DataFrame, *, delete_when: Column | None = None, step: int | None = None
+        self,
+        rows: DataFrame,
+        *,
+        delete_when: Column | None = None,
+        step: int | None = None,
+        facts: Mapping[str, Any] | None = None,
     ) -> bool:
         """Insert or replace the rows, one per key; where ``delete_when`` holds, remove the key.
 
-        False if the step was already applied.
+        Any ``facts`` are committed with them. False if the step is already in.
         """
         base = self.latest()
         if base.includes(step):
             return False
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         marked = rows.withColumns({"_version": F.lit(base.version + 1), "_deleted": deleted})
-        self._add(base, marked, step, "changes")
+        self._add(replace(base, facts={**base.facts, **(facts or {})}), marked, step, "changes")
         return True
 
     def read(self) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelkit.columns import PANEL_KEY, PLACE
+from panelkit.columns import DATE, PANEL_KEY, PLACE
 from panelkit.jobs.totals_merge import TOTALS_SCHEMA
 from panelkit.operators.cleanse import cleanse, rejected
 from panelkit.operators.dashboard import sliding_weeks, type_feed
 from panelkit.operators.panel import measure_sums
-from panelkit.operators.series import first_crossings
-from panelkit.streaming.job import ReportStreamJob, StreamJob, upserting
+from panelkit.operators.series import thresholds_reached
+from panelkit.streaming.job import ReportStreamJob, StreamJob, updates_to, with_batch_time
 
 
 class DailyTotals(ReportStreamJob):
@@ -25,7 +25,7 @@ class DailyTotals(ReportStreamJob):
         newest = F.max("received_at").alias("last_received_at")
         totals = cleanse(rows, self.aliases).groupBy(*PANEL_KEY).agg(*measure_sums(), newest)
         return {
-            "totals": upserting(totals, self.table),
+            "totals": updates_to(self.table.upsert, totals),
             "quarantine": rejected(rows).writeStream.foreachBatch(self._set_aside),
         }
 
@@ -42,7 +42,7 @@ class SlidingWeeks(StreamJob):
     KEY = ("country", "window_end")
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"weeks": upserting(sliding_weeks(type_feed(rows)), self.table)}
+        return {"weeks": updates_to(self.table.upsert, sliding_weeks(type_feed(rows)))}
 
 
 class ThresholdAlerts(StreamJob):
@@ -52,9 +52,13 @@ class ThresholdAlerts(StreamJob):
     KEY = (*PLACE, "threshold")
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = first_crossings(rows).writeStream.outputMode("update")
-        return {"alerts": writer.foreachBatch(self.take)}
-
-    def take(self, crossings: DataFrame, batch_id: int) -> None:
-        """Write new and corrected alerts, but not those that the batch has merely confirmed."""
-        self.table.upsert(crossings.join(self.table.written_rows(), crossings.columns, "left_anti"))
+        reached = with_batch_time(thresholds_reached(rows))
+        alerts = reached.groupBy(*self.KEY).agg(
+            F.min(F.struct(DATE, "batch_time", "total_confirmed")).alias("first"),
+            F.max("batch_time").alias("now"),
+        )
+        # An alert is news only in the batch that brings its document; others merely confirm it.
+        news = alerts.where(F.col("first.batch_time") == F.col("now")).select(
+            *self.KEY, F.col("first")[DATE].alias("reached_on"), "first.total_confirmed"
+        )
+        return {"alerts": updates_to(self.table.upsert, news)}

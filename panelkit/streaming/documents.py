@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 from itertools import pairwise
 
@@ -33,16 +32,21 @@ class DeltaDocuments(ReportStreamJob):
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Set the batch's bad rows aside, then write the documents that its good rows change."""
-        if self.table.latest().includes(batch_id):
+        commit = self.table.latest()
+        if commit.includes(batch_id):
             return
         arrived, rejects = totals_and_rejects(batch, self.aliases)
         self.quarantine.append(rejects, step=batch_id)
-        known_dates = report_dates(self.table.written_rows())
-        self.table.upsert(changed_documents(self.table.read(), known_dates, arrived), step=batch_id)
+
+        known_dates = set(map(date.fromisoformat, commit.facts.get("dates", [])))
+        arrived_dates = set(report_dates(arrived))
+        changed = changed_documents(self.table.read(), known_dates, arrived, arrived_dates)
+        dates = sorted(map(str, known_dates | arrived_dates))
+        self.table.upsert(changed, step=batch_id, facts={"dates": dates})
 
 
 def changed_documents(
-    stored: DataFrame, known_dates: Collection[date], arrived: DataFrame
+    stored: DataFrame, known_dates: set[date], arrived: DataFrame, arrived_dates: set[date]
 ) -> DataFrame:
     """The documents that are new or different once the ``arrived`` totals join a stored panel.
 
@@ -50,13 +54,12 @@ def changed_documents(
     and the ones just before them are read, and only for the places in the batch unless it brings a
     new date. A new place gets every date.
     """
-    arrived_dates = set(report_dates(arrived))
-    all_dates = sorted(arrived_dates.union(known_dates))
+    all_dates = sorted(known_dates | arrived_dates)
     changing = arrived_dates | {after for day, after in pairwise(all_dates) if day in arrived_dates}
     needed = changing | {day for day, after in pairwise(all_dates) if after in changing}
 
     nearby = stored.where(on_dates(needed)).select(*PANEL_KEY, F.struct(*COUNTS).alias("stored"))
-    if arrived_dates.issubset(known_dates):
+    if arrived_dates <= known_dates:
         nearby = nearby.join(as_lookup(arrived.select(*PLACE).distinct()), list(PLACE), "left_semi")
 
     rows = nearby.join(arrived, list(PANEL_KEY), "full").fillna(0, list(MEASURES)).select(

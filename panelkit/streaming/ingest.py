@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.columns import REPORT_CELLS
 from panelkit.operators.cleanse import cleanse, rejected, with_reason
-from panelkit.streaming.job import ReportStreamJob, StreamJob
+from panelkit.streaming.job import ReportStreamJob, StreamJob, updates_to, with_batch_time
 
 
 class CleanReports(ReportStreamJob):
@@ -46,15 +46,6 @@ class DistinctReports(StreamJob):
     """
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        # In a stream this is the batch's time, which is saved with its offsets and kept on replay.
-        stamped = rows.withColumn("batch_time", F.current_timestamp())
         is_new = F.min("batch_time") == F.max("batch_time")
-        seen = stamped.groupBy("file_path", *REPORT_CELLS).agg(is_new.alias("is_new"))
-        writer = seen.where("is_new").writeStream.outputMode("update")
-        return {"distinct": writer.foreachBatch(self.take)}
-
-    def take(self, new_reports: DataFrame, batch_id: int) -> None:
-        """Append the reports that this batch saw first."""
-        if not self.table.append(new_reports, step=batch_id):
-            # The table has this batch, but Spark saves its state only if the rows are computed.
-            new_reports.write.format("noop").mode("append").save()
+        seen = with_batch_time(rows).groupBy("file_path", *REPORT_CELLS).agg(is_new.alias("is_new"))
+        return {"distinct": updates_to(self.table.append, seen.where("is_new"))}

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelkit.sinks.quarantine import QUARANTINE_SCHEMA
@@ -65,11 +67,20 @@ class ReportStreamJob(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
 
-def upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Upsert the groups of a streaming aggregate that each batch touches.
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add ``batch_time``, which tells batches apart. A replayed batch keeps its original time."""
+    return rows.withColumn("batch_time", F.current_timestamp())
 
-    The sums live in Spark's state, which a restart rolls back, and the table gets their new values.
-    So a replayed batch writes the same rows again and counts nothing twice.
+
+def updates_to(write: Callable[..., bool], aggregate: DataFrame) -> DataStreamWriter:
+    """Hand the groups that each batch touches to a table's ``append`` or ``upsert``, exactly once.
+
+    The aggregate lives in Spark's state, which a restart rolls back to the last finished batch.
     """
-    writer = aggregate.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda changed, _: table.upsert(changed))
+
+    def take(groups: DataFrame, batch_id: int) -> None:
+        if not write(groups, step=batch_id):
+            # The table has this batch, but Spark saves its state only if the rows are computed.
+            groups.write.format("noop").mode("append").save()
+
+    return aggregate.writeStream.outputMode("update").foreachBatch(take)

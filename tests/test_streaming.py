@@ -125,7 +125,7 @@ def test_exactly_the_documents_that_differ_are_rewritten(spark, aliases, states,
 
     arrived = sum_reports(cleanse(frame(spark, "daily_reports", batch), aliases))
     stored = spark.createDataFrame(before, PANEL_SCHEMA)
-    changed = changed_documents(stored, {row[2] for row in before}, arrived)
+    changed = changed_documents(stored, {row[2] for row in before}, arrived, set(map(day, days)))
     assert_same_rows(changed, set(after) - set(before))
 
 
@@ -166,7 +166,7 @@ def test_alerts_are_backdated_but_never_repeated(spark, folder, deliver):
     job = ThresholdAlerts(spark, folder)
     early, *later = series("Avon", "Aland", [100, 1500, 0, 2000])
     deliver(job, later[:2], shape="stored_documents", crash_after="table")
-    table = deliver(job, [later[2], early], shape="stored_documents")
+    table = deliver(job, [later[0], later[2], early], shape="stored_documents")
     assert_same_rows(table.drop("state", "country"), [(100, day(1), 100), (1000, day(2), 1500)])
     assert job.table.written_rows().count() == 3
 
