@@ -13,20 +13,42 @@ from panelkit.functions.ids import DEFAULT_ID_BITS, ID_TYPES
 from panelkit.jobs.backfill import Backfill
 from panelkit.jobs.feed import build_feed
 from panelkit.jobs.population import load_population
+from panelkit.jobs.republish import Republisher
 from panelkit.jobs.snapshot import SINKS, run_snapshot
 from panelkit.operators import dashboard, tidy
 from panelkit.plans.catalog import named_queries
 from panelkit.session import build_session
 from panelkit.sinks.bulk import DEFAULT_INDEX
-from panelkit.sinks.folders import save_table
+from panelkit.sinks.documents import INDEX_PREFIX
+from panelkit.sinks.folders import check_apart, save_table
 from panelkit.sources.aliases import Aliases
 from panelkit.sources.csv_tables import read_census, read_feed, reload_export
 from panelkit.sources.report_files import read_by_header, read_report_files, stream_report_files
-from panelkit.sources.warehouse import read_aliases
+from panelkit.sources.warehouse import (
+    SCHEMAS,
+    read_aliases,
+    read_reports,
+    read_table,
+    stream_parquet,
+)
+from panelkit.storage.tables import open_table
+from panelkit.streaming.aggregates import DailyTotals, SlidingWeeks, ThresholdAlerts
 from panelkit.streaming.documents import DeltaDocuments
-from panelkit.streaming.ingest import CleanReports
-
-WATCHED_TABLES = {"panel": DeltaDocuments, "clean": CleanReports}
+from panelkit.streaming.ingest import CleanReports, DistinctReports
+from panelkit.streaming.job import ReportStreamJob
+from panelkit.streaming.replacements import CurrentCountryTotals
+
+# Each streaming job, and the warehouse table that its Parquet input is shaped like. None stands for
+# daily CSV files.
+WATCHED_TABLES = {
+    "panel": (DeltaDocuments, None),
+    "clean": (CleanReports, None),
+    "totals": (DailyTotals, "daily_reports"),
+    "countries": (CurrentCountryTotals, "daily_reports"),
+    "distinct": (DistinctReports, "daily_reports"),
+    "weeks": (SlidingWeeks, "dashboard_feed"),
+    "alerts": (ThresholdAlerts, "stored_documents"),
+}
 SHOWN_ROWS = 25
 
 
@@ -38,8 +60,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:28}{query.summary}")
         return
+    spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        if not (args.target or "").startswith(INDEX_PREFIX):
+            check_apart(spark, args.input, args.target)
+        args.run(spark, args)
     except (OSError, ValueError, AnalysisException, SparkRuntimeException) as error:
         raise SystemExit(f"panelkit {args.command}: {error}") from error
 
@@ -66,10 +91,32 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     Backfill(spark, args.target).run(_reports(spark, args), _aliases(spark, args), args.max_months)
 
 
+def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the newest delivery of every file in a warehouse over the previous run."""
+    job = Republisher(spark, args.target, read_aliases(spark, args.input))
+    revisions = read_table(spark, args.input, "report_revisions")
+    job.refresh(read_reports(spark, args.input), revisions, args.run_no or job.next_run_no())
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a table current as daily files arrive."""
-    job = WATCHED_TABLES[args.table](spark, args.target, _aliases(spark, args))
-    job.run(stream_report_files(spark, args.input), args.every)
+    """Keep a table current as files arrive."""
+    kind, shape = WATCHED_TABLES[args.table]
+    if issubclass(kind, ReportStreamJob):
+        job = kind(spark, args.target, _aliases(spark, args))
+    else:
+        job = kind(spark, args.target)
+    if shape is None:
+        job.run(stream_report_files(spark, args.input), args.every)
+    else:
+        job.run(stream_parquet(spark, args.input, SCHEMAS[shape]), args.every)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read a table that a job maintains, such as a document store."""
+    table = open_table(spark, args.input)
+    if args.compact:
+        table.compact()
+    _deliver(table.read(), args)
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -170,6 +217,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("backfill", _backfill, aliases=True).add_argument("--max-months", type=_positive)
 
+    republish = command("republish", _republish)
+    republish.add_argument("--run-no", type=_positive, help="default: the one after the last")
+
     watch = command("watch", _watch, aliases=True)
     watch.add_argument("--table", choices=WATCHED_TABLES, default="panel")
     watch.add_argument("--every", help="such as '1 minute'; default: take what is there and stop")
@@ -181,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     command("listing", _listing, shows=True)
     command("explore", _explore, shows=True, aliases=True)
     command("reload", _reload, shows=True)
+    command("table", _table, shows=True).add_argument("--compact", action="store_true")
     query = command("query", _query, shows=True)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'panelkit list'")
     return parser

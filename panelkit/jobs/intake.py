@@ -23,7 +23,7 @@ def checked_totals(
     it here, before any output is touched. Either way the reports are read once.
     """
     if quarantine is None:
-        clean = cleanse(reports, aliases, strict=True)
+        clean = cleanse(reports, aliases)
         return materialize(clean.groupBy(*PANEL_KEY).agg(*measure_sums(), *extra))
     totals, rejects = totals_and_rejects(reports, aliases, extra)
     write_quarantine(rejects, quarantine)

@@ -39,6 +39,10 @@ class Republisher:
         """`publish` the newest delivery of every file in the reports and their revisions."""
         return self.publish(current_rows(reports.unionByName(revisions)), run_no)
 
+    def next_run_no(self) -> int:
+        """The number after that of the last finished run."""
+        return (self.store.latest().step or 0) + 1
+
     def quarantine(self, run_no: int) -> str:
         """The folder with that run's bad rows."""
         return f"{self._folder}/quarantine/run-{run_no}"

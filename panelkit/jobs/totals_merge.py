@@ -28,8 +28,8 @@ class TotalsTable:
         self._aliases = aliases
 
     def load(self, reports: DataFrame) -> bool:
-        """Start the table from the reports. False if it has been started before."""
-        return self.table.upsert(sum_reports(cleanse(reports, self._aliases)), step=0)
+        """Start the table from the sound reports. False if it has been started before."""
+        return self.table.upsert(sum_reports(cleanse(reports, self._aliases, strict=False)), step=0)
 
     def merge(self, counted: DataFrame, revisions: DataFrame, merge_no: int = 1) -> bool:
         """Insert, update and delete just the keys that the revisions change.

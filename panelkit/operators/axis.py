@@ -91,4 +91,5 @@ def spread_over_axis(
 
 
 def _distinct_dates(rows: DataFrame) -> DataFrame:
+    """Each task reduces its rows to one small set of dates, and only those sets are merged."""
     return rows.agg(F.sort_array(F.collect_set(DATE)))

@@ -102,11 +102,11 @@ def rejected(reports: DataFrame) -> DataFrame:
     return with_reason(reports).where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
 
 
-def cleanse(reports: DataFrame, aliases: Aliases, *, strict: bool = False) -> DataFrame:
+def cleanse(reports: DataFrame, aliases: Aliases, *, strict: bool = True) -> DataFrame:
     """The sound rows, with date, location and non-null counts beside their other columns.
 
-    With ``strict`` the first defective row fails the query, naming its file and reason. Without it
-    such rows are left for `rejected` to pick up.
+    The first defective row fails the query, naming its file and reason. With ``strict`` off, such
+    rows are left for `rejected` to pick up.
     """
     sound = F.col("reason").isNull()
     if strict:

@@ -137,11 +137,11 @@ def latest_standing(totals: DataFrame) -> DataFrame:
 
 
 def narrow_counts(
-    rows: DataFrame, counts: Sequence[str] = MEASURES, *, strict: bool = False
+    rows: DataFrame, counts: Sequence[str] = MEASURES, *, strict: bool = True
 ) -> DataFrame:
     """Cast counts to 32 bits without ever wrapping.
 
-    A count that does not fit becomes null and sets ``overflow``, or with ``strict`` is an error.
+    A count that does not fit is an error. With ``strict`` off it is null and sets ``overflow``.
     """
     narrow = {name: F.col(name).try_cast("int") for name in counts}
     lost = F.array(*[F.col(name).isNotNull() & narrow[name].isNull() for name in counts])

@@ -43,8 +43,8 @@ def totals_adjustments(counted: DataFrame, revisions: DataFrame, aliases: Aliase
     latest = latest_deliveries(counted.unionByName(revisions))
     withdrawn = counted.join(latest, DELIVERY, "left_anti").withColumn("sign", F.lit(-1))
     added = revisions.join(latest, DELIVERY, "left_semi").withColumn("sign", F.lit(1))
-    net = cleanse(withdrawn.unionByName(added), aliases).groupBy(*PANEL_KEY).agg(*_signed_sums())
-    return net.where(_any_nonzero(*SUMS))
+    signed = cleanse(withdrawn.unionByName(added), aliases, strict=False)
+    return signed.groupBy(*PANEL_KEY).agg(*_signed_sums()).where(_any_nonzero(*SUMS))
 
 
 def adjusted_totals(totals: DataFrame, adjustments: DataFrame, how: str = "full") -> DataFrame:
@@ -81,7 +81,7 @@ def pair_panels(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def change_feed(reports: DataFrame, revisions: DataFrame, aliases: Aliases) -> DataFrame:
     """How the revisions change the delta panel of the reports."""
-    old = materialize(sum_reports(cleanse(reports, aliases)))
+    old = materialize(sum_reports(cleanse(reports, aliases, strict=False)))
     new = adjusted_totals(old, totals_adjustments(reports, revisions, aliases))
     new = new.where(F.col("report_rows") > 0)
     return panel_changes(delta_panel(old, axis=date_axis(old)), delta_panel(new))
@@ -95,7 +95,7 @@ def version_history(reports: DataFrame, aliases: Aliases) -> DataFrame:
     """
     successor = F.lead("received_at").over(Window.partitionBy("file_path").orderBy("received_at"))
     replaced = reports.select(*DELIVERY).distinct().withColumn("replaced_at", successor).dropna()
-    rows = cleanse(reports, aliases).join(as_lookup(replaced), DELIVERY, "left")
+    rows = cleanse(reports, aliases, strict=False).join(as_lookup(replaced), DELIVERY, "left")
 
     events = F.array(
         F.struct(F.col("received_at").alias("valid_from"), F.lit(1).alias("sign")),

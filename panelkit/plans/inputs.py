@@ -17,7 +17,7 @@ def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted report rows."""
-    return cleanse(read_reports(spark, data_dir), read_aliases(spark, data_dir))
+    return cleanse(read_reports(spark, data_dir), read_aliases(spark, data_dir), strict=False)
 
 
 def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:

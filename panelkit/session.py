@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.log.level": "ERROR",
     # Split the hot keys of a join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Panels come partitioned by place, which is fine enough for a join on place and date.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Reports compress so well that a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": str(256 << 10),
     # One batch of a streaming job generates more classes than the default cache holds.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelkit.sources.aliases import Aliases
+from panelkit.sources.report_files import ANY_FILE_AGE
 
 _REPORTS = """
     file_path string, received_at timestamp_ntz, province_state string, country_region string,
@@ -40,6 +42,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int = 10_000
+) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere under a folder, as a stream."""
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, **ANY_FILE_AGE)
+    return reader.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
 def read_aliases(spark: SparkSession, data_dir: str) -> Aliases:
     """The warehouse's two alias tables."""
     return Aliases(

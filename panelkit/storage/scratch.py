@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,19 +54,18 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join to a far larger table in which one key may be hot.
 
     The planner takes an aggregate to be about as large as its input, and would shuffle the large
-    table before it learns better. So unless its estimate already fits the session's broadcast
-    threshold, the rows are computed and measured, and broadcast only if they do fit. Beyond that
-    both sides are shuffled afresh, the shape in which adaptive execution splits a hot key.
+    table before it learns better. So the rows are computed and measured first, and broadcast only
+    if they fit the session's broadcast threshold. Beyond that both sides are shuffled afresh, which
+    is the shape in which adaptive execution splits a hot key over many tasks.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size > limit:
-        rows = materialize(rows)
-        size = _measured_bytes(rows)
-    return F.broadcast(rows) if size <= limit else rows
-
-
-def _measured_bytes(rows: DataFrame) -> int:
+    rows = materialize(rows)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= _broadcast_limit(rows.sparkSession) else rows.hint("merge")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

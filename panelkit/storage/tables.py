@@ -30,12 +30,15 @@ class Commit:
     ``facts`` are small things that a writer knows about the rows and would rather not scan for.
     """
 
+    schema: str
+    key: list[str]
     version: int = 0
     step: int | None = None
     segments: list[str] = field(default_factory=list)
     facts: dict[str, Any] = field(default_factory=dict)
 
     def includes(self, step: int | None) -> bool:
+        """Whether a write with that step has been applied."""
         return step is not None and self.step is not None and step <= self.step
 
 
@@ -44,7 +47,7 @@ class CommittedTable:
 
     A write may carry a ``step``, a number that grows from write to write, such as a batch id. The
     step is committed with the rows and never applied again, which makes a retry harmless. Past
-    ``max_segments`` the newer segments are rewritten as one.
+    ``max_segments`` the newer segments are rewritten as one. ``options`` go to the Parquet writer.
     """
 
     _BOOKKEEPING = ""
@@ -54,24 +57,21 @@ class CommittedTable:
         spark: SparkSession,
         path: str,
         schema: str,
+        key: Sequence[str] = (),
         *,
         options: Mapping[str, str] | None = None,
         max_segments: int | None = 24,
     ):
         self._spark = spark
         self._root = Location(spark, path)
+        self._empty = Commit(" ".join(schema.split()), list(key))
         self._schema = StructType.fromDDL(schema + self._BOOKKEEPING)
         self._options = dict(options or {})
         self._max_segments = max_segments
 
     def latest(self) -> Commit:
-        """The newest commit. Versions have no holes, so it is found without listing them all."""
-        bound = 1
-        while self._commit_file(bound).exists():
-            bound *= 2
-        candidates = range(1, bound)
-        version = bisect_left(candidates, True, key=lambda n: not self._commit_file(n).exists())
-        return Commit(**json.loads(self._commit_file(version).read_text())) if version else Commit()
+        """The newest commit; before the first write, that of an empty table."""
+        return _latest_commit(self._root) or self._empty
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the DataFrame."""
@@ -82,7 +82,7 @@ class CommittedTable:
         self._fold(self.latest(), keep=0)
 
     def unused_segments(self) -> list[str]:
-        """Folders left by compaction or stopped writes, for an operator to expire in due course."""
+        """Folders left by compaction or stopped writes, to be expired while no write is running."""
         live = set(self.latest().segments)
         segments = self._root / "segments"
         return [f"{segments}/{name}" for name in segments.names() if name not in live]
@@ -101,6 +101,10 @@ class CommittedTable:
         self._commit(base, [*base.segments[:keep], folded])
 
     def _combine(self, segments: Sequence[str], whole: bool) -> DataFrame:
+        """What the segments amount to; ``whole`` says that the table has no older ones."""
+        return self._scan(segments)
+
+    def _scan(self, segments: Sequence[str]) -> DataFrame:
         folders = [str(self._segment(name)) for name in segments]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
@@ -115,15 +119,12 @@ class CommittedTable:
 
     def _commit(self, base: Commit, segments: list[str]) -> Commit:
         commit = replace(base, version=base.version + 1, segments=segments)
-        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
+        _commit_file(self._root, commit.version).create_text(json.dumps(asdict(commit)))
         return commit
 
     def _segment(self, name: str) -> Location:
         return self._root / f"segments/{name}"
 
-    def _commit_file(self, version: int) -> Location:
-        return self._root / f"commits/{version:012d}.json"
-
 
 class AppendTable(CommittedTable):
     """A table that only gains rows."""
@@ -146,10 +147,6 @@ class KeyedTable(CommittedTable):
 
     _BOOKKEEPING = ", _version bigint, _deleted boolean"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], **settings):
-        super().__init__(spark, path, schema, **settings)
-        self.key = list(key)
-
     def upsert(
         self,
         rows: DataFrame,
@@ -175,13 +172,40 @@ class KeyedTable(CommittedTable):
 
     def written_rows(self) -> DataFrame:
         """All rows in the live segments, replaced ones included. Unlike `read`, a plain scan."""
-        rows = super()._combine(self.latest().segments, whole=True)
+        rows = self._scan(self.latest().segments)
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def _combine(self, segments: Sequence[str], whole: bool) -> DataFrame:
-        rows = super()._combine(segments, whole)
+        rows = self._scan(segments)
         if len(segments) > 1:
-            rows = rows.withColumn("_newest", F.max("_version").over(Window.partitionBy(*self.key)))
+            same_key = Window.partitionBy(*self._empty.key)
+            rows = rows.withColumn("_newest", F.max("_version").over(same_key))
             rows = rows.where(F.col("_version") == F.col("_newest")).drop("_newest")
         # A deletion must be kept for as long as an older segment may still hold its key.
         return rows.where(~F.col("_deleted")) if whole else rows
+
+
+def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
+    """The table at a path, under the schema and key that its commits record."""
+    commit = _latest_commit(Location(spark, path))
+    if commit is None:
+        raise FileNotFoundError(f"no table has been committed at {path}")
+    kind = KeyedTable if commit.key else AppendTable
+    return kind(spark, path, commit.schema, commit.key)
+
+
+def _commit_file(root: Location, version: int) -> Location:
+    return root / f"commits/{version:012d}.json"
+
+
+def _latest_commit(root: Location) -> Commit | None:
+    """Versions run from 1 without holes, so the last is found without listing them all."""
+
+    def is_missing(version: int) -> bool:
+        return not _commit_file(root, version).exists()
+
+    bound = 1
+    while not is_missing(bound):
+        bound *= 2
+    version = bisect_left(range(1, bound), True, key=is_missing)
+    return Commit(**json.loads(_commit_file(root, version).read_text())) if version else None

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.columns import DATE, PANEL_KEY, PLACE
 from panelkit.jobs.totals_merge import TOTALS_SCHEMA
-from panelkit.operators.cleanse import cleanse, rejected
+from panelkit.operators.cleanse import cleanse
 from panelkit.operators.dashboard import sliding_weeks, type_feed
 from panelkit.operators.panel import measure_sums
 from panelkit.operators.series import thresholds_reached
@@ -23,15 +23,13 @@ class DailyTotals(ReportStreamJob):
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         newest = F.max("received_at").alias("last_received_at")
-        totals = cleanse(rows, self.aliases).groupBy(*PANEL_KEY).agg(*measure_sums(), newest)
+        clean = cleanse(rows, self.aliases, strict=False)
+        totals = clean.groupBy(*PANEL_KEY).agg(*measure_sums(), newest)
         return {
             "totals": updates_to(self.table.upsert, totals),
-            "quarantine": rejected(rows).writeStream.foreachBatch(self._set_aside),
+            "quarantine": rows.writeStream.foreachBatch(self.set_aside),
         }
 
-    def _set_aside(self, bad_rows: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(bad_rows.hint("rebalance"), step=batch_id)
-
 
 class SlidingWeeks(StreamJob):
     """Keeps each country's seven-day case and death counts from arriving feed rows."""

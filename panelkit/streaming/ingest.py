@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.columns import REPORT_CELLS
-from panelkit.operators.cleanse import cleanse, rejected, with_reason
+from panelkit.operators.cleanse import cleanse, with_reason
 from panelkit.streaming.job import ReportStreamJob, StreamJob, updates_to, with_batch_time
 
 
@@ -26,8 +26,8 @@ class CleanReports(ReportStreamJob):
         """Append the batch, parsed and judged once, to whichever table does not have it yet."""
         judged = with_reason(batch).persist()
         try:
-            self.quarantine.append(rejected(judged).hint("rebalance"), step=batch_id)
-            self.table.append(cleanse(judged, self.aliases), step=batch_id)
+            self.set_aside(judged, batch_id)
+            self.table.append(cleanse(judged, self.aliases, strict=False), step=batch_id)
         finally:
             judged.unpersist()
 

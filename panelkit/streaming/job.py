@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelkit.operators.cleanse import rejected
 from panelkit.sinks.quarantine import QUARANTINE_SCHEMA
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.tables import AppendTable, CommittedTable, KeyedTable
@@ -66,6 +67,10 @@ class ReportStreamJob(StreamJob):
         self.aliases = aliases
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
+    def set_aside(self, reports: DataFrame, batch_id: int) -> None:
+        """Append a batch's bad rows to the quarantine, in as few files as their size calls for."""
+        self.quarantine.append(rejected(reports).hint("rebalance"), step=batch_id)
+
 
 def with_batch_time(rows: DataFrame) -> DataFrame:
     """Add ``batch_time``, which tells batches apart. A replayed batch keeps its original time."""

@@ -14,7 +14,7 @@ from panelkit.operators.revisions import DELIVERY, latest_deliveries
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.scratch import materialize
 from panelkit.storage.tables import AppendTable
-from panelkit.streaming.job import StreamJob
+from panelkit.streaming.job import ReportStreamJob
 
 _LEDGER_SCHEMA = """
     file_path string, received_at timestamp_ntz, record_date date, country string,
@@ -22,7 +22,7 @@ _LEDGER_SCHEMA = """
 """
 
 
-class CurrentCountryTotals(StreamJob):
+class CurrentCountryTotals(ReportStreamJob):
     """Keeps totals per country and date over the newest delivery of each file.
 
     Every batch adds its sums per delivery and country to a ledger, and the dates it touches are
@@ -36,15 +36,18 @@ class CurrentCountryTotals(StreamJob):
     KEY = ("country", DATE)
 
     def __init__(self, spark: SparkSession, folder: str, aliases: Aliases):
-        super().__init__(spark, folder)
-        self._aliases = aliases
+        super().__init__(spark, folder, aliases)
         self._ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"countries": rows.writeStream.foreachBatch(self.take)}
+        return {
+            "countries": rows.writeStream.foreachBatch(self.take),
+            "quarantine": rows.writeStream.foreachBatch(self.set_aside),
+        }
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        entries = materialize(_ledger_entries(batch, self._aliases))
+        """Enter the batch in the ledger, then bring the totals of its dates up to date."""
+        entries = materialize(_ledger_entries(batch, self.aliases))
         self._ledger.append(entries, step=batch_id)
         touched = self._ledger.read().where(on_dates(report_dates(entries)))
         self.table.upsert(_totals(touched), delete_when=F.col("source_files") == 0, step=batch_id)

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelkit.sources.line_archive import restore_files
-from panelkit.sources.report_files import ANY_FILE_AGE, stream_report_files
+from panelkit.sources.report_files import stream_report_files
+from panelkit.sources.warehouse import stream_parquet
 from panelkit.storage.filesystem import Location
 from panelkit.streaming.job import StreamJob
 
 BATCHES = 3
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under a folder."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
-    return reader.parquet(folder)
-
-
 def replay_rows(job: StreamJob, rows: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Deliver all rows to the job in batches, dealt out by hash; return its table.
 

@@ -55,7 +55,7 @@ def test_each_row_is_accepted_or_rejected_for_its_first_defect(spark, aliases):
 
     rejected = cleanse.rejected(reports).select("reason", "file_path")
     assert_same_rows(rejected, [(reason, row["file_path"]) for reason, row in DEFECTS.items()])
-    clean = cleanse.cleanse(reports, aliases)
+    clean = cleanse.cleanse(reports, aliases, strict=False)
     assert_same_rows(
         clean.select("record_date", "country", "confirmed", "deaths"),
         [(day(5), "China", -1, 0)] * 2,
@@ -66,4 +66,4 @@ def test_each_row_is_accepted_or_rejected_for_its_first_defect(spark, aliases):
 def test_strict_mode_names_the_file_and_reason_even_if_no_column_is_read(spark, aliases, reason):
     reports = frame(spark, "daily_reports", [report("Hubei", "China", 1), DEFECTS[reason]])
     with pytest.raises(PySparkException, match=f"{DEFECTS[reason]['file_path']}: {reason}"):
-        cleanse.cleanse(reports, aliases, strict=True).count()
+        cleanse.cleanse(reports, aliases).count()

@@ -4,18 +4,26 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from panelkit.cli import main
-from panelkit.jobs.backfill import Backfill
 from panelkit.jobs.snapshot import run_snapshot
-from panelkit.operators.documents import with_camel_case
+from panelkit.operators.documents import camel_case
 from panelkit.sinks.documents import DocumentTable
-from panelkit.streaming.documents import DeltaDocuments
 from tests.comparing import assert_same_rows
-from tests.warehouses import EIGHT_COLUMNS, SIX_COLUMNS, write_files
+from tests.warehouses import (
+    EIGHT_COLUMNS,
+    SIX_COLUMNS,
+    arrow_table,
+    day,
+    report,
+    series,
+    write_files,
+    write_warehouse,
+)
 
 DAILY_FILES = {
     "01-22-2020.csv": [
@@ -189,13 +197,36 @@ def test_folders_that_overlap_are_refused(source, target):
         run("snapshot", source, Path(source) / "export", "--sink", "csv")
 
 
-def test_backfilling_and_watching_give_the_same_panel(spark, aliases, source, target):
-    run("backfill", source, target / "backfill")
-    backfilled = Backfill(spark, f"{target}/backfill").table.read()
-    assert_is_the_panel(with_camel_case(backfilled).collect())
-    run("watch", source, target / "watch")
-    watched = DeltaDocuments(spark, f"{target}/watch", aliases).table.read()
-    assert_is_the_panel(with_camel_case(watched).collect())
+def committed_rows(folder: Path, *more: str) -> pa.Table:
+    """What the ``table`` command reads from a job's table."""
+    copy = folder.with_name(f"{folder.name}-copy")
+    run("table", str(folder), copy, *more)
+    return pq.read_table(copy)
+
+
+@pytest.mark.parametrize(("command", "table"), [("backfill", "panel"), ("watch", "table")])
+def test_backfilling_and_watching_give_the_same_panel(source, target, command, table):
+    run(command, source, target)
+    rows = committed_rows(target / table)
+    assert_is_the_panel(rows.rename_columns(list(map(camel_case, rows.column_names))).to_pylist())
+
+
+def test_a_folder_of_documents_can_be_watched_for_alerts(spark, target, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    documents = arrow_table("stored_documents", series("Avon", "Aland", [99, 100]))
+    pq.write_table(documents, tmp_path / "inbox/first.parquet")
+    run("watch", str(tmp_path / "inbox"), target, "--table", "alerts")
+    assert_same_rows(committed_rows(target / "table"), [("Avon", "Aland", 100, day(2), 100)])
+
+
+def test_each_republish_is_the_next_run(spark, target, tmp_path_factory):
+    tables = {"daily_reports": [report("Avno", "Aland", 1, 1)]}
+    run("republish", write_warehouse(tmp_path_factory.mktemp("monday"), tables), target)
+    tables["report_revisions"] = [report("Avon", "Aland", 1, 2, hour=1)]
+    run("republish", write_warehouse(tmp_path_factory.mktemp("tuesday"), tables), target)
+
+    store = committed_rows(target / "store", "--compact")
+    assert_same_rows(store.select(["state", "run_no"]), [("Avno", 1), ("Avon", 2)])
 
 
 def test_the_page_lists_the_feed_that_was_built_for_it(source, target, tmp_path, capsys):

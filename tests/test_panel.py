@@ -95,10 +95,11 @@ def test_a_null_key_is_a_series_like_any_other(spark):
 def test_narrowing_flags_or_refuses_a_sum_past_32_bits(totals_of):
     rows = [report("Avon", "Aland", 1, INT_MAX, deaths=1), report("Bree", "Aland", 1, INT_MAX)]
     totals = totals_of([*rows, rows[0]])
+    flagged = panel.narrow_counts(totals, strict=False)
     assert_same_rows(
-        panel.narrow_counts(totals).select("state", "confirmed", "deaths", "overflow"),
+        flagged.select("state", "confirmed", "deaths", "overflow"),
         [("Avon", None, 2, True), ("Bree", INT_MAX, 0, False)],
     )
     with pytest.raises(PySparkException, match="does not fit 32 bits.*Avon"):
-        panel.narrow_counts(totals, strict=True).count()
-    assert panel.narrow_counts(totals_of(rows), strict=True).count() == 2
+        panel.narrow_counts(totals).count()
+    assert panel.narrow_counts(totals_of(rows)).count() == 2

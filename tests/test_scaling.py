@@ -28,6 +28,7 @@ def plan(spark, awkward_dir, configure):
 def test_gaps_and_increments_share_one_shuffle_and_need_no_join(plan):
     text = plan("daily_deltas")
     assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("Sort [") == text.count("Window [") == 1
     assert "Join" not in text and "rangepartitioning" not in text
 
 

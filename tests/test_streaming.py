@@ -13,12 +13,11 @@ from panelkit.operators.cleanse import cleanse
 from panelkit.operators.documents import PANEL_SCHEMA
 from panelkit.operators.panel import sum_reports
 from panelkit.sources.report_files import stream_report_files
-from panelkit.sources.warehouse import SCHEMAS
+from panelkit.sources.warehouse import SCHEMAS, stream_parquet
 from panelkit.streaming.aggregates import DailyTotals, SlidingWeeks, ThresholdAlerts
 from panelkit.streaming.documents import DeltaDocuments, changed_documents
 from panelkit.streaming.ingest import CleanReports, DistinctReports
 from panelkit.streaming.replacements import CurrentCountryTotals
-from panelkit.streaming.replay import stream_parquet
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at_commit
@@ -143,6 +142,7 @@ def test_a_newer_delivery_withdraws_the_older_in_either_order(spark, aliases, fo
     rest_and_stale = [report("C", "Aland", 1, 20, hour=5), report("B", "Borea", 1, 7, hour=2)]
     assert_same_rows(totals(rest_and_stale), [("Aland", 130, 2)])
     assert_same_rows(totals([report("Stateless", None, 1, hour=9)]), [("Aland", 100, 1)])
+    assert job.quarantine.read().count() == 1
 
 
 def test_a_report_is_passed_on_once_across_crashes(spark, folder, deliver):
