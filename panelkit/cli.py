@@ -16,16 +16,17 @@ from panelkit.jobs.population import load_population
 from panelkit.jobs.republish import Republisher
 from panelkit.jobs.snapshot import SINKS, run_snapshot
 from panelkit.operators import dashboard, tidy
+from panelkit.operators.documents import PANEL_SCHEMA
 from panelkit.plans.catalog import named_queries
 from panelkit.session import build_session
 from panelkit.sinks.bulk import DEFAULT_INDEX
-from panelkit.sinks.documents import INDEX_PREFIX
 from panelkit.sinks.folders import check_apart, save_table
 from panelkit.sources.aliases import Aliases
 from panelkit.sources.csv_tables import read_census, read_feed, reload_export
 from panelkit.sources.report_files import read_by_header, read_report_files, stream_report_files
 from panelkit.sources.warehouse import (
     SCHEMAS,
+    check_columns,
     read_aliases,
     read_reports,
     read_table,
@@ -38,16 +39,15 @@ from panelkit.streaming.ingest import CleanReports, DistinctReports
 from panelkit.streaming.job import ReportStreamJob
 from panelkit.streaming.replacements import CurrentCountryTotals
 
-# Each streaming job, and the warehouse table that its Parquet input is shaped like. None stands for
-# daily CSV files.
+# Each streaming job, and the schema of its Parquet input. None stands for daily CSV files.
 WATCHED_TABLES = {
     "panel": (DeltaDocuments, None),
     "clean": (CleanReports, None),
-    "totals": (DailyTotals, "daily_reports"),
-    "countries": (CurrentCountryTotals, "daily_reports"),
-    "distinct": (DistinctReports, "daily_reports"),
-    "weeks": (SlidingWeeks, "dashboard_feed"),
-    "alerts": (ThresholdAlerts, "stored_documents"),
+    "totals": (DailyTotals, SCHEMAS["daily_reports"]),
+    "countries": (CurrentCountryTotals, SCHEMAS["daily_reports"]),
+    "distinct": (DistinctReports, SCHEMAS["daily_reports"]),
+    "weeks": (SlidingWeeks, SCHEMAS["dashboard_feed"]),
+    "alerts": (ThresholdAlerts, PANEL_SCHEMA),
 }
 SHOWN_ROWS = 25
 
@@ -62,8 +62,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
-        if not (args.target or "").startswith(INDEX_PREFIX):
-            check_apart(spark, args.input, args.target)
         args.run(spark, args)
     except (OSError, ValueError, AnalysisException, SparkRuntimeException) as error:
         raise SystemExit(f"panelkit {args.command}: {error}") from error
@@ -95,20 +93,24 @@ def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the newest delivery of every file in a warehouse over the previous run."""
     job = Republisher(spark, args.target, read_aliases(spark, args.input))
     revisions = read_table(spark, args.input, "report_revisions")
-    job.refresh(read_reports(spark, args.input), revisions, args.run_no or job.next_run_no())
+    run_no = args.run_no or job.next_run_no()
+    published = job.refresh(read_reports(spark, args.input), revisions, run_no)
+    print(f"published run {run_no}" if published else f"run {run_no} is past; nothing was written")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current as files arrive."""
-    kind, shape = WATCHED_TABLES[args.table]
+    check_apart(spark, args.input, args.target)
+    kind, schema = WATCHED_TABLES[args.table]
     if issubclass(kind, ReportStreamJob):
         job = kind(spark, args.target, _aliases(spark, args))
     else:
         job = kind(spark, args.target)
-    if shape is None:
+    if schema is None:
         job.run(stream_report_files(spark, args.input), args.every)
     else:
-        job.run(stream_parquet(spark, args.input, SCHEMAS[shape]), args.every)
+        check_columns(spark, args.input, schema)
+        job.run(stream_parquet(spark, args.input, schema), args.every)
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,6 +123,7 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the dashboard's CSV from daily files and the census."""
+    check_apart(spark, args.input, args.target)
     reports, census = _reports(spark, args), read_census(spark, args.census)
     build_feed(reports, _aliases(spark, args), census, args.target, args.quarantine)
 
@@ -231,7 +234,10 @@ def _parser() -> argparse.ArgumentParser:
     command("listing", _listing, shows=True)
     command("explore", _explore, shows=True, aliases=True)
     command("reload", _reload, shows=True)
-    command("table", _table, shows=True).add_argument("--compact", action="store_true")
+
+    table = command("table", _table, shows=True)
+    table.add_argument("--compact", action="store_true", help="only while no job is writing to it")
+
     query = command("query", _query, shows=True)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'panelkit list'")
     return parser

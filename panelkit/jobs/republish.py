@@ -37,6 +37,8 @@ class Republisher:
 
     def refresh(self, reports: DataFrame, revisions: DataFrame, run_no: int) -> bool:
         """`publish` the newest delivery of every file in the reports and their revisions."""
+        if self.store.latest().includes(run_no):
+            return False
         return self.publish(current_rows(reports.unionByName(revisions)), run_no)
 
     def next_run_no(self) -> int:

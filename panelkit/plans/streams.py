@@ -93,7 +93,8 @@ FROM (SELECT *, unnest(range(7)) AS ahead FROM dated) GROUP BY ALL
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each place first reached 100, 1,000 and 10,000 cases, kept up as documents arrive."""
     job = ThresholdAlerts(spark, scratch_folder(spark, "alerts"))
-    return replay_rows(job, stored_documents(spark, data_dir))
+    alerts = replay_rows(job, stored_documents(spark, data_dir))
+    return alerts.withColumn("total_confirmed", F.col("total_confirmed").cast("int"))
 
 
 STREAM_THRESHOLD_ALERTS_SQL = """

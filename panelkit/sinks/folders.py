@@ -1,5 +1,6 @@
 """Replacing the contents of an output folder."""
 
+from fnmatch import fnmatchcase
 from itertools import permutations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,10 +18,10 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
 
 
 def check_apart(spark: SparkSession, *folders: str | None) -> None:
-    """Refuse a job whose folders coincide or nest: one would replace, or be read as, another."""
+    """Refuse folders or globs that coincide or nest: one would replace, or be read as, another."""
     paths = [f"{Location(spark, folder).qualified()}/" for folder in folders if folder]
     for outer, inner in permutations(paths, 2):
-        if inner.startswith(outer):
+        if inner.startswith(outer) or fnmatchcase(inner, f"{outer}*"):
             raise ValueError(f"{inner} must lie outside {outer}")
 
 

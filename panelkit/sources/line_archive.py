@@ -14,11 +14,12 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import is_blank
 from panelkit.storage.filesystem import Location
+from panelkit.storage.scratch import as_lookup
 
 LINES_PER_PIECE = 200_000
 
@@ -43,12 +44,10 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     (root / "piece-0").make_folder()
 
     lines = csv_lines(lines)
-    piece = F.floor(F.col("line_no") / lines_per_piece)
-    pieces = lines.withColumn("piece", piece)
+    pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
     if not lines.where(~F.col("line_no").between(0, lines_per_piece - 1)).isEmpty():
-        every_piece = pieces.select("file_path", "piece").distinct()
-        headed = every_piece.join(_header_lines(lines), "file_path")
-        pieces = pieces.unionByName(headed.where(F.col("piece") != piece))
+        headers = lines.join(as_lookup(_missing_headers(pieces)), ["file_path", "line_no"])
+        pieces = pieces.unionByName(headers)
 
     target = F.concat(F.lit("piece-"), "piece", F.lit("/"), "file_path")
     (
@@ -68,11 +67,11 @@ def archived_path(restored_path: Column) -> Column:
     return F.url_decode(F.replace(restored_path, F.lit(_MARK)))
 
 
-def _header_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each file."""
-    return lines.groupBy("file_path").agg(
-        F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("line_text")
-    )
+def _missing_headers(pieces: DataFrame) -> DataFrame:
+    """Each piece after a file's first, with the ``line_no`` of that file's header."""
+    starts = pieces.groupBy("file_path", "piece").agg(F.min("line_no").alias("start"))
+    headed = starts.withColumn("line_no", F.min("start").over(Window.partitionBy("file_path")))
+    return headed.where(F.col("start") > F.col("line_no")).drop("start")
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ _REPORTS = """
 """
 _ALIASES = "spelling string, canonical_name string"
 _FEW_TASKS = 2
+_PARQUET_FILES = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 
 SCHEMAS = {
     "daily_reports": _REPORTS,
@@ -45,9 +46,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under a folder, as a stream."""
+    """The rows of the ``.parquet`` files that appear anywhere under a folder, as a stream."""
     reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, **ANY_FILE_AGE)
-    return reader.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(folder, **_PARQUET_FILES)
+
+
+def check_columns(spark: SparkSession, folder: str, schema: str) -> None:
+    """Refuse Parquet files that lack a column of the schema, which Spark would read as null."""
+    expected = spark.read.schema(schema).parquet(folder, **_PARQUET_FILES)
+    if not expected.isEmpty():
+        found = spark.read.parquet(folder, **_PARQUET_FILES).columns
+        if missing := [name for name in expected.columns if name not in found]:
+            raise ValueError(f"the files under {folder} lack {', '.join(missing)}")
 
 
 def read_aliases(spark: SparkSession, data_dir: str) -> Aliases:

@@ -71,7 +71,10 @@ class CommittedTable:
 
     def latest(self) -> Commit:
         """The newest commit; before the first write, that of an empty table."""
-        return _latest_commit(self._root) or self._empty
+        commit = _latest_commit(self._root) or self._empty
+        if (commit.schema, commit.key) != (self._empty.schema, self._empty.key):
+            raise ValueError(f"{self._root} holds a different table, of {commit.schema}")
+        return commit
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the DataFrame."""

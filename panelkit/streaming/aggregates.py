@@ -46,7 +46,7 @@ class SlidingWeeks(StreamJob):
 class ThresholdAlerts(StreamJob):
     """Raises an alert when a place first reaches a threshold, and backdates it if need be."""
 
-    SCHEMA = "state string, country string, threshold int, reached_on date, total_confirmed int"
+    SCHEMA = "state string, country string, threshold int, reached_on date, total_confirmed bigint"
     KEY = (*PLACE, "threshold")
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:

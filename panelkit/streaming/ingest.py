@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.columns import REPORT_CELLS
-from panelkit.operators.cleanse import cleanse, with_reason
+from panelkit.operators.cleanse import cleanse
 from panelkit.streaming.job import ReportStreamJob, StreamJob, updates_to, with_batch_time
 
 
@@ -23,13 +23,9 @@ class CleanReports(ReportStreamJob):
         return {"clean": rows.writeStream.foreachBatch(self.take)}
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch, parsed and judged once, to whichever table does not have it yet."""
-        judged = with_reason(batch).persist()
-        try:
-            self.set_aside(judged, batch_id)
+        """Append the batch to whichever of the two tables does not have it yet."""
+        with self.screening(batch, batch_id) as judged:
             self.table.append(cleanse(judged, self.aliases, strict=False), step=batch_id)
-        finally:
-            judged.unpersist()
 
 
 class DistinctReports(StreamJob):

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panelkit.operators.cleanse import rejected
+from panelkit.operators.cleanse import rejected, with_reason
 from panelkit.sinks.quarantine import QUARANTINE_SCHEMA
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.tables import AppendTable, CommittedTable, KeyedTable
@@ -71,6 +72,16 @@ class ReportStreamJob(StreamJob):
         """Append a batch's bad rows to the quarantine, in as few files as their size calls for."""
         self.quarantine.append(rejected(reports).hint("rebalance"), step=batch_id)
 
+    @contextmanager
+    def screening(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Set the bad rows aside, and lend out the judged batch without reading it again."""
+        judged = with_reason(batch).persist()
+        try:
+            self.set_aside(judged, batch_id)
+            yield judged
+        finally:
+            judged.unpersist()
+
 
 def with_batch_time(rows: DataFrame) -> DataFrame:
     """Add ``batch_time``, which tells batches apart. A replayed batch keeps its original time."""

@@ -40,14 +40,12 @@ class CurrentCountryTotals(ReportStreamJob):
         self._ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {
-            "countries": rows.writeStream.foreachBatch(self.take),
-            "quarantine": rows.writeStream.foreachBatch(self.set_aside),
-        }
+        return {"countries": rows.writeStream.foreachBatch(self.take)}
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Enter the batch in the ledger, then bring the totals of its dates up to date."""
-        entries = materialize(_ledger_entries(batch, self.aliases))
+        with self.screening(batch, batch_id) as judged:
+            entries = materialize(_ledger_entries(judged, self.aliases))
         self._ledger.append(entries, step=batch_id)
         touched = self._ledger.read().where(on_dates(report_dates(entries)))
         self.table.upsert(_totals(touched), delete_when=F.col("source_files") == 0, step=batch_id)

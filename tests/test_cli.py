@@ -195,6 +195,8 @@ def test_folders_that_overlap_are_refused(source, target):
         run("snapshot", source, target, "--sink", "csv", "--quarantine", f"file:{target}/")
     with pytest.raises(SystemExit, match="must lie outside"):
         run("snapshot", source, Path(source) / "export", "--sink", "csv")
+    with pytest.raises(SystemExit, match="must lie outside"):
+        run("watch", f"{source}/*", Path(source) / "watched")
 
 
 def committed_rows(folder: Path, *more: str) -> pa.Table:
@@ -218,6 +220,9 @@ def test_a_folder_of_documents_can_be_watched_for_alerts(spark, target, tmp_path
     run("watch", str(tmp_path / "inbox"), target, "--table", "alerts")
     assert_same_rows(committed_rows(target / "table"), [("Avon", "Aland", 100, day(2), 100)])
 
+    with pytest.raises(SystemExit, match="lack report_date"):
+        run("watch", str(tmp_path / "inbox"), tmp_path / "weeks", "--table", "weeks")
+
 
 def test_each_republish_is_the_next_run(spark, target, tmp_path_factory):
     tables = {"daily_reports": [report("Avno", "Aland", 1, 1)]}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit.storage.filesystem import Location
 from panelkit.storage.scratch import scratch_folder, shared_folder
-from panelkit.storage.tables import AppendTable, KeyedTable
+from panelkit.storage.tables import AppendTable, KeyedTable, open_table
 from tests.comparing import assert_same_rows
 from tests.stopping import Stopped, stopped_at_commit
 
@@ -63,6 +63,14 @@ def test_a_write_that_stops_before_its_commit_is_never_seen(spark, tmp_path):
     assert_same_rows(earlier_reader, [(1, 1)])
 
 
+def test_a_folder_cannot_be_taken_over_by_another_kind_of_table(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 1)], SCHEMA)
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert(rows, step=0)
+    with pytest.raises(ValueError, match="holds a different table"):
+        AppendTable(spark, str(tmp_path), SCHEMA).append(rows, step=0)
+    assert isinstance(open_table(spark, str(tmp_path)), KeyedTable)
+
+
 def test_a_commit_file_is_never_replaced(spark, tmp_path):
     commit = Location(spark, str(tmp_path)) / "commit.json"
     commit.create_text("first é")
