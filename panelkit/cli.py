@@ -31,6 +31,7 @@ from panelkit.sources.warehouse import (
     read_reports,
     read_table,
     stream_parquet,
+    table_path,
 )
 from panelkit.storage.tables import open_table
 from panelkit.streaming.aggregates import DailyTotals, SlidingWeeks, ThresholdAlerts
@@ -69,7 +70,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn daily files into totals and increments, and write them to a sink."""
-    _reports(spark, args)
     run_snapshot(
         spark,
         args.input,
@@ -86,7 +86,8 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the panel month by month; run it again to go on after a stop."""
-    Backfill(spark, args.target).run(_reports(spark, args), _aliases(spark, args), args.max_months)
+    reports = read_report_files(spark, args.input)
+    Backfill(spark, args.target).run(reports, _aliases(spark, args), args.max_months)
 
 
 def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,7 +125,7 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the dashboard's CSV from daily files and the census."""
     check_apart(spark, args.input, args.target)
-    reports, census = _reports(spark, args), read_census(spark, args.census)
+    reports, census = read_report_files(spark, args.input), read_census(spark, args.census)
     build_feed(reports, _aliases(spark, args), census, args.target, args.quarantine)
 
 
@@ -135,7 +136,8 @@ def _population(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _listing(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the latest records of a dashboard CSV by total cases."""
-    _deliver(dashboard.listing(dashboard.type_feed(read_feed(spark, args.input))), args)
+    feed = read_feed(spark, args.input, split_files=args.split_files)
+    _deliver(dashboard.listing(dashboard.type_feed(feed)), args)
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,23 +153,18 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of warehouse tables."""
-    _deliver(named_queries()[args.name].run(spark, args.input), args)
-
-
-def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """The input's rows. Finding none is taken for a mistake, lest an output be emptied by it."""
-    reports = read_report_files(spark, args.input)
-    if reports.isEmpty():
-        raise FileNotFoundError(f"no report rows under {args.input}")
-    return reports
+    tables = [table_path(args.input, name) for name in SCHEMAS]
+    _deliver(named_queries()[args.name].run(spark, args.input), args, tables)
 
 
 def _aliases(spark: SparkSession, args: argparse.Namespace) -> Aliases:
     return read_aliases(spark, args.aliases) if args.aliases else Aliases.of(spark)
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, args: argparse.Namespace, inputs: Sequence[str] = ()) -> None:
+    """Show the result, or save it somewhere that does not overlap what it is read from."""
     if args.target:
+        check_apart(result.sparkSession, args.target, *(inputs or [args.input]))
         save_table(result, args.target)
     else:
         result.show(SHOWN_ROWS, truncate=40)
@@ -230,8 +227,12 @@ def _parser() -> argparse.ArgumentParser:
     feed = command("feed", _feed, aliases=True, quarantine=True)
     feed.add_argument("--census", required=True, help="the census CSV")
 
+    listing = command("listing", _listing, shows=True)
+    listing.add_argument(
+        "--split-files", action="store_true", help="for huge files with no line break in any cell"
+    )
+
     command("population", _population)
-    command("listing", _listing, shows=True)
     command("explore", _explore, shows=True, aliases=True)
     command("reload", _reload, shows=True)
 

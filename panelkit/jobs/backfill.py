@@ -42,7 +42,11 @@ class Backfill:
     ) -> list[date]:
         """Build the unfinished months in order, at most ``max_months``; return their first days."""
         if not self._totals.latest().segments:
-            self._totals.append(checked_totals(reports, aliases, self.quarantine))
+            staged = checked_totals(reports, aliases, self.quarantine)
+            if staged.isEmpty():
+                log.warning("the input holds no sound report rows, so nothing was started")
+                return []
+            self._totals.append(staged)
         totals = self._totals.read()
         if not self._places.latest().segments:
             self._places.append(totals.select(*PLACE).distinct())

@@ -24,6 +24,7 @@ def build_feed(
     census: DataFrame,
     target: str,
     quarantine: str | None = None,
+    allow_empty: bool = False,
 ) -> None:
     """Replace ``target`` with the delta panel, each place's point and its country's population.
 
@@ -32,7 +33,9 @@ def build_feed(
     """
     check_apart(reports.sparkSession, target, quarantine)
     point = F.when(is_usable_point(*map(F.col, POINT)), F.struct(*POINT))
-    totals = checked_totals(reports, aliases, quarantine, extra=[F.max(point).alias("point")])
+    totals = checked_totals(
+        reports, aliases, quarantine, extra=[F.max(point).alias("point")], allow_empty=allow_empty
+    )
 
     latest_point = F.max_by("point", F.when(F.isnotnull("point"), F.col(DATE)))
     places = totals.groupBy(*PLACE).agg(latest_point.alias("point"))

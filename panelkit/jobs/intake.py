@@ -15,16 +15,25 @@ from panelkit.storage.scratch import materialize
 
 
 def checked_totals(
-    reports: DataFrame, aliases: Aliases, quarantine: str | None, extra: Sequence[Column] = ()
+    reports: DataFrame,
+    aliases: Aliases,
+    quarantine: str | None,
+    *,
+    extra: Sequence[Column] = (),
+    allow_empty: bool = True,
 ) -> DataFrame:
     """The materialized daily totals of the reports, with any ``extra`` aggregates.
 
     Bad rows go to the ``quarantine`` folder. Without one the job is strict: the first bad row stops
-    it here, before any output is touched. Either way the reports are read once.
+    it here, before any output is touched. Either way the reports are read once. A job that replaces
+    its output turns ``allow_empty`` off, so that a wrong input cannot empty it.
     """
     if quarantine is None:
         clean = cleanse(reports, aliases)
-        return materialize(clean.groupBy(*PANEL_KEY).agg(*measure_sums(), *extra))
-    totals, rejects = totals_and_rejects(reports, aliases, extra)
-    write_quarantine(rejects, quarantine)
+        totals = materialize(clean.groupBy(*PANEL_KEY).agg(*measure_sums(), *extra))
+    else:
+        totals, rejects = totals_and_rejects(reports, aliases, extra)
+        write_quarantine(rejects, quarantine)
+    if not allow_empty and totals.isEmpty():
+        raise ValueError("the input holds no sound report rows")
     return totals

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.population import state_dimension
-from panelkit.sinks.folders import save_table
+from panelkit.sinks.folders import check_apart, save_table
 from panelkit.sources.csv_tables import read_census
 from panelkit.storage.scratch import materialize
 
 
 def load_population(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the table at ``target`` with the states of the census CSV; return that table."""
+    check_apart(spark, source, target)
     dimension = materialize(state_dimension(read_census(spark, source)))
     return publish_dimension(dimension, "area_name", target)
 

@@ -23,7 +23,9 @@ class Republisher:
     """
 
     def __init__(self, spark: SparkSession, folder: str, aliases: Aliases):
-        self.store = KeyedTable(spark, f"{folder}/store", f"{PANEL_SCHEMA}, run_no int", PANEL_KEY)
+        schema = f"{PANEL_SCHEMA}, run_no int"
+        # Every run stamps every document, so each segment is a full copy and few are kept.
+        self.store = KeyedTable(spark, f"{folder}/store", schema, PANEL_KEY, max_segments=3)
         self._folder = folder
         self._aliases = aliases
 

@@ -33,6 +33,7 @@ def run_snapshot(
     files: int | None = None,
     index: str = DEFAULT_INDEX,
     id_bits: int = DEFAULT_ID_BITS,
+    allow_empty: bool = False,
 ) -> None:
     """Read the daily files under ``source`` and write their totals and increments to ``target``.
 
@@ -46,6 +47,7 @@ def run_snapshot(
         files: The number of CSV files; by default one, unless the export is very large.
         index: The index that bulk requests address.
         id_bits: The width of document ids, which must stay the same for one store or index.
+        allow_empty: Write an empty result rather than take it for a mistake.
     """
     if sink not in SINKS:
         raise ValueError(f"sink must be one of {', '.join(SINKS)}, not {sink!r}")
@@ -54,7 +56,8 @@ def run_snapshot(
         check_replaceable(spark, target)
 
     reports = read_report_files(spark, source)
-    totals = checked_totals(reports, aliases or Aliases.of(spark), quarantine)
+    aliases = aliases or Aliases.of(spark)
+    totals = checked_totals(reports, aliases, quarantine, allow_empty=allow_empty)
     panel = delta_panel(totals, axis=date_axis(totals))
     if sink == "csv":
         write_csv(to_export(panel), target, files or default_files(panel_size(totals)), options)

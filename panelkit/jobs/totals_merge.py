@@ -35,7 +35,8 @@ class TotalsTable:
         """Insert, update and delete just the keys that the revisions change.
 
         ``counted`` are the report rows that the table sums now: at first those it was loaded from,
-        and after a merge the `current_rows` of that merge's two inputs. The merge's number is
+        and after a merge the `current_rows` of that merge's two inputs. ``revisions`` are only the
+        rows that have come since; more rows of a counted delivery add to it. The merge's number is
         committed with its changes, so running it again does nothing and returns False.
         """
         if self.table.latest().includes(merge_no):

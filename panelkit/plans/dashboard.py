@@ -35,8 +35,14 @@ LINKED_SELECTION = Selection(
 def dashboard_feed_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the page's CSV from the reports and the census, and return it typed."""
     folder = scratch_folder(spark, "feed")
-    reports, aliases = read_reports(spark, data_dir), read_aliases(spark, data_dir)
-    build_feed(reports, aliases, census(spark, data_dir), f"{folder}/feed", f"{folder}/quarantine")
+    build_feed(
+        read_reports(spark, data_dir),
+        read_aliases(spark, data_dir),
+        census(spark, data_dir),
+        f"{folder}/feed",
+        quarantine=f"{folder}/quarantine",
+        allow_empty=True,
+    )
     return read_built_feed(spark, f"{folder}/feed")
 
 

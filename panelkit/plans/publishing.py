@@ -172,4 +172,5 @@ def _run_on_archive(spark: SparkSession, data_dir: str, sink: str, folder: str)
         f"{folder}/output",
         aliases=read_aliases(spark, data_dir),
         quarantine=f"{folder}/quarantine",
+        allow_empty=True,
     )

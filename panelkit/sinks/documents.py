@@ -31,8 +31,13 @@ class DocumentTable:
             raise ValueError(f"the documents in {path} have ids of {used} bits, not {id_bits}")
 
     def publish(self, documents: DataFrame) -> None:
-        """Upsert all documents or none. Ids are checked against the stored documents as well."""
+        """Upsert all documents or none. Ids are checked against the stored documents as well.
+
+        A daily run repeats nearly the whole history, so only the documents that differ are written.
+        """
         check_ids(documents, stored=self._table.written_rows())
+        if self._table.latest().segments:
+            documents = documents.join(self.read().hint("merge"), documents.columns, "left_anti")
         self._table.upsert(documents, facts=self._facts)
 
     def read(self) -> DataFrame:

@@ -36,9 +36,13 @@ def reload_export(spark: SparkSession, folder: str) -> DataFrame:
     return table.withColumns({n: F.col(n).cast(types[n]) for n in table.columns if n in types})
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's CSV, every cell as text, in the shape of the ``dashboard_feed`` table."""
-    cells = _reader(spark).csv(folder, enforceSchema=False).withColumnRenamed("date", "report_date")
+def read_feed(spark: SparkSession, folder: str, split_files: bool = False) -> DataFrame:
+    """The dashboard's CSV, every cell as text, in the shape of the ``dashboard_feed`` table.
+
+    ``split_files`` lets many tasks share a huge file, which is right if no cell holds a line break.
+    """
+    cells = _reader(spark).csv(folder, enforceSchema=False, multiLine=not split_files)
+    cells = cells.withColumnRenamed("date", "report_date")
     return cells.select(*StructType.fromDDL(SCHEMAS["dashboard_feed"]).names)
 
 
@@ -47,7 +51,7 @@ def read_census(spark: SparkSession, path: str) -> DataFrame:
 
     Its codes stay text, since they hold leading zeros and ``X``.
     """
-    return _reader(spark).schema(SCHEMAS["census_population"]).csv(path).fillna("")
+    return _reader(spark).csv(path, SCHEMAS["census_population"], pathGlobFilter="*").fillna("")
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

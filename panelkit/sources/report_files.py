@@ -115,14 +115,14 @@ def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
 
 def _file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The names on each file's first line that is not blank."""
-    lines = spark.read.options(**_CSV_FILES).text(folder).select(
+    lines = spark.read.options(**_CSV_FILES).text(folder)
+    in_opening_block = F.col("_metadata.file_block_start") == 0
+    # One task reads a file's opening block from start to end, so its serials follow line order.
+    opening = lines.where(in_opening_block & F.col("value").rlike(r"[^\x00-\x20]")).select(
         "value",
         F.col("_metadata.file_path").alias("file_uri"),
-        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    # One task reads a file's opening block from start to end, so its serials follow line order.
-    opening = lines.where((F.col("block") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
     first = opening.groupBy("file_uri").agg(F.min_by("value", "serial").alias("line"))
     return first.select("file_uri", csv_cells(without_bom(F.col("line"))).alias("names"))
 

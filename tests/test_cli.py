@@ -185,8 +185,10 @@ def test_a_missing_or_unknown_sink_is_refused(spark, source, target, sink):
 def test_an_input_without_reports_does_not_empty_the_export(source, target, tmp_path):
     run("snapshot", source, target, "--sink", "csv")
     nothing = write_files(tmp_path / "wrong folder", {"notes.txt": ["no reports"]})
-    with pytest.raises(SystemExit, match="no report rows"):
-        run("snapshot", nothing, target, "--sink", "csv")
+    misnamed = write_files(tmp_path / "misnamed", {"2020-03-01.csv": [SIX_COLUMNS, "Avon,Aland"]})
+    for folder in (nothing, misnamed):
+        with pytest.raises(SystemExit, match="no sound report rows"):
+            run("snapshot", folder, target, "--sink", "csv", "--quarantine", str(tmp_path / "bad"))
     assert_is_the_panel(csv_records(target))
 
 
@@ -197,6 +199,9 @@ def test_folders_that_overlap_are_refused(source, target):
         run("snapshot", source, Path(source) / "export", "--sink", "csv")
     with pytest.raises(SystemExit, match="must lie outside"):
         run("watch", f"{source}/*", Path(source) / "watched")
+    run("snapshot", source, target, "--sink", "csv")
+    with pytest.raises(SystemExit, match="must lie outside"):
+        run("reload", str(target), target)
 
 
 def committed_rows(folder: Path, *more: str) -> pa.Table:

@@ -15,6 +15,7 @@ from panelkit.sinks.csv_files import write_csv
 from panelkit.sinks.documents import DocumentTable
 from panelkit.sinks.quarantine import write_quarantine
 from panelkit.sources.csv_tables import read_export, reload_export
+from panelkit.storage.tables import open_table
 from tests.comparing import assert_same_rows
 from tests.warehouses import NAMES, frame, report, series, write_files
 
@@ -80,6 +81,10 @@ def test_publishing_replaces_by_id_and_deletes_nothing(spark, panel_of, tmp_path
     store.publish(to_documents(panel_of(["b", "c"], [2]), id_bits))
     assert_same_rows(store.read().select("state", "totalConfirmed"), [("a", 1), ("b", 2), ("c", 2)])
 
+    store.publish(to_documents(panel_of(["a", "b"], [1]), id_bits))
+    assert_same_rows(store.read().select("state", "totalConfirmed"), [("a", 1), ("b", 1), ("c", 2)])
+    assert open_table(spark, str(tmp_path)).written_rows().where("state = 'a'").count() == 1
+
 
 def test_shared_ids_are_refused_before_anything_is_written(spark, panel_of, tmp_path):
     store = DocumentTable(spark, str(tmp_path / "store"))
