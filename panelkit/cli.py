@@ -28,7 +28,6 @@ from panelkit.sources.warehouse import (
     SCHEMAS,
     check_columns,
     read_aliases,
-    read_reports,
     read_table,
     stream_parquet,
     table_path,
@@ -93,9 +92,10 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the newest delivery of every file in a warehouse over the previous run."""
     job = Republisher(spark, args.target, read_aliases(spark, args.input))
+    reports = read_table(spark, args.input, "daily_reports")
     revisions = read_table(spark, args.input, "report_revisions")
     run_no = args.run_no or job.next_run_no()
-    published = job.refresh(read_reports(spark, args.input), revisions, run_no)
+    published = job.refresh(reports, revisions, run_no)
     print(f"published run {run_no}" if published else f"run {run_no} is past; nothing was written")
 
 
@@ -124,7 +124,7 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the dashboard's CSV from daily files and the census."""
-    check_apart(spark, args.input, args.target)
+    check_apart(spark, args.input, args.census, args.target, args.quarantine)
     reports, census = read_report_files(spark, args.input), read_census(spark, args.census)
     build_feed(reports, _aliases(spark, args), census, args.target, args.quarantine)
 

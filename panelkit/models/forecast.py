@@ -27,7 +27,7 @@ def forecast_week(documents: DataFrame, holdout_days: int = WEEK) -> DataFrame:
     """Forecast the rise in each place's level over the week after ``cutoff_date``.
 
     The cutoff lies ``holdout_days`` before the last date, and no later count reaches the model. By
-    default that holds the last week out, so that ``actual_new`` can judge both ``predicted_new``
+    default that holds the last week out, so that ``actual_new`` can score both ``predicted_new``
     and ``baseline_new``, the guess that the week before repeats. With 0 the forecast is for the
     week to come, and ``actual_new`` is null.
 

@@ -27,7 +27,7 @@ def with_file_date(reports: DataFrame) -> DataFrame:
 def with_reason(reports: DataFrame) -> DataFrame:
     """Add the date and ``reason``: the row's first defect, or null for a sound row.
 
-    Rows that have been judged already are left as they are.
+    Rows that have been screened already are left as they are.
     """
     if "reason" in reports.columns:
         return reports

@@ -69,7 +69,7 @@ def anomalies(
 ) -> DataFrame:
     """Increments far from the median of the surrounding days, in units of their median deviation.
 
-    Medians keep a backlog dump from hiding itself by inflating the spread it is judged against.
+    Medians keep a backlog dump from hiding itself by inflating the spread it is measured by.
     """
     nearby = F.collect_list("new_confirmed").over(days_around(radius_days, radius_days))
     rows = documents.select(*PANEL_KEY, "new_confirmed", nearby.alias("nearby"))

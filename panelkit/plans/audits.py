@@ -9,6 +9,7 @@ from panelkit.operators.panel import densify_with_previous
 from panelkit.operators.rows import first_rows
 from panelkit.plans import sql_parts as sql
 from panelkit.plans.inputs import (
+    all_deliveries,
     clean_reports,
     feed_records,
     raw_reports,
@@ -17,7 +18,6 @@ from panelkit.plans.inputs import (
 )
 from panelkit.plans.murmur_sql import with_export_id
 from panelkit.plans.panels import daily_deltas, entity_date_grid
-from panelkit.sources.warehouse import read_table
 
 PREVIEW_ORDER = ("file_path", "country_region", "province_state", "last_update", *MEASURES, *POINT)
 
@@ -54,8 +54,7 @@ FROM screened GROUP BY ALL
 
 def feed_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed and calendar day, how often its file was sent and whether it came on time."""
-    revisions = read_table(spark, data_dir, "report_revisions")
-    return file_audits.delivery_calendar(raw_reports(spark, data_dir).unionByName(revisions))
+    return file_audits.delivery_calendar(all_deliveries(spark, data_dir))
 
 
 FEED_DELIVERY_CALENDAR_SQL = f"""

@@ -11,7 +11,7 @@ from panelkit.operators import cleanse, tidy
 from panelkit.plans import sql_parts as sql
 from panelkit.plans.inputs import clean_reports, raw_reports
 from panelkit.sinks.quarantine import read_quarantine, write_quarantine
-from panelkit.sources.warehouse import read_aliases, read_reports, read_table
+from panelkit.sources.warehouse import read_aliases, read_table
 from panelkit.storage.scratch import scratch_folder
 
 # The time that stands in for a missing update time; fixed, so that reruns agree.
@@ -32,7 +32,7 @@ SELECT record_date, state, country, confirmed, deaths, recovered FROM clean
 def quarantine_bad_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that would stop a strict job, written to a quarantine with their reason."""
     folder = scratch_folder(spark, "quarantine")
-    write_quarantine(cleanse.rejected(read_reports(spark, data_dir)), folder)
+    write_quarantine(cleanse.rejected(raw_reports(spark, data_dir)), folder)
     return read_quarantine(spark, folder)
 
 
@@ -43,20 +43,20 @@ SELECT file_path, {sql.REPORT_CELLS}, reason FROM screened WHERE reason IS NOT N
 
 
 def resolve_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country, state and county that each raw place resolves to, for reviewing the aliases."""
+    """The country, state and county that each raw place resolves to, for checking the aliases."""
     return cleanse.resolve_spellings(raw_reports(spark, data_dir), read_aliases(spark, data_dir))
 
 
 RESOLVE_LOCATION_SQL = f"""
 WITH {sql.CLEAN},
-judged AS (
+marked AS (
     SELECT *, province_state IS NULL OR (country_region IS NOT NULL
         AND NOT (contains(province_state, ',') AND state_part = '')) AS resolved
     FROM located)
 SELECT province_state, country_region, if(resolved, country, NULL) AS country,
     if(resolved, state, NULL) AS state, if(resolved, county, NULL) AS county, resolved,
     count(*) AS report_rows
-FROM judged GROUP BY ALL
+FROM marked GROUP BY ALL
 """
 
 
@@ -65,7 +65,7 @@ def normalize_update_times(
 ) -> DataFrame:
     """Each row's update time in UTC and the form it was written in; ``as_of`` where it has none."""
     text = F.col("last_update")
-    return read_reports(spark, data_dir).select(
+    return raw_reports(spark, data_dir).select(
         "file_path",
         *RAW_PLACE,
         text,

@@ -14,9 +14,9 @@ from panelkit.operators import dashboard
 from panelkit.operators.dashboard import Selection
 from panelkit.operators.population import with_population_share
 from panelkit.plans import sql_parts as sql
-from panelkit.plans.inputs import census, feed_records
+from panelkit.plans.inputs import census, feed_records, raw_reports
 from panelkit.sources.csv_tables import read_feed
-from panelkit.sources.warehouse import read_aliases, read_reports, read_table
+from panelkit.sources.warehouse import read_aliases, read_table
 from panelkit.storage.scratch import scratch_folder
 
 # The page's saved selections.
@@ -36,7 +36,7 @@ def dashboard_feed_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the page's CSV from the reports and the census, and return it typed."""
     folder = scratch_folder(spark, "feed")
     build_feed(
-        read_reports(spark, data_dir),
+        raw_reports(spark, data_dir),
         read_aliases(spark, data_dir),
         census(spark, data_dir),
         f"{folder}/feed",

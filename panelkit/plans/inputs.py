@@ -6,7 +6,7 @@ from panelkit.operators.cleanse import cleanse
 from panelkit.operators.dashboard import type_feed
 from panelkit.operators.panel import sum_reports
 from panelkit.sources.line_archive import restore_files
-from panelkit.sources.warehouse import read_aliases, read_reports, read_table
+from panelkit.sources.warehouse import read_aliases, read_table
 from panelkit.storage.scratch import scratch_folder
 
 
@@ -15,9 +15,19 @@ def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_reports")
 
 
+def revised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows of late and corrected files."""
+    return read_table(spark, data_dir, "report_revisions")
+
+
+def all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first deliveries and the later ones as one table of report rows."""
+    return raw_reports(spark, data_dir).unionByName(revised_reports(spark, data_dir))
+
+
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted report rows."""
-    return cleanse(read_reports(spark, data_dir), read_aliases(spark, data_dir), strict=False)
+    return cleanse(raw_reports(spark, data_dir), read_aliases(spark, data_dir), strict=False)
 
 
 def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ populations AS (
 
 
 def percent_label(percent: str) -> str:
-    """Five decimals and a percent sign. Halves are judged on the number's shortest decimal form."""
+    """Five decimals and a percent sign. A half is one in the number's shortest decimal form."""
     return f"round(({percent})::VARCHAR::DECIMAL(38, 22), 5)::VARCHAR || '%'"
 
 

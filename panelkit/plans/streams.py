@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.plans import sql_parts as sql
-from panelkit.plans.inputs import stored_documents
+from panelkit.plans.inputs import all_deliveries, raw_reports, stored_documents
 from panelkit.sources.line_archive import archived_path
-from panelkit.sources.warehouse import read_aliases, read_all_deliveries, read_reports, read_table
+from panelkit.sources.warehouse import read_aliases, read_table
 from panelkit.storage.scratch import scratch_folder
 from panelkit.streaming.aggregates import DailyTotals, SlidingWeeks, ThresholdAlerts
 from panelkit.streaming.documents import DeltaDocuments
@@ -31,7 +31,7 @@ SELECT file_path, record_date, state, country, confirmed, deaths, recovered FROM
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per place and date, kept up as the report rows arrive."""
     job = DailyTotals(spark, scratch_folder(spark, "live-totals"), read_aliases(spark, data_dir))
-    return replay_rows(job, read_reports(spark, data_dir))
+    return replay_rows(job, raw_reports(spark, data_dir))
 
 
 STREAM_DAILY_TOTALS_SQL = f"""
@@ -45,7 +45,7 @@ FROM clean GROUP BY ALL
 def stream_delta_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delta panel, kept up as the report rows arrive, with late rows correcting their past."""
     job = DeltaDocuments(spark, scratch_folder(spark, "live-panel"), read_aliases(spark, data_dir))
-    return replay_rows(job, read_reports(spark, data_dir))
+    return replay_rows(job, raw_reports(spark, data_dir))
 
 
 STREAM_DELTA_DOCUMENTS_SQL = f"WITH {sql.PANEL} FROM deltas"
@@ -55,7 +55,7 @@ def stream_file_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per country and date, kept up as corrected files displace earlier versions."""
     folder = scratch_folder(spark, "live-countries")
     job = CurrentCountryTotals(spark, folder, read_aliases(spark, data_dir))
-    return replay_rows(job, read_all_deliveries(spark, data_dir))
+    return replay_rows(job, all_deliveries(spark, data_dir))
 
 
 STREAM_FILE_REPLACEMENTS_SQL = f"""
@@ -68,7 +68,7 @@ FROM clean GROUP BY ALL
 def stream_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report once, from a stream in which rows and whole files are sent again."""
     job = DistinctReports(spark, scratch_folder(spark, "distinct"))
-    return replay_rows(job, read_all_deliveries(spark, data_dir))
+    return replay_rows(job, all_deliveries(spark, data_dir))
 
 
 STREAM_DISTINCT_REPORTS_SQL = f"""

@@ -7,8 +7,8 @@ from panelkit.jobs.republish import Republisher
 from panelkit.jobs.totals_merge import TotalsTable
 from panelkit.operators.revisions import change_feed, version_history
 from panelkit.plans import sql_parts as sql
-from panelkit.plans.inputs import raw_reports
-from panelkit.sources.warehouse import read_aliases, read_all_deliveries, read_reports, read_table
+from panelkit.plans.inputs import all_deliveries, raw_reports, revised_reports
+from panelkit.sources.warehouse import read_aliases
 from panelkit.storage.scratch import scratch_folder
 
 _OLD_AND_NEW = f"""
@@ -19,9 +19,9 @@ new AS (WITH {sql.panel_of(sql.CURRENT_DELIVERIES)} FROM deltas)"""
 def refresh_republish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the reports, then publish again with the revisions taken in, and return the store."""
     job = Republisher(spark, scratch_folder(spark, "republish"), read_aliases(spark, data_dir))
-    reports = read_reports(spark, data_dir)
+    reports = raw_reports(spark, data_dir)
     job.publish(reports, run_no=1)
-    job.refresh(reports, read_table(spark, data_dir, "report_revisions"), run_no=2)
+    job.refresh(reports, revised_reports(spark, data_dir), run_no=2)
     return job.store.read()
 
 
@@ -36,8 +36,8 @@ SELECT *, 1 FROM old ANTI JOIN new USING (state, country, record_date)
 def incremental_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily totals, merge the revisions into them by key, and return the table."""
     totals = TotalsTable(spark, scratch_folder(spark, "totals"), read_aliases(spark, data_dir))
-    totals.load(read_reports(spark, data_dir))
-    totals.merge(raw_reports(spark, data_dir), read_table(spark, data_dir, "report_revisions"))
+    totals.load(raw_reports(spark, data_dir))
+    totals.merge(raw_reports(spark, data_dir), revised_reports(spark, data_dir))
     return totals.table.read()
 
 
@@ -46,8 +46,8 @@ INCREMENTAL_TOTALS_MERGE_SQL = f"WITH {sql.panel_of(sql.CURRENT_DELIVERIES)} FRO
 
 def revision_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the revisions add, change or remove, which spares consumers a reload."""
-    revisions = read_table(spark, data_dir, "report_revisions")
-    return change_feed(read_reports(spark, data_dir), revisions, read_aliases(spark, data_dir))
+    revisions = revised_reports(spark, data_dir)
+    return change_feed(raw_reports(spark, data_dir), revisions, read_aliases(spark, data_dir))
 
 
 REVISION_CHANGE_FEED_SQL = f"""
@@ -64,7 +64,7 @@ WHERE old IS DISTINCT FROM new
 
 def totals_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that each daily total has had, and when: what was known at any moment."""
-    return version_history(read_all_deliveries(spark, data_dir), read_aliases(spark, data_dir))
+    return version_history(all_deliveries(spark, data_dir), read_aliases(spark, data_dir))
 
 
 TOTALS_VERSION_HISTORY_SQL = f"""
@@ -93,7 +93,7 @@ FROM changes QUALIFY confirmed IS NOT NULL
 def resumable_panel_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill one month, let a new job pick up from there and finish, and return the table."""
     folder = scratch_folder(spark, "backfill")
-    reports, aliases = read_reports(spark, data_dir), read_aliases(spark, data_dir)
+    reports, aliases = raw_reports(spark, data_dir), read_aliases(spark, data_dir)
     Backfill(spark, folder).run(reports, aliases, max_months=1)
     resumed = Backfill(spark, folder)
     resumed.run(reports, aliases)

@@ -23,7 +23,7 @@ def write_quarantine(rejected: DataFrame, folder: str) -> dict[str, int]:
     replacing(rows, folder).parquet(folder)
     counts = dict(read_quarantine(rows.sparkSession, folder).groupBy("reason").count().collect())
     for reason, count in sorted(counts.items()):
-        log.info("quarantined %d rows in %s: %s", count, folder, reason)
+        log.warning("quarantined %d rows in %s: %s", count, folder, reason)
     return counts
 
 

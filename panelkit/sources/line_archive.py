@@ -21,7 +21,7 @@ from panelkit.functions.text import is_blank
 from panelkit.storage.filesystem import Location
 from panelkit.storage.scratch import as_lookup
 
-LINES_PER_PIECE = 200_000
+LINES_PER_PIECE = 50_000
 
 # Paths come from data, so they are percent-escaped before they go on disk. A mark then goes before
 # a name that would be empty, hidden or climb upwards, and after a folder that is named like a file.

@@ -13,7 +13,6 @@ _REPORTS = """
     last_update string, confirmed int, deaths int, recovered int, latitude double, longitude double
 """
 _ALIASES = "spelling string, canonical_name string"
-_FEW_TASKS = 2
 _PARQUET_FILES = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 
 SCHEMAS = {
@@ -71,21 +70,3 @@ def read_aliases(spark: SparkSession, data_dir: str) -> Aliases:
         countries=read_table(spark, data_dir, "country_aliases"),
         states=read_table(spark, data_dir, "state_aliases"),
     )
-
-
-def read_reports(spark: SparkSession, data_dir: str, name: str = "daily_reports") -> DataFrame:
-    """A report table, ready for validation, which costs far more per row than the scan does.
-
-    Reports compress to a few bytes a row, so a million of them can arrive in one task. Only such a
-    table is spread over the cores first; any larger one is left as it is scanned.
-    """
-    reports = read_table(spark, data_dir, name)
-    if reports.rdd.getNumPartitions() > _FEW_TASKS:
-        return reports
-    return reports.repartition(spark.sparkContext.defaultParallelism, "file_path")
-
-
-def read_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first deliveries and the later ones as one table of report rows."""
-    revisions = read_table(spark, data_dir, "report_revisions")
-    return read_reports(spark, data_dir).unionByName(revisions)

@@ -24,8 +24,8 @@ class CleanReports(ReportStreamJob):
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch to whichever of the two tables does not have it yet."""
-        with self.screening(batch, batch_id) as judged:
-            self.table.append(cleanse(judged, self.aliases, strict=False), step=batch_id)
+        with self.screening(batch, batch_id) as screened:
+            self.table.append(cleanse(screened, self.aliases, strict=False), step=batch_id)
 
 
 class DistinctReports(StreamJob):

@@ -74,13 +74,13 @@ class ReportStreamJob(StreamJob):
 
     @contextmanager
     def screening(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Set the bad rows aside, and lend out the judged batch without reading it again."""
-        judged = with_reason(batch).persist()
+        """Set the bad rows aside, and lend out the screened batch without reading it again."""
+        screened = with_reason(batch).persist()
         try:
-            self.set_aside(judged, batch_id)
-            yield judged
+            self.set_aside(screened, batch_id)
+            yield screened
         finally:
-            judged.unpersist()
+            screened.unpersist()
 
 
 def with_batch_time(rows: DataFrame) -> DataFrame:

@@ -44,8 +44,8 @@ class CurrentCountryTotals(ReportStreamJob):
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Enter the batch in the ledger, then bring the totals of its dates up to date."""
-        with self.screening(batch, batch_id) as judged:
-            entries = materialize(_ledger_entries(judged, self.aliases))
+        with self.screening(batch, batch_id) as screened:
+            entries = materialize(_ledger_entries(screened, self.aliases))
         self._ledger.append(entries, step=batch_id)
         touched = self._ledger.read().where(on_dates(report_dates(entries)))
         self.table.upsert(_totals(touched), delete_when=F.col("source_files") == 0, step=batch_id)

@@ -34,7 +34,7 @@ def test_gaps_and_increments_share_one_shuffle_and_need_no_join(plan):
 
 def test_totals_are_summed_before_their_shuffle_and_read_no_spare_column(plan):
     text = plan("daily_totals")
-    assert "partial_sum" in text
+    assert "partial_sum" in text and text.count("Exchange hashpartitioning") == 1
     assert "latitude" not in text and "received_at" not in text
 
 
