@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, PLACE
-from panelkit.operators.axis import latest_date
 from panelkit.operators.series import with_cases
 
 
@@ -14,9 +13,12 @@ def fit_growth(documents: DataFrame, window_days: int = 14, min_days: int = 5) -
     ``daily_factor`` is what the fitted total is multiplied by each day, and ``fitted_total`` is its
     value on the table's last date.
     """
-    rows = with_cases(documents).withColumn("day", F.datediff(DATE, latest_date(documents)))
+    # A bare comparison with the subquery is a filter that reaches the scan.
+    before_window = documents.agg(F.date_sub(F.max(DATE), window_days)).scalar()
+    recent = with_cases(documents).where(F.col(DATE) > before_window)
+    rows = recent.withColumn("day", F.datediff(DATE, before_window) - window_days)
     log_total = F.log("total_confirmed")
-    fits = rows.where(F.col("day") > -window_days).groupBy(*PLACE).agg(
+    fits = rows.groupBy(*PLACE).agg(
         F.count("*").alias("days_used"),
         F.exp(F.regr_slope(log_total, "day")).alias("daily_factor"),
         F.exp(F.regr_intercept(log_total, "day")).alias("fitted_total"),

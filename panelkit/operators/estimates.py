@@ -59,13 +59,15 @@ def sample_series(documents: DataFrame, one_in: int = 20, seed: int = 42) -> Dat
 
     ``weight`` is how many states each chosen one stands for. States are drawn in the order of a
     seeded hash, so row order and partitioning play no part. They are numbered across all countries
-    at once, which lets a large country span many tasks.
+    at once, which lets a large country span many tasks. Each country's last winning draw is then
+    all it takes to pick out the documents.
     """
-    draw = F.xxhash64(F.lit(seed), "country", "state")
-    places = number_rows(documents.select(*PLACE).distinct(), ["country", draw, "state"])
+    draw = F.struct(F.xxhash64(F.lit(seed), "country", "state"), "state")
+    places = number_rows(documents.select(*PLACE).distinct(), ["country", draw])
     quota = F.ceil(F.count("*") / one_in)
-    strata = places.groupBy("country").agg(
-        (F.min("row_no") + quota).alias("cut"), (F.count("*") / quota).alias("weight")
+    last_chosen = places.groupBy("country").agg(
+        (F.min("row_no") + quota - 1).alias("row_no"), (F.count("*") / quota).alias("weight")
     )
-    chosen = places.join(as_lookup(strata), "country").where(F.col("row_no") < F.col("cut"))
-    return documents.join(as_lookup(chosen.select(*PLACE, "weight")), list(PLACE))
+    cuts = places.join(last_chosen, ["country", "row_no"]).withColumn("cut", draw)
+    rows = documents.join(as_lookup(cuts.select("country", "cut", "weight")), "country")
+    return rows.where(draw <= F.col("cut")).select(*documents.columns, "weight")

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Reports compress so well that a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": str(256 << 10),
+    # Sketches are small, so a task can hold one per country and week instead of sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # One batch of a streaming job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No row is ever too late, so streaming state only grows and must not live on the heap.

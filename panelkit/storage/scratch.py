@@ -59,12 +59,16 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     is the shape in which adaptive execution splits a hot key over many tasks.
     """
     rows = materialize(rows)
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    texts = [F.col(name).cast("string") for name, kind in rows.dtypes if _varies_in_size(kind)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(rows) if size <= _broadcast_limit(rows.sparkSession) else rows.hint("merge")
 
 
+def _varies_in_size(kind: str) -> bool:
+    return kind.startswith(("string", "binary", "array", "map", "struct"))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -44,6 +44,17 @@ def test_filters_reach_the_scan(plan):
     assert "GreaterThan(total_confirmed,0)" in plan("doubling_times")
 
 
+def test_the_growth_window_reaches_the_scan_once_it_is_known(spark, awkward_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    fits = QUERIES["growth_trend_fit"].run(spark, awkward_dir)
+    assert re.search(r"DataFilters: \[.*\(record_date#\d+ > .*Subquery", plan_of(fits))
+
+
+def test_two_panels_are_compared_without_shuffling_their_dense_rows(plan):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan("revision_change_feed"))
+    assert ["record_date" in keys for keys in shuffles] == [False, False]
+
+
 def test_top_lists_are_cut_down_in_each_task(plan):
     assert re.search(r"WindowGroupLimit .* 25, Partial", plan("daily_top_places"))
     assert "TakeOrderedAndProject(limit=25" in plan("latest_top_table")
