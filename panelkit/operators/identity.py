@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.columns import PLACE, POINT
@@ -33,38 +33,86 @@ def similar_states(clean: DataFrame) -> DataFrame:
 
     pairs = links.join(side("a"), "id_a").join(side("b"), "id_b")
     # The join went by hashes; checking the text itself rules out a chance match.
-    edits = F.levenshtein("a.folded", "b.folded", 1)
-    genuine = (F.col("a.country") == F.col("b.country")) & (edits >= 0)
+    a, b = F.col("a.folded"), F.col("b.folded")
+    genuine = (F.col("a.country") == F.col("b.country")) & _equal_except_at(a, b, F.col("index"))
     return pairs.where((F.col("a.state") < F.col("b.state")) & genuine).select(
         "a.country",
         F.col("a.state").alias("state_a"),
         F.col("b.state").alias("state_b"),
-        edits.alias("edits"),
+        (a != b).cast("int").alias("edits"),
         F.col("a.rows").alias("rows_a"),
         F.col("b.rows").alias("rows_b"),
     )
 
 
-def _neighbouring_names(names: DataFrame) -> DataFrame:
-    """The ids of names at most one edit apart, in both orders, and of each name with itself."""
-    # Slot 2i is the place before character i, and slot 2i + 1 is that character.
-    slots = names.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length("folded"))))
-    before = F.left("folded", F.shiftright("slot", 1))
-    after = F.substr("folded", F.shiftright(F.col("slot") + 1, 1) + 1)
-    patterns = slots.select(
-        F.xxhash64("country", before, after).alias("pattern"),
-        "name_id",
-        (F.col("slot").bitwiseAND(1) == 1).alias("on_character"),
+def _equal_except_at(a: Column, b: Column, index: Column) -> Column:
+    """Whether one edit at ``index`` is all that parts two texts, in time linear in their length."""
+    rest = F.greatest(F.length(a), F.length(b)) - index - 1
+    return (
+        (F.abs(F.length(a) - F.length(b)) <= 1)
+        & (F.left(a, index) == F.left(b, index))
+        & (F.right(a, rest) == F.right(b, rest))
     )
-    left = patterns.where("on_character").select("pattern", F.col("name_id").alias("id_a"))
-    right = patterns.select("pattern", F.col("name_id").alias("id_b"))
+
+
+def _neighbouring_names(names: DataFrame) -> DataFrame:
+    """The ids of names one edit apart, in both orders, with the ``index`` of that edit.
+
+    Each name is also paired with itself, for the spellings that differ only in case or spaces.
+    """
+    patterns = _wildcard_patterns(names)
+    left = patterns.where("on_character").selectExpr("pattern", "name_id AS id_a", "index")
+    right = patterns.selectExpr("pattern", "name_id AS id_b")
     # Patterns outnumber their names by far, which the planner's size estimate does not know.
     near = left.join(right.hint("merge"), "pattern").where(F.col("id_a") != F.col("id_b"))
     both_orders = F.array(
         F.struct("id_a", "id_b"), F.struct(F.col("id_b").alias("id_a"), F.col("id_a").alias("id_b"))
     )
-    same = names.selectExpr("name_id AS id_a", "name_id AS id_b")
-    return near.select(F.inline(both_orders)).unionByName(same).distinct()
+    same = names.selectExpr("name_id AS id_a", "name_id AS id_b", "0 AS index")
+    links = near.select(F.inline(both_orders), "index").unionByName(same)
+    return links.groupBy("id_a", "id_b").agg(F.max("index").alias("index"))
+
+
+def _wildcard_patterns(names: DataFrame) -> DataFrame:
+    """A hash of the country and of what lies before and after each place that a wildcard can take.
+
+    Characters are hashed with their distance from the start, or from the end, and combined by a
+    running XOR. So the work grows with a name's length and not with the square of it.
+    """
+    # The second hash keeps two names apart should they ever share an id.
+    prepared = names.select(
+        "name_id",
+        F.xxhash64("folded", "country").alias("witness"),
+        F.xxhash64("country").alias("country_id"),
+        F.length("folded").alias("length"),
+        F.concat("folded", F.lit("$")).alias("with_end_mark"),
+    ).repartition("name_id")
+    letters = F.regexp_extract_all("with_end_mark", F.lit("(?s)(.)"))
+    characters = prepared.select("*", F.posexplode(letters).alias("index", "letter")).withColumns(
+        {
+            "from_start": F.xxhash64("letter", "index"),
+            "from_end": F.xxhash64("letter", F.col("length") - F.col("index")),
+        }
+    )
+
+    name = Window.partitionBy("name_id", "witness").orderBy("index")
+    so_far = name.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tail = F.bit_xor("from_end")
+    sides = characters.withColumns(
+        {
+            "before": F.bit_xor("from_start").over(so_far).bitwiseXOR(F.col("from_start")),
+            "after": tail.over(whole).bitwiseXOR(tail.over(so_far)),
+        }
+    )
+
+    # At each character the wildcard either replaces it or goes in front; the end mark must stay.
+    on_character, after = F.col("on_character"), F.col("after")
+    slots = sides.withColumn("on_character", F.explode(F.lit([True, False])))
+    rest = F.when(on_character, after).otherwise(after.bitwiseXOR(F.col("from_end")))
+    return slots.where(~on_character | (F.col("index") < F.col("length"))).select(
+        F.xxhash64("country_id", "before", rest).alias("pattern"), "name_id", "index", on_character
+    )
 
 
 def spelling_clusters(reports: DataFrame) -> DataFrame:

@@ -76,6 +76,14 @@ def test_similar_states_are_all_pairs_within_one_edit(spark):
     assert_same_rows(similar_states(clean), expected)
 
 
+def test_a_huge_junk_cell_is_still_compared_in_full(spark):
+    # Made up: what a runaway quote might leave in a state cell.
+    junk = "".join(Random(6).choices("abcdé", k=200_000))
+    names = [junk, junk[:150_000] + junk[150_001:], junk[:-2] + "xx"]
+    clean = spark.createDataFrame(pa.table({"state": names, "country": ["Aland"] * 3}))
+    assert_same_rows(similar_states(clean), [("Aland", *sorted(names[:2]), 1, 1, 1)])
+
+
 def test_hot_regions_wrap_around_the_date_line_and_stay_within_their_week(spark):
     random = Random(4)
     spots = product((1, 8), (-90, -89, *range(84, 90)), (*range(172, 180), *range(-180, -172)))

@@ -154,6 +154,19 @@ def test_a_report_is_passed_on_once_across_crashes(spark, folder, deliver):
     assert_same_rows(table.select("confirmed"), [(1,), (2,), (None,)])
 
 
+def test_back_to_back_batches_of_one_run_are_told_apart(spark, folder, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(3):
+        rows = [report("Avon", "Aland", 1, cases) for cases in range(number + 1)]
+        pq.write_table(arrow_table("daily_reports", rows), inbox / f"{number}.parquet")
+
+    job = DistinctReports(spark, folder)
+    job.run(stream_parquet(spark, str(inbox), SCHEMAS["daily_reports"], max_files_per_batch=1))
+    assert job.table.latest().step == 2
+    assert_same_rows(job.table.read().select("confirmed"), [(0,), (1,), (2,)])
+
+
 def test_a_feed_row_falls_in_seven_windows(spark, folder, deliver):
     job = SlidingWeeks(spark, folder)
     deliver(job, [feed_row("2020-03-08", new="10"), feed_row("never")], shape="dashboard_feed")
