@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -63,6 +65,15 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator[Location]:
+        """Create a folder of a new name in this one, to be removed when the block ends."""
+        folder = self.make_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename to a name that must still be free."""
         if target.exists():
