@@ -26,6 +26,7 @@ def map_texts(
     start: Callable[[], Callable[..., Sequence]],
     added: str,
     inputs: Sequence[str] = ("text",),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace the columns ``inputs``, the first a text, by those of the DDL schema ``added``.
 
@@ -38,7 +39,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in text_slices(batches, inputs[0]):
+        for batch in text_slices(batches, inputs[0], slice_bytes):
             results = compute(*(batch[name] for name in inputs))
             columns = [*(batch[field.name] for field in carried), *results]
             yield pa.record_batch(columns, schema=arrow_schema)
@@ -55,11 +56,13 @@ def map_groups(groups: GroupedData, compute: Callable[[pa.Table], pa.Table], sch
     return groups.applyInArrow(run, schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows in slices that hold, without their last row, under `SLICE_BYTES` of text."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], text: str = "text", slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows in slices that hold, without their last row, under ``slice_bytes`` of text."""
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
-        firsts = run_starts((np.cumsum(sizes) - sizes) // SLICE_BYTES)
+        firsts = run_starts((np.cumsum(sizes) - sizes) // slice_bytes)
         yield from (batch[begin:end] for begin, end in pairwise([*firsts.tolist(), len(batch)]))
 
 

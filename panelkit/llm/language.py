@@ -24,12 +24,14 @@ _EXCERPT_BYTES = 256
 _OVERSAMPLING = 4
 # Beyond a few kilobytes a text is its own best dictionary, which would blur the languages.
 _CHUNK_BYTES = 2048
-_QUICK_LEVEL, _THOROUGH_LEVEL = 3, 16
-_CLEAR_MARGIN = 0.08
+_LEVEL = 6
+# Without this, a short chunk would be stored as it is, in the same size for every language.
+_BALLAST = bytes(64)
+_SIGNS_TO_SPACES = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 
 
 def train_dictionaries(
-    docs: DataFrame, dictionary_bytes: int = 64 << 10, max_languages: int = 500
+    docs: DataFrame, dictionary_bytes: int = 256 << 10, max_languages: int = 250
 ) -> dict[str, bytes]:
     """A dictionary for each non-null ``lang``, the language with the most text first.
 
@@ -37,7 +39,7 @@ def train_dictionaries(
     by their own hash from anywhere in the language's texts, so ids and partitioning do not matter.
     A language without any text is not learned. More than ``max_languages`` labels are an error.
     """
-    data = F.lower(whole_text()).cast("binary").alias("data")
+    data = whole_text().cast("binary").alias("data")
     labelled = docs.where(F.col("lang").isNotNull() & (whole_text() != ""))
     sizes = materialize(labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")))
     if sizes.count() > max_languages:
@@ -58,7 +60,7 @@ def train_dictionaries(
     excerpts: dict[str, list[bytes]] = {}
     for row in sorted(chosen.collect(), key=lambda row: (-row.size, row.lang, row.filled)):
         excerpts.setdefault(row.lang, []).append(row.excerpt)
-    return {lang: b"".join(parts) for lang, parts in excerpts.items()}
+    return {lang: _letters(b" ".join(parts).decode(errors="ignore")) for lang, parts in excerpts.items()}
 
 
 def identify_languages(
@@ -91,17 +93,12 @@ def _verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        quick = [_compressor(content, _QUICK_LEVEL) for content in contents]
-        thorough = [_compressor(content, _THOROUGH_LEVEL) for content in contents]
+        compressors = [_compressor(content) for content in contents]
 
         def judge(text: str) -> tuple[str, float, bool]:
             if not languages or not any(map(str.isalpha, text)):
                 return UNDETERMINED, 0.0, True
-            data = text.lower().encode()
-            winner, margin = _contest(data, quick)
-            # The slow level also finds the three-byte matches that decide short or noisy texts.
-            if len(data) < _EXCERPT_BYTES or margin < max(_CLEAR_MARGIN, min_margin):
-                winner, margin = _contest(data, thorough)
+            winner, margin = _contest(_letters(text), compressors)
             return languages[winner], margin, margin < min_margin
 
         for texts in batches:
@@ -110,9 +107,14 @@ def _verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
     return classify(F.make_valid_utf8(whole_text()))
 
 
-def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+def _letters(text: str) -> bytes:
+    """The words in lower case. ASCII digits and punctuation say nothing about the language."""
+    return b" ".join([b"", *text.lower().encode().translate(_SIGNS_TO_SPACES).split(), b""])
+
+
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        level,
+        _LEVEL,
         source_size=_CHUNK_BYTES,
         dict_size=len(content),
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
@@ -126,7 +128,7 @@ def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
 def _contest(data: bytes, compressors: list[zstandard.ZstdCompressor]) -> tuple[int, float]:
     """The best compressor apart from the last, and its margin over the best of all the others."""
     step = groups_for(len(data), groups_for(len(data), _CHUNK_BYTES))
-    chunks = [data[start : start + step] for start in range(0, len(data), step)]
+    chunks = [data[start : start + step] + _BALLAST for start in range(0, len(data), step)]
     sizes = [sum(len(each.compress(chunk)) for chunk in chunks) for each in compressors]
     winner = int(np.argmin(sizes[:-1]))
     best = sizes.pop(winner)

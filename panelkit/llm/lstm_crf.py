@@ -6,6 +6,7 @@ Tag 0 means "nothing here", which is expected to be the answer almost everywhere
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ import numpy as np
 from panelkit.llm.batches import true_runs
 
 _ADAM_DECAYS = 0.9, 0.99
+_GAP_PENALTY = 1000
 
 
 class Network(NamedTuple):
@@ -104,14 +106,9 @@ class Network(NamedTuple):
 def best_tags(scores: np.ndarray, transitions: np.ndarray, outside: np.ndarray) -> np.ndarray:
     """The best tags for scores by tag and position, with tag 0 ``outside`` and beyond both ends.
 
-    Where tag 0 leads by more than any two transitions can make up, the best path has it. Viterbi's
-    algorithm therefore runs only on the stretches in between, on all of them at once.
+    Viterbi's algorithm runs only on the stretches that are in doubt, and on all of them at once.
     """
-    reach = (transitions - transitions[:, :1]).max(0) + (transitions - transitions[:1]).max(1)
-    doubtful = np.zeros(scores.shape[1], bool)
-    for tag in range(1, len(scores)):
-        doubtful |= scores[tag] + reach[tag] > scores[0]
-    begins, ends = true_runs(doubtful & ~outside)
+    begins, ends = true_runs(_in_doubt(scores, transitions, outside))
     longest_first = np.argsort(begins - ends)
     begins, lengths = begins[longest_first], (ends - begins)[longest_first]
     running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
@@ -131,6 +128,21 @@ def best_tags(scores: np.ndarray, transitions: np.ndarray, outside: np.ndarray)
     return tags
 
 
+def _in_doubt(scores: np.ndarray, transitions: np.ndarray, outside: np.ndarray) -> np.ndarray:
+    """Where the best path may have another tag than 0.
+
+    A run of other tags is on that path only if it gains something over zeros. The gain of each
+    position has an upper bound, so a position is safe if no stretch around it sums to a gain.
+    """
+    entering = transitions.max(axis=0) - transitions[0, 0]
+    leaving = transitions[1:, 0].max() - transitions[0, 0]
+    gains = reduce(np.maximum, map(np.add, scores[1:], entering[1:])) - scores[0]
+    gains[outside] = -_GAP_PENALTY
+    sums = np.cumulative_sum(gains, dtype=np.float64, include_initial=True)
+    best = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+    return (best > -leaving) & ~outside
+
+
 def _crf(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:

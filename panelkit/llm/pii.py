@@ -21,22 +21,22 @@ from pyspark.sql import functions as F
 from panelkit.llm.batches import map_texts, run_starts
 from panelkit.llm.corpus import doc_id, groups_for, text_bytes, whole_text
 from panelkit.llm.lstm_crf import Network, best_tags
-from panelkit.llm.pii_patterns import KINDS, Span, digits_of, pattern_spans
+from panelkit.llm.pii_patterns import KINDS, Span, is_plausible, pattern_spans
 
 _SPAN = "kind: string, start: bigint, end: bigint"
 
 # Symbol 0 is padding, 1 any other character and 2 any digit. Letters count without their case.
 _ALPHABET = ascii_lowercase + punctuation + " \n"
-_SYMBOLS = np.array(
-    [2 if chr(code) in digits else _ALPHABET.find(chr(code).lower()) + 3 for code in range(129)]
-)
-_SYMBOLS[[chr(code).lower() not in _ALPHABET + digits for code in range(129)]] = 1
+_SYMBOL_OF = dict.fromkeys(digits, 2) | {sign: number for number, sign in enumerate(_ALPHABET, 3)}
+_SYMBOLS = np.array([_SYMBOL_OF.get(chr(code).lower(), 1) for code in range(129)], np.uint8)
 
 _SNIPPET_CHARS = 72
+_SNIPPETS_PER_FORM = 6
 # A window answers for its core, and reads this much more on either side.
 _CORE_CHARS, _MARGIN_CHARS = 256, 32
 _WINDOWS_AT_ONCE = 1024
-_MIN_SPAN_CHARS = 7
+# Decoding takes about 70 bytes per character.
+_SLICE_BYTES = 1 << 20
 
 # Other ways to write each kind, and numbers that identify nobody. Each # stands for a digit.
 _AT_SIGNS = ("@", " @ ", " [at] ", " (at) ", "[at]", "(at)")
@@ -64,7 +64,7 @@ def labelled_snippets(docs: DataFrame, sample_bytes: int = 32 << 20) -> DataFram
     return snippets.select(F.inline("snippets"))
 
 
-def train_tagger(examples: DataFrame, max_examples: int = 8000, steps: int = 500) -> Network | None:
+def train_tagger(examples: DataFrame, max_examples: int = 8000, steps: int = 800) -> Network | None:
     """Fit the network to rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``).
 
     Texts are cut to snippets, of which at most ``max_examples`` distinct ones are collected, half
@@ -104,7 +104,8 @@ def find_personal_data(docs: DataFrame, network: Network | None) -> DataFrame:
 
     A span has ``kind``, ``start`` and exclusive ``end`` in code points, and is ``learned`` if the
     network found it rather than a pattern. Spans come by kind, then start. Those of the patterns all
-    stay, even where two kinds overlap; the network's are added where they touch none of them.
+    stay, even where two kinds overlap; the network's are added where they overlap none of them and
+    pass the same checks of their digits.
 
     A text of any length is read in overlapping windows. Each character keeps the scores of the
     window that has it in its core, and one best path over the whole text reconciles the windows, so
@@ -114,7 +115,8 @@ def find_personal_data(docs: DataFrame, network: Network | None) -> DataFrame:
     ignored, and no rows give no rows. Nothing is shuffled.
     """
     added = f"spans array<struct<{_SPAN}, learned: boolean>>, redacted string"
-    return map_texts(docs.select(doc_id(), _text()), lambda: partial(_search, network), added)
+    texts = docs.select(doc_id(), _text())
+    return map_texts(texts, lambda: partial(_search, network), added, slice_bytes=_SLICE_BYTES)
 
 
 def _text() -> Column:
@@ -122,14 +124,12 @@ def _text() -> Column:
 
 
 def _symbols(text: str) -> np.ndarray:
-    codes = np.frombuffer(text.encode("ascii", "replace"), np.uint8)
-    if not text.isascii():
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    return _SYMBOLS.astype(np.uint8).take(codes, mode="clip")
+    return _SYMBOLS.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
 
 
 def _snippets(text: str) -> Iterator[tuple[str, list[Span]]]:
-    rng, spans = random.Random(text), pattern_spans(text)
+    # All digits look alike to the network, so it cannot be taught checksums.
+    rng, spans = random.Random(text), pattern_spans(text, checksums=False)
 
     def around(start: int, end: int, middle: str, kind: str | None) -> tuple[str, list[Span]]:
         """A snippet in which ``middle`` stands for a stretch of the text."""
@@ -144,10 +144,11 @@ def _snippets(text: str) -> Iterator[tuple[str, list[Span]]]:
         return snippet, [Span(k, a - first, b - first) for k, a, b in found if first < b and a < last]
 
     for kind, start, end in rng.sample(spans, min(len(spans), 20)):
-        for _ in range(2):
+        for _ in range(_SNIPPETS_PER_FORM):
             yield around(start, end, text[start:end], kind)
             yield around(start, end, _respelled(kind, text[start:end], rng), kind)
-        yield around(start, end, rng.choice(_HARMLESS).replace("#", "0"), None)
+            yield around(start, end, _respelled(kind, text[start:end], rng), kind)
+            yield around(start, end, rng.choice(_HARMLESS).replace("#", "0"), None)
     numbers = [match.start() for match in regex.finditer("[0-9]+", text)]
     for at in [rng.randint(0, len(text)), *rng.sample(numbers, min(len(numbers), 4))]:
         yield around(at, at, "", None)
@@ -161,7 +162,7 @@ def _respelled(kind: str, found: str, rng: random.Random) -> str:
         return name + rng.choice(_AT_SIGNS) + host.replace(".", rng.choice(_DOTS))
     if kind == "ip":
         return found.replace(".", rng.choice(_DOTS))
-    return rng.choice(_LAYOUTS[kind]).replace("#", digits_of(found)[-1])
+    return rng.choice(_LAYOUTS[kind]).replace("#", "0")
 
 
 def _search(network: Network | None, texts: pa.Array) -> tuple[list, list[str]]:
@@ -172,7 +173,11 @@ def _search(network: Network | None, texts: pa.Array) -> tuple[list, list[str]]:
         taken = np.zeros(len(text) if learned else 0, bool)
         for _, start, end in exact:
             taken[start:end] = True
-        learned = [span for span in learned if not taken[span.start : span.end].any()]
+        learned = [
+            Span(kind, start, end)
+            for kind, start, end in learned
+            if not taken[start:end].any() and is_plausible(kind, text[start:end])
+        ]
         spans = [(*span, False) for span in exact] + [(*span, True) for span in learned]
         all_spans.append(sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1])))
         redacted.append(_redact(text, exact + learned))
@@ -206,10 +211,9 @@ def _tag(network: Network, texts: list[str]) -> list[list[Span]]:
     firsts = np.union1d(firsts, np.flatnonzero(tags[marked] % 2))
     spans: list[list[Span]] = [[] for _ in texts]
     for kind, at, size in zip(kinds[firsts], marked[firsts], np.diff(firsts, append=len(marked))):
-        if size >= _MIN_SPAN_CHARS:
-            owner = np.searchsorted(offsets, at, "right") - 1
-            start = int(at - offsets[owner])
-            spans[owner].append(Span(KINDS[kind], start, start + int(size)))
+        owner = np.searchsorted(offsets, at, "right") - 1
+        start = int(at - offsets[owner])
+        spans[owner].append(Span(KINDS[kind], start, start + int(size)))
     return spans
 
 

@@ -27,29 +27,29 @@ class Span(NamedTuple):
     end: int
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """The leftmost, non-overlapping matches of each kind that pass its check, by kind and start."""
+def pattern_spans(text: str, checksums: bool = True) -> list[Span]:
+    """The leftmost, non-overlapping matches of each kind that are plausible, by kind and start."""
     return [
         Span(kind, *match.span())
         for kind, pattern in _PATTERNS.items()
         if any(sign in text for sign in _TELLTALES[kind])
         for match in pattern.finditer(text)
-        if _is_valid(kind, match[0])
+        if is_plausible(kind, match[0], checksums)
     ]
 
 
-def digits_of(text: str) -> str:
-    return regex.sub("[^0-9]", "", text)
-
-
-def _is_valid(kind: str, found: str) -> bool:
+def is_plausible(kind: str, found: str, checksums: bool = True) -> bool:
+    """Whether some text, however it is spelt, has the parts and digits that its kind must have."""
+    numbers = regex.findall("[0-9]+", found)
+    digits = "".join(numbers)
     if kind == "ip":
         # Four digits are enough to tell, and Python refuses to read very long numbers.
-        return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in found.split("."))
-    digits = digits_of(found)
+        return len(numbers) == 4 and all(int(each.lstrip("0")[:4] or 0) <= 255 for each in numbers)
     if kind == "card":
-        return 13 <= len(digits) <= 19 and _passes_luhn(digits)
-    return kind == "email" or 9 <= len(digits) <= 15
+        return 13 <= len(digits) <= 19 and (not checksums or _passes_luhn(digits))
+    if kind == "phone":
+        return 9 <= len(digits) <= 15 and found != digits
+    return bool(regex.search(r"(?i).(?:@|\Wat\W).", found))
 
 
 def _passes_luhn(digits: str) -> bool:

@@ -19,19 +19,16 @@ def benchmark(spark, rows):
     return with_clashes(spark.createDataFrame(list(rows), "item_id bigint, text string"))
 
 
-def best_similarity(text, item):
-    """The weighted Jaccard similarity of the item and the closest passage of its length."""
+def similarities(text, item):
+    """The weighted Jaccard similarity of the item and the passage of its length at each word."""
 
     def shingles(words):
         return Counter(zip(*(words[shift:] for shift in range(5))))
 
     words, wanted = (re.findall(r"[^\W_]+", each.lower()) for each in (text, item))
-    target = shingles(wanted)
-    if not target & shingles(words):
-        return 0.0
-    starts = range(1 - len(wanted), len(words))
-    passages = (shingles(words[max(at, 0) : at + len(wanted)]) for at in starts)
-    return max((each & target).total() / (each | target).total() for each in passages)
+    target, starts = shingles(wanted), range(1 - len(wanted), len(words))
+    passages = {at: shingles(words[max(at, 0) : at + len(wanted)]) for at in starts}
+    return {at: (each & target).total() / (each | target).total() for at, each in passages.items()}
 
 
 def signed(value):
@@ -79,14 +76,20 @@ def test_quoted_items_of_every_length_are_found_at_every_offset(spark, matching)
 def test_edited_and_cut_items_against_brute_force(spark):
     rng = random.Random(2)
     items = [prose(rng, rng.randint(15, 120)) for _ in range(300)] + ["a b c " * 12]
-    quotes = [edited(rng, item, rng.randint(0, 2)).split()[rng.randint(0, 2) :] for item in items]
-    texts = [" ".join([prose(rng, rng.randint(0, 9)), *quote, prose(rng, 3)]) for quote in quotes]
-    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
-    found = {row.doc_id: row.similarity for row in found.collect() if row.contaminated}
-    best = dict(enumerate(map(best_similarity, texts, items)))
-    leaks = {at for at, similarity in best.items() if similarity >= 0.75}
+    texts, starts = [], []
+    for item in items:
+        before, cut = rng.randint(0, 9), rng.randint(0, 2)
+        quote = edited(rng, item, rng.randint(0, 2)).split()[cut:]
+        texts.append(" ".join([prose(rng, before), *quote, prose(rng, 3)]))
+        starts.append(before - cut)
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, benchmark(spark, enumerate(items))).where("contaminated")
+    found = dict(found["doc_id", "similarity"].collect())
+
+    exact = list(map(similarities, texts, items))
+    leaks = {number for number, each in enumerate(exact) if max(each.values()) >= 0.75}
     assert found.keys() <= leaks and len(found) >= 0.97 * len(leaks) and 150 < len(leaks) < 280
-    assert found == pytest.approx({at: best[at] for at in found})
+    assert found == pytest.approx({number: exact[number][starts[number]] for number in found})
 
 
 def test_odd_rows(spark):
