@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.lookups import look_up
 from panelkit.storage.scratch import materialize, materialize_table
 
 EDGES_PER_CHUNK = 1_000_000
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     any group it is in. Edges then follow their nodes, and those inside one node vanish. A steady
     share of the nodes goes in every pass, so even a long chain takes logarithmically many.
 
-    Edges are never partitioned by node, so a hub's edges stay spread over the tasks.
+    Edges meet their nodes' moves through `look_up`, so a hub's edges stay spread over the tasks.
     """
     a, b = F.col("a"), F.col("b")
     edges = materialize(_tidy(edges.select(a.cast("bigint"), b.cast("bigint"))))
@@ -64,7 +65,7 @@ def _tidy(edges: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those they have moved to."""
-    joined = rows.join(moves.select("node", "best").toDF(column, "_moved"), column, "left")
+    joined = look_up(rows, moves.toDF(column, "_moved"), [column], "left", stored=True)
     return joined.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from panelkit.columns import DATE, PLACE, RAW_PLACE
 from panelkit.functions.dates import week_start
 from panelkit.operators.cleanse import with_file_date
+from panelkit.operators.lookups import look_up
 from panelkit.operators.rows import number_rows
 from panelkit.operators.series import with_cases
-from panelkit.storage.scratch import as_lookup
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -69,5 +69,5 @@ def sample_series(documents: DataFrame, one_in: int = 20, seed: int = 42) -> Dat
         (F.min("row_no") + quota - 1).alias("row_no"), (F.count("*") / quota).alias("weight")
     )
     cuts = places.join(last_chosen, ["country", "row_no"]).withColumn("cut", draw)
-    rows = documents.join(as_lookup(cuts.select("country", "cut", "weight")), "country")
+    rows = look_up(documents, cuts.select("country", "cut", "weight"), ["country"])
     return rows.where(draw <= F.col("cut")).select(*documents.columns, "weight")

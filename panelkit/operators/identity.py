@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from panelkit.columns import PLACE, POINT
 from panelkit.functions.geo import is_usable_point
 from panelkit.operators.components import connected_components
-from panelkit.storage.scratch import as_lookup, materialize
+from panelkit.operators.lookups import look_up
+from panelkit.storage.scratch import materialize
 
 SPELLING = ("country_region", "province_state")
 
@@ -133,8 +134,8 @@ def spelling_clusters(reports: DataFrame) -> DataFrame:
 
     located = sightings.dropna(subset=POINT).join(spellings, list(SPELLING))
     visits = materialize(located.select(*POINT, "node"))
-    hubs = as_lookup(visits.groupBy(*POINT).agg(F.min("node").alias("hub")))
-    edges = visits.join(hubs, list(POINT)).selectExpr("node AS a", "hub AS b")
+    hubs = visits.groupBy(*POINT).agg(F.min("node").alias("hub"))
+    edges = look_up(visits, hubs, POINT).selectExpr("node AS a", "hub AS b")
 
     members = spellings.join(connected_components(edges), "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
@@ -148,4 +149,4 @@ def spelling_clusters(reports: DataFrame) -> DataFrame:
         F.col("main.province_state").alias("main_state"),
         "cluster_size",
     )
-    return members.join(as_lookup(clusters), "component").drop("component", "node")
+    return look_up(members, clusters, ["component"]).drop("component", "node")

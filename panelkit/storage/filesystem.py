@@ -62,9 +62,13 @@ class Location:
         """Create a folder of a new name in this one, to be removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()
-        self._fs.deleteOnExit(folder._path)
+        folder.remove_at_exit()
         return folder
 
+    def remove_at_exit(self) -> None:
+        """For a folder that this application has just made, and for no other."""
+        self._fs.deleteOnExit(self._path)
+
     @contextmanager
     def working_folder(self, prefix: str) -> Iterator[Location]:
         """Create a folder of a new name in this one, to be removed when the block ends."""

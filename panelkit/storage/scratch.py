@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="panelkit-")
+        folder = str(Location(spark, tempfile.gettempdir()).make_temporary_folder("panelkit"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -34,9 +34,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, for a plan that reads them several times or needs them to stay put."""
+    """Compute the rows once, for a plan that reads them several times or needs them to stay put.
+
+    The checkpoint's files are removed when the application ends, unless Spark does so sooner.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    rows = rows.checkpoint()
+    written = rows._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if written.isDefined():
+        Location(rows.sparkSession, written.get()).remove_at_exit()
+    return rows
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:
@@ -58,11 +65,19 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     if they fit the session's broadcast threshold. Beyond that both sides are shuffled afresh, which
     is the shape in which adaptive execution splits a hot key over many tasks.
     """
-    rows = materialize(rows)
+    return with_join_hint(materialize(rows))
+
+
+def with_join_hint(rows: DataFrame) -> DataFrame:
+    """`as_lookup` for rows that are stored already."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows against the session's broadcast threshold."""
     texts = [F.col(name).cast("string") for name, kind in rows.dtypes if _varies_in_size(kind)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= _broadcast_limit(rows.sparkSession) else rows.hint("merge")
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(rows.sparkSession)
 
 
 def _varies_in_size(kind: str) -> bool:
