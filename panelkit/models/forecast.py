@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, PLACE
@@ -13,17 +13,19 @@ from panelkit.operators.series import levels
 from panelkit.storage.scratch import materialize
 
 WEEK = 7
-TRAINING_WEEKS = 2
+HALF_LIFE_WEEKS = 1.0
 
-# The levels that make up one example, in days before its origin. The last one is the outcome.
-_OFFSETS = (21, 14, 7, 3, 1, 0, -WEEK)
+# The days before its end on which a week's levels are taken.
+_OFFSETS = (0, 1, 3)
 _RIDGE = 0.003
 # Tasks add up their partial sums in no fixed order; this many digits are safe from that.
 _COEFFICIENT_DIGITS = 7
 _MAX_LOG_CASES = 40.0
 
 
-def forecast_week(documents: DataFrame, holdout_days: int = WEEK) -> DataFrame:
+def forecast_week(
+    documents: DataFrame, holdout_days: int = WEEK, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """Forecast the rise in each place's level over the week after ``cutoff_date``.
 
     The cutoff lies ``holdout_days`` before the last date, and no later count reaches the model. By
@@ -31,31 +33,18 @@ def forecast_week(documents: DataFrame, holdout_days: int = WEEK) -> DataFrame:
     and ``baseline_new``, the guess that the week before repeats. With 0 the forecast is for the
     week to come, and ``actual_new`` is null.
 
-    The model is a ridge regression, on a log scale, of how far the baseline was off in the weeks
-    before the cutoff. With nothing to learn from, the forecast is the baseline.
+    The model is a ridge regression, on a log scale, of how far the baseline was off in every week
+    of every place before the cutoff. An outbreak changes its pace, so a week's weight halves with
+    each ``half_life_weeks`` of age. With nothing to learn from, the forecast is the baseline.
     """
-    origins = [holdout_days + WEEK * weeks for weeks in range(TRAINING_WEEKS + 1)]
-    last_date = latest_date(documents)
-    age = F.col("age")
-    places = materialize(
-        documents.withColumn("age", F.datediff(last_date, DATE))
-        .groupBy(*PLACE)
-        .agg(
-            F.date_add(F.max(DATE), F.min(age) - holdout_days).alias("cutoff_date"),
-            F.min(age).alias("newest_age"),
-            F.min(F.when(age >= holdout_days, age)).alias("newest_known_age"),
-            F.array(*[_example(age, origin) for origin in origins]).alias("examples"),
-        )
-    )
-
-    examples = places.select("newest_known_age", F.posexplode("examples").alias("weeks", "levels"))
+    origins = materialize(_weekly_origins(documents, holdout_days).where(_level(0) > 0))
     # Only places that went on reporting after an origin have an outcome to learn from.
-    has_outcome = F.col("newest_known_age") < holdout_days + WEEK * F.col("weeks")
-    correction = _learn_correction(examples.where(has_outcome & (_level(0) > 0)))
+    examples = origins.where(F.col("has_baseline") & (F.col("newest_known_week") < F.col("week")))
+    correction = _learn_correction(examples, half_life_weeks)
 
-    current = places.withColumn("levels", F.col("examples")[0]).where(_level(0) > 0)
+    current = origins.where(F.col("week") == 0)
     if holdout_days:
-        current = current.where(F.col("newest_age") < holdout_days)
+        current = current.where(F.col("newest_week") < 0)
     log_cases = F.least(F.log1p(_rise(WEEK, 0)) + correction, F.lit(_MAX_LOG_CASES))
     return current.select(
         *PLACE,
@@ -79,12 +68,41 @@ def forecast_errors(forecasts: DataFrame) -> Row:
     ).first()
 
 
-def _example(age: Column, origin: int) -> Column:
-    return levels(age, [origin + days for days in _OFFSETS])
+def _weekly_origins(documents: DataFrame, holdout_days: int) -> DataFrame:
+    """Each place's levels around the end of every ``week``, counted back from 0 at the cutoff."""
+    cutoff = F.date_sub(latest_date(documents), holdout_days)
+    age, week = F.datediff(cutoff, DATE), F.col("week")
+    aged = documents.withColumns({"week": F.floor(age / WEEK), "day": F.pmod(age, F.lit(WEEK))})
+    weekly = aged.groupBy(*PLACE, "week").agg(levels(F.col("day"), _OFFSETS).alias("levels"))
+
+    # A week without documents is an origin too, so each week also stands for the gap after it.
+    place = Window.partitionBy(*PLACE)
+    in_time = place.orderBy(week.desc())
+    gap_end = F.nvl(F.lead(week).over(in_time) + 1, F.least(week, F.lit(0)))
+    spans = weekly.withColumns(
+        {
+            "newest_week": F.min(week).over(place),
+            "newest_known_week": F.min(F.when(week >= 0, week)).over(place),
+            "weeks": F.sequence(week, gap_end),
+        }
+    )
+    dense = spans.withColumn("week", F.explode("weeks")).drop("weeks")
+
+    def closing_level(weeks_later: int) -> Column:
+        until = in_time.rowsBetween(Window.unboundedPreceding, weeks_later)
+        return F.nvl(F.max(F.col("levels")[0]).over(until), F.lit(0))
+
+    found = {-WEEK * weeks: closing_level(weeks) for weeks in (-3, -2, -1, 1)}
+    found |= {days: F.greatest(F.col("levels")[n], found[WEEK]) for n, days in enumerate(_OFFSETS)}
+    named = {f"level_{days}": level for days, level in found.items()}
+    # In the first six days of the records there is no whole week that could repeat.
+    history = F.datediff(cutoff, documents.agg(F.min(DATE)).scalar()) + 1
+    facts = {"cutoff_date": cutoff, "has_baseline": history >= WEEK * (week + 1)}
+    return dense.withColumns(named | facts).drop("levels")
 
 
 def _level(days_before: int) -> Column:
-    return F.col("levels")[_OFFSETS.index(days_before)]
+    return F.col(f"level_{days_before}")
 
 
 def _rise(start: int, end: int) -> Column:
@@ -96,14 +114,16 @@ def _features() -> list[Column]:
     return [F.log1p(value) for value in (*rises, _level(0))]
 
 
-def _learn_correction(examples: DataFrame) -> Column:
-    if examples.isEmpty():
+def _learn_correction(examples: DataFrame, half_life_weeks: float) -> Column:
+    newest = examples.agg(F.min("week")).first()[0]
+    if newest is None:
         return F.lit(0.0)
     features = _features()
     miss = F.log1p(_rise(0, -WEEK)) - F.log1p(_rise(WEEK, 0))
     vector = array_to_vector(F.array(*features))
-    training = examples.select(vector.alias("features"), miss.alias("label"))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
+    weight = F.pow(0.5, (F.col("week") - newest) / half_life_weeks).alias("weight")
+    training = examples.select(vector.alias("features"), miss.alias("label"), weight)
+    model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(training)
     intercept, *weights = (
         round(float(value), _COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients)
     )

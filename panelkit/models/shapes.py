@@ -50,12 +50,14 @@ def cluster_shapes(documents: DataFrame, clusters: int = 5) -> DataFrame:
 
     cluster = ((F.col("row_no") - 1) * clusters / places).cast("int")
     means, _ = _summarize(shapes, cluster, cluster)
-    for _ in range(MAX_ITERATIONS if means else 0):
-        nearest = _nearest(means)
+    for _ in range(MAX_ITERATIONS):
+        nearest = _nearest(means) if means else cluster
         new_means, moved = _summarize(shapes, nearest, cluster)
         if moved <= SETTLED_SHARE * places:
             break
         cluster, means = nearest, new_means
+    else:
+        raise RuntimeError(f"the clusters have not settled after {MAX_ITERATIONS} iterations")
 
     in_order = sorted(means, key=lambda number: (-sum(means[number]), number))
     position = F.array_position(array_literal(in_order, "int"), cluster)

@@ -137,6 +137,21 @@ def test_counts_after_the_cutoff_never_reach_the_forecast(sample, sample_levels)
     assert first == second
 
 
+def test_the_earliest_weeks_affect_the_model(documents):
+    def forecasts(first_total):
+        places = {f"{n} a day": range(n, 60 * n, n) for n in range(1, 9)}
+        found = forecast_week(documents(places | {"retired": [first_total] * 11 + [900]}))
+        return rows_of(found.select("state", "predicted_new"))
+
+    assert forecasts(1) != forecasts(800)
+
+
+def test_clusters_that_do_not_settle_are_an_error(sample, monkeypatch):
+    monkeypatch.setattr("panelkit.models.shapes.MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_shapes(sample)
+
+
 def test_without_history_the_forecast_is_the_baseline(documents):
     places = {"new": [4, 9, 0, 0, 0, 0, 0, 0, 12], "retired": [4, 9], "later": [0, -3, *[5] * 7]}
     assert_same_rows(forecast_week(documents(places)), [("new", "Aland", day(2), 9, 3, 9.0)])
