@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.functions.ids import DEFAULT_ID_BITS, ID_TYPES
 from panelkit.jobs.backfill import Backfill
+from panelkit.jobs.drift_archive import archive_all_columns
 from panelkit.jobs.feed import build_feed
 from panelkit.jobs.population import load_population
 from panelkit.jobs.republish import Republisher
 from panelkit.jobs.snapshot import SINKS, run_snapshot
+from panelkit.jobs.totals_merge import LedgeredTotals
 from panelkit.operators import dashboard, tidy
 from panelkit.operators.documents import PANEL_SCHEMA
 from panelkit.plans.catalog import named_queries
 from panelkit.session import build_session
 from panelkit.sinks.bulk import DEFAULT_INDEX
+from panelkit.sinks.csv_files import PER_TASK, FileCount
 from panelkit.sinks.folders import check_apart, save_table
 from panelkit.sources.aliases import Aliases
 from panelkit.sources.csv_tables import read_census, read_feed, reload_export
@@ -99,6 +102,16 @@ def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"published run {run_no}" if published else f"run {run_no} is past; nothing was written")
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count a warehouse's new deliveries into stored totals, and note them in a ledger."""
+    totals = LedgeredTotals(spark, args.target, read_aliases(spark, args.input))
+    merged = totals.merge(
+        reports=read_table(spark, args.input, "daily_reports"),
+        revisions=read_table(spark, args.input, "report_revisions"),
+    )
+    print("merged the new deliveries" if merged else "no delivery is new")
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current as files arrive."""
     check_apart(spark, args.input, args.target)
@@ -119,6 +132,9 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
     table = open_table(spark, args.input)
     if args.compact:
         table.compact()
+    if args.unused:
+        print(*table.unused_segments(), sep="\n")
+        return
     _deliver(table.read(), args)
 
 
@@ -136,8 +152,7 @@ def _population(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _listing(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the latest records of a dashboard CSV by total cases."""
-    feed = read_feed(spark, args.input, split_files=args.split_files)
-    _deliver(dashboard.listing(dashboard.type_feed(feed)), args)
+    _deliver(dashboard.listing(dashboard.type_feed(read_feed(spark, args.input))), args)
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,6 +161,17 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(tidy.tidy_reports(stacked, _aliases(spark, args).countries), args)
 
 
+def _stack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stack CSV files under all their header names, as text."""
+    _deliver(read_by_header(spark, args.input), args)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a warehouse's archived files as one table of all their columns, by file and line."""
+    check_apart(spark, args.target, *[table_path(args.input, name) for name in SCHEMAS])
+    archive_all_columns(read_table(spark, args.input, "report_lines"), args.target)
+
+
 def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read a CSV export back as one typed table."""
     _deliver(reload_export(spark, args.input), args)
@@ -183,6 +209,10 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _file_count(text: str) -> FileCount:
+    return text if text == PER_TASK else _positive(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelkit")
     parser.add_argument("--master", help="Spark master; by default the one that is configured")
@@ -211,7 +241,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="a setting of the sink's writer or connector; may be repeated",
     )
-    snapshot.add_argument("--files", type=_positive, help="number of CSV files")
+    snapshot.add_argument(
+        "--files", type=_file_count, default=1, help=f"number of CSV files, or {PER_TASK}"
+    )
     snapshot.add_argument("--index", default=DEFAULT_INDEX, help="index named in bulk requests")
     snapshot.add_argument("--id-bits", type=int, choices=ID_TYPES, default=DEFAULT_ID_BITS)
 
@@ -227,17 +259,17 @@ def _parser() -> argparse.ArgumentParser:
     feed = command("feed", _feed, aliases=True, quarantine=True)
     feed.add_argument("--census", required=True, help="the census CSV")
 
-    listing = command("listing", _listing, shows=True)
-    listing.add_argument(
-        "--split-files", action="store_true", help="for huge files with no line break in any cell"
-    )
-
+    command("listing", _listing, shows=True)
+    command("merge", _merge)
+    command("archive", _archive)
+    command("stack", _stack, shows=True)
     command("population", _population)
     command("explore", _explore, shows=True, aliases=True)
     command("reload", _reload, shows=True)
 
     table = command("table", _table, shows=True)
     table.add_argument("--compact", action="store_true", help="only while no job is writing to it")
+    table.add_argument("--unused", action="store_true", help="list the folders that can be expired")
 
     query = command("query", _query, shows=True)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'panelkit list'")

@@ -1,8 +1,13 @@
 """Strict date parsing and calendar buckets. Nothing here reads the session's time zone."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelkit.columns import DATE
+
 from panelkit.functions.text import matches
 
 YEAR = r"(?!0000)\d{4}"
@@ -26,3 +31,10 @@ def month_start(date: Column) -> Column:
 def week_start(date: Column) -> Column:
     """The Sunday that opens the date's week. Spark's own weeks open on Monday."""
     return F.date_sub(date, F.dayofweek(date) - 1)
+
+
+def on_dates(dates: Collection[date | None], column: str = DATE) -> Column:
+    """Whether a row has one of the dates, as a filter that reaches the scan. None means no date."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, dates)))
+    listed = F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+    return listed | F.isnull(column) if None in dates else listed

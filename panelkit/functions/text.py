@@ -24,6 +24,11 @@ def csv_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
+def filled_cell(cells: Column, index: Column | int) -> Column:
+    """The cell at an index from 0; null if it is empty or absent."""
+    return F.nullif(F.get(cells, index), F.lit(""))
+
+
 def without_bom(line: Column) -> Column:
     """A header line without the byte-order mark that some editors put first."""
     return F.regexp_replace(line, r"\A\uFEFF", "")

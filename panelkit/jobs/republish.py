@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.columns import PANEL_KEY
+from panelkit.columns import PANEL_KEY, PLACE
+from panelkit.functions.dates import on_dates
 from panelkit.jobs.intake import checked_totals
-from panelkit.operators.axis import date_axis
+from panelkit.operators.axis import axis_of, report_dates
 from panelkit.operators.documents import PANEL_SCHEMA
+from panelkit.operators.lookups import look_up
 from panelkit.operators.panel import delta_panel
 from panelkit.operators.revisions import current_rows
 from panelkit.sources.aliases import Aliases
@@ -24,18 +26,27 @@ class Republisher:
 
     def __init__(self, spark: SparkSession, folder: str, aliases: Aliases):
         schema = f"{PANEL_SCHEMA}, run_no int"
-        # Every run stamps every document, so each segment is a full copy and few are kept.
-        self.store = KeyedTable(spark, f"{folder}/store", schema, PANEL_KEY, max_segments=3)
+        self.store = KeyedTable(spark, f"{folder}/store", schema, PANEL_KEY)
         self._folder = folder
         self._aliases = aliases
 
     def publish(self, reports: DataFrame, run_no: int) -> bool:
-        """Upsert the reports' delta panel, all or nothing. False if that run is already in."""
+        """Upsert the reports' delta panel, all or nothing. False if that run is already in.
+
+        Every run stamps nearly every document, so the store is written anew and readers merge
+        nothing. The panel has all its places on all its dates, which tells what it leaves behind.
+        """
         if self.store.latest().includes(run_no):
             return False
         totals = checked_totals(reports, self._aliases, self.quarantine(run_no))
-        panel = delta_panel(totals, axis=date_axis(totals))
-        return self.store.upsert(panel.withColumn("run_no", F.lit(run_no)), step=run_no)
+        dates = report_dates(totals)
+        documents = delta_panel(totals, axis=axis_of(dates)).withColumn("run_no", F.lit(run_no))
+        if self.store.latest().segments:
+            places = totals.select(*PLACE, F.lit(True).alias("present")).distinct()
+            stored = look_up(self.store.read(), places, PLACE, "left")
+            stranded = stored.where(F.isnull("present") | ~on_dates(dates))
+            documents = documents.unionByName(stranded.drop("present"))
+        return self.store.overwrite(documents, step=run_no)
 
     def refresh(self, reports: DataFrame, revisions: DataFrame, run_no: int) -> bool:
         """`publish` the newest delivery of every file in the reports and their revisions."""

@@ -10,9 +10,9 @@ from panelkit.functions.ids import DEFAULT_ID_BITS
 from panelkit.jobs.intake import checked_totals
 from panelkit.operators.axis import date_axis
 from panelkit.operators.documents import to_documents, to_export
-from panelkit.operators.panel import delta_panel, panel_size
+from panelkit.operators.panel import delta_panel
 from panelkit.sinks.bulk import DEFAULT_INDEX, write_bulk_files
-from panelkit.sinks.csv_files import default_files, write_csv
+from panelkit.sinks.csv_files import FileCount, write_csv
 from panelkit.sinks.documents import INDEX_PREFIX, document_target
 from panelkit.sinks.folders import check_apart, check_replaceable
 from panelkit.sources.aliases import Aliases
@@ -30,7 +30,7 @@ def run_snapshot(
     aliases: Aliases | None = None,
     quarantine: str | None = None,
     options: Mapping[str, str] | None = None,
-    files: int | None = None,
+    files: FileCount = 1,
     index: str = DEFAULT_INDEX,
     id_bits: int = DEFAULT_ID_BITS,
     allow_empty: bool = False,
@@ -44,7 +44,7 @@ def run_snapshot(
         aliases: Place spellings; by default the built-in ones.
         quarantine: A folder for bad rows. Without one, a bad row stops the job before it writes.
         options: Settings for the sink's writer or connector, which override its defaults.
-        files: The number of CSV files; by default one, unless the export is very large.
+        files: The number of CSV files, or ``per-task``, which suits a large export.
         index: The index that bulk requests address.
         id_bits: The width of document ids, which must stay the same for one store or index.
         allow_empty: Write an empty result rather than take it for a mistake.
@@ -60,7 +60,7 @@ def run_snapshot(
     totals = checked_totals(reports, aliases, quarantine, allow_empty=allow_empty)
     panel = delta_panel(totals, axis=date_axis(totals))
     if sink == "csv":
-        write_csv(to_export(panel), target, files or default_files(panel_size(totals)), options)
+        write_csv(to_export(panel), target, files, options)
         return
 
     documents = to_documents(panel, id_bits)

@@ -1,47 +1,132 @@
-"""A stored table of daily totals that takes in revisions without being rebuilt."""
+"""A stored table of daily totals that takes in deliveries day after day without being rebuilt."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.columns import PANEL_KEY
-from panelkit.operators.axis import on_dates, report_dates
-from panelkit.operators.cleanse import cleanse
-from panelkit.operators.panel import sum_reports
-from panelkit.operators.revisions import adjusted_totals, totals_adjustments
+from panelkit.columns import DATE, MEASURES, PANEL_KEY
+from panelkit.operators.axis import report_dates
+from panelkit.operators.lookups import look_up
+from panelkit.operators.panel import screened_sums
+from panelkit.operators.revisions import DELIVERY, with_current
+from panelkit.operators.rows import repeat_rows
+from panelkit.sinks.quarantine import QUARANTINE_SCHEMA
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.scratch import materialize
-from panelkit.storage.tables import KeyedTable
+from panelkit.storage.tables import AppendTable, KeyedTable
 
 TOTALS_SCHEMA = """
     state string, country string, record_date date, confirmed bigint, deaths bigint,
     recovered bigint, report_rows bigint
 """
+_LEDGER_SCHEMA = """
+    run_no int, file_path string, received_at timestamp_ntz, record_date date, outcome string,
+    report_rows bigint, rejected_rows bigint, places_after bigint, confirmed_after bigint
+"""
+_ENTRY_SCHEMA = f"""
+    run_no int, source string, file_path string, received_at timestamp_ntz, {TOTALS_SCHEMA},
+    reject struct<{QUARANTINE_SCHEMA}>
+"""
+_SOURCED_DELIVERY = ["source", *DELIVERY]
 
 
 class TotalsTable:
-    """Daily totals at ``path``, loaded once and then changed by numbered merges."""
+    """Daily totals under ``folder``, over the newest delivery of every file that it was given.
 
-    def __init__(self, spark: SparkSession, path: str, aliases: Aliases):
-        self.table = KeyedTable(spark, path, TOTALS_SCHEMA, PANEL_KEY)
-        self._aliases = aliases
+    Beside the totals lie the *entries*: what each delivery adds to each place, and its bad rows. A
+    run first commits the entries of new deliveries, then totals their dates afresh from the
+    entries. So the caller keeps no books, no other date is touched, and the next run finishes a
+    stopped one.
+    """
 
-    def load(self, reports: DataFrame) -> bool:
-        """Start the table from the sound reports. False if it has been started before."""
-        return self.table.upsert(sum_reports(cleanse(reports, self._aliases, strict=False)), step=0)
+    def __init__(self, spark: SparkSession, folder: str, aliases: Aliases):
+        self.table = KeyedTable(spark, f"{folder}/totals", TOTALS_SCHEMA, PANEL_KEY, by_month=True)
+        self._entries = AppendTable(spark, f"{folder}/entries", _ENTRY_SCHEMA, by_month=True)
+        self._aliases = aliases
 
-    def merge(self, counted: DataFrame, revisions: DataFrame, merge_no: int = 1) -> bool:
-        """Insert, update and delete just the keys that the revisions change.
+    def merge(self, **sources: DataFrame) -> bool:
+        """Count the deliveries in the named tables of report rows. False if none of them is new.
 
-        ``counted`` are the report rows that the table sums now: at first those it was loaded from,
-        and after a merge the `current_rows` of that merge's two inputs. ``revisions`` are only the
-        rows that have come since; more rows of a counted delivery add to it. The merge's number is
-        committed with its changes, so running it again does nothing and returns False.
+        A table may hold the whole history or just the latest arrivals, but each delivery must be
+        complete. Deliveries of one file and time under different names all count.
         """
-        if self.table.latest().includes(merge_no):
-            return False
-        adjustments = materialize(totals_adjustments(counted, revisions, self._aliases))
-        revised = self.table.read().where(on_dates(report_dates(adjustments)))
-        changes = adjusted_totals(revised, adjustments, how="right")
-        return self.table.upsert(changes, delete_when=F.col("report_rows") == 0, step=merge_no)
+        self._settle()
+        run_no = (self._entries.latest().step or 0) + 1
+        entries = screened_sums(self._unseen(sources), self._aliases, keys=_SOURCED_DELIVERY)
+        entries = materialize(entries.withColumn("run_no", F.lit(run_no)))
+        dates = list(map(str, report_dates(entries)))
+        self._entries.append(entries, step=run_no, facts={"dates": dates})
+        self._settle()
+        return bool(dates) or not entries.isEmpty()
+
+    def quarantine(self) -> DataFrame:
+        """The bad rows of all deliveries so far, each with its ``reason``."""
+        rejects = self._entries.read().where(F.isnotnull("reject"))
+        return repeat_rows(rejects.select("reject.*", "report_rows"), "report_rows")
+
+    def _unseen(self, sources: Mapping[str, DataFrame]) -> DataFrame:
+        tagged = (rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+        reports = reduce(DataFrame.unionByName, tagged)
+        if not self._entries.latest().segments:
+            return reports
+        seen = self._entries.read().select(_SOURCED_DELIVERY).distinct()
+        return look_up(reports, seen, _SOURCED_DELIVERY, "left_anti")
+
+    def _settle(self) -> None:
+        """Do whatever is left of the last run whose entries are committed."""
+        last = self._entries.latest()
+        if last.step:
+            self._finish(last.step, list(map(date.fromisoformat, last.facts["dates"])))
+
+    def _finish(self, run_no: int, dates: list[date]) -> None:
+        if not dates or self.table.latest().includes(run_no):
+            return
+        sound = with_current(self._entries.read(dates)).where(F.isnull("reject.reason"))
+        sums = (F.sum(F.when(sound.current, sound[n])).alias(n) for n in (*MEASURES, "report_rows"))
+        totals = sound.groupBy(*PANEL_KEY).agg(*sums)
+        self.table.upsert(totals, delete_when=F.isnull("report_rows"), step=run_no)
+
+
+class LedgeredTotals(TotalsTable):
+    """A `TotalsTable` with a `ledger` of what each run did with each delivery.
+
+    A delivery is ``ignored`` if its run knows a newer one of the file, has ``replaced`` the file if
+    earlier runs knew only older ones, and is otherwise ``added``. Each line also gives the places
+    and the confirmed cases of the file's date right after that run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, aliases: Aliases):
+        super().__init__(spark, folder, aliases)
+        self.ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+
+    def _finish(self, run_no: int, dates: list[date]) -> None:
+        super()._finish(run_no, dates)
+        if self.ledger.latest().includes(run_no):
+            return
+        received, rows = F.col("received_at"), F.col("report_rows")
+        rejected = F.when(F.isnotnull("reject.reason"), rows)
+        deliveries = self._entries.read([*dates, None]).groupBy("run_no", *_SOURCED_DELIVERY, DATE)
+        deliveries = materialize(
+            deliveries.agg(F.sum(rows).alias("report_rows"), F.sum(rejected).alias("rejected_rows"))
+        )
+        files = deliveries.groupBy("file_path").agg(
+            F.max(received).alias("newest"),
+            F.max(F.when(F.col("run_no") < run_no, received)).alias("newest_before"),
+        )
+        standing = self.table.read(dates).groupBy(DATE)
+        standing = standing.agg(
+            F.count("*").alias("places_after"), F.sum("confirmed").alias("confirmed_after")
+        )
+        outcome = (
+            F.when(F.col("newest") > received, "ignored")
+            .when(F.col("newest_before") < received, "replaced")
+            .otherwise("added")
+        )
+        lines = deliveries.where(F.col("run_no") == run_no).join(files, "file_path")
+        lines = look_up(lines.withColumn("outcome", outcome), standing, [DATE], "left")
+        self.ledger.append(lines.fillna(0), step=run_no)

@@ -41,12 +41,6 @@ def axis_of(dates: Iterable[date]) -> Column:
     return array_literal(sorted(dates), "date")
 
 
-def on_dates(dates: Iterable[date]) -> Column:
-    """Whether a row has one of the dates, as a filter that reaches the scan."""
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(dates))
-    return F.expr(f"{DATE} IN ({literals})") if literals else F.lit(False)
-
-
 def with_axis_position(rows: DataFrame, axis: Column) -> DataFrame:
     """Add the ``position`` of each row's date on the axis, from 1."""
     return rows.withColumn("position", F.array_position(axis, F.col(DATE)).cast("int"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.columns import COUNTS, DATE, INCREMENTS, PANEL_KEY, PLACE, TOTALS
 from panelkit.functions.ids import DEFAULT_ID_BITS, ID_TYPES, document_id, export_id
+from panelkit.storage.scratch import materialize
 
 PANEL_SCHEMA = """
     state string, country string, record_date date, total_confirmed bigint, new_confirmed bigint,
@@ -53,16 +54,29 @@ def document_schema(id_bits: int = DEFAULT_ID_BITS) -> str:
     return f"id {ID_TYPES[id_bits]}, {_DOCUMENT_FIELDS}"
 
 
-def check_ids(documents: DataFrame, stored: DataFrame | None = None) -> None:
-    """Raise if two documents share an id, or one would replace a different ``stored`` document.
+def check_ids(documents: DataFrame) -> None:
+    """Raise if two documents share an id. Only the ids are shuffled."""
+    _refuse(documents.groupBy("id").count().where(F.col("count") > 1))
 
-    Documents are told apart by a second, independent hash, so only two numbers a row are shuffled.
+
+def differing_documents(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """The documents, materialized, that are not ``stored`` as they are.
+
+    Raises if two of them share an id, or one would replace the document of another place or date.
+    One join on the id answers all three questions, so each side is computed and shuffled once.
     """
-    witness = F.xxhash64("recordDate", "country", "state").alias("witness")
-    claims = documents.select("id", witness, F.lit(1).alias("new"))
-    if stored is not None:
-        claims = claims.unionByName(stored.select("id", witness, F.lit(0).alias("new")))
-    shared = (F.sum("new") > 1) | (F.min("witness") != F.max("witness"))
-    clash = claims.groupBy("id").agg(shared.alias("shared")).where("shared").first()
-    if clash is not None:
-        raise SharedIdError(f"id {clash.id} belongs to more than one document")
+    before = stored.select("id", F.struct(*documents.columns).alias("before"))
+    compared = documents.join(before.hint("merge"), "id", "left")
+    identity = [camel_case(name) for name in PANEL_KEY]
+    usurping = F.struct(*identity) != F.struct(*[f"before.{name}" for name in identity])
+    repeated = F.count("*").over(Window.partitionBy("id")) > 1
+    compared = compared.withColumn("shared", repeated | (F.isnotnull("before") & usurping))
+    differs = ~F.struct(*documents.columns).eqNullSafe(F.col("before"))
+    changes = materialize(compared.where(F.col("shared") | differs).drop("before"))
+    _refuse(changes.where("shared"))
+    return changes.drop("shared")
+
+
+def _refuse(clashes: DataFrame) -> None:
+    if (clash := clashes.agg(F.min("id")).first()[0]) is not None:
+        raise SharedIdError(f"id {clash} belongs to more than one document")

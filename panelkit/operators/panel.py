@@ -29,24 +29,25 @@ def sum_reports(clean: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     return clean.groupBy(*keys, DATE).agg(*measure_sums())
 
 
-def totals_and_rejects(
-    reports: DataFrame, aliases: Aliases, extra: Sequence[Column] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """The materialized daily totals of raw reports, with ``extra`` aggregates, and the bad rows.
+def screened_sums(
+    reports: DataFrame, aliases: Aliases, extra: Sequence[Column] = (), keys: Sequence[str] = ()
+) -> DataFrame:
+    """The daily totals of raw reports by any further ``keys``, with ``extra`` aggregates.
 
-    Bad rows pass through the aggregate in groups of their own, so both results come from one scan
-    of the same files.
+    Bad rows pass through in groups of their own, which hold the row and its reason as ``reject``.
     """
     reject = F.when(F.isnotnull("reason"), F.struct(*REJECT_COLUMNS))
     rows = with_location(with_reason(reports).withColumn("reject", reject), aliases)
-    groups = materialize(rows.groupBy(*PANEL_KEY, "reject").agg(*measure_sums(), *extra))
-    rejects = groups.where(F.isnotnull("reject")).select("reject.*", "report_rows")
-    return groups.where(F.isnull("reject")).drop("reject"), repeat_rows(rejects, "report_rows")
+    return rows.groupBy(*keys, *PANEL_KEY, "reject").agg(*measure_sums(), *extra)
 
 
-def panel_size(totals: DataFrame) -> int:
-    """The number of rows in the dense panel of the totals, worked out without building it."""
-    return totals.agg(F.count_distinct(*PLACE) * F.size(date_axis(totals))).first()[0]
+def totals_and_rejects(
+    reports: DataFrame, aliases: Aliases, extra: Sequence[Column] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The materialized `screened_sums` as sound totals and bad rows, both from one scan."""
+    groups = materialize(screened_sums(reports, aliases, extra))
+    rejects = groups.where(F.isnotnull("reject")).select("reject.*", "report_rows")
+    return groups.where(F.isnull("reject")).drop("reject"), repeat_rows(rejects, "report_rows")
 
 
 def place_date_grid(clean: DataFrame) -> DataFrame:

@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.columns import DATE, MEASURES, PANEL_KEY, PLACE
+from panelkit.columns import COUNTS, DATE, MEASURES, PANEL_KEY, PLACE
+from panelkit.functions.dates import on_dates
 from panelkit.functions.ids import export_id
-from panelkit.operators.axis import by_date, date_axis, with_axis_position
+from panelkit.operators.axis import (
+    axis_of,
+    by_date,
+    date_axis,
+    report_dates,
+    spread_over_axis,
+    with_axis_position,
+)
 from panelkit.operators.dashboard import dated
-from panelkit.operators.revisions import pair_panels
+from panelkit.operators.panel import with_increments
 from panelkit.storage.scratch import materialize
 
 FEED_MEASURES = ("cases", "deaths")
@@ -59,14 +67,34 @@ def id_collisions(keys: DataFrame) -> DataFrame:
     return sharing.where(F.col("sharing_documents") > 1)
 
 
-def reconcile(stored: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per place, how many documents a publish of the panel would keep, change, add or strand."""
+def reconcile(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per place, how many documents publishing the totals would keep, change, add or strand.
+
+    The stored documents and the sparse totals are shuffled together, once and by place. The fresh
+    documents are made after that, and counted where they are made.
+    """
+    totals = materialize(totals.select(*PANEL_KEY, *MEASURES))
+    dates, stored = report_dates(totals), stored.select(*PANEL_KEY, *COUNTS)
+    counts = F.struct(*[F.col(name).cast("bigint").alias(name) for name in COUNTS])
+    both = stored.where(on_dates(dates)).unionByName(totals, allowMissingColumns=True)
+    sides = [F.max(name).alias(name) for name in (*COUNTS, *MEASURES)]
+    sparse = both.repartition(*PLACE).groupBy(*PANEL_KEY).agg(*sides).select(
+        *PANEL_KEY,
+        *MEASURES,
+        F.when(F.isnotnull("total_confirmed"), counts).alias("old"),
+        (F.count("confirmed").over(Window.partitionBy(*PLACE)) > 0).alias("in_panel"),
+    )
+    cells = spread_over_axis(sparse, axis_of(dates), (*PLACE, "in_panel"), lagged=MEASURES)
+    fresh = F.when(F.col("in_panel"), counts).alias("new")
+    pairs = with_increments(cells.fillna(0)).select(*PANEL_KEY, "old", fresh)
+    off_axis = stored.where(~on_dates(dates)).select(*PANEL_KEY, counts.alias("old"))
+
     old, new = F.col("old"), F.col("new")
-    return pair_panels(stored, panel).groupBy(*PLACE).agg(
+    return pairs.unionByName(off_axis, allowMissingColumns=True).groupBy(*PLACE).agg(
         F.count_if(old == new).alias("same_documents"),
         F.count_if(old != new).alias("changed_documents"),
-        F.count_if(old.isNull()).alias("missing_documents"),
-        F.count_if(new.isNull()).alias("orphan_documents"),
+        F.count_if(old.isNull() & new.isNotNull()).alias("missing_documents"),
+        F.count_if(new.isNull() & old.isNotNull()).alias("orphan_documents"),
         F.min(F.when(~old.eqNullSafe(new), F.col(DATE))).alias("first_difference"),
     )
 

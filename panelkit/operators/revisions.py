@@ -7,62 +7,69 @@ one that holds only bad rows withdraws its predecessor.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.columns import COUNTS, MEASURES, PANEL_KEY
-from panelkit.operators.axis import date_axis
+from panelkit.columns import DATE, MEASURES, PANEL_KEY, PLACE
+from panelkit.functions.arrays import array_literal
+from panelkit.functions.dates import on_dates
+from panelkit.operators.axis import axis_of
 from panelkit.operators.cleanse import cleanse
-from panelkit.operators.panel import delta_panel, sum_reports
+from panelkit.operators.lookups import look_up
 from panelkit.sources.aliases import Aliases
-from panelkit.storage.scratch import as_lookup, materialize
+from panelkit.storage.scratch import materialize
 
 DELIVERY = ["file_path", "received_at"]
-SUMS = (*MEASURES, "report_rows")
+
+_SIDES = ("old", "new")
 
 
-def latest_deliveries(reports: DataFrame) -> DataFrame:
-    """The newest delivery of each file, ready for a join to the reports.
+def with_current(reports: DataFrame) -> DataFrame:
+    """Add ``current``: whether a row belongs to the newest delivery of its file.
 
     An aggregate and a join are used because a window would bring a whole file to one task.
     """
-    return as_lookup(reports.groupBy("file_path").agg(F.max("received_at").alias("received_at")))
+    newest = reports.groupBy("file_path").agg(F.max("received_at").alias("current"))
+    marked = look_up(reports, newest, ["file_path"])
+    return marked.withColumn("current", F.col("current") == F.col("received_at"))
 
 
 def current_rows(reports: DataFrame) -> DataFrame:
     """The rows of each file's newest delivery."""
-    return reports.join(latest_deliveries(reports), DELIVERY, "left_semi")
-
-
-def totals_adjustments(counted: DataFrame, revisions: DataFrame, aliases: Aliases) -> DataFrame:
-    """What must be added to the totals of the ``counted`` reports now that revisions have come.
-
-    Only the rows that are withdrawn or newly current get validated and shuffled, and keys on which
-    they cancel out are left out.
-    """
-    latest = latest_deliveries(counted.unionByName(revisions))
-    withdrawn = counted.join(latest, DELIVERY, "left_anti").withColumn("sign", F.lit(-1))
-    added = revisions.join(latest, DELIVERY, "left_semi").withColumn("sign", F.lit(1))
-    signed = cleanse(withdrawn.unionByName(added), aliases, strict=False)
-    return signed.groupBy(*PANEL_KEY).agg(*_signed_sums()).where(_any_nonzero(*SUMS))
+    return with_current(reports).where("current").select(*reports.columns)
 
 
-def adjusted_totals(totals: DataFrame, adjustments: DataFrame, how: str = "full") -> DataFrame:
-    """Add adjustments to totals: for all keys, or with ``how="right"`` for the adjusted ones.
+def change_feed(reports: DataFrame, revisions: DataFrame, aliases: Aliases) -> DataFrame:
+    """The inserts, updates and deletes that the revisions cause in the delta panel of the reports.
 
-    A key that has lost all its rows comes back with ``report_rows`` 0.
+    Neither panel is built. One aggregate gives the old and the new totals, and documents are made
+    only where they can differ: on a date whose totals changed or that came or went, on the date
+    after such a one, and on every date of a place that came or went.
     """
-    changes = adjustments.select(*PANEL_KEY, *[F.col(n).alias(f"change_{n}") for n in SUMS])
-    joined = totals.join(changes, list(PANEL_KEY), how).fillna(0)
-    return joined.select(*PANEL_KEY, *[(F.col(n) + F.col(f"change_{n}")).alias(n) for n in SUMS])
-
+    rows = reports.withColumn("old", F.lit(True)).unionByName(revisions, allowMissingColumns=True)
+    rows = cleanse(with_current(rows).withColumnRenamed("current", "new"), aliases, strict=False)
+    totals = materialize(rows.groupBy(*PANEL_KEY).agg(*map(_sums_on, _SIDES)))
+    axes = totals.agg(*[_dates_where(F.isnotnull(side)) for side in _SIDES]).first()
+
+    places = totals.groupBy(*PLACE).agg(
+        F.map_from_entries(F.collect_list(F.struct(DATE, F.struct(*_SIDES)))).alias("series"),
+        _dates_where(~F.col("old").eqNullSafe(F.col("new"))).alias("adjusted"),
+        *[(F.count(side) > 0).alias(f"in_{side}") for side in _SIDES],
+    )
+    touched = F.array_union("adjusted", axis_of(set(axes[0]) ^ set(axes[1])))
+    following = [F.transform(touched, _step_along(axis)) for axis in axes]
+    suspects = F.when(F.col("in_old") != F.col("in_new"), axis_of({*axes[0], *axes[1]}))
+    suspects = suspects.otherwise(F.array_distinct(F.array_compact(F.concat(touched, *following))))
+    pairs = places.withColumn(DATE, F.explode(suspects))
+    pairs = pairs.select(*PANEL_KEY, F.inline(F.array(F.struct(*map(_document, _SIDES, axes)))))
 
-def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that turn one delta panel into another."""
     change_type = (
         F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     )
-    return pair_panels(old, new).where(~F.col("old").eqNullSafe(F.col("new"))).select(
+    return pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select(
         *PANEL_KEY,
         change_type.alias("change_type"),
         "new.*",
@@ -71,22 +78,6 @@ def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def pair_panels(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every key of either panel, with its counts as structs ``old`` and ``new``; null if absent."""
-    counts = F.struct(*[F.col(name).cast("bigint").alias(name) for name in COUNTS])
-    return old.select(*PANEL_KEY, counts.alias("old")).join(
-        new.select(*PANEL_KEY, counts.alias("new")), list(PANEL_KEY), "full"
-    )
-
-
-def change_feed(reports: DataFrame, revisions: DataFrame, aliases: Aliases) -> DataFrame:
-    """How the revisions change the delta panel of the reports."""
-    old = materialize(sum_reports(cleanse(reports, aliases, strict=False)))
-    new = adjusted_totals(old, totals_adjustments(reports, revisions, aliases))
-    new = new.where(F.col("report_rows") > 0)
-    return panel_changes(delta_panel(old, axis=date_axis(old)), delta_panel(new))
-
-
 def version_history(reports: DataFrame, aliases: Aliases) -> DataFrame:
     """Every version of each daily total, current from ``valid_from`` until ``valid_to``.
 
@@ -95,7 +86,7 @@ def version_history(reports: DataFrame, aliases: Aliases) -> DataFrame:
     """
     successor = F.lead("received_at").over(Window.partitionBy("file_path").orderBy("received_at"))
     replaced = reports.select(*DELIVERY).distinct().withColumn("replaced_at", successor).dropna()
-    rows = cleanse(reports, aliases, strict=False).join(as_lookup(replaced), DELIVERY, "left")
+    rows = look_up(cleanse(reports, aliases, strict=False), replaced, DELIVERY, "left")
 
     events = F.array(
         F.struct(F.col("received_at").alias("valid_from"), F.lit(1).alias("sign")),
@@ -123,6 +114,34 @@ def version_history(reports: DataFrame, aliases: Aliases) -> DataFrame:
     return versions.where("present").select(*PANEL_KEY, "valid_from", "valid_to", *MEASURES)
 
 
+def _sums_on(side: str) -> Column:
+    """An aggregate: the totals of the rows for which that column holds; null without such a row."""
+    sums = [F.sum(F.when(F.col(side), F.col(measure))).alias(measure) for measure in MEASURES]
+    return F.when(F.count_if(side) > 0, F.struct(*sums)).alias(side)
+
+
+def _dates_where(condition: Column) -> Column:
+    return F.sort_array(F.collect_set(F.when(condition, F.col(DATE))))
+
+
+def _step_along(dates: Sequence[date]) -> Callable[[Column], Column]:
+    """What takes each of the dates to the next in the list, and any other to null."""
+    return lambda day: F.get(
+        array_literal([None, *dates[1:]], "date"),
+        F.array_position(array_literal(dates, "date"), day).cast("int"),
+    )
+
+
+def _document(side: str, axis: Sequence[date]) -> Column:
+    """The counts of the row's place and date in one panel; null if it has no such document."""
+    days = F.col(DATE), _step_along(axis[::-1])(F.col(DATE))
+    counts = []
+    for measure in MEASURES:
+        total, before = (F.nvl(F.col("series")[day][side][measure], F.lit(0)) for day in days)
+        counts += total.alias(f"total_{measure}"), (total - before).alias(f"new_{measure}")
+    return F.when(F.col(f"in_{side}") & on_dates(axis), F.struct(*counts)).alias(side)
+
+
 def _signed_sums() -> list[Column]:
     sign = F.col("sign").cast("bigint")
     return [*[F.sum(sign * F.col(m)).alias(m) for m in MEASURES], F.sum(sign).alias("report_rows")]

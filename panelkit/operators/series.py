@@ -14,6 +14,8 @@ from panelkit.operators.population import with_population
 from panelkit.operators.rows import with_computed_once
 
 ALERT_THRESHOLDS = (100, 1_000, 10_000)
+# How infectious a case is, in proportion, 1 to 9 days after it is reported.
+INFECTIVITY = (1, 2, 3, 4, 5, 4, 3, 2, 1)
 
 
 def days_around(before: int, after: int) -> WindowSpec:
@@ -86,6 +88,26 @@ def anomalies(
     return rows.where(F.abs("score") > min_score).drop("nearby", "deviations")
 
 
+def reproduction(documents: DataFrame, weights: Sequence[float] = INFECTIVITY) -> DataFrame:
+    """The cases of the week up to each document over the pressure that earlier cases put on it.
+
+    A day's cases are the rise in its level, and its pressure the weighted mean of the cases 1, 2,
+    ... days before. Summed over a week both are differences of levels, so no missing day is filled
+    in.
+    """
+    by_day = Window.partitionBy(*PLACE).orderBy("day")
+    highest = F.max(F.col("total_confirmed").cast("bigint"))
+    past = [by_day.rangeBetween(Window.unboundedPreceding, -ago) for ago in range(len(weights) + 8)]
+    level = F.array(*[F.greatest(highest.over(days), F.lit(0)) for days in past]).alias("level")
+    rows = documents.withColumn("day", F.unix_date(DATE)).select(*PANEL_KEY, level)
+
+    cases, *earlier = (rows.level[ago] - rows.level[ago + 7] for ago in range(len(weights) + 1))
+    pressure = sum(weight * week for weight, week in zip(weights, earlier)) / sum(weights)
+    rows = rows.select(*PANEL_KEY, cases.alias("week_cases"), pressure.alias("week_pressure"))
+    number = F.try_divide("week_cases", "week_pressure")
+    return rows.where(F.col("week_pressure") > 0).withColumn("reproduction_number", number)
+
+
 def thresholds_reached(
     documents: DataFrame, thresholds: Sequence[int] = ALERT_THRESHOLDS
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from panelkit.plans.inputs import (
     stored_documents,
 )
 from panelkit.plans.murmur_sql import with_export_id
-from panelkit.plans.panels import daily_deltas, entity_date_grid
+from panelkit.plans.panels import entity_date_grid
 
 PREVIEW_ORDER = ("file_path", "country_region", "province_state", "last_update", *MEASURES, *POINT)
 
@@ -162,7 +162,7 @@ FROM {with_export_id("grid")} QUALIFY sharing_documents > 1
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each place, what publishing a fresh run would keep, change, add and leave behind."""
-    return panel_audits.reconcile(stored_documents(spark, data_dir), daily_deltas(spark, data_dir))
+    return panel_audits.reconcile(stored_documents(spark, data_dir), report_totals(spark, data_dir))
 
 
 STORE_RECONCILIATION_SQL = f"""

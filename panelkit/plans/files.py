@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, RAW_PLACE
+from panelkit.jobs.drift_archive import archive_all_columns, archived_cells
 from panelkit.operators import tidy
 from panelkit.operators.cleanse import with_file_date
 from panelkit.operators.file_audits import infer_layouts
@@ -18,9 +19,6 @@ from panelkit.sources.report_files import REPORT_HEADER, read_by_header, read_re
 from panelkit.sources.warehouse import read_table
 from panelkit.storage.scratch import scratch_folder
 
-# Some feeds add a column of free text.
-STACKED_COLUMNS = (*REPORT_HEADER, "Notes")
-
 
 def csv_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all archived daily files under the fixed schema, dated by their file's name."""
@@ -55,16 +53,8 @@ SELECT file_path, province_state, country_region, {sql.FILE_STEM} AS UpdatedDate
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived files stacked by header name, as text; null where a file lacks a column."""
-    return _stacked_files(spark, data_dir, STACKED_COLUMNS)
-
-
-_STACKED_CELLS = ", ".join(f'{sql.named_cell(name)} AS "{name}"' for name in STACKED_COLUMNS)
-
-UNION_BY_NAME_SQL = f"""
-WITH {sql.LINES}
-SELECT {_STACKED_CELLS}, file_path FROM data_lines JOIN headers USING (file_path)
-"""
+    """The archived files stacked under all their header names, as text, in first-seen order."""
+    return _stacked_files(spark, data_dir, None)
 
 
 def rename_drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +62,26 @@ def rename_drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidy.shorten_columns(union_by_name(spark, data_dir))
 
 
-RENAME_DROP_COLUMNS_SQL = f"""
-SELECT "Province/State" AS State, "Country/Region" AS Country, "Last Update" AS LastUpdateTimestamp,
-    Confirmed, Deaths, Recovered, Notes, file_path
-FROM ({UNION_BY_NAME_SQL})
+def schema_drift_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archived files as one table of all their columns, and return its filled cells."""
+    folder = scratch_folder(spark, "drift")
+    archive_all_columns(read_table(spark, data_dir, "report_lines"), folder)
+    return archived_cells(spark.read.parquet(folder))
+
+
+SCHEMA_DRIFT_ARCHIVE_JOB_SQL = f"""
+WITH {sql.LINES},
+titles AS (
+    SELECT file_path, column_name, min(place) AS place
+    FROM (
+        SELECT *, generate_subscripts(names, 1) AS place, unnest(names) AS column_name FROM headers)
+    WHERE column_name <> '' GROUP BY ALL),
+numbers AS (
+    SELECT column_name, row_number() OVER (ORDER BY min((file_path, place)))::INT AS column_no
+    FROM titles GROUP BY column_name)
+SELECT file_path, line_no, column_no, column_name, cells[place] AS cell_text
+FROM data_lines JOIN titles USING (file_path) JOIN numbers USING (column_name)
+WHERE cell_text IS NOT NULL
 """
 
 
@@ -85,15 +91,18 @@ def header_aligned_cleanse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidy.tidy_reports(stacked, read_table(spark, data_dir, "country_aliases"))
 
 
+_TIDIED_CELLS = ", ".join(f'{sql.named_cell(name)} AS "{name}"' for name in tidy.TIDIED_NAMES)
 _TIDY_COUNTS = ", ".join(
     sql.number(name, r"[+-]?\d+(\.\d+)?") + f" AS {name}" for name in tidy.COUNT_NAMES
 )
 
 HEADER_ALIGNED_CLEANSE_JOB_SQL = f"""
-WITH named AS (
+WITH {sql.LINES},
+stacked AS (SELECT {_TIDIED_CELLS}, file_path FROM data_lines JOIN headers USING (file_path)),
+named AS (
     SELECT *, "Province/State" AS province_state,
         coalesce(canonical_name, "Country/Region") AS Country
-    FROM ({UNION_BY_NAME_SQL}) LEFT JOIN country_aliases ON spelling = "Country/Region")
+    FROM stacked LEFT JOIN country_aliases ON spelling = "Country/Region")
 SELECT coalesce({sql.LOOSE_STATE}, Country) AS State, Country, "Last Update" AS LastUpdateTimestamp,
     {_TIDY_COUNTS}, {sql.FILE_STEM} AS UpdatedDate
 FROM named
@@ -137,6 +146,5 @@ FROM contents GROUP BY file_path, column_no, column_name
 """
 
 
-def _stacked_files(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    rows = read_by_header(spark, restored_files(spark, data_dir), columns)
-    return rows.withColumn("file_path", archived_path(F.col("file_path")))
+def _stacked_files(spark: SparkSession, data_dir: str, columns: Sequence[str] | None) -> DataFrame:
+    return read_by_header(spark, restored_files(spark, data_dir), columns, named=archived_path)

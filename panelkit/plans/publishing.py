@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, PANEL_KEY, TOTALS
 from panelkit.functions.ids import export_id
+from panelkit.jobs.sheets import read_sheets, write_sheets
 from panelkit.jobs.snapshot import run_snapshot
 from panelkit.operators.documents import to_documents, to_export
 from panelkit.operators.rows import number_rows
@@ -13,7 +14,7 @@ from panelkit.plans.inputs import restored_files, stored_documents
 from panelkit.plans.murmur_sql import with_export_id
 from panelkit.plans.panels import daily_deltas, entity_date_grid
 from panelkit.sinks.bulk import DEFAULT_INDEX, read_bulk_files, write_bulk_files
-from panelkit.sinks.csv_files import default_files, write_csv
+from panelkit.sinks.csv_files import PER_TASK, FileCount, write_csv
 from panelkit.sinks.documents import DocumentTable
 from panelkit.sources.csv_tables import read_export, reload_export
 from panelkit.sources.warehouse import read_aliases
@@ -87,24 +88,21 @@ def keyed_document_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 KEYED_DOCUMENT_SINK_SQL = f"WITH {sql.PANEL} {_PUBLISHED_OVER_STORE}"
 
 
-def csv_single_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump the stored documents as an export, in one file if they fit one, and return it."""
+def csv_single_file_sink(
+    spark: SparkSession, data_dir: str, files: FileCount = PER_TASK
+) -> DataFrame:
+    """Dump the stored documents as an export and return it. With ``files=1`` it is one file."""
     folder = scratch_folder(spark, "dump")
-    documents = stored_documents(spark, data_dir)
-    write_csv(to_export(documents), folder, default_files(documents.count()))
+    write_csv(to_export(stored_documents(spark, data_dir)), folder, files)
     return read_export(spark, folder)
 
 
 CSV_SINGLE_FILE_SINK_SQL = f"SELECT {sql.EXPORT_FIELDS} FROM {with_export_id('stored_documents')}"
 
 
-def export_reload_job(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
-    """Export the delta panel and reload it for charting from nothing but its files.
-
-    Unless ``files`` says otherwise, there is one file for each shuffle partition.
-    """
+def export_reload_job(spark: SparkSession, data_dir: str, files: FileCount = PER_TASK) -> DataFrame:
+    """Export the delta panel as that many files, and reload it for charting from them alone."""
     folder = scratch_folder(spark, "reload")
-    files = files or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     write_csv(to_export(daily_deltas(spark, data_dir)), folder, files)
     return reload_export(spark, folder)
 
@@ -115,6 +113,22 @@ SELECT * EXCLUDE (id) FROM (SELECT {sql.EXPORT_FIELDS} FROM (SELECT *, NULL AS i
 """
 
 
+def wide_time_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored totals as sheets with a column per date, and return them as dated rows."""
+    folder = scratch_folder(spark, "sheets")
+    write_sheets(stored_documents(spark, data_dir), folder)
+    return read_sheets(spark, folder).withColumns({n: F.col(n).cast("int") for n in TOTALS})
+
+
+WIDE_TIME_SERIES_JOB_SQL = """
+SELECT state, country, record_date, dense_rank() OVER (ORDER BY record_date)::INT AS date_no,
+    total_confirmed, total_deaths, total_recovered
+FROM (SELECT DISTINCT state, country FROM stored_documents)
+CROSS JOIN (SELECT DISTINCT record_date FROM stored_documents)
+LEFT JOIN stored_documents USING (state, country, record_date)
+"""
+
+
 def rename_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delta panel under the column names and in the column order of an export."""
     return to_export(daily_deltas(spark, data_dir))
@@ -172,5 +186,6 @@ def _run_on_archive(spark: SparkSession, data_dir: str, sink: str, folder: str)
         f"{folder}/output",
         aliases=read_aliases(spark, data_dir),
         quarantine=f"{folder}/quarantine",
+        files=PER_TASK,
         allow_empty=True,
     )

@@ -124,7 +124,7 @@ PANEL = panel_of("daily_reports")
 # ``headers`` and ``data_lines`` of the archived files, each with its ``cells``.
 LINES = r"""
 split_lines AS (
-    SELECT file_path, line_no = min(line_no) OVER (PARTITION BY file_path) AS is_header,
+    SELECT file_path, line_no, line_no = min(line_no) OVER (PARTITION BY file_path) AS is_header,
         list_transform(
             regexp_extract_all(
                 ',' || if(is_header, regexp_replace(line_text, '^\x{FEFF}', ''), line_text),
@@ -134,7 +134,7 @@ split_lines AS (
     WHERE ends_with(file_path, '.csv') AND trim(line_text, ' ') <> ''),
 headers AS (SELECT file_path, cells AS names FROM split_lines WHERE is_header),
 data_lines AS (
-    SELECT file_path, list_transform(cells, lambda cell: nullif(cell, '')) AS cells
+    SELECT file_path, line_no, list_transform(cells, lambda cell: nullif(cell, '')) AS cells
     FROM split_lines WHERE NOT is_header)"""
 
 

@@ -105,6 +105,30 @@ GROUP BY d.state, d.country, d.record_date, d.total_confirmed
 """
 
 
+def reproduction_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many further cases one case causes, for each place and the week up to each date."""
+    return series.reproduction(stored_documents(spark, data_dir))
+
+
+REPRODUCTION_NUMBERS_SQL = f"""
+WITH levels AS (
+    SELECT *, greatest(max(total_confirmed) OVER place, 0) AS level FROM stored_documents
+    WINDOW place AS (PARTITION BY state, country ORDER BY record_date)),
+rises AS (
+    SELECT state, country, record_date AS reported, level - lag(level, 1, 0) OVER place AS cases
+    FROM levels WINDOW place AS (PARTITION BY state, country ORDER BY record_date)),
+effects AS (
+    SELECT *, unnest(range(10))::INT AS delay, unnest({[0, *series.INFECTIVITY]}) AS weight
+    FROM rises)
+SELECT state, country, record_date, sum(if(delay = 0, cases, 0))::BIGINT AS week_cases,
+    sum(cases::BIGINT * weight) / 25 AS week_pressure,
+    week_cases / week_pressure AS reproduction_number
+FROM stored_documents JOIN effects USING (state, country)
+WHERE reported + delay BETWEEN record_date - 6 AND record_date
+GROUP BY state, country, record_date HAVING week_pressure > 0
+"""
+
+
 def increment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backlog dumps and sudden drops: increments far from those of the week either side."""
     return series.anomalies(stored_documents(spark, data_dir))

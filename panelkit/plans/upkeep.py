@@ -1,16 +1,20 @@
 """Keeping results current: republishing, merging revisions, change feeds, history and backfill."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.jobs.backfill import Backfill
 from panelkit.jobs.republish import Republisher
-from panelkit.jobs.totals_merge import TotalsTable
+from panelkit.jobs.totals_merge import LedgeredTotals, TotalsTable
 from panelkit.operators.revisions import change_feed, version_history
 from panelkit.plans import sql_parts as sql
 from panelkit.plans.inputs import all_deliveries, raw_reports, revised_reports
 from panelkit.sources.warehouse import read_aliases
 from panelkit.storage.scratch import scratch_folder
 
+# The days before which the second and the third refresh of the ledger take place.
+REFRESH_DAYS = ("2020-02-01", "2020-03-01")
+
 _OLD_AND_NEW = f"""
 old AS (WITH {sql.PANEL} FROM deltas),
 new AS (WITH {sql.panel_of(sql.CURRENT_DELIVERIES)} FROM deltas)"""
@@ -36,14 +40,56 @@ SELECT *, 1 FROM old ANTI JOIN new USING (state, country, record_date)
 def incremental_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily totals, merge the revisions into them by key, and return the table."""
     totals = TotalsTable(spark, scratch_folder(spark, "totals"), read_aliases(spark, data_dir))
-    totals.load(raw_reports(spark, data_dir))
-    totals.merge(raw_reports(spark, data_dir), revised_reports(spark, data_dir))
+    totals.merge(reports=raw_reports(spark, data_dir))
+    totals.merge(revisions=revised_reports(spark, data_dir))
     return totals.table.read()
 
 
 INCREMENTAL_TOTALS_MERGE_SQL = f"WITH {sql.panel_of(sql.CURRENT_DELIVERIES)} FROM totals"
 
 
+def delivery_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the totals four times as revisions come in, and return the ledger of deliveries."""
+    totals = LedgeredTotals(spark, scratch_folder(spark, "ledger"), read_aliases(spark, data_dir))
+    revisions = revised_reports(spark, data_dir)
+    totals.merge(reports=raw_reports(spark, data_dir))
+    for day in REFRESH_DAYS:
+        in_time = F.col("received_at") < F.lit(day).cast("timestamp_ntz")
+        totals.merge(revisions=revisions.where(in_time))
+    totals.merge(revisions=revisions)
+    return totals.ledger.read()
+
+
+_REFRESH_NO = " + ".join(["2", *(f"(received_at >= '{day}')::INT" for day in REFRESH_DAYS)])
+_SEEN_BY_RUN = f"""(
+    SELECT *, 1 AS run_no FROM daily_reports
+    UNION ALL SELECT *, {_REFRESH_NO} FROM report_revisions)"""
+
+DELIVERY_LEDGER_JOB_SQL = f"""
+WITH {sql.clean_of(_SEEN_BY_RUN)},
+deliveries AS (
+    SELECT run_no, file_path, received_at, record_date, count(*) AS report_rows,
+        count(reason) AS rejected_rows
+    FROM screened GROUP BY ALL),
+newest AS (
+    SELECT run, file_path, max(received_at) AS latest
+    FROM deliveries JOIN range(1, 5) runs(run) ON run_no <= run GROUP BY ALL),
+standing AS (
+    SELECT run AS run_no, record_date, count(DISTINCT (state, country)) AS places,
+        sum(confirmed)::BIGINT AS cases
+    FROM clean JOIN newest USING (file_path)
+    WHERE received_at = latest AND clean.run_no <= run GROUP BY run, record_date)
+SELECT run_no, own.file_path, received_at, record_date,
+    CASE WHEN now.latest > received_at THEN 'ignored'
+        WHEN earlier.latest < received_at THEN 'replaced' ELSE 'added' END AS outcome,
+    report_rows, rejected_rows, coalesce(places, 0) AS places_after,
+    coalesce(cases, 0) AS confirmed_after
+FROM deliveries own LEFT JOIN standing USING (run_no, record_date)
+JOIN newest now ON now.file_path = own.file_path AND now.run = own.run_no
+LEFT JOIN newest earlier ON earlier.file_path = own.file_path AND earlier.run = own.run_no - 1
+"""
+
+
 def revision_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the revisions add, change or remove, which spares consumers a reload."""
     revisions = revised_reports(spark, data_dir)

@@ -3,32 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from panelkit.sinks.folders import replacing
-from panelkit.sources.dialect import HEADED_CSV
+from panelkit.sources.dialect import HEADED_CSV, LINE_BREAK_MARKS
+from panelkit.storage.filesystem import Location
 
-ROWS_PER_FILE = 5_000_000
+PER_TASK = "per-task"
+ROWS_PER_TASK_FILE = 5_000_000
+
+FileCount = int | Literal["per-task"]
 
 
 def write_csv(
     rows: DataFrame,
     folder: str,
-    files: int | None = None,
+    files: FileCount = PER_TASK,
     options: Mapping[str, str] | None = None,
 ) -> None:
-    """Replace the folder with that many ``files``; without a number, each task writes its own.
+    """Replace the folder with exactly that many ``files``, however many rows there are.
 
-    Rows are shuffled into the chosen files, not coalesced, so the work before the write stays
-    parallel. A file is continued in another after `ROWS_PER_FILE` rows.
+    Rows are shuffled into the files, not coalesced, so the work before the write stays parallel.
+    With `PER_TASK` nothing is shuffled: each task writes its own file, and begins another after
+    `ROWS_PER_TASK_FILE` rows. An empty mark tells readers whether any cell holds a line break.
     """
-    if files is not None:
-        rows = rows.repartition(files)
-    settings = {**HEADED_CSV, "maxRecordsPerFile": ROWS_PER_FILE, **(options or {})}
-    replacing(rows, folder).options(**settings).csv(folder)
-
-
-def default_files(row_count: int) -> int | None:
-    """One file for an export that fits one. A larger one is never sent through a single task."""
-    return 1 if row_count <= ROWS_PER_FILE else None
+    per_task = files == PER_TASK
+    limit = {"maxRecordsPerFile": ROWS_PER_TASK_FILE if per_task else 0}
+    settings = {**HEADED_CSV, **limit, **(options or {})}
+
+    text = F.concat_ws("", *[f"`{name}`" for name, kind in rows.dtypes if kind == "string"])
+    seen, broken = Observation(), F.count_if(text.contains("\n") | text.contains("\r"))
+    dealt = rows if per_task else rows.repartition(files)
+    replacing(dealt.observe(seen, broken.alias("broken")), folder).options(**settings).csv(folder)
+
+    target = Location(rows.sparkSession, folder)
+    if not per_task:
+        # Spark leaves out the files that get no row, but writes a bare header for no rows at all.
+        for _ in range(files - sum(name.startswith("part-") for name in target.names())):
+            rows.limit(0).write.mode("append").options(**settings).csv(folder)
+    (target / LINE_BREAK_MARKS[seen.get["broken"] > 0]).create_text("")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.functions.dates import format_iso_date
 from panelkit.functions.ids import DEFAULT_ID_BITS
-from panelkit.operators.documents import check_ids, document_schema
+from panelkit.operators.documents import check_ids, differing_documents, document_schema
 from panelkit.storage.tables import KeyedTable
 
 INDEX_PREFIX = "index:"
@@ -24,7 +24,9 @@ class DocumentTable:
         options: Mapping[str, str] | None = None,
         id_bits: int = DEFAULT_ID_BITS,
     ):
-        self._table = KeyedTable(spark, path, document_schema(id_bits), ["id"], options=options)
+        # An id has only one date, which is in the key to show readers what a run left alone.
+        key = ["id", "recordDate"]
+        self._table = KeyedTable(spark, path, document_schema(id_bits), key, options=options)
         self._facts = {"id_bits": id_bits}
         used = self._table.latest().facts.get("id_bits", id_bits)
         if used != id_bits:
@@ -35,10 +37,7 @@ class DocumentTable:
 
         A daily run repeats nearly the whole history, so only the documents that differ are written.
         """
-        check_ids(documents, stored=self._table.written_rows())
-        if self._table.latest().segments:
-            documents = documents.join(self.read().hint("merge"), documents.columns, "left_anti")
-        self._table.upsert(documents, facts=self._facts)
+        self._table.upsert(differing_documents(documents, self.read()), facts=self._facts)
 
     def read(self) -> DataFrame:
         """The current version of every document."""

@@ -5,15 +5,17 @@ from itertools import permutations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from panelkit.sources.dialect import LINE_BREAK_MARKS
 from panelkit.storage.filesystem import Location
 
 _SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+_OWN_OUTPUT = tuple(dot + mark for mark in LINE_BREAK_MARKS.values() for dot in ("", "."))
 
 
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse a folder with anything but an earlier output, so a typo costs nobody their files."""
     for name in Location(spark, folder).names():
-        if not name.startswith(_SPARK_OUTPUT):
+        if not name.startswith(_SPARK_OUTPUT + _OWN_OUTPUT):
             raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier output")
 
 

@@ -10,8 +10,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from panelkit.columns import COUNTS, DATE, PLACE
 from panelkit.operators.documents import EXPORT_SCHEMA, camel_case
-from panelkit.sources.dialect import HEADED_CSV
+from panelkit.sources.dialect import HEADED_CSV, LINE_BREAK_MARKS
 from panelkit.sources.warehouse import SCHEMAS
+from panelkit.storage.filesystem import Location
 
 
 def read_inferred(spark: SparkSession, folder: str, text_columns: Sequence[str] = ()) -> DataFrame:
@@ -19,14 +20,15 @@ def read_inferred(spark: SparkSession, folder: str, text_columns: Sequence[str]
 
     ``text_columns`` stay text even if they look like numbers or dates. Empty cells are null.
     """
-    inferred = _reader(spark).csv(folder, inferSchema=True).schema
+    reader = csv_reader(spark, folder)
+    inferred = reader.csv(folder, inferSchema=True).schema
     fields = [StructField(f.name, StringType()) if f.name in text_columns else f for f in inferred]
-    return _reader(spark).schema(StructType(fields)).csv(folder)
+    return reader.schema(StructType(fields)).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """A CSV export under its known schema."""
-    return _reader(spark).schema(EXPORT_SCHEMA).csv(folder).fillna("", list(PLACE))
+    return csv_reader(spark, folder).schema(EXPORT_SCHEMA).csv(folder).fillna("", list(PLACE))
 
 
 def reload_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,12 +38,9 @@ def reload_export(spark: SparkSession, folder: str) -> DataFrame:
     return table.withColumns({n: F.col(n).cast(types[n]) for n in table.columns if n in types})
 
 
-def read_feed(spark: SparkSession, folder: str, split_files: bool = False) -> DataFrame:
-    """The dashboard's CSV, every cell as text, in the shape of the ``dashboard_feed`` table.
-
-    ``split_files`` lets many tasks share a huge file, which is right if no cell holds a line break.
-    """
-    cells = _reader(spark).csv(folder, enforceSchema=False, multiLine=not split_files)
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's CSV, every cell as text, in the shape of the ``dashboard_feed`` table."""
+    cells = csv_reader(spark, folder).csv(folder, enforceSchema=False)
     cells = cells.withColumnRenamed("date", "report_date")
     return cells.select(*StructType.fromDDL(SCHEMAS["dashboard_feed"]).names)
 
@@ -51,9 +50,19 @@ def read_census(spark: SparkSession, path: str) -> DataFrame:
 
     Its codes stay text, since they hold leading zeros and ``X``.
     """
-    return _reader(spark).csv(path, SCHEMAS["census_population"], pathGlobFilter="*").fillna("")
+    return csv_reader(spark, path, "*").csv(path, SCHEMAS["census_population"]).fillna("")
+
+
+def csv_reader(spark: SparkSession, path: str, names: str = "*.csv") -> DataFrameReader:
+    """A reader for the files of those names, which many tasks share unless a cell spans lines."""
+    spanning = _has_line_breaks(spark, path, names)
+    return spark.read.options(multiLine=spanning, pathGlobFilter=names, **HEADED_CSV)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    # A quoted name may span lines, so each file is one task. The CSV sink bounds the file size.
-    return spark.read.options(multiLine=True, pathGlobFilter="*.csv", **HEADED_CSV)
+def _has_line_breaks(spark: SparkSession, path: str, names: str) -> bool:
+    """What the writer's mark says, or else whether any line leaves a quote open."""
+    for answer, mark in LINE_BREAK_MARKS.items():
+        if (Location(spark, path) / mark).exists():
+            return answer
+    lines = spark.read.text(path, pathGlobFilter=names).where(F.col("value").contains('"'))
+    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -9,3 +9,6 @@ HEADED_CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+
+# The empty file with which a writer says whether any cell in its folder holds a line break.
+LINE_BREAK_MARKS = {False: "_LINE_BREAKS_NONE", True: "_LINE_BREAKS_SOME"}

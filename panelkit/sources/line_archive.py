@@ -27,6 +27,9 @@ LINES_PER_PIECE = 50_000
 # a name that would be empty, hidden or climb upwards, and after a folder that is named like a file.
 _MARK = "!"
 _NEEDS_MARK = re.compile(r"(?<=/)(?=[._/])|(?<=\.csv)(?=/)")
+# A name that is too long for a file system is continued in a folder below.
+_CONTINUATION = "$/"
+_NAME_BYTES = 240
 
 
 def csv_lines(lines: DataFrame) -> DataFrame:
@@ -49,9 +52,12 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
         headers = lines.join(as_lookup(_missing_headers(pieces)), ["file_path", "line_no"])
         pieces = pieces.unionByName(headers)
 
+    # Readers take one carriage return for part of the line end, so a line's own needs a second.
+    text = F.col("line_text")
+    text = F.when(text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text)
     target = F.concat(F.lit("piece-"), "piece", F.lit("/"), "file_path")
     (
-        pieces.select(target.alias("target"), "line_no", "line_text")
+        pieces.select(target.alias("target"), "line_no", text.alias("line_text"))
         .repartition("target")
         .sortWithinPartitions("target", "line_no")
         .mapInArrow(partial(_write_files, root.qualified()), "files bigint")
@@ -64,7 +70,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
 
 def archived_path(restored_path: Column) -> Column:
     """The path that a restored file has in the archive."""
-    return F.url_decode(F.replace(restored_path, F.lit(_MARK)))
+    return F.url_decode(F.replace(F.replace(restored_path, F.lit(_CONTINUATION)), F.lit(_MARK)))
 
 
 def _missing_headers(pieces: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     filesystem, root = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root_uri), safe=":/@"))
     files = 0
     for target, chunks in groupby(_chunks(batches), key=itemgetter(0)):
-        escaped = _NEEDS_MARK.sub(_MARK, quote(target, safe="/ ()"))
+        escaped = _name_on_disk(target)
         parent = posixpath.dirname(f"{root}/{escaped}")
         draft = f"{parent}/.{uuid.uuid4().hex}"
         filesystem.create_dir(parent)
@@ -91,6 +97,15 @@ def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     yield pa.record_batch({"files": [files]})
 
 
+def _name_on_disk(path: str) -> str:
+    def folded(name: str) -> str:
+        """Cut from the right, so that the last part keeps the extension."""
+        ends = reversed(range(len(name), 0, -_NAME_BYTES))
+        return _CONTINUATION.join(name[max(end - _NAME_BYTES, 0) : end] for end in ends)
+
+    return _NEEDS_MARK.sub(_MARK, "/".join(map(folded, quote(path, safe="/ ()").split("/"))))
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
     """Each run of lines that share a batch and a target, as one text."""
     for batch in batches:

@@ -1,22 +1,28 @@
-"""Folders of daily CSV files, read by position or by each file's own header."""
+"""Folders of daily CSV files, read by position or by each file's own header.
+
+A line ends at a line feed, less one carriage return before it. Lines that are empty or all spaces
+are skipped, the first other line of a file is its header, and every further one is a row. Spark's
+CSV reader has other rules, so the files are read as text and split into cells by expressions.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from panelkit.columns import DATE, MEASURES, POINT, REPORT_CELLS
 from panelkit.functions.numbers import parse_int, parse_number
 from panelkit.functions.paths import file_date
-from panelkit.functions.text import csv_cells, without_bom
+from panelkit.functions.text import csv_cells, filled_cell, is_blank
 from panelkit.operators.rows import with_computed_once
-from panelkit.sources.dialect import HEADED_CSV
+from panelkit.operators.stacking import header_names, stack_by_header
 from panelkit.storage.filesystem import Location
-from panelkit.storage.scratch import as_lookup, materialize
+from panelkit.storage.scratch import materialize
 
 # The header of a full daily file. Early files end after the sixth column.
 REPORT_HEADER = (
@@ -33,9 +39,7 @@ REPORT_HEADER = (
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-MAX_STACKED_COLUMNS = 10_000
-
-_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+_CSV_LINES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True, "lineSep": "\n"}
 
 
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,53 +61,83 @@ def stream_report_files(
 
 
 def read_by_header(
-    spark: SparkSession, folder: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str] | None = None,
+    named: Callable[[Column], Column] = lambda path: path,
 ) -> DataFrame:
     """Stack CSV files of any layouts by column name, as text, followed by ``file_path``.
 
-    A column that a file lacks is null, and of a repeated name the first counts. Without
-    ``columns``, all names are taken in the order in which the sorted files introduce them.
+    Without ``columns``, all names are taken in the order in which the files, sorted by path,
+    introduce them. ``named`` turns a path below the folder into the one that is sorted and shown.
 
-    Spark binds all files of a scan by position. So one pass finds where each file keeps each
-    column, and a second one reads the cells and picks them by those positions. The number of scans
-    does not depend on the number of files or layouts.
+    One pass picks the headers out of the files' opening splits, without parsing any other line, and
+    a second one reads the cells, however many files and layouts there are.
     """
-    headers = materialize(_file_headers(spark, folder))
-    columns = _column_names(headers) if columns is None else list(columns)
-    found = [F.array_position("names", name).cast("int") for name in columns]
-    layouts = headers.select("file_uri", F.array(*found).cast("array<int>").alias("positions"))
-    width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
-
-    cells = [f"cell_{position}" for position in range(width)]
-    rows = _text_cells(spark.read, folder, cells).select(
-        F.col("_metadata.file_path").alias("file_uri"), F.array(*cells).alias("cells")
-    )
-    layouts = layouts.withColumn("file_path", _relative_path(spark, folder, F.col("file_uri")))
-    picked = [F.get("cells", F.col("positions")[i] - 1).alias(c) for i, c in enumerate(columns)]
-    return rows.join(as_lookup(layouts), "file_uri").select(*picked, "file_path")
+    lines = _lines(spark.read, folder)
+    path = named(_relative_path(spark, folder, F.col("file"))).alias("file_path")
+    headers = materialize(_lines(spark.read, folder, only_openings=True).where("is_header"))
+    headers = headers.select("file", path, "line_text")
+    names = header_names(headers) if columns is None else list(columns)
+    rows = lines.where(~F.col("is_header")).drop("is_header")
+    return stack_by_header(rows, headers, names, on="file", keep=["file_path"])
 
 
-def _text_cells(
-    reader: DataFrameReader | DataStreamReader, folder: str, names: Sequence[str]
+def _lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, only_openings: bool = False
 ) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return reader.schema(schema).options(**HEADED_CSV, **_CSV_FILES).csv(folder)
+    """``file``, ``line_text`` and ``is_header`` of the lines that are not blank."""
+    raw, split = F.col("value"), F.col("_metadata")
+    opening = split.file_block_start == 0
+    lines = reader.options(**_CSV_LINES).text(folder)
+    text = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    # Nondeterministic, so that no filter on the rows is ever applied before the header is found.
+    find_headers = F.arrow_udf(_find_headers, "boolean").asNondeterministic()
+    is_header = find_headers(
+        F.xxhash64(split.file_path, split.file_block_start),
+        opening & ~is_blank(text),
+        opening & (split.file_block_length < split.file_size),
+    )
+    lines = (lines.where(opening) if only_openings else lines).select(
+        split.file_path.alias("file"), text.alias("line_text"), is_header.alias("is_header")
+    )
+    return lines.where(~is_blank(F.col("line_text")))
+
+
+def _find_headers(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Mark the first eligible line of each split. Only a number and two flags per line come here.
+
+    A task reads each of its splits from start to end, but no expression can tell where one begins.
+    """
+    last, unsettled = None, set()
+    for batch in batches:
+        splits, eligible, continued = (each.to_numpy(zero_copy_only=False) for each in batch)
+        found = splits[eligible]
+        first = np.ones(len(found), bool)
+        first[:1], first[1:] = found[:1] != last, found[1:] != found[:-1]
+        unsettled = (unsettled | set(np.unique(splits[continued]))) - {last, *found[first]}
+        last = found[-1] if len(found) else last
+        marks = np.zeros(len(splits), bool)
+        marks[eligible] = first
+        yield pa.array(marks)
+    if unsettled:
+        raise ValueError("a file is blank beyond its first split, so its header cannot be found")
 
 
 def _typed_reports(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
     parsers = {**dict.fromkeys(MEASURES, parse_int), **dict.fromkeys(POINT, parse_number)}
-    cells = [
-        (parsers[name](F.col(title)) if name in parsers else F.col(title)).alias(name)
-        for title, name in zip(REPORT_HEADER, REPORT_CELLS)
-    ]
-    uri = F.col("file_uri")
-    rows = _text_cells(reader, folder, REPORT_HEADER)
-    rows = with_computed_once(
-        rows.withColumn("file_uri", F.col("_metadata.file_path")), DATE, file_date(uri)
+    cells = {name: filled_cell(F.col("cells"), at) for at, name in enumerate(REPORT_CELLS)}
+    cells |= {name: parse(cells[name]) for name, parse in parsers.items()}
+    uri = F.col("file")
+    rows = _lines(reader, folder).where(~F.col("is_header"))
+    rows = with_computed_once(rows, "cells", csv_cells(F.col("line_text")))
+    return with_computed_once(rows, DATE, file_date(uri)).select(
+        _relative_path(spark, folder, uri).alias("file_path"),
+        DATE,
+        *[cell.alias(name) for name, cell in cells.items()],
     )
-    return rows.select(_relative_path(spark, folder, uri).alias("file_path"), DATE, *cells)
 
 
 def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
@@ -111,26 +145,3 @@ def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
     depth = Location(spark, folder).depth()
     below = F.regexp_replace(uri, rf"\A[^/]*(?://[^/]*)?/(?:[^/]*/){{0,{depth}}}", "")
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
-
-
-def _file_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The names on each file's first line that is not blank."""
-    lines = spark.read.options(**_CSV_FILES).text(folder)
-    in_opening_block = F.col("_metadata.file_block_start") == 0
-    # One task reads a file's opening block from start to end, so its serials follow line order.
-    opening = lines.where(in_opening_block & F.col("value").rlike(r"[^\x00-\x20]")).select(
-        "value",
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    first = opening.groupBy("file_uri").agg(F.min_by("value", "serial").alias("line"))
-    return first.select("file_uri", csv_cells(without_bom(F.col("line"))).alias("names"))
-
-
-def _column_names(headers: DataFrame) -> list[str]:
-    cells = headers.select("file_uri", F.posexplode("names").alias("position", "name"))
-    first_seen = cells.groupBy("name").agg(F.min(F.struct("file_uri", "position")).alias("seen"))
-    names = first_seen.where(F.col("name") != "").orderBy("seen").take(MAX_STACKED_COLUMNS + 1)
-    if len(names) > MAX_STACKED_COLUMNS:
-        raise ValueError(f"the headers hold over {MAX_STACKED_COLUMNS} names; say which to read")
-    return [row.name for row in names]

@@ -11,8 +11,9 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit.columns import DATE
+from panelkit.functions.dates import on_dates
 from panelkit.storage.filesystem import Location
+from panelkit.storage.scratch import fits_broadcast
+
+_DATE_NAMES = (DATE, "recordDate")
+_NO_MONTH = "none"
 
 
 @dataclass(frozen=True)
@@ -36,11 +42,17 @@ class Commit:
     step: int | None = None
     segments: list[str] = field(default_factory=list)
     facts: dict[str, Any] = field(default_factory=dict)
+    by_month: bool = False
 
     def includes(self, step: int | None) -> bool:
         """Whether a write with that step has been applied."""
         return step is not None and self.step is not None and step <= self.step
 
+    def after(self, step: int | None, facts: Mapping[str, Any] | None = None) -> Commit:
+        """This commit with a write's step and facts added."""
+        step = self.step if step is None else step
+        return replace(self, step=step, facts={**self.facts, **(facts or {})})
+
 
 class CommittedTable:
     """A table of segments.
@@ -48,6 +60,7 @@ class CommittedTable:
     A write may carry a ``step``, a number that grows from write to write, such as a batch id. The
     step is committed with the rows and never applied again, which makes a retry harmless. Past
     ``max_segments`` the newer segments are rewritten as one. ``options`` go to the Parquet writer.
+    A table that starts ``by_month`` has a folder for each month in every segment.
     """
 
     _BOOKKEEPING = ""
@@ -61,24 +74,26 @@ class CommittedTable:
         *,
         options: Mapping[str, str] | None = None,
         max_segments: int | None = 24,
+        by_month: bool = False,
     ):
         self._spark = spark
         self._root = Location(spark, path)
-        self._empty = Commit(" ".join(schema.split()), list(key))
+        self._empty = Commit(" ".join(schema.split()), list(key), by_month=by_month)
         self._schema = StructType.fromDDL(schema + self._BOOKKEEPING)
+        self._date = next((name for name in _DATE_NAMES if name in self._schema.names), None)
         self._options = dict(options or {})
         self._max_segments = max_segments
 
     def latest(self) -> Commit:
         """The newest commit; before the first write, that of an empty table."""
         commit = _latest_commit(self._root) or self._empty
-        if (commit.schema, commit.key) != (self._empty.schema, self._empty.key):
+        if Commit(commit.schema, commit.key, by_month=commit.by_month) != self._empty:
             raise ValueError(f"{self._root} holds a different table, of {commit.schema}")
         return commit
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the DataFrame."""
-        return self._combine(self.latest().segments, whole=True)
+    def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
+        """The rows as of now, or those of some ``dates``; later writes do not change them."""
+        return self._combine(self.latest().segments, whole=True, dates=dates)
 
     def compact(self) -> None:
         """Rewrite the table as one segment."""
@@ -90,10 +105,10 @@ class CommittedTable:
         segments = self._root / "segments"
         return [f"{segments}/{name}" for name in segments.names() if name not in live]
 
-    def _add(self, base: Commit, rows: DataFrame, step: int | None, label: str) -> None:
-        if step is not None:
-            base = replace(base, step=step)
-        commit = self._commit(base, [*base.segments, self._write(rows, label)])
+    def _add(
+        self, base: Commit, rows: DataFrame, step: int | None, facts: Mapping | None, label: str
+    ) -> None:
+        commit = self._commit(base.after(step, facts), [*base.segments, self._write(rows, label)])
         if self._max_segments and len(commit.segments) > self._max_segments:
             # The oldest segment is rewritten only once the others outweigh it.
             oldest, *newer = [self._segment(name).size() for name in commit.segments]
@@ -103,21 +118,31 @@ class CommittedTable:
         folded = self._write(self._combine(base.segments[keep:], whole=keep == 0), "compacted")
         self._commit(base, [*base.segments[:keep], folded])
 
-    def _combine(self, segments: Sequence[str], whole: bool) -> DataFrame:
+    def _combine(
+        self, segments: Sequence[str], whole: bool, dates: Collection | None = None
+    ) -> DataFrame:
         """What the segments amount to; ``whole`` says that the table has no older ones."""
-        return self._scan(segments)
+        return self._scan(segments, dates)
 
-    def _scan(self, segments: Sequence[str]) -> DataFrame:
-        folders = [str(self._segment(name)) for name in segments]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def _scan(self, segments: Sequence[str], dates: Collection | None = None) -> DataFrame:
+        folders = [self._segment(name) for name in segments]
+        if dates is not None and self._empty.by_month:
+            months = {f"month={str(day)[:7] if day else _NO_MONTH}" for day in dates}
+            folders = [each / name for each in folders for name in each.names() if name in months]
+        reader = self._spark.read.schema(self._schema)
+        rows = reader.parquet(*map(str, folders), recursiveFileLookup=True)
+        return rows if dates is None else rows.where(on_dates(dates, self._date))
 
     def _write(self, rows: DataFrame, label: str) -> str:
-        name = f"{label}-{uuid.uuid4().hex}"
-        rows = rows.to(self._schema)
-        if DATE in rows.columns:
+        name, rows, folders = f"{label}-{uuid.uuid4().hex}", rows.to(self._schema), []
+        if self._empty.by_month:
+            month = F.left(F.col(self._date).cast("string"), F.lit(7))
+            rows, folders = rows.withColumn("month", F.nvl(month, F.lit(_NO_MONTH))), ["month"]
+        if self._date:
             # Date order lets a read of a few dates skip most of each file.
-            rows = rows.sortWithinPartitions(DATE)
-        rows.write.options(**self._options).parquet(str(self._segment(name)))
+            rows = rows.sortWithinPartitions(*folders, self._date)
+        writer = rows.write.options(**self._options)
+        writer.parquet(str(self._segment(name)), partitionBy=folders or None)
         return name
 
     def _commit(self, base: Commit, segments: list[str]) -> Commit:
@@ -132,12 +157,19 @@ class CommittedTable:
 class AppendTable(CommittedTable):
     """A table that only gains rows."""
 
-    def append(self, rows: DataFrame, *, step: int | None = None, label: str = "rows") -> bool:
+    def append(
+        self,
+        rows: DataFrame,
+        *,
+        step: int | None = None,
+        facts: Mapping[str, Any] | None = None,
+        label: str = "rows",
+    ) -> bool:
         """Add the rows as a segment named after ``label``. False if the step is already in."""
         base = self.latest()
         if base.includes(step):
             return False
-        self._add(base, rows, step, label)
+        self._add(base, rows, step, facts, label)
         return True
 
 
@@ -145,7 +177,9 @@ class KeyedTable(CommittedTable):
     """A table with one row per key.
 
     A write stores only the rows that it changes, so its cost does not grow with the table. Reading
-    picks the newest row of each key; filters on key columns still reach the files.
+    sorts out only the newer segments, and takes their keys away from the oldest, which holds the
+    bulk. If they are too many to broadcast, a key with a date still spares all other dates the
+    shuffle.
     """
 
     _BOOKKEEPING = ", _version bigint, _deleted boolean"
@@ -166,27 +200,56 @@ class KeyedTable(CommittedTable):
         if base.includes(step):
             return False
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        marked = rows.withColumns({"_version": F.lit(base.version + 1), "_deleted": deleted})
-        self._add(replace(base, facts={**base.facts, **(facts or {})}), marked, step, "changes")
+        self._add(base, _marked(rows, base, deleted), step, facts, "changes")
         return True
 
-    def read(self) -> DataFrame:
-        return super().read().drop("_version", "_deleted")
+    def overwrite(self, rows: DataFrame, *, step: int | None = None) -> bool:
+        """Make the rows, one per key, the whole table. False if the step is already in."""
+        base = self.latest()
+        if base.includes(step):
+            return False
+        self._commit(base.after(step), [self._write(_marked(rows, base, F.lit(False)), "all")])
+        return True
+
+    def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
+        if dates is not None and self._date not in self._empty.key:
+            raise ValueError(f"{self._root} has no date in its key")
+        return super().read(dates).drop("_version", "_deleted")
 
     def written_rows(self) -> DataFrame:
         """All rows in the live segments, replaced ones included. Unlike `read`, a plain scan."""
         rows = self._scan(self.latest().segments)
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
 
-    def _combine(self, segments: Sequence[str], whole: bool) -> DataFrame:
-        rows = self._scan(segments)
-        if len(segments) > 1:
-            same_key = Window.partitionBy(*self._empty.key)
-            rows = rows.withColumn("_newest", F.max("_version").over(same_key))
-            rows = rows.where(F.col("_version") == F.col("_newest")).drop("_newest")
+    def _combine(
+        self, segments: Sequence[str], whole: bool, dates: Collection | None = None
+    ) -> DataFrame:
+        rows, newer = self._scan(segments[:1], dates), segments[1:]
+        if newer:
+            changes = self._scan(newer, dates)
+            rows = self._without(rows, changes)
+            if len(newer) > 1:
+                newest = F.max("_version").over(Window.partitionBy(*self._empty.key))
+                changes = changes.withColumn("_newest", newest == F.col("_version"))
+                changes = changes.where("_newest").drop("_newest")
+            rows = rows.unionByName(changes)
         # A deletion must be kept for as long as an older segment may still hold its key.
         return rows.where(~F.col("_deleted")) if whole else rows
 
+    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows whose keys are not among the changes."""
+        key = self._empty.key
+        changed = changes.select([F.col(name).alias(f"_changed_{name}") for name in key])
+        same = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
+        if fits_broadcast(changed):
+            return rows.join(F.broadcast(changed), same, "left_anti")
+        near = F.lit(True)
+        if self._date in key:
+            dates = [day for (day,) in changes.select(self._date).distinct().collect()]
+            near = on_dates(dates, self._date)
+        untouched = rows.where(~near.eqNullSafe(True))
+        return untouched.union(rows.where(near).join(changed.hint("merge"), same, "left_anti"))
+
 
 def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
     """The table at a path, under the schema and key that its commits record."""
@@ -194,7 +257,11 @@ def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
     if commit is None:
         raise FileNotFoundError(f"no table has been committed at {path}")
     kind = KeyedTable if commit.key else AppendTable
-    return kind(spark, path, commit.schema, commit.key)
+    return kind(spark, path, commit.schema, commit.key, by_month=commit.by_month)
+
+
+def _marked(rows: DataFrame, base: Commit, deleted: Column) -> DataFrame:
+    return rows.withColumns({"_version": F.lit(base.version + 1), "_deleted": deleted})
 
 
 def _commit_file(root: Location, version: int) -> Location:

@@ -1,4 +1,4 @@
-"""Streams that keep an aggregate in Spark's state and mirror it in a keyed table."""
+"""Streams that keep an aggregate in a keyed table."""
 
 from __future__ import annotations
 
@@ -6,29 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelkit.columns import DATE, PANEL_KEY, PLACE
+from panelkit.columns import DATE, MEASURES, PANEL_KEY, PLACE
 from panelkit.jobs.totals_merge import TOTALS_SCHEMA
-from panelkit.operators.cleanse import cleanse
+from panelkit.operators.axis import report_dates
 from panelkit.operators.dashboard import sliding_weeks, type_feed
-from panelkit.operators.panel import measure_sums
+from panelkit.operators.panel import totals_and_rejects
 from panelkit.operators.series import thresholds_reached
-from panelkit.streaming.job import ReportStreamJob, StreamJob, updates_to, with_batch_time
+from panelkit.streaming.job import ReportStreamJob, StreamJob, updates_to
 
 
 class DailyTotals(ReportStreamJob):
-    """Keeps the totals per place and date, with the time their newest report arrived."""
+    """Keeps the totals per place and date, with the time their newest report arrived.
+
+    The table itself is the state, and takes each batch number at most once.
+    """
 
     SCHEMA = f"{TOTALS_SCHEMA}, last_received_at timestamp_ntz"
     KEY = PANEL_KEY
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"totals": rows.writeStream.foreachBatch(self.take)}
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Read the batch once, set its bad rows aside and add the rest to its dates' totals."""
+        if self.table.latest().includes(batch_id):
+            return
         newest = F.max("received_at").alias("last_received_at")
-        clean = cleanse(rows, self.aliases, strict=False)
-        totals = clean.groupBy(*PANEL_KEY).agg(*measure_sums(), newest)
-        return {
-            "totals": updates_to(self.table.upsert, totals),
-            "quarantine": rows.writeStream.foreachBatch(self.set_aside),
-        }
+        arrived, rejects = totals_and_rejects(batch, self.aliases, [newest])
+        self.quarantine.append(rejects, step=batch_id)
+
+        stored = self.table.read(report_dates(arrived)).alias("stored")
+        both = arrived.alias("new").join(stored.hint("merge"), list(PANEL_KEY), "left")
+        sums = [f"new.{n} + nvl(stored.{n}, 0) AS {n}" for n in (*MEASURES, "report_rows")]
+        last = "greatest(new.last_received_at, stored.last_received_at) AS last_received_at"
+        self.table.upsert(both.selectExpr(*PANEL_KEY, *sums, last), step=batch_id)
 
 
 class SlidingWeeks(StreamJob):
@@ -50,13 +61,14 @@ class ThresholdAlerts(StreamJob):
     KEY = (*PLACE, "threshold")
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        reached = with_batch_time(thresholds_reached(rows))
-        alerts = reached.groupBy(*self.KEY).agg(
-            F.min(F.struct(DATE, "batch_time", "total_confirmed")).alias("first"),
-            F.max("batch_time").alias("now"),
-        )
-        # An alert is news only in the batch that brings its document; others merely confirm it.
-        news = alerts.where(F.col("first.batch_time") == F.col("now")).select(
-            *self.KEY, F.col("first")[DATE].alias("reached_on"), "first.total_confirmed"
-        )
-        return {"alerts": updates_to(self.table.upsert, news)}
+        return {"alerts": rows.writeStream.foreachBatch(self.take)}
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the batch's alerts that are new or earlier than the stored ones."""
+        found = thresholds_reached(batch).groupBy(*self.KEY)
+        found = found.agg(F.min(F.struct(F.col(DATE).alias("reached_on"), "total_confirmed")))
+        found = found.toDF(*self.KEY, "first").select(*self.KEY, "first.*")
+        stored = self.table.read().select(*self.KEY, F.col("reached_on").alias("stored_on"))
+        alerts = found.join(stored.hint("merge"), list(self.KEY), "left")
+        is_news = F.isnull("stored_on") | (F.col("reached_on") < F.col("stored_on"))
+        self.table.upsert(alerts.where(is_news), step=batch_id)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.columns import COUNTS, MEASURES, PANEL_KEY, PLACE
-from panelkit.operators.axis import axis_of, on_dates, report_dates, spread_over_axis
+from panelkit.functions.dates import on_dates
+from panelkit.operators.axis import axis_of, report_dates, spread_over_axis
 from panelkit.operators.documents import PANEL_SCHEMA
 from panelkit.operators.panel import totals_and_rejects, with_increments
 from panelkit.storage.scratch import as_lookup

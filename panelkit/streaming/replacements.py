@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.columns import DATE, MEASURES
-from panelkit.operators.axis import on_dates, report_dates
+from panelkit.operators.axis import report_dates
 from panelkit.operators.cleanse import with_location, with_reason
 from panelkit.operators.panel import measure_sums
-from panelkit.operators.revisions import DELIVERY, latest_deliveries
+from panelkit.operators.revisions import DELIVERY, with_current
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.scratch import materialize
 from panelkit.storage.tables import AppendTable
@@ -47,7 +47,7 @@ class CurrentCountryTotals(ReportStreamJob):
         with self.screening(batch, batch_id) as screened:
             entries = materialize(_ledger_entries(screened, self.aliases))
         self._ledger.append(entries, step=batch_id)
-        touched = self._ledger.read().where(on_dates(report_dates(entries)))
+        touched = self._ledger.read(report_dates(entries))
         self.table.upsert(_totals(touched), delete_when=F.col("source_files") == 0, step=batch_id)
 
 
@@ -60,8 +60,7 @@ def _ledger_entries(reports: DataFrame, aliases: Aliases) -> DataFrame:
 
 def _totals(ledger: DataFrame) -> DataFrame:
     """Every key in the ledger; one that only replaced deliveries had comes with no source files."""
-    newest = latest_deliveries(ledger).withColumn("current", F.lit(True))
-    entries = ledger.dropna(subset="country").join(newest, DELIVERY, "left")
+    entries = with_current(ledger).dropna(subset="country")
     current = F.col("current")
     return entries.groupBy("country", DATE).agg(
         *[F.sum(F.when(current, F.col(measure))).alias(measure) for measure in MEASURES],

@@ -17,6 +17,7 @@ from tests.comparing import assert_same_rows
 from tests.warehouses import (
     EIGHT_COLUMNS,
     SIX_COLUMNS,
+    archived,
     arrow_table,
     day,
     report,
@@ -111,13 +112,42 @@ def test_the_csv_sink_writes_one_file_and_replaces_it(source, target):
     assert_is_the_panel(csv_records(target))
 
 
-def test_an_export_too_long_for_one_file_is_split(source, target, monkeypatch):
-    monkeypatch.setattr("panelkit.sinks.csv_files.ROWS_PER_FILE", 4)
-    run("snapshot", source, target, "--sink", "csv")
-    assert len(list(target.glob("*.csv"))) >= 4
+@pytest.mark.parametrize(("files", "written"), [("1", 1), ("2", 2), ("17", 17), ("per-task", 4)])
+def test_only_per_task_files_roll_over(source, target, monkeypatch, files, written):
+    monkeypatch.setattr("panelkit.sinks.csv_files.ROWS_PER_TASK_FILE", 4)
+    run("snapshot", source, target, "--sink", "csv", "--files", files)
+    assert len(list(target.glob("*.csv"))) == written
     assert_is_the_panel(csv_records(target))
 
 
+def test_a_merge_can_be_run_day_after_day(spark, tmp_path, target, capsys):
+    rows = {"daily_reports": [report("Avon", "Aland", 1, 10)]}
+    run("merge", write_warehouse(tmp_path, rows), target)
+    rows["report_revisions"] = [report("Avon", "Aland", 1, 15, hour=1)]
+    for _ in range(2):
+        run("merge", write_warehouse(tmp_path, rows), target)
+    assert capsys.readouterr().out.splitlines()[1:] == [
+        "merged the new deliveries",
+        "no delivery is new",
+    ]
+
+    run("table", f"{target}/totals", tmp_path / "copy", "--compact")
+    assert pq.read_table(tmp_path / "copy")["confirmed"].to_pylist() == [15]
+    main(["table", "--input", f"{target}/totals", "--unused"])
+    assert len(capsys.readouterr().out.splitlines()) == 2
+
+
+def test_unknown_columns_are_stacked_and_archived(spark, tmp_path, target):
+    files = {"1.csv": ["FIPS,Active", "05,1"], "2.csv": ["Tested", "2"]}
+    run("stack", write_files(tmp_path / "files", files), target)
+    assert pq.read_table(target).column_names == ["FIPS", "Active", "Tested", "file_path"]
+
+    lines = [row for name, texts in files.items() for row in archived(name, texts)]
+    run("archive", write_warehouse(tmp_path, {"report_lines": lines}), target)
+    expected = [("05", "1", None, "1.csv", 2), (None, None, "2", "2.csv", 2)]
+    assert_same_rows(pq.read_table(target), expected)
+
+
 def test_publishing_twice_equals_publishing_once(spark, source, target):
     for _ in range(2):
         run("snapshot", source, target, "--sink", "es", "--option", "compression=gzip")

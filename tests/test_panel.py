@@ -76,9 +76,8 @@ def test_the_panel_matches_a_brute_force_one(totals_of, rows):
     assert_same_rows(panel.delta_panel(totals_of(rows)), expected)
 
 
-def test_the_size_and_keys_of_a_panel_are_known_without_building_it(totals_of):
+def test_the_keys_of_a_panel_are_known_without_building_it(totals_of):
     expected = brute_force.delta_panel(GAPPY)
-    assert panel.panel_size(totals_of(GAPPY)) == len(expected)
     assert_same_rows(panel.place_date_grid(totals_of(GAPPY)), [row[:3] for row in expected])
 
 

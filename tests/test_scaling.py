@@ -5,14 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit.operators import documents
+from panelkit.operators.lookups import look_up
 from panelkit.operators.rows import number_rows, repeat_rows
 from panelkit.plans.catalog import named_queries
 from panelkit.storage.scratch import as_lookup
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
+from tests.warehouses import frame, series
 
 QUERIES = named_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+UNTUNED = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 def plan_of(rows) -> str:
@@ -21,7 +28,7 @@ def plan_of(rows) -> str:
 
 @pytest.fixture
 def plan(spark, awkward_dir, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    configure({"spark.sql.maxMetadataStringLength": "1000"} | UNTUNED)
     return lambda name: plan_of(QUERIES[name].run(spark, awkward_dir))
 
 
@@ -50,9 +57,20 @@ def test_the_growth_window_reaches_the_scan_once_it_is_known(spark, awkward_dir,
     assert re.search(r"DataFilters: \[.*\(record_date#\d+ > .*Subquery", plan_of(fits))
 
 
-def test_two_panels_are_compared_without_shuffling_their_dense_rows(plan):
-    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan("revision_change_feed"))
-    assert ["record_date" in keys for keys in shuffles] == [False, False]
+@pytest.mark.parametrize("name", ["revision_change_feed", "store_reconciliation"])
+def test_two_panels_are_compared_without_shuffling_their_dense_rows(plan, name):
+    text = plan(name)
+    assert "Join" not in text and "hashpartitioning(state" in text
+    assert not re.search(r"Exchange hashpartitioning\([^)]*record_date", text)
+
+
+def test_a_publish_computes_and_shuffles_each_side_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(documents, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    sides = (frame(spark, "stored_documents", series("Avon", "Aland", [n])) for n in (1, 2))
+    documents.differing_documents(*map(documents.to_documents, sides))
+    (text,) = plans
+    assert (text.count("Exchange"), text.count("Join"), text.count("Sort [")) == (2, 1, 2)
 
 
 def test_top_lists_are_cut_down_in_each_task(plan):
@@ -69,8 +87,11 @@ def test_top_lists_are_cut_down_in_each_task(plan):
         "csv_schema_inference",
         "dashboard_feed_build_job",
         "header_aligned_cleanse_job",
+        "incremental_totals_merge",
         "place_identity_clusters",
+        "refresh_republish_job",
         "revision_change_feed",
+        "schema_drift_archive_job",
         "totals_version_history",
     ],
 )
@@ -78,7 +99,10 @@ def test_results_hold_when_nothing_can_be_broadcast(spark, awkward_dir, configur
     configure(NO_BROADCASTS | MANY_TASKS)
     result = QUERIES[name].run(spark, awkward_dir)
     assert_same_table(result.toArrow(), run_sql(QUERIES[name].sql, awkward_dir))
-    assert "Broadcast" not in plan_of(result)
+    text = plan_of(result)
+    assert "Broadcast" not in text or re.search(
+        r"xxhash64\(.*\) (IN|=) ", text
+    ), "not just hot keys"
 
 
 @pytest.fixture
@@ -109,6 +133,19 @@ def test_a_hot_key_is_split_when_the_lookup_is_large(skewed, configure):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_look_up_never_shuffles_a_hot_key(skewed, configure, how):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    lookup = skewed.groupBy("key").count().where(f"pmod(key, 2) = {int(how != 'left_anti')}")
+    joined = look_up(skewed, lookup, ["key"], how)
+    digest = "count(*)", "bit_xor(xxhash64(*))"
+    assert_same_rows(
+        joined.selectExpr(*digest), skewed.join(lookup, "key", how).selectExpr(*digest)
+    )
+    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert tasks.agg(F.max("count")).first()[0] < 40_000
+
+
 def test_rows_are_numbered_across_many_tasks(skewed, configure):
     configure(MANY_TASKS)
     in_order = number_rows(skewed, ["key", "load"])

@@ -15,6 +15,7 @@ from panelkit.sinks.csv_files import write_csv
 from panelkit.sinks.documents import DocumentTable
 from panelkit.sinks.quarantine import write_quarantine
 from panelkit.sources.csv_tables import read_export, reload_export
+from panelkit.sources.dialect import LINE_BREAK_MARKS
 from panelkit.storage.tables import open_table
 from tests.comparing import assert_same_rows
 from tests.warehouses import NAMES, frame, report, series, write_files
@@ -29,8 +30,9 @@ def panel_of(spark):
     return build
 
 
-def test_any_name_survives_an_export(spark, panel_of, tmp_path):
-    troublesome = " ,\"\\\r\n\t\0#'😀\ufeff\u2028a"
+@pytest.mark.parametrize("line_breaks", ["\r\n", ""])
+def test_any_name_survives_an_export(spark, panel_of, tmp_path, line_breaks):
+    troublesome = " ,\"\\\t\0#'😀\ufeff\u2028a" + line_breaks
     names = ["".join(letters) for size in range(4) for letters in product(troublesome, repeat=size)]
     folder = str(tmp_path)
     export = to_export(panel_of(names))
@@ -38,6 +40,9 @@ def test_any_name_survives_an_export(spark, panel_of, tmp_path):
     assert_same_rows(read_export(spark, folder), export)
     assert_same_rows(reload_export(spark, folder), export.drop("id"))
 
+    (tmp_path / LINE_BREAK_MARKS[bool(line_breaks)]).unlink()
+    assert_same_rows(read_export(spark, folder), export)
+
 
 def test_names_that_look_like_numbers_stay_text(spark, panel_of, tmp_path):
     write_csv(to_export(panel_of(["007"], [1])), str(tmp_path))

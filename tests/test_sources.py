@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from panelkit.sources.csv_tables import read_feed
 from panelkit.sources.line_archive import archived_path, restore_files
-from panelkit.sources.report_files import read_by_header, read_report_files
+from panelkit.sources.report_files import read_by_header, read_report_files, stream_report_files
 from tests.comparing import assert_same_rows
 from tests.warehouses import EIGHT_COLUMNS, SIX_COLUMNS, archived, day, frame, write_files
 
@@ -30,6 +33,60 @@ def test_cells_bind_by_position_and_a_bad_number_spoils_only_itself(spark, tmp_p
     )
 
 
+@pytest.mark.parametrize("reader", ["position", "header", "stream"])
+@pytest.mark.parametrize("origin", ["LF files", "CRLF files", "archive"])
+def test_every_line_is_one_row(spark, tmp_path, origin, reader):
+    lines = ["  ", SIX_COLUMNS, "\t", '"B\rC",X,,5,0,0', "", SIX_COLUMNS, "a,b"]
+    if origin == "archive":
+        path = f"{'州' * 100}/03-01-2020.csv"
+        folder = restore_files(
+            frame(spark, "report_lines", archived(path, lines)), f"{tmp_path}/in"
+        )
+    else:
+        path, end = "a/03-01-2020.csv", "\r" * (origin == "CRLF files")
+        folder = write_files(tmp_path / "in", {path: [line + end for line in lines]})
+
+    if reader == "header":
+        rows = read_by_header(spark, folder)["file_path", "Province/State", "Country/Region"]
+    elif reader == "position":
+        rows = read_report_files(spark, folder)["file_path", "province_state", "country_region"]
+    else:
+        rows = stream_report_files(spark, folder)["file_path", "province_state", "country_region"]
+        writer = rows.writeStream.trigger(availableNow=True)
+        writer.start(
+            f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress"
+        ).awaitTermination()
+        rows = spark.read.parquet(f"{tmp_path}/out")
+    expected = [("\t", None), ("B\rC", "X"), ("Province/State", "Country/Region"), ("a", "b")]
+    rows = rows.withColumn("file_path", archived_path(F.col("file_path")))
+    assert_same_rows(rows, [(path, *cells) for cells in expected])
+
+
+def test_neither_filters_nor_batch_borders_move_a_header(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    files = {f"{n}.csv": [*[""] * (n % 4), "header", "a", "b"] for n in range(30)}
+    rows = read_report_files(spark, write_files(tmp_path, files))
+    assert (rows.count(), rows.where("province_state = 'b'").count()) == (60, 30)
+
+
+def test_a_header_beyond_the_first_split_is_an_error(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    folder = write_files(tmp_path, {"late.csv": [*[""] * 600, SIX_COLUMNS, "a,b"]})
+    for read in (read_report_files, read_by_header):
+        with pytest.raises(PythonException, match="header cannot be found"):
+            read(spark, folder).collect()
+
+
+@pytest.mark.parametrize(("state", "split"), [('a ""b"", c', True), ("two\nlines", False)])
+def test_a_feed_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, configure, state, split):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    header = ",".join(["date", *frame(spark, "dashboard_feed", []).columns[1:]])
+    lines = [header, *[f'2020-03-01,Aland,"{state}"'] * 400]
+    feed = read_feed(spark, write_files(tmp_path, {"data.csv": lines}) + "/data.csv")
+    assert (feed.select(F.spark_partition_id()).distinct().count() > 5) == split
+    assert_same_rows(feed.select("province_or_state"), [(state.replace('""', '"'),)] * 400)
+
+
 def test_a_glob_of_files_is_read_too(spark, tmp_path):
     write_files(tmp_path, dict.fromkeys(["03-01-2020.csv", "04-01-2020.csv"], [SIX_COLUMNS, "a,b"]))
     rows = read_report_files(spark, f"{tmp_path}/03-*.csv").select("file_path", "record_date")

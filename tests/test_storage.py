@@ -1,5 +1,9 @@
 """Committed tables and the shared folder."""
 
+import re
+import subprocess
+import sys
+from datetime import date
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -36,6 +40,39 @@ def test_upserts_and_deletes_follow_a_dictionary_through_compactions(spark, tmp_
     assert oldest in [Path(folder).name for folder in table.unused_segments()]
 
 
+@pytest.fixture
+def dated_table(spark, tmp_path):
+    """A key on each of a hundred days from the first of January, of which one has been changed."""
+    key = ["key", "record_date"]
+    table = KeyedTable(spark, str(tmp_path), f"{SCHEMA}, record_date date", key, by_month=True)
+    rows = spark.range(100).selectExpr("NULL AS key", "DATE '2020-01-01' + int(id) AS record_date")
+    table.upsert(rows.withColumn("value", F.lit(1)))
+    table.upsert(rows.where("record_date = '2020-02-02'").withColumn("value", F.lit(2)))
+    return table
+
+
+def test_the_bulk_of_a_table_is_not_shuffled_after_a_small_upsert(dated_table):
+    plan = dated_table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Sort" not in plan
+    assert_same_rows(dated_table.read().groupBy("value").count(), [(1, 99), (2, 1)])
+
+
+def test_only_the_dates_of_a_large_upsert_are_shuffled(dated_table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = dated_table.read()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange.*\n.*\n.*Filter .* = 2020-02-02", plan)
+    assert plan.count("Exchange") == 2
+    assert_same_rows(dated_table.read().groupBy("value").count(), [(1, 99), (2, 1)])
+
+
+def test_a_read_of_some_dates_opens_no_file_of_another_month(spark, dated_table, tmp_path):
+    for _ in range(2):
+        rows = dated_table.read([date(2020, 2, 1), date(2020, 2, 2)])
+        assert_same_rows(rows.select("value"), [(1,), (2,)])
+        assert {Path(file).parent.name for file in rows.inputFiles()} == {"month=2020-02"}
+        open_table(spark, str(tmp_path)).compact()
+
+
 def test_a_step_is_applied_once_even_by_a_new_process(spark, tmp_path):
     rows = spark.createDataFrame([(1, 1)], SCHEMA).coalesce(1)
     applied = [
@@ -99,8 +136,21 @@ def test_the_shared_folder_is_the_one_that_the_cluster_names():
     assert shared_folder(cluster) == "hdfs://example/shared"
 
 
-def test_only_a_local_session_may_do_without_a_shared_folder():
+def test_only_a_local_session_may_do_without_a_shared_folder(spark):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session_stub("yarn", {}))
-    local = session_stub("local[2]", {})
-    assert Path(shared_folder(local)).is_dir() and shared_folder(local) == shared_folder(local)
+    assert Path(shared_folder(spark).removeprefix("file:")).is_dir()
+
+
+def test_a_plain_session_leaves_no_checkpoint_behind(tmp_path):
+    script = f"""
+from pyspark.sql import SparkSession
+from panelkit.storage.scratch import materialize
+settings = {{"spark.checkpoint.dir": "{tmp_path}", "spark.ui.enabled": "false"}}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+assert materialize(spark.range(9)).count() == 9
+"""
+    # Capturing the output also waits for the JVM, which shares the pipes.
+    repository = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", script], cwd=repository, capture_output=True, check=True)
+    assert not [file for file in tmp_path.rglob("*") if file.is_file()]

@@ -89,6 +89,7 @@ def test_totals_do_not_count_a_replayed_batch_twice(spark, aliases, folder, deli
         [(day(1), 7, 2, datetime(2020, 3, 2, 3)), (day(90), 1, 1, datetime(2020, 5, 30))],
     )
     assert job.quarantine.read().count() == 1
+    assert os.listdir(f"{folder}/progress") == ["totals"]
 
 
 def test_the_document_store_equals_a_full_run_after_every_batch(spark, aliases, folder, deliver):

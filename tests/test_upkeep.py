@@ -1,14 +1,15 @@
 """Revisions, republishing and backfills, with stops at awkward moments."""
 
 from datetime import date, datetime
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from panelkit.jobs.backfill import Backfill
 from panelkit.jobs.republish import Republisher
-from panelkit.jobs.totals_merge import TotalsTable
-from panelkit.operators.revisions import change_feed, current_rows, version_history
+from panelkit.jobs.totals_merge import LedgeredTotals, TotalsTable
+from panelkit.operators.revisions import change_feed, version_history
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.stopping import Stopped, stopped_at_commit
@@ -47,38 +48,90 @@ def test_a_stopped_republish_can_be_started_again(spark, aliases, reports, tmp_p
     stranded = [(*row, 1) for row in brute_force.delta_panel(FIRST) if row[0] == "Avno"]
     fresh = [(*row, 2) for row in brute_force.delta_panel(CURRENT)]
     assert_same_rows(job.store.read(), fresh + stranded)
+    assert len(job.store.latest().segments) == 1
 
 
-def test_a_merge_writes_only_what_changed_and_counts_once(spark, aliases, reports, tmp_path):
-    totals = TotalsTable(spark, str(tmp_path / "totals"), aliases)
+def confirmed(totals):
+    return totals.table.read().select("state", "record_date", "confirmed")
 
-    def confirmed():
-        return totals.table.read().select("state", "record_date", "confirmed")
 
-    totals.load(reports(FIRST))
-    with pytest.raises(Stopped), stopped_at_commit("totals"):
-        totals.merge(reports(FIRST), reports(REVISIONS))
-    assert totals.merge(reports(FIRST), reports(REVISIONS))
-    assert not totals.merge(reports(FIRST), reports(REVISIONS))
+def test_a_merge_counts_each_delivery_once_and_keeps_to_its_dates(
+    spark, aliases, reports, tmp_path
+):
+    totals = TotalsTable(spark, str(tmp_path), aliases)
+    assert totals.merge(reports=reports(FIRST)) and totals.merge(revisions=reports(REVISIONS))
+    assert not totals.merge(reports=reports(FIRST), revisions=reports(REVISIONS))
 
     kept = [("Avon", day(1), 1), ("Avon", day(3), 20), ("Bree", day(4), 7)]
-    assert_same_rows(confirmed(), [*kept, ("Avon", day(2), 15)])
+    assert_same_rows(confirmed(totals), [*kept, ("Avon", day(2), 15)])
     written = pq.read_table(tmp_path / "totals/segments" / totals.table.latest().segments[-1])
-    assert sorted(written["record_date"].to_pylist()) == [day(2), day(2), day(4)]
-
-    counted = current_rows(reports(FIRST + REVISIONS))
-    totals.merge(counted, reports([report("Avon", "Aland", 2, 6, hour=7)]), merge_no=2)
-    assert_same_rows(confirmed(), [*kept, ("Avon", day(2), 16)])
-
-
-def test_the_change_feed_turns_the_old_panel_into_the_new(aliases, reports):
-    panel = {row[:3]: row[3:] for row in brute_force.delta_panel(FIRST)}
-    for change in change_feed(reports(FIRST), reports(REVISIONS), aliases).collect():
+    assert day(1) not in written["record_date"].to_pylist()
+
+    assert totals.merge(revisions=reports([report("Avon", "Aland", 2, 11, feed="b", hour=7)]))
+    assert_same_rows(confirmed(totals), [*kept, ("Avon", day(2), 16)])
+
+
+@pytest.mark.parametrize("stop", ["entries", "totals", "ledger"])
+def test_ledger_and_totals_agree_after_a_stopped_merge(spark, aliases, reports, tmp_path, stop):
+    revisions = reports([*REVISIONS, *[report("Avon", "Aland", 1, file_path="undated.csv")] * 2])
+    totals = LedgeredTotals(spark, str(tmp_path), aliases)
+    totals.merge(reports=reports(FIRST))
+    with pytest.raises(Stopped), stopped_at_commit(stop):
+        totals.merge(revisions=revisions)
+    LedgeredTotals(spark, str(tmp_path), aliases).merge(revisions=revisions)
+
+    expected = [
+        ("Avon", day(1), 1),
+        ("Avon", day(2), 15),
+        ("Avon", day(3), 20),
+        ("Bree", day(4), 7),
+    ]
+    assert_same_rows(confirmed(totals), expected)
+    assert_same_rows(
+        totals.ledger.read().where("run_no > 1").drop("file_path", "received_at"),
+        [
+            (2, day(2), "replaced", 1, 0, 1, 15),
+            (2, day(3), "ignored", 1, 0, 1, 20),
+            (2, day(4), "added", 1, 0, 1, 7),
+            (2, None, "added", 2, 2, 0, 0),
+        ],
+    )
+    assert_same_rows(totals.quarantine().select("reason"), [("no_file_date",)] * 2)
+
+
+def random_deliveries(seed):
+    """First deliveries and revisions, which add and withdraw whole places and dates."""
+    random = Random(seed)
+    first = [
+        report(random.choice("ABCDE"), "Aland", n, n % 3) for n in random.choices(range(9), k=12)
+    ]
+    states = [*"ABF", "Bad,Row", "Bad,Row"]
+    revisions = [
+        report(random.choice(states), "Aland", n, hour=1) for n in random.sample(range(9), 4)
+    ]
+    revised = {row["file_path"] for row in revisions}
+    current = [row for row in first if row["file_path"] not in revised]
+    return first, revisions, current + [
+        row for row in revisions if "," not in row["province_state"]
+    ]
+
+
+@pytest.mark.parametrize(
+    ("first", "revisions", "current"), [
+        (FIRST, REVISIONS, CURRENT),
+        *map(random_deliveries, range(5)),
+    ]
+)
+def test_the_change_feed_turns_the_old_panel_into_the_new(
+    aliases, reports, first, revisions, current
+):
+    panel = {row[:3]: row[3:] for row in brute_force.delta_panel(first)}
+    for change in change_feed(reports(first), reports(revisions), aliases).collect():
         assert (panel.pop(change[:3], None) is None) == (change.change_type == "insert")
         if change.change_type != "delete":
             panel[change[:3]] = change[4:10]
     changed = [key + counts for key, counts in panel.items()]
-    assert_same_rows(changed, brute_force.delta_panel(CURRENT))
+    assert_same_rows(changed, brute_force.delta_panel(current))
 
 
 def test_a_file_sent_again_unchanged_changes_nothing(aliases, reports):

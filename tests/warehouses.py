@@ -113,6 +113,7 @@ PATHS = ["03-02-2020.csv", "/03-02-2020.csv", "a/b/c/02-29-2020.csv", "a/02-30-2
 PATHS += ["a/x03-02-2020.csv", "a/03-02-2020.CSV", "a/03-02-2020.csv/", "a/03-02-0000.csv"]
 PATHS += ["a/3-2-2020.csv", "a/03-02-2020xcsv", "é+ %20*?[{:=/03-02-2020.csv", "a//03-02-2020.csv"]
 PATHS += ["../../03-02-2020.csv", "_hidden/.csv", "x.csv", "x.csv/03-03-2020.csv"]
+PATHS += ["州" * 90 + "/03-02-2020.csv", "_" * 500 + "03-02-2020.csv"]
 
 POINTS = [(90.0, 180.0), (-90.0, -180.0), (-0.5, -0.0), (-0.5, 0.0), (0.0, 0.0), (91.0, 1.0)]
 POINTS += [(float("nan"), 1.0), (None, 5.0), (5.0, None), (-1.0, -1.0), (1.0, float("inf"))]
@@ -147,14 +148,14 @@ def awkward_rows() -> dict[str, list[dict]]:
         ],
         "dashboard_feed": _awkward_feed(),
         "census_population": [
-            _area("Twin", "T2", 6400),
-            _area("Twin", "T10", 6400),
-            _area("Twin", "T0", None),
-            _area("Twin", "T3", 9**9, sumlev="010"),
-            _area("Huge", "H", 0),
-            _area("Huge too", "H2", None),
-            _area("Below zero", "B", 10**10),
-            *[_area(name, f"N{number}", 7) for number, name in enumerate(NAMES)],
+            area("Twin", "T2", 6400),
+            area("Twin", "T10", 6400),
+            area("Twin", "T0", None),
+            area("Twin", "T3", 9**9, sumlev="010"),
+            area("Huge", "H", 0),
+            area("Huge too", "H2", None),
+            area("Below zero", "B", 10**10),
+            *[area(name, f"N{number}", 7) for number, name in enumerate(NAMES)],
         ],
     }
 
@@ -186,6 +187,7 @@ def _awkward_lines() -> list[dict]:
 
     one_line_names = [name for name in NAMES if "\n" not in name]
     ragged = ["Short", "", ",", SIX_COLUMNS, "A,B,,1,,,,,,9", "#a, b "]
+    ragged += ["\t", '"B\rC",X,,5,0,0', "Ends in a return,X\r", "\r"]
     strange_header = '﻿"Deaths",,Confirmed,Deaths,"a,b",Country/Region'
     files = {
         "odd/03-01-2020.csv": [SIX_COLUMNS, *[line(n, n, "", "1") for n in one_line_names]],
@@ -216,6 +218,6 @@ def _awkward_feed() -> list[dict]:
     ]
 
 
-def _area(name: str, code: str, population: int | None, sumlev: str = "040") -> dict:
+def area(name: str, code: str, population: int | None, sumlev: str = "040") -> dict:
     codes = {"sumlev": sumlev, "region_code": "X", "division_code": code[:2], "state_code": code}
     return {**codes, "area_name": name, "popestimate2019": population}
