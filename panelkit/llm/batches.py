@@ -30,8 +30,9 @@ def map_texts(
 ) -> DataFrame:
     """Replace the columns ``inputs``, the first a text, by those of the DDL schema ``added``.
 
-    Each task calls ``start`` once, and hands the function that it returns one Arrow array per input,
-    a few megabytes of text at a time. Memory therefore grows only with the longest single text.
+    Each task calls ``start`` once, and hands the function that it returns one Arrow array per
+    input, a few megabytes of text at a time. Memory therefore grows only with the longest single
+    text.
     """
     carried = [field for field in rows.schema if field.name not in inputs]
     schema = StructType([*carried, *StructType.fromDDL(added)])
@@ -47,8 +48,10 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
-def map_groups(groups: GroupedData, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """``applyInArrow`` for any callable. Spark takes only functions whose type hints it can read."""
+def map_groups(
+    groups: GroupedData, compute: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``applyInArrow`` for any callable. Spark itself needs a function with type hints."""
 
     def run(rows: pa.Table) -> pa.Table:
         return compute(rows)

@@ -34,13 +34,14 @@ def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     Null, empty and blank texts share the fingerprint of all zeros. Null ids pass through, other
     columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
-    return fingerprint_columns(docs.select(doc_id(), whole_text()), {"text": "fingerprint"}, samples)
+    texts = docs.select(doc_id(), whole_text())
+    return fingerprint_columns(texts, {"text": "fingerprint"}, samples)
 
 
 def fingerprint_columns(
     rows: DataFrame, names: Mapping[str, str], samples: int = SAMPLES
 ) -> DataFrame:
-    """Replace each text column that is a key of ``names`` by its fingerprint, under the new name."""
+    """Replace each text column in ``names`` by its fingerprint, under the name it maps to."""
 
     def compute(*columns: pa.Array) -> list[pa.Array]:
         texts = pa.concat_arrays(columns).fill_null("").dictionary_encode()
@@ -96,5 +97,5 @@ def _bids(seeds: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
 def _uniforms(hashes: np.ndarray, count: int) -> list[np.ndarray]:
     """Up to three independent numbers strictly between 0 and 1 from each hash."""
     steps = 1 << _UNIFORM_BITS
-    parts = ((hashes.view(np.int64) >> (part * _UNIFORM_BITS)) & (steps - 1) for part in range(count))
-    return [(part + 0.5) * (1 / steps) for part in parts]
+    parts = (hashes.view(np.int64) >> (part * _UNIFORM_BITS) for part in range(count))
+    return [((part & (steps - 1)) + 0.5) * (1 / steps) for part in parts]

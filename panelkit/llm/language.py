@@ -57,10 +57,10 @@ def train_dictionaries(
     )
     filled = F.sum(F.length("excerpt")).over(Window.partitionBy("lang").orderBy(draw, "excerpt"))
     chosen = sample.withColumn("filled", filled).where(F.col("filled") <= dictionary_bytes)
-    excerpts: dict[str, list[bytes]] = {}
+    excerpts: dict[str, list[str]] = {}
     for row in sorted(chosen.collect(), key=lambda row: (-row.size, row.lang, row.filled)):
-        excerpts.setdefault(row.lang, []).append(row.excerpt)
-    return {lang: _letters(b" ".join(parts).decode(errors="ignore")) for lang, parts in excerpts.items()}
+        excerpts.setdefault(row.lang, []).append(row.excerpt.decode(errors="ignore"))
+    return {lang: _letters(" ".join(parts)) for lang, parts in excerpts.items()}
 
 
 def identify_languages(

@@ -61,7 +61,8 @@ class Network(NamedTuple):
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Network]:
         """The negative log-likelihood of the tags, and its gradient by every weight."""
         traces: tuple[list, list] = [], []
-        loss, by_score, by_transition = _crf(self.emissions(symbols, traces), self.transitions, tags)
+        scores = self.emissions(symbols, traces)
+        loss, by_score, by_transition = _crf(scores, self.transitions, tags)
         by_gates, by_output = np.zeros_like(self.gates), np.zeros_like(self.output)
         by_feature = np.zeros((len(self.embedding), *symbols.shape), by_score.dtype)
         cells = self.output.shape[2]
@@ -72,8 +73,9 @@ class Network(NamedTuple):
                 by_output[way] += by_score[step] @ (reveal * squashed).T
                 by_hidden = by_hidden + self.output[way].T @ by_score[step]
                 by_memory = by_memory + by_hidden * reveal * (1 - squashed**2)
-                parts = by_memory * news, by_memory * before, by_hidden * squashed, by_memory * admit
-                by_sum, sigmoids = np.concatenate(parts), gates[: 3 * cells]
+                by_sigmoid = by_memory * news, by_memory * before, by_hidden * squashed
+                by_sum = np.concatenate([*by_sigmoid, by_memory * admit])
+                sigmoids = gates[: 3 * cells]
                 by_sum[: 3 * cells] *= 2 * sigmoids * (1 - sigmoids)
                 by_sum[3 * cells :] *= 1 - news**2
                 by_gates[way] += by_sum @ state.T

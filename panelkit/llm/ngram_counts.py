@@ -76,7 +76,8 @@ def to_packets(counts: Counts, shards: int) -> pa.RecordBatch:
     for begin, end in pairwise([*firsts.tolist(), len(order)]):
         stream, parts = compressor.compressobj(len(planes) * (end - begin)), [bytes(widths)]
         for plane in planes:
-            parts += stream.compress(plane[begin:end]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts.append(stream.compress(plane[begin:end]))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         packets.append(b"".join([*parts, stream.flush()]))
     columns = numbers[order[firsts]].astype(np.int64), pa.array(packets, pa.binary())
     return pa.record_batch(list(columns), ["shard", "packet"])

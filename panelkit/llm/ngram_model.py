@@ -74,8 +74,8 @@ def train_ngram_model(
 
     Without a folder, the model lasts as long as the application. There is a shard for every
     ``shard_bytes`` of text, which bounds a task's memory and has no effect on the scores. A null or
-    empty text counts as its end token, and a repeated row as often as it comes. An order whose counts
-    are too few to estimate its discounts gets 0.5, 1 and 1.5.
+    empty text counts as its end token, and a repeated row as often as it comes. An order whose
+    counts are too few to estimate its discounts gets 0.5, 1 and 1.5.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -108,7 +108,7 @@ def train_ngram_model(
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, two log10 probabilities and ``perplexity`` of each row.
+    """``doc_id``, ``n_tokens``, ``n_known``, two log10 probabilities and ``perplexity`` per row.
 
     ``score`` is the model's, in which all unknown words together are one more word. ``base_score``
     is that of plain word frequencies with 0.1 added to each count, for comparison.
@@ -128,7 +128,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _by_shard(packets: DataFrame, shards: int, store: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Call ``store`` for every shard, even an empty one, so that a missing file is always an error."""
+    """Call ``store`` for every shard, even an empty one, so that a missing file is an error."""
     every = packets.sparkSession.range(shards).select("id", F.lit(None).cast("binary"))
     return map_groups(packets.union(every).groupBy("shard"), store, PACKETS)
 
@@ -141,7 +141,7 @@ def _run(job: DataFrame) -> None:
 def _opener(
     spark: SparkSession, folder: str, name: str, shards: int, width: int
 ) -> Callable[[], HashArray]:
-    """What maps an array in a task: in place, or from Spark's own copy of files in a remote store."""
+    """What maps an array in a task: in place or, if it is remote, from Spark's own copy."""
     prefix = _prefix(folder, name)
     if mounted := local_path(prefix):
         return lambda: HashArray(mounted, shards, width)
@@ -194,8 +194,8 @@ def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for batch in text_slices(batches):
         words = split_words(batch["text"])
         counts = np.append(np.bincount(words.codes, minlength=len(words.vocabulary)), len(batch))
-        hashes = np.append(words.vocabulary, _END_HASH)
-        yield to_packets(Counts(hashes[None, counts > 0], narrowed(counts[None, counts > 0])), shards)
+        hashes, used = np.append(words.vocabulary, _END_HASH), counts > 0
+        yield to_packets(Counts(hashes[None, used], narrowed(counts[None, used])), shards)
 
 
 def _store_words(folder: str, shards: int, packets: pa.Table) -> pa.Table:
@@ -211,7 +211,7 @@ def _store_words(folder: str, shards: int, packets: pa.Table) -> pa.Table:
 def _tokenize(
     vocabulary: HashArray, order: int, texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' ids end to end, start tokens included, each token's count, and each text's length."""
+    """The texts' ids end to end, with start tokens, each token's count and each text's length."""
     words = split_words(texts)
     counts, ids = vocabulary.find(gram_hashes([np.append(words.vocabulary, _END_HASH)]))
     codes = np.insert(words.codes, np.cumsum(words.counts), len(words.vocabulary))
@@ -241,7 +241,8 @@ def _store_grams(folder: str, shards: list[int], n: int, packets: pa.Table) -> p
     fields = np.zeros((_LOWER_FIELDS, 2, len(counts)), counts.dtype)
     fields[0, 0] = counts > 0
     fields[1:, 1] = counts, counts == 1, counts == 2, counts > 2
-    lower = Counts(np.hstack([found.grams[1:], found.grams[:-1]]), fields.reshape(_LOWER_FIELDS, -1))
+    suffixes, prefixes = found.grams[1:], found.grams[:-1]
+    lower = Counts(np.hstack([suffixes, prefixes]), fields.reshape(_LOWER_FIELDS, -1))
     return pa.table(to_packets(lower, shards[n - 2]))
 
 

@@ -70,8 +70,8 @@ def pack_documents(
     ``costs`` maps each permitted length to what a sequence of it costs. Only a document beyond the
     longest is cut, into full sequences and a rest. Each row of the result is one piece: ``doc_id``,
     its first token ``start``, ``n_tokens``, and the ``sequence_id``, ``capacity`` and ``position``
-    that it gets. Pieces are dealt by hash into shards of about ``pieces_per_shard``, which `best_fit`
-    packs on their own; that wastes about one sequence per shard.
+    that it gets. Pieces are dealt by hash into shards of about ``pieces_per_shard``, which
+    `best_fit` packs on their own; that wastes about one sequence per shard.
 
     Ties are settled by id, so the result does not depend on the partitioning. A repeated row is
     packed as often as it comes, and null ids like any other. A length that is null or not positive

@@ -103,16 +103,16 @@ def find_personal_data(docs: DataFrame, network: Network | None) -> DataFrame:
     """``doc_id``, ``spans`` and the ``redacted`` text for every row.
 
     A span has ``kind``, ``start`` and exclusive ``end`` in code points, and is ``learned`` if the
-    network found it rather than a pattern. Spans come by kind, then start. Those of the patterns all
-    stay, even where two kinds overlap; the network's are added where they overlap none of them and
-    pass the same checks of their digits.
+    network found it rather than a pattern. Spans come by kind, then start. Those of the patterns
+    all stay, even where two kinds overlap; the network's are added where they overlap none of them
+    and pass the same checks of their digits.
 
     A text of any length is read in overlapping windows. Each character keeps the scores of the
     window that has it in its core, and one best path over the whole text reconciles the windows, so
     a span across their border comes out whole. A tie between tags goes to "no personal data".
 
-    A null text is empty and has no spans. Null ids and repeated rows pass through, other columns are
-    ignored, and no rows give no rows. Nothing is shuffled.
+    A null text is empty and has no spans. Null ids and repeated rows pass through, other columns
+    are ignored, and no rows give no rows. Nothing is shuffled.
     """
     added = f"spans array<struct<{_SPAN}, learned: boolean>>, redacted string"
     texts = docs.select(doc_id(), _text())
@@ -141,7 +141,8 @@ def _snippets(text: str) -> Iterator[tuple[str, list[Span]]]:
         found += [Span(k, a + growth, b + growth) for k, a, b in spans if a >= end]
         snippet = text[first:start] + middle + text[end : end + room - (start - first)]
         last = first + len(snippet)
-        return snippet, [Span(k, a - first, b - first) for k, a, b in found if first < b and a < last]
+        inside = (span for span in found if first < span.end and span.start < last)
+        return snippet, [Span(k, a - first, b - first) for k, a, b in inside]
 
     for kind, start, end in rng.sample(spans, min(len(spans), 20)):
         for _ in range(_SNIPPETS_PER_FORM):

@@ -45,7 +45,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in every document: counts and a digest of the exact matches, and all spans."""
+    """Every document's personal data: counts and a digest of the exact matches, and all spans."""
     docs = read_table(spark, data_dir, "documents")
     found = find_personal_data(docs, train_tagger(labelled_snippets(docs)))
     exact = F.filter("spans", lambda span: ~span.learned)

@@ -29,7 +29,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have each action free its shuffle files when it ends, not at some later garbage collection."""
+    """Have each action free its shuffle files as it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

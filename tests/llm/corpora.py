@@ -45,4 +45,6 @@ def plain_words(text: str | None) -> list[str]:
 
 
 def runs_python(rows: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+    return bool(
+        re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())
+    )

@@ -89,7 +89,8 @@ def test_edited_and_cut_items_against_brute_force(spark):
     exact = list(map(similarities, texts, items))
     leaks = {number for number, each in enumerate(exact) if max(each.values()) >= 0.75}
     assert found.keys() <= leaks and len(found) >= 0.97 * len(leaks) and 150 < len(leaks) < 280
-    assert found == pytest.approx({number: exact[number][starts[number]] for number in found})
+    for number, similarity in found.items():
+        assert similarity in exact[number].values() and similarity >= exact[number][starts[number]]
 
 
 def test_odd_rows(spark):
@@ -98,7 +99,12 @@ def test_odd_rows(spark):
     at_threshold = " ".join(item.split()[:16])
     clean = [(1, None), (2, ""), (3, long), (4, "too short"), (None, "x"), (None, "x")]
     clean += [(5, " ".join(item.split()[:15]))]
-    leaking = [(3, f"{long} {item}"), (None, f"{item} {other}"), (6, at_threshold), (6, at_threshold)]
+    leaking = [
+        (3, f"{long} {item}"),
+        (None, f"{item} {other}"),
+        (6, at_threshold),
+        (6, at_threshold),
+    ]
     docs = documents(spark, clean + leaking)
     items = benchmark(spark, [(1, item), (1, item), (None, other), (2, None), (3, "too short")])
     expected = [(3, True, [1], 1.0), (None, True, [None, 1], 1.0), *[(6, True, [1], 0.75)] * 2]

@@ -19,7 +19,9 @@ def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark
     text = prose(rng, 300, "a b c d")
     pairs = [(text, edited(rng, text, edits)) for edits in (0, 10, 80, 200, 300)]
     pairs += [("a", "a " * 7), ("a " * 50 + "b", "a " + "b " * 50), ("a a b", "a a a b c")]
-    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], ["n", "left", "right"])
+    rows = spark.createDataFrame(
+        [(n, *pair) for n, pair in enumerate(pairs)], ["n", "left", "right"]
+    )
     prints = fingerprint_columns(rows, {"left": "a", "right": "b"}, samples=6000)
     rates = [row[1] for row in sorted(prints.select("n", likeness("a", "b")).collect())]
     assert rates == pytest.approx([generalised_jaccard(*pair) for pair in pairs], abs=0.025)
@@ -32,7 +34,9 @@ def test_a_fingerprint_depends_on_the_whole_text_and_on_nothing_else(spark):
     docs = documents(spark, rows)
     found = fingerprint_documents(docs).collect()
     prints = dict(found)
-    assert len(found) == len(rows) and prints == dict(fingerprint_documents(docs.coalesce(1)).collect())
+    assert len(found) == len(rows) and prints == dict(
+        fingerprint_documents(docs.coalesce(1)).collect()
+    )
     assert prints[1] == prints[2] == prints[None] != prints[6] != prints[7]
     assert prints[3] == prints[4] == prints[5] == "0" * 256
 

@@ -17,8 +17,12 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def training(spark):
     rng = random.Random(0)
-    rows = [(n, prose(rng, 400, parts), lang) for lang, parts in SYLLABLES.items() for n in range(9)]
-    return labelled(spark, [*rows, (None, None, "dd"), (1, "", "dd"), (2, "no label", None), rows[0]])
+    rows = [
+        (n, prose(rng, 400, parts), lang) for lang, parts in SYLLABLES.items() for n in range(9)
+    ]
+    return labelled(
+        spark, [*rows, (None, None, "dd"), (1, "", "dd"), (2, "no label", None), rows[0]]
+    )
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -47,7 +51,12 @@ def test_odd_rows(spark, training):
     docs = documents(spark, [*clear, (2, None), (3, ""), (4, "12 + 3 = ½"), (5, "qzx wjy")])
     found = identify_languages(docs, dictionaries)
     expected = [(1, "bb", False), (None, "cc", False), (None, "cc", False)]
-    expected += [(2, "und", True), (3, "und", True), (4, "und", True), (5, [*dictionaries][0], True)]
+    expected += [
+        (2, "und", True),
+        (3, "und", True),
+        (4, "und", True),
+        (5, [*dictionaries][0], True),
+    ]
     assert_same_rows(found["doc_id", "lang_pred", "rejected"], expected)
     kept = keep_identified(docs, dictionaries)
     assert kept.columns == docs.columns

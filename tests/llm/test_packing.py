@@ -31,7 +31,9 @@ def test_every_token_has_one_place_and_little_is_wasted(spark):
     rows += [(-1, 8192), (-2, 1_000_000), (None, 9), (-3, None), (-4, 0), *[(-5, 300)] * 2000]
     packed = pack_documents(lengths(spark, rows), pieces_per_shard=2500)
     pieces = packed.collect()
-    expected = [(n, at, min(8192, size - at)) for n, size in rows for at in range(0, size or 0, 8192)]
+    expected = [
+        (n, at, min(8192, size - at)) for n, size in rows for at in range(0, size or 0, 8192)
+    ]
     assert Counter(piece[:3] for piece in pieces) == Counter(expected)
 
     sequences = defaultdict(list)
@@ -50,7 +52,16 @@ def test_every_token_has_one_place_and_little_is_wasted(spark):
 def test_tokens_of_odd_texts(spark):
     rows = [(1, "Hello world"), (1, "Hello world"), (2, None), (None, ""), (3, " the" * 200_000)]
     rows += [(4, "<|endoftext|>"), (5, " " * 2_000_000), (6, "a" * 1_000_000)]
-    expected = [(1, 3), (1, 3), (2, 1), (None, 1), (3, 200_001), (4, 8), (5, 2_000_001), (6, 250_001)]
+    expected = [
+        (1, 3),
+        (1, 3),
+        (2, 1),
+        (None, 1),
+        (3, 200_001),
+        (4, 8),
+        (5, 2_000_001),
+        (6, 250_001),
+    ]
     assert_same_rows(count_tokens(documents(spark, rows)), expected)
 
 

@@ -21,14 +21,15 @@ def plain_spans(text):
     def digits(found):
         return [int(each) for each in re.findall("[0-9]", found)]
 
-    def luhn(found):
+    def is_card(found):
         doubled = (digit * (1 + at % 2) for at, digit in enumerate(reversed(digits(found))))
-        return sum(value - 9 * (value > 9) for value in doubled) % 10 == 0
+        checksum = sum(value - 9 * (value > 9) for value in doubled)
+        return 13 <= len(digits(found)) <= 19 and checksum % 10 == 0
 
     rules = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         ("ip", r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        ("card", "[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and luhn(found)),
+        ("card", "[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     ]
     return [

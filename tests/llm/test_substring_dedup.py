@@ -25,7 +25,9 @@ def by_brute_force(rows, length=50):
             if doc_id is not None and first[data[at : at + length]] < doc_id:
                 removed[at : at + length] = True
         spans = [(int(start), int(end)) for start, end in zip(*true_runs(removed))]
-        results.append((doc_id, len(data), spans, np.frombuffer(data, np.uint8)[~removed].tobytes()))
+        results.append(
+            (doc_id, len(data), spans, np.frombuffer(data, np.uint8)[~removed].tobytes())
+        )
     return sorted(results, key=repr)
 
 
@@ -35,7 +37,10 @@ def deduped(docs, **options):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"ab" * 9, b"a" * 20])), st.integers(1, 60))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"ab" * 9, b"a" * 20])),
+    st.integers(1, 60),
+)
 def test_suffixes_are_sorted_and_compared_to_the_depth(parts, depth):
     text = b"".join(parts)
     data = np.frombuffer(text, np.uint8)
@@ -62,7 +67,15 @@ def test_agrees_with_brute_force_on_odd_rows(spark, options):
     rng = random.Random(1)
     passage, long = prose(rng, 30), prose(rng, 9000, "é ß 中 a b cd 🙂 e")
     texts = [f"{prose(rng, rng.randint(0, 3))} {passage} {prose(rng, 2)}" for _ in range(60)]
-    texts += [long, edited(rng, long, 300), long[20000:], "a" * 5000, "a" * 50, "ab" * 3000, "ba" * 99]
+    texts += [
+        long,
+        edited(rng, long, 300),
+        long[20000:],
+        "a" * 5000,
+        "a" * 50,
+        "ab" * 3000,
+        "ba" * 99,
+    ]
     texts += [None, "", "short", "short", "\0" * 70, "\0" * 51, passage[:50], passage[:49]]
     rng.shuffle(texts)
     twice = prose(rng, 20)

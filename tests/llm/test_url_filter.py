@@ -12,7 +12,9 @@ from tests.llm.corpora import runs_python, with_clashes
 
 
 def pages(spark, rows):
-    return with_clashes(spark.createDataFrame(list(rows), "page_id bigint, url string, html string"))
+    return with_clashes(
+        spark.createDataFrame(list(rows), "page_id bigint, url string, html string")
+    )
 
 
 def linking(*hosts):
@@ -22,7 +24,7 @@ def linking(*hosts):
 def test_urls_are_split_and_the_longest_rule_wins(spark):
     cases = [
         ("http://A.Example.COM/en/X?q#f", "a.example.com", "/en/X", "example.com/en/", "block"),
-        ("//x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/en", "example.com", "/en", "com/", "allow"),
         ("http://example.com?u=http://a.net/es/", "example.com", "", None, "allow"),
@@ -38,7 +40,9 @@ def test_urls_are_split_and_the_longest_rule_wins(spark):
 
 
 def test_of_equally_long_rules_the_longer_host_wins(spark):
-    judged = filter_urls(pages(spark, [(1, "x://a.org/b/", "")]), {"org/b/": "allow", "a.org/": "block"})
+    judged = filter_urls(
+        pages(spark, [(1, "x://a.org/b/", "")]), {"org/b/": "allow", "a.org/": "block"}
+    )
     assert judged.first().rule == "a.org/"
 
 
