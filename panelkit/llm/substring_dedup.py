@@ -13,12 +13,14 @@ by the string's length. So equal strings are first brought together in a cheaper
    common prefixes tell, byte for byte, which of them a document with a smaller id has too.
 
 A home with very many visitors is split into shards. The strings that come first within their shard
-are then compared across shards by an aggregation. Hashes only route strings; they decide nothing.
+are still undecided, and go through the same steps again as their own anchors. Each such pass leaves
+about a thousandth of a string's copies. Hashes only route strings; they decide nothing.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,8 @@ from panelkit.storage.scratch import as_lookup
 _PIECE_STRINGS = 2048
 _BLOCKS_PER_BUCKET = 3
 _ARRAYS_PER_BLOCK = 4
+# A string that is its own anchor shares neither its anchor nor its passage with its neighbours.
+_LOAD_PER_UNDECIDED_BYTE = 12
 _CACHE_BYTES = 1 << 15
 # No UTF-8 text holds this byte, so runs of one byte end where a passage does.
 _SEPARATOR = b"\xff"
@@ -52,6 +56,24 @@ _PLACE = "doc_id bigint, text_hash bigint, start bigint"
 _ANCHORS = "block bigint, bucket bigint, keys binary, homes binary, uses binary"
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The settings of one pass."""
+
+    length: int
+    anchor_bytes: int
+    blocks: int
+    uses_per_shard: int
+
+    @property
+    def buckets(self) -> int:
+        return groups_for(self.blocks, _BLOCKS_PER_BUCKET)
+
+    @property
+    def arrays(self) -> int:
+        return self.blocks * _ARRAYS_PER_BLOCK
+
+
 def dedup_substrings(
     docs: DataFrame, length: int = 50, block_bytes: int = 4 << 20, uses_per_shard: int = 1024
 ) -> DataFrame:
@@ -59,8 +81,9 @@ def dedup_substrings(
 
     Returns, for every row, ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and
     exclusive ``end``, in bytes of UTF-8), the ``kept`` bytes, and those as ``text``, in which what
-    is left of a cut character becomes U+FFFD. Strings are judged on the input, may overlap and never
-    cross documents. ``block_bytes`` and ``uses_per_shard`` bound a task's memory, not the result.
+    is left of a cut character becomes U+FFFD. Strings are judged on the input, may overlap and
+    never cross documents. ``block_bytes`` and ``uses_per_shard`` bound a task's memory, not the
+    result.
 
     A null text is empty. Texts shorter than ``length`` stay whole, and long ones are spread over
     tasks. Rows of one id, equal or not, take nothing from each other, nor does a text from itself.
@@ -71,28 +94,19 @@ def dedup_substrings(
         raise ValueError("strings must be at least 8 bytes long")
     data = whole_text().cast("binary")
     texts = docs.select(doc_id(), F.xxhash64(data).alias("text_hash"), data.alias("data"))
-    blocks = groups_for(text_bytes(docs), block_bytes)
-    buckets = groups_for(blocks, _BLOCKS_PER_BUCKET)
-
-    pieces = _pieces(texts, length, blocks).groupBy("block")
-    anchors = map_groups(pieces, partial(_list_anchors, length, buckets), _ANCHORS)
-    shared = map_groups(anchors.groupBy("bucket"), _find_homes, _ANCHORS)
-    passages = pieces.cogroup(shared.groupBy("block")).applyInArrow(
-        partial(_cut_passages, length, buckets, blocks * _ARRAYS_PER_BLOCK, uses_per_shard),
-        f"{_PLACE}, data binary, array bigint, sharded boolean",
-    )
-    findings = map_groups(
-        passages.groupBy("array"),
-        partial(_find_repeats, length),
-        f"{_PLACE}, end bigint, undecided binary",
-    )
-
+    pieces, load, anchor_bytes = _pieces(texts, length), text_bytes(docs), 8 * max(1, length // 16)
     with workspace(docs.sparkSession) as store:
-        findings = store(findings)
-        repeats = findings.where(F.col("undecided").isNull()).drop("undecided")
-        repeats = repeats.unionByName(store(_repeats_across_shards(findings, length)))
+        repeats = []
+        while load or not repeats:
+            search = _Search(length, anchor_bytes, groups_for(load, block_bytes), uses_per_shard)
+            findings = store(_find(pieces, search))
+            repeats.append(findings.where(F.col("data").isNull()))
+            pieces = findings.where(F.col("data").isNotNull()).drop("end")
+            load = _LOAD_PER_UNDECIDED_BYTE * (pieces.agg(F.sum(F.length("data"))).first()[0] or 0)
+            # A text's copies of its own string never thin each other out, so the shards must grow.
+            anchor_bytes, uses_per_shard = length, 2 * uses_per_shard
         covered = F.collect_set(F.array("start", "end")).alias("covered")
-        repeats = as_lookup(repeats.groupBy(_DOCUMENT).agg(covered))
+        repeats = as_lookup(reduce(DataFrame.union, repeats).groupBy(_DOCUMENT).agg(covered))
 
     marked = texts.join(repeats, _DOCUMENT, "left")
     size = F.length("data").cast("bigint").alias("n_bytes")
@@ -105,30 +119,26 @@ def dedup_substrings(
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _pieces(texts: DataFrame, length: int, blocks: int) -> DataFrame:
-    """Overlapping pieces, dealt into blocks. Each string of a text lies whole in exactly one."""
+def _pieces(texts: DataFrame, length: int) -> DataFrame:
+    """Overlapping pieces, such that each string of a text lies whole in exactly one."""
     last = F.length("data").cast("bigint") - length
-    pieces = texts.where(F.col("doc_id").isNotNull() & (last >= 0))
-    pieces = pieces.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_PIECE_STRINGS))))
-    return pieces.select(
-        F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.lit(blocks)).alias("block"),
-        *_DOCUMENT,
-        "start",
-        F.substring("data", F.col("start") + 1, _PIECE_STRINGS + length - 1).alias("data"),
-    )
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(_PIECE_STRINGS)))
+    pieces = texts.where(F.col("doc_id").isNotNull() & (last >= 0)).withColumn("start", starts)
+    piece = F.substring("data", F.col("start") + 1, _PIECE_STRINGS + length - 1)
+    return pieces.withColumn("data", piece)
 
 
-def _repeats_across_shards(findings: DataFrame, length: int) -> DataFrame:
-    shifts = F.sequence(F.lit(0), F.length("undecided") - length)
-    strings = findings.withColumn("shift", F.explode(shifts)).select(
-        *_DOCUMENT,
-        (F.col("start") + F.col("shift")).alias("start"),
-        F.substring("undecided", F.col("shift") + 1, length).alias("string"),
+def _find(pieces: DataFrame, search: _Search) -> DataFrame:
+    """The ranges of the pieces that are repeats, and with their ``data`` those still undecided."""
+    block = F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.lit(search.blocks))
+    blocks = pieces.withColumn("block", block).groupBy("block")
+    anchors = map_groups(blocks, partial(_list_anchors, search), _ANCHORS)
+    shared = map_groups(anchors.groupBy("bucket"), _find_homes, _ANCHORS)
+    passages = blocks.cogroup(shared.groupBy("block")).applyInArrow(
+        partial(_cut_passages, search), f"{_PLACE}, data binary, array bigint, sharded boolean"
     )
-    owners = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id"))
-    contested = owners.where(F.col("first") < F.col("max(doc_id)")).select("string", "first")
-    later = strings.join(as_lookup(contested), "string").where(F.col("doc_id") > F.col("first"))
-    return later.select(*_DOCUMENT, "start", (F.col("start") + length).alias("end"))
+    findings = f"{_PLACE}, end bigint, data binary"
+    return map_groups(passages.groupBy("array"), partial(_find_repeats, search.length), findings)
 
 
 def _joined(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -138,14 +148,14 @@ def _joined(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(_SEPARATOR.join([*parts, b""]), np.uint8), offsets
 
 
-def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
+def _least_hashes(data: np.ndarray, search: _Search) -> np.ndarray:
     """For the string at each position, the least hash of its substrings of the anchors' length."""
-    anchor_bytes = 8 * max(1, length // 16)
-    words = eight_bytes(data, length) * GOLDEN
-    hashes = words = words ^ (words >> 29)
-    for offset in range(8, anchor_bytes, 8):
-        hashes = hashes[:-8] * GOLDEN + words[offset:]
-    covered, wanted = 1, length - anchor_bytes + 1
+    words, last = eight_bytes(data, search.length) * GOLDEN, search.anchor_bytes - 8
+    words ^= words >> 29
+    hashes = words[last:]
+    for offset in range(0, last, 8):
+        hashes = hashes * GOLDEN + words[offset : offset + len(hashes)]
+    covered, wanted = 1, search.length - search.anchor_bytes + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
         hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
@@ -153,19 +163,19 @@ def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _anchor_runs(
-    data: np.ndarray, offsets: np.ndarray, length: int, buckets: int
+    data: np.ndarray, offsets: np.ndarray, search: _Search
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The anchor, piece, first and exclusive last position of each run of strings with one anchor.
 
     An anchor's upper half is the bucket in which it is compared with those of other blocks.
     """
-    limits = offsets[1:] - length
+    limits = offsets[1:] - search.length
     forced = np.zeros(len(data), bool)
     forced[offsets[:-1]] = forced[limits] = forced[::_CACHE_BYTES] = True
     begins, hashes = [], []
     for at in range(0, len(data), _CACHE_BYTES):
         breaks = forced[at : at + _CACHE_BYTES]
-        least = _least_hashes(data[at : at + _CACHE_BYTES + length], length)[: len(breaks)]
+        least = _least_hashes(data[at : at + _CACHE_BYTES + search.length], search)[: len(breaks)]
         breaks[1:] |= least[1:] != least[:-1]
         found = np.flatnonzero(breaks)
         begins.append(found + at)
@@ -173,23 +183,23 @@ def _anchor_runs(
     begins, hashes = np.concatenate(begins), np.concatenate(hashes)
     piece = np.repeat(np.arange(len(limits)), np.diff(np.searchsorted(begins, offsets)))
     whole = np.flatnonzero(begins < limits[piece])
-    anchors = ((hashes >> 32) % buckets << 32) | (hashes & 0xFFFFFFFF)
+    anchors = ((hashes >> 32) % search.buckets << 32) | (hashes & 0xFFFFFFFF)
     return anchors[whole], piece[whole], begins[whole], begins[whole + 1]
 
 
-def _list_anchors(length: int, buckets: int, pieces: pa.Table) -> pa.Table:
+def _list_anchors(search: _Search, pieces: pa.Table) -> pa.Table:
     """A block's distinct anchors with their first piece and their uses, packed by bucket.
 
     The uses are negative if they are all in one document.
     """
     # A task that is run again must number the pieces alike.
     pieces = pieces.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
-    anchors, piece, begins, ends = _anchor_runs(*_joined(pieces), length, buckets)
+    anchors, piece, begins, ends = _anchor_runs(*_joined(pieces), search)
     order = np.argsort(anchors)
     firsts = run_starts(anchors[order])
     anchors, piece = anchors[order[firsts]], piece[order]
     lowest, highest = np.minimum.reduceat(piece, firsts), np.maximum.reduceat(piece, firsts)
-    uses = np.add.reduceat((ends - begins)[order] // length + 1, firsts)
+    uses = np.add.reduceat((ends - begins)[order] // search.length + 1, firsts)
     ids = pieces["doc_id"].to_numpy()
     uses[ids[lowest] == ids[highest]] *= -1
     block = np.full(len(anchors), pieces["block"][0].as_py())
@@ -231,38 +241,36 @@ def _unpack(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(b"".join(column.to_numpy()), kind), sizes
 
 
-def _cut_passages(
-    length: int, buckets: int, arrays: int, uses_per_shard: int, pieces: pa.Table, shared: pa.Table
-) -> pa.Table:
+def _cut_passages(search: _Search, pieces: pa.Table, shared: pa.Table) -> pa.Table:
     """A block's strings with shared anchors, joined up as far as they go to one suffix array."""
     keys, sizes = _unpack(shared["keys"], np.uint32)
     known = (np.repeat(shared["bucket"].to_numpy().astype(np.uint64), sizes) << 32) | keys
     data, offsets = _joined(pieces)
-    anchors, *runs = _anchor_runs(data, offsets, length, buckets)
+    anchors, *runs = _anchor_runs(data, offsets, search)
     entry = pc.index_in(anchors, pa.array(known)).fill_null(-1).to_numpy()
     entry, piece, begins, ends = (values[entry >= 0] for values in (entry, *runs))
 
     homes, uses = (_unpack(shared[name], np.int64)[0][entry] for name in ("homes", "uses"))
     # Powers of two, so that the anchors of one passage mostly agree.
-    shards = (2 ** np.ceil(np.log2(np.maximum(uses / uses_per_shard, 1)))).astype(np.uint64)
+    shards = (2 ** np.ceil(np.log2(np.maximum(uses / search.uses_per_shard, 1)))).astype(np.uint64)
     lots = hash_columns(pieces[name].to_numpy() for name in (*_DOCUMENT, "start"))
     routes = hash_columns([homes, shards, lots[piece] % shards])
 
     leads = np.ones(len(routes), bool)
     leads[1:] = (routes[1:] != routes[:-1]) | (begins[1:] != ends[:-1])
-    begins, ends = begins[leads], ends[np.roll(leads, -1)] + length - 1
+    begins, ends = begins[leads], ends[np.roll(leads, -1)] + search.length - 1
     return pa.table(
         _places(pieces, offsets, begins)
         | {
             "data": _excerpts(data, begins, ends),
-            "array": (routes[leads] % arrays).astype(np.int64),
+            "array": (routes[leads] % search.arrays).astype(np.int64),
             "sharded": shards[leads] > 1,
         }
     )
 
 
 def _find_repeats(length: int, passages: pa.Table) -> pa.Table:
-    """The byte ranges that repeat an earlier document, and those that other shards must judge."""
+    """The byte ranges that repeat an earlier document, and those that other shards may hold."""
     data, offsets = _joined(passages)
     sizes = np.diff(offsets)
     whole = np.arange(len(data)) < np.repeat(offsets[1:] - length, sizes)
@@ -280,7 +288,7 @@ def _find_repeats(length: int, passages: pa.Table) -> pa.Table:
         ends = ends + length - 1
         places = _places(passages, offsets, begins)
         texts = _excerpts(data, begins, ends) if undecided else pa.nulls(len(ends), pa.binary())
-        return pa.table(places | {"end": places["start"] + ends - begins, "undecided": texts})
+        return pa.table(places | {"end": places["start"] + ends - begins, "data": texts})
 
     sharded = np.repeat(passages["sharded"].to_numpy(), sizes)
     return pa.concat_tables([ranges(later, False), ranges(sharded & ~later, True)])
