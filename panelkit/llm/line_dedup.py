@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.corpus import doc_id, whole_row
-from panelkit.storage.scratch import as_lookup, materialize
+from panelkit.llm.workspace import workspace
+from panelkit.operators.lookups import hot_keys, look_up
+from panelkit.storage.scratch import materialize
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5
@@ -14,25 +16,6 @@ MIN_PAGES = 5
 _SPACE = " \t\n\x0b\x0c\r"
 
 
-def boilerplate_lines(
-    docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
-) -> DataFrame:
-    """``site``, ``line_hash`` and ``ratio`` of the lines on over ``max_ratio`` of a host's pages.
-
-    Only hashes are shuffled, by page or by line, and a host's total is summed from partial counts,
-    so a host may be of any size.
-    """
-    hashes = F.array_distinct(F.array_compact(F.transform(_lines(), _line_hash)))
-    pages = docs.select(_page(host), hashes.alias("hashes")).dropDuplicates(["page"])
-    pages = materialize(pages.select("page.site", "hashes"))
-    totals = pages.groupBy("site").agg(F.count("*").alias("total"))
-    counts = pages.select("site", F.explode("hashes").alias("line_hash"))
-    counts = counts.groupBy("site", "line_hash").count().where(F.col("count") >= min_pages)
-    ratio = (F.col("count") / F.col("total")).alias("ratio")
-    rated = counts.join(as_lookup(totals), "site").select("site", "line_hash", ratio)
-    return rated.where(F.col("ratio") > max_ratio)
-
-
 def dedup_lines(
     docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
@@ -63,15 +46,9 @@ def strip_boilerplate(
 def _strip(
     docs: DataFrame, carried: Column, host: str, max_ratio: float, min_pages: int
 ) -> DataFrame:
-    boilerplate = as_lookup(boilerplate_lines(docs, host, max_ratio, min_pages).drop("ratio"))
-    lines = docs.select(_page(host), "text").select("page", F.posexplode(_lines()))
-    dropped = (
-        lines.select("page", "page.site", "pos", _line_hash(F.col("col")).alias("line_hash"))
-        .join(boilerplate, ["site", "line_hash"], "left_semi")
-        .groupBy("page")
-        .agg(F.collect_set("pos").alias("dropped"))
-    )
-    pages = docs.select(_page(host), carried, "text").join(as_lookup(dropped), "page", "left")
+    dropped, hot = _boilerplate(docs, host, max_ratio, min_pages)
+    pages = docs.select(_page(host), carried, "text")
+    pages = look_up(pages, dropped, ["page"], "left", stored=True, hot=hot)
     pages = pages.withColumn("lines", _lines())
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
     rest = F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")
@@ -83,6 +60,31 @@ def _strip(
     )
 
 
+def _boilerplate(
+    docs: DataFrame, host: str, max_ratio: float, min_pages: int
+) -> tuple[DataFrame, list[int]]:
+    """The positions of the lines ``dropped`` from each ``page``, and the pages of very many copies.
+
+    Only hashes are shuffled, by page or by line, and totals are summed from partial counts, so a
+    host or a line may hold any share of the rows.
+    """
+    hashed = docs.select(_page(host), F.transform(_lines(), _line_hash).alias("hashes"))
+    line = ["site", "line_hash"]
+    with workspace(docs.sparkSession) as store:
+        copies = F.count("*").alias("copies")
+        pages = store(hashed.groupBy("page").agg(F.first("hashes").alias("hashes"), copies))
+        totals = pages.groupBy("page.site").agg(F.count("*").alias("total"))
+        held = pages.select("page.site", F.explode(F.array_distinct("hashes"))).toDF(*line).dropna()
+        counts = store(held.groupBy(line).count().where(F.col("count") >= min_pages))
+        rated = look_up(counts, totals, ["site"])
+        common = store(rated.where(F.col("count") / F.col("total") > max_ratio).select(line))
+
+        lines = pages.select("page", "page.site", F.posexplode("hashes").alias("at", "line_hash"))
+        dropped = look_up(lines.dropna(), common, line, "left_semi", stored=True).groupBy("page")
+        dropped = materialize(dropped.agg(F.collect_list("at").alias("dropped")))
+        return dropped, hot_keys(pages, ["page"], F.col("copies"))
+
+
 def _page(host: str) -> Column:
     """A host, wrapped so that null equals null, and 96 bits of a text's hashes."""
     site = F.struct(F.col(host).alias("host")).alias("site")

@@ -4,10 +4,12 @@
    with equal sets go on as one.
 2. Each retained value has an inverted list. Sketches that are alike share many values, so they
    share one of their rarest, and a document enters only the lists of those. That keeps it out of
-   the long lists of boilerplate. Lists that begin with the same document are joined into one *cell*.
+   the long lists of boilerplate. Lists that begin with the same document are joined into one
+   *cell*.
 3. Within a cell, the k smallest values of the union of two sketches estimate the similarity, and
-   pairs that come close enough are verified on their full sets. Documents that are already connected
-   are not compared, so a group of n near copies takes about n checks and gives n - 1 links.
+   pairs that come close enough are verified on their full sets. Documents that are already
+   connected are not compared, so a group of n near copies takes about n checks and gives n - 1
+   links.
 4. A cell too large for one task is cut into tiles, which all get its most typical document. Only
    documents that this leaves outside the cell's main component must still meet the other tiles.
 
@@ -39,6 +41,7 @@ from panelkit.llm.batches import (
 from panelkit.llm.corpus import groups_for, row_key, whole_row, whole_text
 from panelkit.llm.workspace import Store, workspace
 from panelkit.operators.components import connected_components
+from panelkit.operators.lookups import hot_keys, look_up
 from panelkit.storage.scratch import as_lookup, materialize
 
 _STANDARD_ERRORS = 5.7
@@ -70,13 +73,14 @@ class Likeness:
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
-    Words lie between ASCII white space, with A-Z in lower case. A text of fewer words than a shingle
-    is one shingle, and a long one is taken whole. The component is named by the smallest id that
-    links lead to, and that document is kept. A similarity of exactly the threshold is a link.
+    Words lie between ASCII white space, with A-Z in lower case. A text of fewer words than a
+    shingle is one shingle, and a long one is taken whole. The component is named by the smallest id
+    that links lead to, and that document is kept. A similarity of exactly the threshold is a link.
 
     A null, empty or blank text has no shingle and no link. Rows are judged one by one, whatever
-    their ids, and repeated rows alike. A row with a null id links like any other but is kept only if
-    its component, then null too, has no id at all. Other columns are ignored; no rows give no rows.
+    their ids, and repeated rows alike. A row with a null id links like any other but is kept only
+    if its component, then null too, has no id at all. Other columns are ignored; no rows give no
+    rows.
     """
     own, first = F.col("key.doc_id"), F.col("first.doc_id")
     return _components(docs, likeness).select(
@@ -85,7 +89,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row, unchanged, of each component: that of the smallest id, once even if it is repeated."""
+    """One row, unchanged, of each component: that of the smallest id, and only once."""
     surplus = _components(docs, likeness).where(F.col("key") != F.col("first")).select("key")
     rows = docs.select(row_key(), whole_row()).join(as_lookup(surplus), "key", "left_anti")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
@@ -112,10 +116,10 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
             more = store(_verify(_other_tiles(strays, members, likeness), sets, likeness))
             labels = labels if more.isEmpty() else connected_components(links.union(more))
 
-        grouped = _labelled(nodes.select("node", "digest", "key"), labels)
+        grouped = store(_labelled(nodes.select("node", "digest", "key"), labels))
         firsts = grouped.groupBy("component").agg(F.min("key").alias("first"))
-        grouped = grouped.join(as_lookup(firsts), "component").select("digest", "first")
-        found = sketched.drop("sketch").join(grouped, "digest", "left")
+        grouped = look_up(grouped, firsts, ["component"]).select("digest", "first")
+        found = look_up(sketched.drop("sketch"), grouped, ["digest"], "left")
         return materialize(found.select("key", "n_shingles", F.nvl("first", "key").alias("first")))
 
 
@@ -123,13 +127,14 @@ def _cell_members(nodes: DataFrame, likeness: Likeness, store: Store) -> DataFra
     """``cell``, ``node`` and ``weight``, with the cell's number of ``tiles`` and its ``centre``."""
     postings = nodes.select("node", F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("node").alias("head"))
-    shared = postings.join(store(lists.where(F.col("length") > 1)), "value").groupBy("node")
-    shared = shared.agg(
+    lists = store(lists.where(F.col("length") > 1))
+    longest = hot_keys(lists, ["value"], F.col("length"))
+    shared = look_up(postings, lists, ["value"], stored=True, hot=longest).groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("length", "head")))["head"].alias("heads"),
         F.sum("length").alias("typicality"),
     )
 
-    # A pair that passes the estimate has this many values in common, so all but one can be left out.
+    # A pair that passes the estimate shares this many values, so all but one can be left out.
     needed = F.ceil(likeness.min_estimate * F.least("n_shingles", F.lit(likeness.sketch_size)))
     rarest = F.slice("heads", 1, F.greatest(F.array_size("heads") - needed + 1, F.lit(0)))
     weight = (F.col("n_shingles") + 4 * likeness.sketch_size).alias("weight")
@@ -143,8 +148,8 @@ def _cell_members(nodes: DataFrame, likeness: Likeness, store: Store) -> DataFra
         _tiles_needed(likeness).alias("tiles"),
         F.max(F.struct("typicality", "node"))["node"].alias("centre"),
     )
-    cells = as_lookup(cells.where(F.col("size") > 1).drop("size"))
-    return store(members.drop("typicality").join(cells, "cell"))
+    cells = cells.where(F.col("size") > 1).drop("size")
+    return store(look_up(members.drop("typicality"), cells, ["cell"]))
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -163,11 +168,11 @@ def _own_tiles(members: DataFrame) -> DataFrame:
 
 def _other_tiles(strays: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
     """A grid of tiles for each cell, in which every stray meets every member once."""
-    heights = as_lookup(strays.groupBy("cell").agg(_tiles_needed(likeness).alias("height")))
-    seekers = strays.join(heights, "cell").select(
+    heights = materialize(strays.groupBy("cell").agg(_tiles_needed(likeness).alias("height")))
+    seekers = look_up(strays, heights, ["cell"], stored=True).select(
         "*", _lot("height").alias("y"), F.explode(_every("tiles")).alias("x")
     )
-    sought = members.join(heights, "cell").select(
+    sought = look_up(members, heights, ["cell"], stored=True).select(
         "*", _lot("tiles").alias("x"), F.explode(_every("height")).alias("y")
     )
     columns = "cell", (F.col("y") * F.col("tiles") + F.col("x")).alias("part"), "node", "weight"
@@ -177,17 +182,17 @@ def _other_tiles(strays: DataFrame, members: DataFrame, likeness: Likeness) -> D
 
 def _strays(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of tiled cells that are outside their cell's largest component."""
-    tiled = _labelled(members.where(F.col("tiles") > 1), labels)
+    tiled = materialize(_labelled(members.where(F.col("tiles") > 1), labels))
     sizes = tiled.groupBy("cell", "component").count().groupBy("cell")
     largest = sizes.agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-    return tiled.join(as_lookup(largest), ["cell", "component"], "left_anti").drop("component")
+    return look_up(tiled, largest, ["cell", "component"], "left_anti").drop("component")
 
 
 def _with_enough_shared(
     strays: DataFrame, members: DataFrame, sets: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """Leave out strays that cannot have a link, as too many of their shingles are theirs alone."""
-    held = members.join(strays.select("cell").distinct(), "cell").join(sets, "node")
+    held = look_up(members, strays.select("cell").distinct(), ["cell"]).join(sets, "node")
     holders = held.select("cell", "node", F.explode("shingles")).groupBy("cell", "col")
     holders = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     alone = holders.where(F.col("holders") == 1).groupBy("cell", "node").count()
@@ -258,7 +263,7 @@ def _link_tiles(likeness: Likeness, rows: pa.Table) -> pa.Table:
 
 
 def _spanning_links(sets: np.ndarray, seeking: np.ndarray, likeness: Likeness):
-    """Yield links of the seeking sets, leaving out those between sets that are already connected."""
+    """Yield the links of the seeking sets, except between sets that are already connected."""
     sizes = np.fromiter(map(len, sets), np.int64)
     sketches = np.zeros((len(sets), likeness.sketch_size), np.int64)
     for sketch, shingles in zip(sketches, sets):
@@ -275,8 +280,9 @@ def _spanning_links(sets: np.ndarray, seeking: np.ndarray, likeness: Likeness):
             others = others[estimates >= likeness.min_estimate]
         if len(others):
             found = _locate(sets[one], np.concatenate(sets[others]))[1]
-            common = np.add.reduceat(found, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-            linked = others[100 * common >= likeness.percent * (sizes[one] + sizes[others] - common)]
+            theirs = sizes[others]
+            common = np.add.reduceat(found, np.cumsum(theirs) - theirs, dtype=np.int64)
+            linked = others[100 * common >= likeness.percent * (sizes[one] + theirs - common)]
             reached, first = np.unique(component[linked], return_index=True)
             yield from ((one, other) for other in linked[first])
             component[np.isin(component, reached)] = component[one]

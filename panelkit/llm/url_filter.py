@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.workspace import workspace
-from panelkit.storage.scratch import as_lookup, materialize
+from panelkit.operators.lookups import hot_keys, look_up
+from panelkit.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -50,7 +51,8 @@ def filter_urls(
     ruled = located.select("*", _longest_rule(rules).alias("fit")).select(*located.columns, "fit.*")
 
     scores = propagate(host_links(pages), _seeds(ruled), damping, tolerance)
-    scored = ruled.join(as_lookup(scores), "host", "left").fillna(0.0, ["trust", "distrust"])
+    scored = look_up(ruled, scores, ["host"], "left", stored=True)
+    scored = scored.fillna(0.0, ["trust", "distrust"])
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW)).alias("verdict")
     return scored.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
@@ -72,7 +74,7 @@ def propagate(
     ``seeds`` has ``host`` and a boolean ``trusted``. Each starts with a mass of 1. At every step a
     host keeps ``1 - damping`` of what arrives and shares the rest among its neighbours, if it has
     any. Both walks advance in one join, until less than ``tolerance`` of the mass is on its way.
-    What a hub receives is summed before the shuffle, and what it sends is split as a skewed join.
+    What a hub receives is summed before the shuffle, and its own links are never shuffled.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("the walks end only with 0 <= damping < 1 and a positive tolerance")
@@ -82,11 +84,14 @@ def propagate(
 
     with workspace(links.sparkSession) as store:
         steps = store(steps)
-        steps = store(steps.join(as_lookup(steps.groupBy(node).count()), node))
+        degrees = store(steps.groupBy(node).count())
+        hubs = hot_keys(degrees, node, F.col("count"))
+        steps = store(look_up(steps, degrees, node, stored=True, hot=hubs))
         arrivals = [store(seeds.select(node).distinct().withColumn("mass", F.lit(1.0)))]
         negligible = tolerance * _mass(arrivals[0])
         while _mass(arrivals[-1]) > negligible:
-            sent = steps.join(arrivals[-1], node).groupBy("trusted", F.col("next").alias("host"))
+            sent = look_up(steps, arrivals[-1], node, stored=True, hot=hubs)
+            sent = sent.groupBy("trusted", F.col("next").alias("host"))
             share = F.col("mass") * damping / F.col("count")
             arrivals.append(store(sent.agg(F.sum(share).alias("mass"))))
 
