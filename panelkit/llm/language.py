@@ -95,14 +95,14 @@ def _verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         compressors = [_compressor(content) for content in contents]
 
-        def judge(text: str) -> tuple[str, float, bool]:
+        def decide(text: str) -> tuple[str, float, bool]:
             if not languages or not any(map(str.isalpha, text)):
                 return UNDETERMINED, 0.0, True
             winner, margin = _contest(_letters(text), compressors)
             return languages[winner], margin, margin < min_margin
 
         for texts in batches:
-            yield pd.DataFrame(map(judge, texts), columns=["lang_pred", "score", "rejected"])
+            yield pd.DataFrame(map(decide, texts), columns=["lang_pred", "score", "rejected"])
 
     return classify(F.make_valid_utf8(whole_text()))
 

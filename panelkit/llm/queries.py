@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.corpus import in_fold, read_table
 from panelkit.llm.decontaminate import find_contamination
+from panelkit.llm.fingerprints import fingerprint_documents
 from panelkit.llm.language import identify_languages, train_dictionaries
 from panelkit.llm.line_dedup import dedup_lines
 from panelkit.llm.near_dedup import find_near_duplicates
@@ -81,6 +82,11 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of every document, from which weighted similarities can be estimated."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of exact and near copies, and whether it is the one to keep."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"))

@@ -7,6 +7,7 @@ from zlib import crc32
 import pytest
 
 from panelkit.llm import queries
+from panelkit.llm.__main__ import main
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents
 
@@ -72,6 +73,13 @@ def test_removed_bytes_are_counted_and_the_rest_digested(run):
     )
 
 
+def test_a_query_can_be_run_from_the_command_line(spark, data_root, tmp_path):
+    folder, target = data_root / "sf0.001", str(tmp_path / "out")
+    main(["document_fingerprints", "--input", str(folder), "--target", target])
+    ids = (spark.read.parquet(path)[["doc_id"]] for path in (target, f"{folder}/documents.parquet"))
+    assert_same_rows(*ids)
+
+
 def test_all_quotations_in_the_sample_are_found(spark, data_root):
     folder = str(data_root / "sf0.01")
     items = spark.read.parquet(f"{folder}/benchmark.parquet").collect()
