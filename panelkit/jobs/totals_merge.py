@@ -49,20 +49,23 @@ class TotalsTable:
         self._entries = AppendTable(spark, f"{folder}/entries", _ENTRY_SCHEMA, by_month=True)
         self._aliases = aliases
 
-    def merge(self, **sources: DataFrame) -> bool:
+    def merge(self, run_no: int = 1, **sources: DataFrame) -> bool:
         """Count the deliveries in the named tables of report rows. False if none of them is new.
 
         A table may hold the whole history or just the latest arrivals, but each delivery must be
-        complete. Deliveries of one file and time under different names all count.
+        complete. Deliveries of one file and time under different names all count. A run with
+        anything new is recorded as ``run_no``, or under the next free number if that one is past.
         """
         self._settle()
-        run_no = (self._entries.latest().step or 0) + 1
+        run_no = max(run_no, (self._entries.latest().step or 0) + 1)
         entries = screened_sums(self._unseen(sources), self._aliases, keys=_SOURCED_DELIVERY)
         entries = materialize(entries.withColumn("run_no", F.lit(run_no)))
         dates = list(map(str, report_dates(entries)))
+        if not dates and entries.isEmpty():
+            return False
         self._entries.append(entries, step=run_no, facts={"dates": dates})
         self._settle()
-        return bool(dates) or not entries.isEmpty()
+        return True
 
     def quarantine(self) -> DataFrame:
         """The bad rows of all deliveries so far, each with its ``reason``."""

@@ -1,7 +1,6 @@
 """Keeping results current: republishing, merging revisions, change feeds, history and backfill."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelkit.jobs.backfill import Backfill
 from panelkit.jobs.republish import Republisher
@@ -53,10 +52,9 @@ def delivery_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = LedgeredTotals(spark, scratch_folder(spark, "ledger"), read_aliases(spark, data_dir))
     revisions = revised_reports(spark, data_dir)
     totals.merge(reports=raw_reports(spark, data_dir))
-    for day in REFRESH_DAYS:
-        in_time = F.col("received_at") < F.lit(day).cast("timestamp_ntz")
-        totals.merge(revisions=revisions.where(in_time))
-    totals.merge(revisions=revisions)
+    early = [revisions.where(f"received_at < TIMESTAMP_NTZ '{day}'") for day in REFRESH_DAYS]
+    for run_no, seen in enumerate([*early, revisions], 2):
+        totals.merge(run_no, revisions=seen)
     return totals.ledger.read()
 
 
