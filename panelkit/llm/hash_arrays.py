@@ -2,8 +2,8 @@
 
 A map is cut into shards, each an Arrow file that one task writes. In a shard the hashes are sorted
 into slots by their upper half, so only the lower half is stored, and rows are stored once however
-many hashes have them. That takes about seven bytes per entry. A hash that is absent is mistaken for
-another about once in a billion lookups.
+many hashes have them. That takes about six bytes per entry. A hash that is absent is mistaken for
+another about once in 250 million lookups.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyarrow import fs
 
 from panelkit.llm.batches import hash_columns, mix
 
-_ENTRIES_PER_SLOT = 4
+_ENTRIES_PER_SLOT = 16
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -117,7 +117,7 @@ def shard_file(prefix: str, number: int) -> str:
 
 
 def local_path(uri: str) -> str | None:
-    """The path behind a ``file:`` address, which on a cluster is a mount that all machines share."""
+    """The path behind a ``file:`` address; on a cluster, a mount that all machines share."""
     return "/" + uri.removeprefix("file:").lstrip("/") if uri.startswith("file:") else None
 
 
