@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.arrays import array_literal
-from panelkit.llm.corpus import groups_for, row_key, whole_row, whole_text
-from panelkit.operators.rows import number_rows
+from panelkit.llm.corpus import row_key, whole_row, whole_text
+from panelkit.operators.rows import number_rows, with_computed_once
 from panelkit.storage.scratch import as_lookup, materialize
 
 SHINGLE_WORDS = 5
@@ -83,7 +83,7 @@ class Matching:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """``doc_id``, ``contaminated``, ``item_ids`` and the best ``similarity`` for every row.
+    """``doc_id``, ``contaminated``, ``item_ids`` and the best ``similarity`` found, for every row.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in lower case,
     and a shingle weighs as much as it occurs. An item that is quoted word for word is always found,
@@ -91,8 +91,9 @@ def find_contamination(
     A similarity of exactly the minimum counts. Clean rows have no items and a similarity of 0.
 
     Null and empty texts are clean. Items of under five words, or none, have no shingle and match
-    nothing; a null item id is reported as null, and a repeated item once. Null ids and repeated rows
-    pass through, other columns are ignored, no rows give no rows, and no items leave all rows clean.
+    nothing; a null item id is reported as null, and a repeated item once. Null ids and repeated
+    rows pass through, other columns are ignored, no rows give no rows, and no items leave all rows
+    clean.
     """
     found = _matches(docs, benchmark, matching).groupBy("key")
     found = found.agg(
@@ -178,33 +179,42 @@ def document_windows(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """``key``, ``item_id`` and ``similarity`` of each passage that is close enough to an item."""
     items = benchmark.select("item_id", _words()).where(F.array_size("words") >= SHINGLE_WORDS)
-    items = materialize(items.distinct().withColumn("item", F.xxhash64("words")))
+    items = items.groupBy("words").agg(F.collect_set(F.struct("item_id")).alias("ids"))
+    items = materialize(items.withColumn("item", F.xxhash64("words")))
     targets = number_rows(_item_windows(items), ["size", "item", "offset"])
     per_part = max(1, matching.index_rows // sum(map(len, matching.variations())))
 
-    passages = []
-    for part in range(groups_for(targets.count(), per_part)):
-        indexed = targets.where(F.col("row_no").between(part * per_part + 1, (part + 1) * per_part))
-        sizes = sorted(row.size for row in indexed.select("size").distinct().collect())
-        indexed = indexed.select("target", "item", "offset", "length")
-        hits = within_radius(document_windows(docs, sizes), indexed, matching)
-        begin = F.col("start") - F.col("offset")
-        first = F.greatest(begin, F.lit(0))
-        passage = F.slice("words", first + 1, begin + F.col("length") - first).alias("words")
-        passages.append(materialize(hits.select("key", "item", passage).distinct()))
-
-    wanted = _with_shingles(items).select("item", "item_id", F.col("shingles").alias("wanted"))
-    pairs = _with_shingles(reduce(DataFrame.union, passages)).join(as_lookup(wanted), "item")
-    shared = F.array_size(F.array_intersect("shingles", "wanted"))
-    similarity = shared / (F.array_size("shingles") + F.array_size("wanted") - shared)
-    scored = pairs.select("key", "item_id", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= matching.min_similarity)
+    firsts = range(1, max(targets.count(), 1) + 1, per_part)
+    parts = (targets.where(targets.row_no.between(first, first + per_part - 1)) for first in firsts)
+    return reduce(DataFrame.union, (_search(docs, items, part, matching) for part in parts))
+
+
+def _search(docs: DataFrame, items: DataFrame, targets: DataFrame, matching: Matching) -> DataFrame:
+    """One scan of the documents for a bounded number of the items' windows."""
+    sizes = sorted(row.size for row in targets.select("size").distinct().collect())
+    hits = within_radius(document_windows(docs, sizes), targets.drop("row_no", "size"), matching)
+    begin = F.col("start") - F.col("offset")
+    first = F.greatest(begin, F.lit(0))
+    passage = F.slice("words", first + 1, begin + F.col("length") - first).alias("passage")
+    wanted = as_lookup(items.join(targets, "item", "left_semi"))
+    pairs = hits.select("key", "item", passage).join(wanted, "item")
+
+    # Each word that a passage lacks costs it a shingle, which rules out chance hits before the
+    # shuffle. The rest are verified once, however many of their windows have hit.
+    lacking = F.array_size(F.array_except("words", "passage"))
+    pairs = pairs.where(lacking <= (1 - matching.min_similarity) * F.array_size("words")).distinct()
+    pairs = _as_shingles(_as_shingles(pairs, "words"), "passage")
+    shared = F.array_size(F.array_intersect("words", "passage"))
+    similarity = shared / (F.array_size("words") + F.array_size("passage") - shared)
+    scored = with_computed_once(pairs, "similarity", similarity)
+    close = scored.where(F.col("similarity") >= matching.min_similarity)
+    return materialize(close.select("key", F.inline("ids"), "similarity"))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
     length = F.array_size("words")
     covered = (F.when(length >= size + stride - 1, size) for size, stride in _STRIDES.items())
-    sized = items.select("item", "words", length.alias("length"), F.greatest(*covered).alias("size"))
+    sized = items.withColumns({"length": length, "size": F.greatest(*covered)})
     windows = sized.withColumn("start", F.explode(F.sequence(F.lit(0), length - F.col("size"))))
     hashed = with_simhash(windows.select("item", "length", "size", "start", _window()))
     return hashed.withColumnsRenamed({"start": "offset", "fingerprint": "target"})
@@ -219,17 +229,16 @@ def _window() -> Column:
     return F.slice("words", F.col("start") + 1, "size").alias("window")
 
 
-def _with_shingles(rows: DataFrame) -> DataFrame:
-    """Replace ``words`` by ``shingles``, each numbered among its equals.
+def _as_shingles(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a column's words by their shingles, each numbered among its equals.
 
     The intersection of two such sets then sums the smaller counts, and their union the larger.
     """
-    runs = F.greatest(F.array_size("words") - (SHINGLE_WORDS - 1), F.lit(0))
+    runs = F.greatest(F.array_size(column) - (SHINGLE_WORDS - 1), F.lit(0))
     shingles = F.transform(
-        F.slice("words", 1, runs), lambda _, at: F.xxhash64(F.slice("words", at + 1, SHINGLE_WORDS))
+        F.slice(column, 1, runs), lambda _, at: F.xxhash64(F.slice(column, at + 1, SHINGLE_WORDS))
     )
     numbered = F.transform(
-        "shingles", lambda each, at: F.xxhash64(each, at - F.array_position("shingles", each))
+        column, lambda each, at: F.xxhash64(each, at - F.array_position(column, each))
     )
-    rows = rows.withColumn("shingles", F.sort_array(shingles))
-    return rows.withColumn("shingles", numbered).drop("words")
+    return rows.withColumn(column, F.sort_array(shingles)).withColumn(column, numbered)
