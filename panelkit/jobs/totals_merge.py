@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, MEASURES, PANEL_KEY
-from panelkit.operators.axis import report_dates
 from panelkit.operators.lookups import look_up
 from panelkit.operators.panel import screened_sums
-from panelkit.operators.revisions import DELIVERY, with_current
+from panelkit.operators.revisions import DELIVERY
 from panelkit.operators.rows import repeat_rows
 from panelkit.sinks.quarantine import QUARANTINE_SCHEMA
 from panelkit.sources.aliases import Aliases
 from panelkit.storage.scratch import materialize
-from panelkit.storage.tables import AppendTable, KeyedTable
+from panelkit.storage.tables import AppendTable, KeyedTable, parse_dates
 
 TOTALS_SCHEMA = """
     state string, country string, record_date date, confirmed bigint, deaths bigint,
@@ -59,13 +58,10 @@ class TotalsTable:
         self._settle()
         run_no = max(run_no, (self._entries.latest().step or 0) + 1)
         entries = screened_sums(self._unseen(sources), self._aliases, keys=_SOURCED_DELIVERY)
-        entries = materialize(entries.withColumn("run_no", F.lit(run_no)))
-        dates = list(map(str, report_dates(entries)))
-        if not dates and entries.isEmpty():
-            return False
-        self._entries.append(entries, step=run_no, facts={"dates": dates})
+        entries = entries.withColumn("run_no", F.lit(run_no))
+        any_new = self._entries.append(entries, step=run_no, if_any=True)
         self._settle()
-        return True
+        return any_new
 
     def quarantine(self) -> DataFrame:
         """The bad rows of all deliveries so far, each with its ``reason``."""
@@ -84,15 +80,21 @@ class TotalsTable:
         """Do whatever is left of the last run whose entries are committed."""
         last = self._entries.latest()
         if last.step:
-            self._finish(last.step, list(map(date.fromisoformat, last.facts["dates"])))
+            self._finish(last.step, parse_dates(last.last_dates))
 
-    def _finish(self, run_no: int, dates: list[date]) -> None:
-        if not dates or self.table.latest().includes(run_no):
+    def _finish(self, run_no: int, dates: list[date | None]) -> None:
+        """Write the totals to which any delivery of the run's files adds, or has added."""
+        if self.table.latest().includes(run_no):
             return
-        sound = with_current(self._entries.read(dates)).where(F.isnull("reject.reason"))
-        sums = (F.sum(F.when(sound.current, sound[n])).alias(n) for n in (*MEASURES, "report_rows"))
-        totals = sound.groupBy(*PANEL_KEY).agg(*sums)
-        self.table.upsert(totals, delete_when=F.isnull("report_rows"), step=run_no)
+        entries = self._entries.read(dates)
+        files = entries.groupBy("file_path").agg(
+            F.max("received_at").alias("newest"), (F.max("run_no") == run_no).alias("revised")
+        )
+        sound = look_up(entries.where(F.isnull("reject.reason")), files, ["file_path"])
+        current = F.col("received_at") == F.col("newest")
+        sums = (F.sum(F.when(current, sound[n])).alias(n) for n in (*MEASURES, "report_rows"))
+        totals = sound.groupBy(*PANEL_KEY).agg(*sums, F.max("revised").alias("revised"))
+        self.table.upsert(totals.where("revised"), delete_when=F.isnull("report_rows"), step=run_no)
 
 
 class LedgeredTotals(TotalsTable):
@@ -107,13 +109,13 @@ class LedgeredTotals(TotalsTable):
         super().__init__(spark, folder, aliases)
         self.ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
 
-    def _finish(self, run_no: int, dates: list[date]) -> None:
+    def _finish(self, run_no: int, dates: list[date | None]) -> None:
         super()._finish(run_no, dates)
         if self.ledger.latest().includes(run_no):
             return
         received, rows = F.col("received_at"), F.col("report_rows")
         rejected = F.when(F.isnotnull("reject.reason"), rows)
-        deliveries = self._entries.read([*dates, None]).groupBy("run_no", *_SOURCED_DELIVERY, DATE)
+        deliveries = self._entries.read(dates).groupBy("run_no", *_SOURCED_DELIVERY, DATE)
         deliveries = materialize(
             deliveries.agg(F.sum(rows).alias("report_rows"), F.sum(rejected).alias("rejected_rows"))
         )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.storage.scratch import fits_broadcast, materialize
+from panelkit.storage.scratch import broadcast_limit, bytes_in_memory, materialize_measured
 
 
 def look_up(
@@ -26,8 +26,12 @@ def look_up(
     other keys are shuffled. This needs no adaptive execution. Known ``hot`` keys save a pass over
     the rows.
     """
-    on, lookup = list(on), lookup if stored else materialize(lookup)
-    if fits_broadcast(lookup):
+    on = list(on)
+    if stored:
+        size = lookup.agg(bytes_in_memory(lookup)).first()[0]
+    else:
+        lookup, size = materialize_measured(lookup)
+    if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), on, how)
     hot = hot_keys(rows, on) if hot is None else hot
     if not hot:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.storage.filesystem import Location
@@ -65,26 +65,29 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     if they fit the session's broadcast threshold. Beyond that both sides are shuffled afresh, which
     is the shape in which adaptive execution splits a hot key over many tasks.
     """
-    return with_join_hint(materialize(rows))
+    rows, size = materialize_measured(rows)
+    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows.hint("merge")
 
 
-def with_join_hint(rows: DataFrame) -> DataFrame:
-    """`as_lookup` for rows that are stored already."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the rows' `bytes_in_memory` from the same pass."""
+    seen = Observation()
+    return materialize(rows.observe(seen, bytes_in_memory(rows).alias("size"))), seen.get["size"]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows against the session's broadcast threshold."""
+def bytes_in_memory(rows: DataFrame) -> Column:
+    """An aggregate: about how much room all columns of the rows would take in a broadcast."""
     texts = [F.col(name).cast("string") for name, kind in rows.dtypes if _varies_in_size(kind)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(rows.sparkSession)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 def _varies_in_size(kind: str) -> bool:
     return kind.startswith(("string", "binary", "array", "map", "struct"))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -16,17 +16,18 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit.columns import DATE
 from panelkit.functions.dates import on_dates
 from panelkit.storage.filesystem import Location
-from panelkit.storage.scratch import fits_broadcast
+from panelkit.storage.scratch import broadcast_limit, bytes_in_memory
 
 _DATE_NAMES = (DATE, "recordDate")
-_NO_MONTH = "none"
+# What stands for a missing date in notes and in the names of month folders.
+_NO_DATE = "none"
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,8 @@ class Commit:
     """One state of a table: its segments, oldest first, and the last step that it includes.
 
     ``facts`` are small things that a writer knows about the rows and would rather not scan for.
+    ``notes`` give each segment's ``dates`` and ``key_bytes``, as measured while it was written, and
+    ``last_dates`` are those of the last write.
     """
 
     schema: str
@@ -43,6 +46,8 @@ class Commit:
     segments: list[str] = field(default_factory=list)
     facts: dict[str, Any] = field(default_factory=dict)
     by_month: bool = False
+    notes: dict[str, dict[str, Any]] = field(default_factory=dict)
+    last_dates: list[str] = field(default_factory=list)
 
     def includes(self, step: int | None) -> bool:
         """Whether a write with that step has been applied."""
@@ -89,11 +94,13 @@ class CommittedTable:
         commit = _latest_commit(self._root) or self._empty
         if Commit(commit.schema, commit.key, by_month=commit.by_month) != self._empty:
             raise ValueError(f"{self._root} holds a different table, of {commit.schema}")
+        if commit.segments != list(commit.notes):
+            raise ValueError(f"{self._root} was written by version 0.1 and must be built again")
         return commit
 
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
         """The rows as of now, or those of some ``dates``; later writes do not change them."""
-        return self._combine(self.latest().segments, whole=True, dates=dates)
+        return self._combine(self.latest(), 0, dates)
 
     def compact(self) -> None:
         """Rewrite the table as one segment."""
@@ -105,48 +112,56 @@ class CommittedTable:
         segments = self._root / "segments"
         return [f"{segments}/{name}" for name in segments.names() if name not in live]
 
-    def _add(
-        self, base: Commit, rows: DataFrame, step: int | None, facts: Mapping | None, label: str
-    ) -> None:
-        commit = self._commit(base.after(step, facts), [*base.segments, self._write(rows, label)])
+    def _add(self, base: Commit, segment: str, note: dict[str, Any]) -> None:
+        base = replace(base, last_dates=note["dates"])
+        commit = self._commit(base, base.segments, segment, note)
         if self._max_segments and len(commit.segments) > self._max_segments:
             # The oldest segment is rewritten only once the others outweigh it.
             oldest, *newer = [self._segment(name).size() for name in commit.segments]
             self._fold(commit, keep=1 if oldest > sum(newer) else 0)
 
     def _fold(self, base: Commit, keep: int) -> None:
-        folded = self._write(self._combine(base.segments[keep:], whole=keep == 0), "compacted")
-        self._commit(base, [*base.segments[:keep], folded])
-
-    def _combine(
-        self, segments: Sequence[str], whole: bool, dates: Collection | None = None
-    ) -> DataFrame:
-        """What the segments amount to; ``whole`` says that the table has no older ones."""
-        return self._scan(segments, dates)
-
-    def _scan(self, segments: Sequence[str], dates: Collection | None = None) -> DataFrame:
-        folders = [self._segment(name) for name in segments]
-        if dates is not None and self._empty.by_month:
-            months = {f"month={str(day)[:7] if day else _NO_MONTH}" for day in dates}
-            folders = [each / name for each in folders for name in each.names() if name in months]
-        reader = self._spark.read.schema(self._schema)
-        rows = reader.parquet(*map(str, folders), recursiveFileLookup=True)
+        folded = self._write(self._combine(base, keep), "compacted")
+        self._commit(base, base.segments[:keep], *folded)
+
+    def _combine(self, commit: Commit, first: int, dates: Collection | None = None) -> DataFrame:
+        """What the commit's segments amount to, from the one numbered ``first`` on."""
+        return self._scan(commit, commit.segments[first:], dates)
+
+    def _scan(self, commit: Commit, segments: Sequence[str], dates: Collection | None) -> DataFrame:
+        """The rows of the segments. Only folders that hold any of the dates are opened."""
+        folders = []
+        for name in segments:
+            held = set(commit.notes[name]["dates"])
+            if dates is not None:
+                held &= {str(day or _NO_DATE) for day in dates}
+            below = {f"/month={day[:7]}" if commit.by_month else "" for day in held}
+            folders += [f"{self._segment(name)}{folder}" for folder in sorted(below)]
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
         return rows if dates is None else rows.where(on_dates(dates, self._date))
 
-    def _write(self, rows: DataFrame, label: str) -> str:
-        name, rows, folders = f"{label}-{uuid.uuid4().hex}", rows.to(self._schema), []
-        if self._empty.by_month:
-            month = F.left(F.col(self._date).cast("string"), F.lit(7))
-            rows, folders = rows.withColumn("month", F.nvl(month, F.lit(_NO_MONTH))), ["month"]
+    def _write(self, rows: DataFrame, label: str) -> tuple[str, dict[str, Any]]:
+        """Write a segment, and return its name and its note."""
+        name, rows, seen = f"{label}-{uuid.uuid4().hex}", rows.to(self._schema), Observation()
+        day = F.col(self._date) if self._date else F.lit(None).cast("date")
+        dates = F.collect_set(day).cast("array<string>")
+        dates = F.array_append(dates, F.when(F.count("*") > F.count(day), _NO_DATE))
+        key_bytes = bytes_in_memory(rows.select(self._empty.key)).alias("key_bytes")
+        rows = rows.observe(seen, F.array_join(dates, " ").alias("dates"), key_bytes)
+
+        folders = ["month"] if self._empty.by_month else []
+        if folders:
+            rows = rows.withColumn("month", F.nvl(day.cast("string").substr(1, 7), F.lit(_NO_DATE)))
         if self._date:
             # Date order lets a read of a few dates skip most of each file.
             rows = rows.sortWithinPartitions(*folders, self._date)
         writer = rows.write.options(**self._options)
         writer.parquet(str(self._segment(name)), partitionBy=folders or None)
-        return name
+        return name, seen.get | {"dates": sorted(seen.get["dates"].split())}
 
-    def _commit(self, base: Commit, segments: list[str]) -> Commit:
-        commit = replace(base, version=base.version + 1, segments=segments)
+    def _commit(self, base: Commit, kept: list[str], segment: str, note: dict[str, Any]) -> Commit:
+        notes = {name: base.notes[name] for name in kept} | {segment: note}
+        commit = replace(base, version=base.version + 1, segments=list(notes), notes=notes)
         _commit_file(self._root, commit.version).create_text(json.dumps(asdict(commit)))
         return commit
 
@@ -158,18 +173,19 @@ class AppendTable(CommittedTable):
     """A table that only gains rows."""
 
     def append(
-        self,
-        rows: DataFrame,
-        *,
-        step: int | None = None,
-        facts: Mapping[str, Any] | None = None,
-        label: str = "rows",
+        self, rows: DataFrame, *, step: int | None = None, label: str = "rows", if_any: bool = False
     ) -> bool:
-        """Add the rows as a segment named after ``label``. False if the step is already in."""
+        """Add the rows as a segment named after ``label``. False if the step is already in.
+
+        With ``if_any``, a step without rows is not taken either.
+        """
         base = self.latest()
         if base.includes(step):
             return False
-        self._add(base, rows, step, facts, label)
+        segment, note = self._write(rows, label)
+        if if_any and not note["dates"]:
+            return False
+        self._add(base.after(step), segment, note)
         return True
 
 
@@ -200,7 +216,7 @@ class KeyedTable(CommittedTable):
         if base.includes(step):
             return False
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        self._add(base, _marked(rows, base, deleted), step, facts, "changes")
+        self._add(base.after(step, facts), *self._write(_marked(rows, base, deleted), "changes"))
         return True
 
     def overwrite(self, rows: DataFrame, *, step: int | None = None) -> bool:
@@ -208,7 +224,7 @@ class KeyedTable(CommittedTable):
         base = self.latest()
         if base.includes(step):
             return False
-        self._commit(base.after(step), [self._write(_marked(rows, base, F.lit(False)), "all")])
+        self._commit(base.after(step), [], *self._write(_marked(rows, base, F.lit(False)), "all"))
         return True
 
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
@@ -218,37 +234,32 @@ class KeyedTable(CommittedTable):
 
     def written_rows(self) -> DataFrame:
         """All rows in the live segments, replaced ones included. Unlike `read`, a plain scan."""
-        rows = self._scan(self.latest().segments)
+        commit = self.latest()
+        rows = self._scan(commit, commit.segments, None)
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
 
-    def _combine(
-        self, segments: Sequence[str], whole: bool, dates: Collection | None = None
-    ) -> DataFrame:
-        rows, newer = self._scan(segments[:1], dates), segments[1:]
-        if newer:
-            changes = self._scan(newer, dates)
-            rows = self._without(rows, changes)
-            if len(newer) > 1:
-                newest = F.max("_version").over(Window.partitionBy(*self._empty.key))
-                changes = changes.withColumn("_newest", newest == F.col("_version"))
-                changes = changes.where("_newest").drop("_newest")
-            rows = rows.unionByName(changes)
+    def _combine(self, commit: Commit, first: int, dates: Collection | None = None) -> DataFrame:
+        key, newer = commit.key, commit.segments[first + 1 :]
+        rows = self._scan(commit, commit.segments[first : first + 1], dates)
+        notes = [commit.notes[name] for name in newer]
+        if changed_dates := parse_dates({day for note in notes for day in note["dates"]}):
+            changes = self._scan(commit, newer, dates)
+            if sum(note["key_bytes"] for note in notes) <= broadcast_limit(self._spark):
+                changed = changes.select([F.col(name).alias(f"_changed_{name}") for name in key])
+                same = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
+                untouched = rows.join(F.broadcast(changed), same, "left_anti")
+                rows = untouched.union(_newest(changes, key) if len(newer) > 1 else changes)
+            else:
+                near = on_dates(changed_dates, self._date) if self._date in key else F.lit(True)
+                untouched = rows.where(~near.eqNullSafe(True))
+                rows = untouched.union(_newest(rows.where(near).union(changes), key))
         # A deletion must be kept for as long as an older segment may still hold its key.
-        return rows.where(~F.col("_deleted")) if whole else rows
-
-    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """The rows whose keys are not among the changes."""
-        key = self._empty.key
-        changed = changes.select([F.col(name).alias(f"_changed_{name}") for name in key])
-        same = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
-        if fits_broadcast(changed):
-            return rows.join(F.broadcast(changed), same, "left_anti")
-        near = F.lit(True)
-        if self._date in key:
-            dates = [day for (day,) in changes.select(self._date).distinct().collect()]
-            near = on_dates(dates, self._date)
-        untouched = rows.where(~near.eqNullSafe(True))
-        return untouched.union(rows.where(near).join(changed.hint("merge"), same, "left_anti"))
+        return rows if first else rows.where(~F.col("_deleted"))
+
+
+def parse_dates(noted: Collection[str]) -> list[date | None]:
+    """The dates that a commit lists as text."""
+    return [None if day == _NO_DATE else date.fromisoformat(day) for day in noted]
 
 
 def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
@@ -260,6 +271,11 @@ def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
     return kind(spark, path, commit.schema, commit.key, by_month=commit.by_month)
 
 
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest = F.max("_version").over(Window.partitionBy(*key)) == F.col("_version")
+    return rows.withColumn("_newest", newest).where("_newest").drop("_newest")
+
+
 def _marked(rows: DataFrame, base: Commit, deleted: Column) -> DataFrame:
     return rows.withColumns({"_version": F.lit(base.version + 1), "_deleted": deleted})
 

@@ -35,11 +35,12 @@ class DailyTotals(ReportStreamJob):
         arrived, rejects = totals_and_rejects(batch, self.aliases, [newest])
         self.quarantine.append(rejects, step=batch_id)
 
-        stored = self.table.read(report_dates(arrived)).alias("stored")
-        both = arrived.alias("new").join(stored.hint("merge"), list(PANEL_KEY), "left")
-        sums = [f"new.{n} + nvl(stored.{n}, 0) AS {n}" for n in (*MEASURES, "report_rows")]
-        last = "greatest(new.last_received_at, stored.last_received_at) AS last_received_at"
-        self.table.upsert(both.selectExpr(*PANEL_KEY, *sums, last), step=batch_id)
+        stored = self.table.read(report_dates(arrived)).withColumn("arrived", F.lit(False))
+        both = arrived.withColumn("arrived", F.lit(True)).unionByName(stored)
+        sums = [F.sum(name).alias(name) for name in (*MEASURES, "report_rows")]
+        maxima = [F.max(name).alias(name) for name in ("last_received_at", "arrived")]
+        totals = both.groupBy(*PANEL_KEY).agg(*sums, *maxima)
+        self.table.upsert(totals.where("arrived"), step=batch_id)
 
 
 class SlidingWeeks(StreamJob):

@@ -60,8 +60,8 @@ def test_the_bulk_of_a_table_is_not_shuffled_after_a_small_upsert(dated_table):
 def test_only_the_dates_of_a_large_upsert_are_shuffled(dated_table, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = dated_table.read()._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"Exchange.*\n.*\n.*Filter .* = 2020-02-02", plan)
-    assert plan.count("Exchange") == 2
+    _, shuffled = plan.split("Exchange")
+    assert re.search("Filter .* = 2020-02-02", shuffled.split("FileScan")[0])
     assert_same_rows(dated_table.read().groupBy("value").count(), [(1, 99), (2, 1)])
 
 

@@ -65,7 +65,7 @@ def test_a_merge_counts_each_delivery_once_and_keeps_to_its_dates(
     kept = [("Avon", day(1), 1), ("Avon", day(3), 20), ("Bree", day(4), 7)]
     assert_same_rows(confirmed(totals), [*kept, ("Avon", day(2), 15)])
     written = pq.read_table(tmp_path / "totals/segments" / totals.table.latest().segments[-1])
-    assert day(1) not in written["record_date"].to_pylist()
+    assert sorted(written["record_date"].to_pylist()) == [day(2), day(2), day(3), day(4)]
 
     assert totals.merge(revisions=reports([report("Avon", "Aland", 2, 11, feed="b", hour=7)]))
     assert_same_rows(confirmed(totals), [*kept, ("Avon", day(2), 16)])
