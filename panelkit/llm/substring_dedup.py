@@ -227,11 +227,14 @@ def _find_homes(lists: pa.Table) -> pa.Table:
 
 def _pack(block: np.ndarray, bucket: np.ndarray, firsts: np.ndarray, *arrays) -> pa.Table:
     """One row for each run of entries: a Spark row per anchor would outweigh the text."""
-    packed = [
-        pa.array([part.tobytes() for part in np.split(values, firsts)[1:]], pa.binary())
-        for values in arrays
-    ]
-    columns = [block[firsts].astype(np.int64), bucket[firsts].astype(np.int64), *packed]
+    bounds = np.append(firsts, len(block))
+
+    def packed(values: np.ndarray) -> pa.Array:
+        buffers = map(pa.py_buffer, ((bounds * values.itemsize).astype(np.int32), values))
+        return pa.Array.from_buffers(pa.binary(), len(firsts), [None, *buffers])
+
+    places = block[firsts].astype(np.int64), bucket[firsts].astype(np.int64)
+    columns = [*places, *map(packed, arrays)]
     return pa.table(columns, ["block", "bucket", "keys", "homes", "uses"])
 
 
