@@ -1,28 +1,35 @@
 """Read-only maps from 64-bit hashes to rows of counts, as sorted arrays that workers memory-map.
 
-A map is cut into shards, each an Arrow file that one task writes. In a shard the hashes are sorted
-into slots by their upper half, so only the lower half is stored, and rows are stored once however
-many hashes have them. That takes about six bytes per entry. A hash that is absent is mistaken for
-another about once in 250 million lookups.
+A map is built in shards that fit a task's memory, and those are then bound into volumes, so that a
+worker maps a few large files. In a shard the hashes are sorted into slots by their upper half, so
+only the lower half is stored, and rows are stored once however many hashes have them. That takes
+about six bytes per entry. A hash that is absent is mistaken for another about once in 250 million
+lookups.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib import format as npy
 from pyarrow import fs
 
-from panelkit.llm.batches import hash_columns, mix
+from panelkit.llm.batches import hash_columns, mix, run_starts
+
+SHARDS_PER_VOLUME = 64
 
 _ENTRIES_PER_SLOT = 16
+_LOOKUPS_AT_ONCE = 8192
+_ALIGNMENT = 8
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return (((mix(hashes) >> 32) * shards) >> 32).astype(np.min_scalar_type(shards))
+    return (((mix(hashes) >> 32) * shards) >> 32).view(np.int64)
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
@@ -30,16 +37,18 @@ def narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
-@dataclass(frozen=True)
-class Shard:
-    slots: np.ndarray  # where each slot's entries begin, and where the last one's end
+class Volume(NamedTuple):
+    """The arrays of one or more shards, end to end. Positions count from their shard's start."""
+
+    sizes: np.ndarray  # how many slots, keys and rows each shard has
+    slots: np.ndarray  # where each slot's entries begin; a shard's last one is only an end
     keys: np.ndarray  # the lower half of each entry's hash, ascending within a slot
     codes: np.ndarray  # each entry's row
-    values: np.ndarray  # the distinct rows, one field after the other
+    rows: np.ndarray
 
     @classmethod
-    def of(cls, hashes: np.ndarray, fields: np.ndarray) -> Shard:
-        """The shard of distinct hashes; ``fields`` has a line per field and a column per hash."""
+    def of(cls, hashes: np.ndarray, fields: np.ndarray) -> Volume:
+        """One shard of distinct hashes; ``fields`` has a line per field and a column per hash."""
         count = len(hashes) // _ENTRIES_PER_SLOT + 1
         slot = _slot_of(hashes, count)
         order = np.argsort((slot.view(np.uint64) << 32) | (hashes & 0xFFFFFFFF))
@@ -47,79 +56,83 @@ class Shard:
         codes, examples = rows.indices.to_numpy(), np.zeros(len(rows.dictionary), np.int64)
         examples[codes] = np.arange(len(codes))
         return cls(
+            np.array([[count + 1, len(hashes), len(examples)]]),
             narrowed(np.cumsum(np.bincount(slot + 1, minlength=count + 1))),
             hashes[order].astype(np.uint32),
             narrowed(codes[order]),
-            narrowed(fields[:, examples]).ravel(),
+            narrowed(fields[:, examples].T),
         )
 
     @classmethod
-    def mapped(cls, path: str) -> Shard:
-        """The shard in a file of this machine. All its workers share the pages that they touch."""
-        with pa.memory_map(path) as source:
-            arrays = pa.ipc.open_file(source).get_batch(0).columns
-        return cls(*(array.values.to_numpy() for array in arrays))
-
-    def write(self, uri: str) -> None:
-        """Write the file so that it appears whole, however often and at once its task is run."""
-        arrays = {
-            name: pa.LargeListArray.from_arrays([0, len(values)], values)
-            for name, values in vars(self).items()
-        }
-        local = local_path(uri)
-        system, path = (fs.LocalFileSystem(), local) if local else fs.FileSystem.from_uri(uri)
-        batch, draft = pa.record_batch(arrays), f"{path}.{uuid.uuid4().hex}.draft"
-        with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as out:
-            out.write(batch)
-        system.move(draft, path)
-
-    def find(self, hashes: np.ndarray, width: int) -> np.ndarray:
-        """The ``width`` fields of each hash, all 0 if it is absent."""
+    def open(cls, uri: str) -> Volume:
+        """A ``file:`` is mapped, so that a machine's workers share its pages; others are read."""
+        system, path = _resolve(uri)
+        arrays = []
+        with system.open_input_file(path) as source:
+            for _ in cls._fields:
+                npy.read_magic(source)
+                shape, _, kind = npy.read_array_header_1_0(source)
+                data = source.read_buffer(int(np.prod(shape)) * kind.itemsize)
+                arrays.append(np.frombuffer(data, kind).reshape(shape))
+                source.read(-source.tell() % _ALIGNMENT)
+        return cls(*arrays)
+
+    def find(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The row of each hash in its shard of this volume, all 0 if it is absent."""
         if not len(self.keys):
-            return np.zeros((width, len(hashes)), np.int64)
-        slot, wanted = _slot_of(hashes, len(self.slots) - 1), hashes.astype(np.uint32)
-        at, end = self.slots[slot].astype(np.int64), self.slots[slot + 1]
+            return np.zeros((len(hashes), self.rows.shape[1]), np.int64)
+        first_slot, first_key, first_row = (np.cumsum(self.sizes, axis=0) - self.sizes)[shards].T
+        slot = first_slot + _slot_of(hashes, self.sizes[shards, 0] - 1)
+        at, end = first_key + self.slots[slot], first_key + self.slots[slot + 1]
+        wanted = hashes.astype(np.uint32)
         for bit in reversed(range(int((end - at).max()).bit_length())):
             probe = at + (1 << bit)
-            at = np.where((probe < end) & (self.keys.take(probe, mode="clip") <= wanted), probe, at)
+            at += (1 << bit) * ((probe < end) & (self.keys.take(probe, mode="clip") <= wanted))
         present = (at < end) & (self.keys.take(at, mode="clip") == wanted)
-        return self.values.reshape(width, -1).take(self.codes.take(at, mode="clip"), 1) * present
+        row = first_row + self.codes.take(at, mode="clip")
+        return self.rows.take(row, axis=0, mode="clip") * present[:, None]
 
 
-class HashArray:
-    """A whole map, whose shards are the files ``<prefix>-0.arrow`` and so on."""
+def write_volume(uri: str, parts: Sequence[Volume]) -> None:
+    """Stream volumes into one file, which appears whole however often and at once that is done."""
+    system, path = _resolve(uri)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    with system.open_output_stream(draft) as sink:
+        for arrays in zip(*parts):
+            kind, shape = np.result_type(*arrays), (sum(map(len, arrays)), *arrays[0].shape[1:])
+            header = {"descr": kind.str, "fortran_order": False, "shape": shape}
+            npy.write_array_header_1_0(sink, header)
+            for array in arrays:
+                sink.write(array.astype(kind).tobytes())
+            sink.write(bytes(-sink.tell() % _ALIGNMENT))
+    system.move(draft, path)
 
-    def __init__(self, prefix: str, shards: int, width: int):
-        self._prefix, self._shards, self._width = prefix, shards, width
-        self._mapped: dict[int, Shard] = {}
 
-    def shard(self, number: int) -> Shard:
-        if number not in self._mapped:
-            self._mapped[number] = Shard.mapped(shard_file(self._prefix, number))
-        return self._mapped[number]
+class HashArray:
+    """A whole map, from the addresses of its volumes."""
+
+    def __init__(self, uris: Sequence[str]):
+        self._volumes = [Volume.open(uri) for uri in uris]
+        self._shards = sum(len(volume.sizes) for volume in self._volumes)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """A line per field and a column per hash, all 0 for a hash that is absent."""
-        numbers = shard_of(hashes, self._shards)
-        order = np.argsort(numbers, kind="stable")
-        bounds = [0, *np.cumsum(np.bincount(numbers)).tolist()]
-        hashes, found = hashes[order], np.empty((self._width, len(hashes)), np.int64)
-        for number, (begin, end) in enumerate(pairwise(bounds)):
-            if begin < end:
-                found[:, begin:end] = self.shard(number).find(hashes[begin:end], self._width)
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return found.take(places, axis=1)
-
-
-def shard_file(prefix: str, number: int) -> str:
-    return f"{prefix}-{number}.arrow"
+        first = self._volumes[0]
+        volumes, shards = np.divmod(shard_of(hashes, self._shards), len(first.sizes))
+        order = np.argsort(narrowed(volumes), kind="stable")
+        cuts = {*run_starts(volumes[order]), *range(0, len(order), _LOOKUPS_AT_ONCE), len(order)}
+        found = np.empty((len(hashes), first.rows.shape[1]), np.int64)
+        for begin, end in pairwise(sorted(cuts)):
+            some = order[begin:end]
+            found[some] = self._volumes[volumes[some[0]]].find(shards[some], hashes[some])
+        return found.T
 
 
-def local_path(uri: str) -> str | None:
-    """The path behind a ``file:`` address; on a cluster, a mount that all machines share."""
-    return "/" + uri.removeprefix("file:").lstrip("/") if uri.startswith("file:") else None
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://"))
 
 
-def _slot_of(hashes: np.ndarray, slots: int) -> np.ndarray:
-    return (((hashes >> 32) * slots) >> 32).view(np.int64)
+def _slot_of(hashes: np.ndarray, slots: np.ndarray | int) -> np.ndarray:
+    return ((hashes >> 32).view(np.int64) * slots) >> 32

@@ -3,22 +3,30 @@
 A corpus has nearly as many distinct trigrams as words, and a Spark row for each would be several
 times the size of the text. So a task sums its own counts, sorts them by shard and sends each shard
 one compressed packet. A frequent n-gram is therefore one entry per packet, like any other.
+
+With thousands of shards those packets would be tiny. A task therefore addresses at most `FAN_OUT`
+ranges of shards, and where a range has more than one, relays deal its packets out further.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from panelkit.llm.batches import hash_columns, run_starts
+from panelkit.llm.batches import hash_columns, map_groups, run_starts
+from panelkit.llm.corpus import groups_for
 from panelkit.llm.hash_arrays import narrowed, shard_of
 
 PACKETS = "shard bigint, packet binary"
+FAN_OUT = 256
 
 _CACHE_ENTRIES = 1 << 14
 
@@ -41,6 +49,39 @@ class Counts(NamedTuple):
         return Counts(self.grams.take(order[firsts], axis=1), narrowed(sums))
 
 
+class Route(NamedTuple):
+    """Where packets go: to ranges of ``span`` shards each."""
+
+    shards: int
+    span: int
+
+    @classmethod
+    def first(cls, shards: int) -> Route:
+        return cls(shards, shards).onward()
+
+    def onward(self) -> Route:
+        return Route(self.shards, groups_for(self.span, FAN_OUT))
+
+
+def deliver(packets: DataFrame, route: Route, words: int, fields: int) -> GroupedData:
+    """The packets that were sent on a route, grouped by shard. Even an empty shard has a group.
+
+    A range has as many relays as shards, so a relay holds about as much as a shard. Each task
+    sends to the same relays whenever it is run.
+    """
+    while route.span > 1:
+        relay = F.col("shard") + F.spark_partition_id() % route.span
+        relays = packets.withColumn("shard", relay).groupBy("shard")
+        route = route.onward()
+        packets = map_groups(relays, partial(_relay, route, words, fields), PACKETS)
+    every = packets.sparkSession.range(route.shards).select("id", F.lit(None).cast("binary"))
+    return packets.union(every).groupBy("shard")
+
+
+def _relay(route: Route, words: int, fields: int, packets: pa.Table) -> pa.Table:
+    return pa.table(to_packets(from_packets(packets, words, fields), route))
+
+
 def gram_hashes(words: Iterable[np.ndarray]) -> np.ndarray:
     """`hash_columns`, a stretch at a time so that its many passes stay in the processor's cache."""
     words = list(words)
@@ -50,15 +91,15 @@ def gram_hashes(words: Iterable[np.ndarray]) -> np.ndarray:
     )
 
 
-def to_packets(counts: Counts, shards: int) -> pa.RecordBatch:
-    """The summed counts as one row per shard.
+def to_packets(counts: Counts, route: Route) -> pa.RecordBatch:
+    """The summed counts as one row per range of shards, under its first.
 
     Within a packet the n-grams are sorted by first word, which is then stored as a difference. Each
     byte of each line is compressed as a block of its own, since the upper ones are mostly zero.
     """
     counts = counts.summed()
     order = np.argsort(counts.grams[0])
-    numbers = shard_of(counts.hashes(), shards)
+    numbers = narrowed(shard_of(counts.hashes(), route.shards) // route.span)
     order = order[np.argsort(numbers[order], kind="stable")]
     firsts = run_starts(numbers[order])
     first_words, *lines = (line[order] for line in (*counts.grams, *counts.fields))
@@ -79,7 +120,7 @@ def to_packets(counts: Counts, shards: int) -> pa.RecordBatch:
             parts.append(stream.compress(plane[begin:end]))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         packets.append(b"".join([*parts, stream.flush()]))
-    columns = numbers[order[firsts]].astype(np.int64), pa.array(packets, pa.binary())
+    columns = numbers[order[firsts]].astype(np.int64) * route.span, pa.array(packets, pa.binary())
     return pa.record_batch(list(columns), ["shard", "packet"])
 
 

@@ -13,6 +13,7 @@ text. A text is preceded by as many start tokens as a context is long.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -26,8 +27,16 @@ from xxhash import xxh3_64_intdigest
 
 from panelkit.llm.batches import map_groups, map_texts, shifted, split_words, text_slices
 from panelkit.llm.corpus import doc_id, groups_for, text_bytes, whole_text
-from panelkit.llm.hash_arrays import HashArray, Shard, local_path, narrowed, shard_file
-from panelkit.llm.ngram_counts import PACKETS, Counts, from_packets, gram_hashes, to_packets
+from panelkit.llm.hash_arrays import SHARDS_PER_VOLUME, HashArray, Volume, narrowed, write_volume
+from panelkit.llm.ngram_counts import (
+    PACKETS,
+    Counts,
+    Route,
+    deliver,
+    from_packets,
+    gram_hashes,
+    to_packets,
+)
 from panelkit.llm.workspace import releasing_shuffles
 from panelkit.storage.filesystem import Location
 from panelkit.storage.scratch import scratch_folder
@@ -50,7 +59,7 @@ class NgramModel:
     """Where a model's arrays are, and the few numbers that go with them."""
 
     folder: str
-    shards: list[int]  # of each order, from unigrams up
+    files: list[list[str]]  # the volumes of the vocabulary, then of each order from unigrams up
     discounts: list[list[float]]  # of each order, for counts of 1, 2 and more
     tokens: int
     vocabulary: int
@@ -59,7 +68,7 @@ class NgramModel:
 
     @property
     def order(self) -> int:
-        return len(self.shards)
+        return len(self.discounts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
@@ -86,23 +95,30 @@ def train_ngram_model(
     place.make_folder()
     folder, texts = place.qualified(), docs.select(whole_text())
     most = groups_for(text_bytes(docs), shard_bytes)
-    shards = [groups_for(most, _NGRAM_SHARDS_PER_WORD_SHARD), *[most] * (order - 1)]
-
-    words = texts.mapInArrow(partial(_count_words, shards[0]), PACKETS)
-    _run(_by_shard(words, shards[0], partial(_store_words, folder, shards[0])))
-
-    vocabulary = _opener(spark, folder, "words", shards[0], 2)
-    grams = texts.mapInArrow(partial(_count_grams, vocabulary, order, shards[-1]), PACKETS)
-    for n in range(order, 0, -1):
-        grams = _by_shard(grams, shards[n - 1], partial(_store_grams, folder, shards, n))
-    _run(grams)
-
-    tokens, *by_count = _tally(spark, vocabulary, shards[0])
-    tallies = [_tally(spark, *pair) for pair in zip(_gram_openers(spark, folder, shards), shards)]
+    few = groups_for(most, _NGRAM_SHARDS_PER_WORD_SHARD)
+    # Array 0 is the vocabulary, and array n holds the n-grams.
+    routes = [Route.first(few if n < 2 else most) for n in range(order + 1)]
+
+    with place.working_folder("shards") as loose:
+        drafts = loose.qualified()
+        words = texts.mapInArrow(partial(_count_words, routes[0]), PACKETS)
+        shards = deliver(words, routes[0], words=1, fields=1)
+        _run(map_groups(shards, partial(_store_words, drafts, few), PACKETS))
+        bound = [_bind(spark, drafts, folder, 0, few)]
+
+        vocabulary = _opener(spark, folder, bound[0][0])
+        grams = texts.mapInArrow(partial(_count_grams, vocabulary, order, routes[order]), PACKETS)
+        for n in range(order, 0, -1):
+            shards = deliver(grams, routes[n], n, _fields(n, order))
+            grams = map_groups(shards, partial(_store_grams, drafts, routes, n), PACKETS)
+        _run(grams)
+        bound += [_bind(spark, drafts, folder, n, routes[n].shards) for n in range(1, order + 1)]
+
+    files, ((tokens, *by_count), *tallies) = zip(*bound)
     discounts = [_discounts(*tally[1:5]) for tally in tallies]
     total, once, twice, *more = tallies[0]
     discounted = float(np.dot(discounts[0], [once, twice, sum(more)]))
-    model = NgramModel(folder, shards, discounts, tokens, sum(by_count), total, discounted)
+    model = NgramModel(folder, list(files), discounts, tokens, sum(by_count), total, discounted)
     (place / _DESCRIPTION).create_text(json.dumps(asdict(model)))
     return model
 
@@ -117,68 +133,62 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     equal scores. A model of no rows gives every text a score of 0. Null ids and repeated rows pass
     through, other columns are ignored, and no rows give no rows.
     """
-    vocabulary = _opener(docs.sparkSession, model.folder, "words", model.shards[0], 2)
-    openers = _gram_openers(docs.sparkSession, model.folder, model.shards)
+    openers = [_opener(docs.sparkSession, model.folder, names) for names in model.files]
     scores = map_texts(
         docs.select(doc_id(), whole_text()),
-        lambda: partial(_score, model, vocabulary(), [opener() for opener in openers]),
+        lambda: partial(_score, model, [opener() for opener in openers]),
         "n_tokens bigint, n_known bigint, base_score double, score double",
     )
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _by_shard(packets: DataFrame, shards: int, store: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Call ``store`` for every shard, even an empty one, so that a missing file is an error."""
-    every = packets.sparkSession.range(shards).select("id", F.lit(None).cast("binary"))
-    return map_groups(packets.union(every).groupBy("shard"), store, PACKETS)
-
-
 def _run(job: DataFrame) -> None:
     with releasing_shuffles(job.sparkSession):
         job.write.format("noop").mode("append").save()
 
 
-def _opener(
-    spark: SparkSession, folder: str, name: str, shards: int, width: int
-) -> Callable[[], HashArray]:
-    """What maps an array in a task: in place or, if it is remote, from Spark's own copy."""
-    prefix = _prefix(folder, name)
-    if mounted := local_path(prefix):
-        return lambda: HashArray(mounted, shards, width)
-    for number in range(shards):
-        spark.sparkContext.addFile(shard_file(prefix, number))
-    return lambda: HashArray(SparkFiles.get(prefix.rpartition("/")[2]), shards, width)
+def _opener(spark: SparkSession, folder: str, names: list[str]) -> Callable[[], HashArray]:
+    """What maps an array in a task: on a shared mount in place, and else from Spark's own copy."""
+    if folder.startswith("file:"):
+        return lambda: HashArray([f"{folder}/{name}" for name in names])
+    for name in names:
+        spark.sparkContext.addFile(f"{folder}/{name}")
+    return lambda: HashArray([f"file:{SparkFiles.get(name)}" for name in names])
 
 
-def _gram_openers(spark: SparkSession, folder: str, shards: list[int]) -> list[Callable]:
-    return [
-        _opener(spark, folder, f"{n}-grams", count, _fields(n, len(shards)))
-        for n, count in enumerate(shards, 1)
-    ]
-
-
-def _prefix(folder: str, name: str) -> str:
-    """File names repeat the folder's, since Spark keeps its copies of all models side by side."""
-    return f"{folder}/{folder.rpartition('/')[2]}-{name}"
+def _draft(drafts: str, array: int, shard: int) -> str:
+    return f"{drafts}/{array}-{shard}"
 
 
 def _fields(n: int, order: int) -> int:
     return 1 if n == order else _LOWER_FIELDS
 
 
-def _tally(spark: SparkSession, opener: Callable[[], HashArray], shards: int) -> list[int]:
-    """The sum of an array's first field, and how often that is 1, 2, 3, 4 and more."""
-    names = ["total", "n1", "n2", "n3", "n4", "more"]
+def _bind(
+    spark: SparkSession, drafts: str, folder: str, array: int, shards: int
+) -> tuple[list[str], list[int]]:
+    """Bind an array's shards into volumes, whose names are unique because Spark's copies mingle.
+
+    Returns those names, and the sum of the array's first field with how often that is 1, 2, 3, 4
+    and more.
+    """
+    per_volume, mark = SHARDS_PER_VOLUME, uuid.uuid4().hex
+    names = [f"{array}-{number}-{mark}.npy" for number in range(groups_for(shards, per_volume))]
+    figures = ["total", "n1", "n2", "n3", "n4", "more"]
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            shard = opener().shard(number)
-            counts = shard.values[shard.codes].astype(np.int64)
-            found = [counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=6)[1:]]
-            yield pa.record_batch([[value] for value in found], names)
+            members = range(shards)[number * per_volume :][:per_volume]
+            parts = [Volume.open(_draft(drafts, array, shard)) for shard in members]
+            write_volume(f"{folder}/{names[number]}", parts)
+            for part in parts:
+                counts = part.rows[:, 0].astype(np.int64)[part.codes]
+                found = [counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=6)[1:]]
+                yield pa.record_batch([[value] for value in found], figures)
 
-    tallies = spark.range(shards).mapInArrow(tally, ", ".join(f"{name} bigint" for name in names))
-    return list(tallies.groupBy().sum().first())
+    volumes = spark.range(0, len(names), numPartitions=len(names))
+    tallies = volumes.mapInArrow(bind, ", ".join(f"{name} bigint" for name in figures))
+    return names, list(tallies.groupBy().sum().first())
 
 
 def _discounts(*counts_of_counts: int) -> list[float]:
@@ -190,21 +200,21 @@ def _discounts(*counts_of_counts: int) -> list[float]:
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = split_words(batch["text"])
         counts = np.append(np.bincount(words.codes, minlength=len(words.vocabulary)), len(batch))
         hashes, used = np.append(words.vocabulary, _END_HASH), counts > 0
-        yield to_packets(Counts(hashes[None, used], narrowed(counts[None, used])), shards)
+        yield to_packets(Counts(hashes[None, used], narrowed(counts[None, used])), route)
 
 
-def _store_words(folder: str, shards: int, packets: pa.Table) -> pa.Table:
+def _store_words(drafts: str, shards: int, packets: pa.Table) -> pa.Table:
     """Store each word's count and an id. Frequent words get small ids, which compress well."""
     number, words = packets["shard"][0].as_py(), from_packets(packets, 1, 1)
     counts = words.fields[0].astype(np.int64)
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    shard = Shard.of(words.hashes(), np.stack([counts, _FIRST_WORD_ID + ranks * shards + number]))
-    shard.write(shard_file(_prefix(folder, "words"), number))
+    shard = Volume.of(words.hashes(), np.stack([counts, _FIRST_WORD_ID + ranks * shards + number]))
+    write_volume(_draft(drafts, 0, number), [shard])
     return packets[:0]
 
 
@@ -221,19 +231,20 @@ def _tokenize(
 
 
 def _count_grams(
-    opener: Callable[[], HashArray], order: int, shards: int, batches: Iterator[pa.RecordBatch]
+    opener: Callable[[], HashArray], order: int, route: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     vocabulary = opener()
     for batch in text_slices(batches):
         grams = np.stack(shifted(_tokenize(vocabulary, order, batch["text"])[0], order))
         grams = grams.compress(grams[-1] != _START_ID, axis=1)
-        yield to_packets(Counts(grams, np.ones((1, grams.shape[1]), np.uint8)), shards)
+        yield to_packets(Counts(grams, np.ones((1, grams.shape[1]), np.uint8)), route)
 
 
-def _store_grams(folder: str, shards: list[int], n: int, packets: pa.Table) -> pa.Table:
+def _store_grams(drafts: str, routes: list[Route], n: int, packets: pa.Table) -> pa.Table:
     """Store one shard of the n-grams, and return what they add to the counts of the order below."""
-    number, found = packets["shard"][0].as_py(), from_packets(packets, n, _fields(n, len(shards)))
-    Shard.of(found.hashes(), found.fields).write(shard_file(_prefix(folder, f"{n}-grams"), number))
+    found = from_packets(packets, n, _fields(n, len(routes) - 1))
+    shard = Volume.of(found.hashes(), found.fields)
+    write_volume(_draft(drafts, n, packets["shard"][0].as_py()), [shard])
     if n == 1:
         return packets[:0]
 
@@ -243,17 +254,16 @@ def _store_grams(folder: str, shards: list[int], n: int, packets: pa.Table) -> p
     fields[1:, 1] = counts, counts == 1, counts == 2, counts > 2
     suffixes, prefixes = found.grams[1:], found.grams[:-1]
     lower = Counts(np.hstack([suffixes, prefixes]), fields.reshape(_LOWER_FIELDS, -1))
-    return pa.table(to_packets(lower, shards[n - 2]))
+    return pa.table(to_packets(lower, routes[n - 1]))
 
 
-def _score(
-    model: NgramModel, vocabulary: HashArray, arrays: list[HashArray], texts: pa.Array
-) -> list[np.ndarray]:
+def _score(model: NgramModel, arrays: list[HashArray], texts: pa.Array) -> list[np.ndarray]:
+    vocabulary, *orders = arrays
     ids, word_counts, lengths = _tokenize(vocabulary, model.order, texts)
     predicted = np.flatnonzero(ids != _START_ID)
     probability = np.full(len(predicted), 1 / (model.vocabulary + 1))
     total, discounted = model.unigram_total, model.unigram_discounted
-    for n, (array, discounts) in enumerate(zip(arrays, model.discounts), 1):
+    for n, (array, discounts) in enumerate(zip(orders, model.discounts), 1):
         found = array.find(gram_hashes(shifted(ids, n)))
         count = found[0, predicted - (n - 1)]
         own = count - np.take([0.0, *discounts], count, mode="clip")

@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from panelkit.llm.hash_arrays import HashArray, Shard, shard_file, shard_of
-from panelkit.llm.ngram_counts import Counts, from_packets, to_packets
+from panelkit.llm.hash_arrays import HashArray, Volume, shard_of, write_volume
+from panelkit.llm.ngram_counts import Counts, Route, from_packets, to_packets
 from panelkit.llm.ngram_model import NgramModel, score_documents, train_ngram_model
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, plain_words, prose
@@ -69,17 +69,18 @@ def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, size):
     rng = np.random.default_rng(size)
     hashes = rng.integers(0, 2**64, size + 500, np.uint64)
     stored, fields = hashes[:size], rng.choice([1, 7, 2**40], (2, size))
-    for number in range(3):
-        mine = shard_of(stored, 3) == number
-        Shard.of(stored[mine], fields[:, mine]).write(shard_file(f"file:{tmp_path}/map", number))
-    found = HashArray(f"{tmp_path}/map", 3, 2).find(hashes)
+    owned = (shard_of(stored, 3) == number for number in range(3))
+    shards = [Volume.of(stored[mine], fields[:, mine]) for mine in owned]
+    write_volume(f"file:{tmp_path}/a", shards[:2])
+    write_volume(f"file:{tmp_path}/b", shards[2:])
+    found = HashArray([f"file:{tmp_path}/a", f"file:{tmp_path}/b"]).find(hashes)
     assert (found[:, :size] == fields).all() and not found[:, size:].any()
 
 
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 300, 2**64 - 1])] * 2, st.integers(1, 2**40))))
 def test_packets_sum_their_counts(entries):
     table = np.array(entries, np.uint64).reshape(-1, 3).T
-    summed = from_packets(pa.table(to_packets(Counts(table[:2], table[2:]), 3)), 2, 1)
+    summed = from_packets(pa.table(to_packets(Counts(table[:2], table[2:]), Route(3, 1))), 2, 1)
     expected = Counter()
     for *gram, count in entries:
         expected[tuple(gram)] += count
@@ -87,12 +88,15 @@ def test_packets_sum_their_counts(entries):
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
-def test_agrees_with_the_formulas_on_odd_rows(spark, order):
+def test_agrees_with_the_formulas_on_odd_rows(spark, monkeypatch, order):
+    # So that even these few shards take several relays and fill several volumes.
+    monkeypatch.setattr("panelkit.llm.ngram_counts.FAN_OUT", 3)
+    monkeypatch.setattr("panelkit.llm.ngram_model.SHARDS_PER_VOLUME", 3)
     rng = random.Random(order)
     known = [(n, prose(rng, rng.randint(1, 80), "a B c É")) for n in range(60)]
     known += [(60, None), (61, ""), (None, " \t"), known[0], (62, prose(rng, 20_000, "a b é"))]
     rows = [*known, (70, "never seen\x0cbefore"), (71, prose(rng, 50, "a b d"))]
-    model = train_ngram_model(documents(spark, known), order, shard_bytes=12_000)
+    model = train_ngram_model(documents(spark, known), order, shard_bytes=6000)
     plain = PlainKneserNey([text for _, text in known], order)
     assert (model.tokens, model.vocabulary) == (plain.words.total(), len(plain.words))
     assert_same_rows(score_documents(documents(spark, rows), model)[SCORES], plain.scores(rows))
