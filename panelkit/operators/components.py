@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.lookups import look_up
-from panelkit.storage.scratch import materialize, materialize_table
+from panelkit.storage.scratch import materialize_table
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -28,7 +28,11 @@ def smallest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
             root = above
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    edges_per_chunk: int = EDGES_PER_CHUNK,
+    store: Callable[[DataFrame], DataFrame] = materialize_table,
+) -> DataFrame:
     """``node`` and ``component`` for each node that the edges (``a``, ``b``) link to another.
 
     A component is named by one of its nodes. In each pass every node draws a hashed priority,
@@ -37,9 +41,10 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     share of the nodes goes in every pass, so even a long chain takes logarithmically many.
 
     Edges meet their nodes' moves through `look_up`, so a hub's edges stay spread over the tasks.
+    ``store`` writes the result of each step as a table.
     """
     a, b = F.col("a"), F.col("b")
-    edges = materialize(_tidy(edges.select(a.cast("bigint"), b.cast("bigint"))))
+    edges = store(_tidy(edges.select(a.cast("bigint"), b.cast("bigint"))))
     passes = []
     while not passes or not edges.isEmpty():
         salt = F.lit(len(passes))
@@ -47,14 +52,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         offers = ranked.mapInArrow(
             partial(_best_in_group, edges_per_chunk), "node bigint, best bigint, priority bigint"
         )
-        moves = materialize(offers.groupBy("node").agg(F.min_by("best", "priority").alias("best")))
+        moves = store(offers.groupBy("node").agg(F.min_by("best", "priority").alias("best")))
         passes.append(moves)
-        edges = materialize_table(_tidy(_follow(_follow(edges, "a", moves), "b", moves)))
+        edges = store(_tidy(_follow(_follow(edges, "a", moves), "b", moves)))
 
     # Going backwards resolves the small late passes before they meet the large first one.
     resolved = passes.pop()
     while passes:
-        resolved = materialize(_follow(passes.pop(), "best", resolved))
+        resolved = store(_follow(passes.pop(), "best", resolved))
     return resolved.select("node", F.col("best").alias("component"))
 
 
