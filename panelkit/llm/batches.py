@@ -9,18 +9,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have the session send Python a slice of text at a time, unless its user has set a size.
+
+    Executors and their idle workers keep the buffers of their largest batch, outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def map_texts(
     rows: DataFrame,
     start: Callable[[], Callable[..., Sequence]],
@@ -45,6 +56,7 @@ def map_texts(
             columns = [*(batch[field.name] for field in carried), *results]
             yield pa.record_batch(columns, schema=arrow_schema)
 
+    keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -67,6 +79,7 @@ def text_slices(
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
         firsts = run_starts((np.cumsum(sizes) - sizes) // slice_bytes)
         yield from (batch[begin:end] for begin, end in pairwise([*firsts.tolist(), len(batch)]))
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

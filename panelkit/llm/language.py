@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.llm.batches import keep_batches_small
 from panelkit.llm.corpus import doc_id, groups_for, whole_row, whole_text
 from panelkit.storage.scratch import materialize
 
@@ -76,7 +77,7 @@ def identify_languages(
     scores 0 and is rejected, as is every text if there is no dictionary. Null and repeated ids pass
     through, other columns are ignored, and no rows give no rows.
     """
-    verdict = _verdict(dictionaries, min_margin).alias("verdict")
+    verdict = _verdict(docs, dictionaries, min_margin).alias("verdict")
     return docs.select(doc_id(), verdict).select("doc_id", "verdict.*")
 
 
@@ -84,11 +85,11 @@ def keep_identified(
     docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN
 ) -> DataFrame:
     """The rows, unchanged, that `identify_languages` does not reject. Nothing is shuffled."""
-    judged = docs.select(whole_row(), _verdict(dictionaries, min_margin).alias("verdict"))
+    judged = docs.select(whole_row(), _verdict(docs, dictionaries, min_margin).alias("verdict"))
     return judged.where(~F.col("verdict.rejected")).select("row.*")
 
 
-def _verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
+def _verdict(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
     languages, contents = list(dictionaries), [*dictionaries.values(), b""]
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
@@ -104,6 +105,7 @@ def _verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
         for texts in batches:
             yield pd.DataFrame(map(decide, texts), columns=["lang_pred", "score", "rejected"])
 
+    keep_batches_small(docs.sparkSession)
     return classify(F.make_valid_utf8(whole_text()))
 
 
