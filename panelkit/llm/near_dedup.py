@@ -11,7 +11,8 @@
    connected are not compared, so a group of n near copies takes about n checks and gives n - 1
    links.
 4. A cell too large for one task is cut into tiles, which all get its most typical document. Only
-   documents that this leaves outside the cell's main component must still meet the other tiles.
+   documents that this leaves outside the cell's main component must still meet the other tiles, and
+   only if their own component shares enough shingles with the rest.
 
 No list is capped and no link is false. The estimate is the only chance element: it loses a pair of
 exactly the threshold's similarity less than once in ten million times, and closer pairs far less.
@@ -45,6 +46,7 @@ from panelkit.operators.lookups import hot_keys, look_up
 from panelkit.storage.scratch import as_lookup, materialize
 
 _STANDARD_ERRORS = 5.7
+_FAMILY = ["cell", "component"]
 
 
 @dataclass(frozen=True)
@@ -110,9 +112,9 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
         sets = store(_full_sets(texts, nodes.join(members, "node", "left_semi"), likeness))
         links = store(_verify(_own_tiles(members), sets, likeness))
         labels = store(connected_components(links))
-        strays = store(_strays(members, labels))
-        if not strays.isEmpty():
-            strays = store(_with_enough_shared(strays, members, sets, likeness))
+        tiled = store(_labelled(members.where(F.col("tiles") > 1), labels))
+        if not tiled.isEmpty():
+            strays = store(_with_enough_shared(store(_strays(tiled)), tiled, sets, likeness))
             more = store(_verify(_other_tiles(strays, members, likeness), sets, likeness))
             labels = labels if more.isEmpty() else connected_components(links.union(more))
 
@@ -180,25 +182,28 @@ def _other_tiles(strays: DataFrame, members: DataFrame, likeness: Likeness) -> D
     return seekers.union(sought.select(*columns, F.lit(False)))
 
 
-def _strays(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _strays(tiled: DataFrame) -> DataFrame:
     """The members of tiled cells that are outside their cell's largest component."""
-    tiled = materialize(_labelled(members.where(F.col("tiles") > 1), labels))
-    sizes = tiled.groupBy("cell", "component").count().groupBy("cell")
+    sizes = tiled.groupBy(_FAMILY).count().groupBy("cell")
     largest = sizes.agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-    return look_up(tiled, largest, ["cell", "component"], "left_anti").drop("component")
+    return look_up(tiled, largest, _FAMILY, "left_anti")
 
 
 def _with_enough_shared(
-    strays: DataFrame, members: DataFrame, sets: DataFrame, likeness: Likeness
+    strays: DataFrame, tiled: DataFrame, sets: DataFrame, likeness: Likeness
 ) -> DataFrame:
-    """Leave out strays that cannot have a link, as too many of their shingles are theirs alone."""
-    held = look_up(members, strays.select("cell").distinct(), ["cell"]).join(sets, "node")
-    holders = held.select("cell", "node", F.explode("shingles")).groupBy("cell", "col")
-    holders = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    alone = holders.where(F.col("holders") == 1).groupBy("cell", "node").count()
-    alone = alone.join(sets.select("node", F.array_size("shingles").alias("size")), "node")
-    hopeless = alone.where(100 * F.col("count") > (100 - likeness.percent) * F.col("size"))
-    return strays.join(hopeless, ["cell", "node"], "left_anti")
+    """Leave out strays whose component shares too few shingles with its cell for a further link."""
+    held = look_up(tiled, strays.select("cell").distinct(), ["cell"]).join(sets, "node")
+    held = materialize(held.select(*_FAMILY, F.explode("shingles").alias("shingle")).distinct())
+    holders = held.groupBy("cell", "shingle")
+    holders = holders.agg(F.min("component").alias("component"), F.count("*").alias("holders"))
+    private = holders.where(F.col("holders") == 1).select(*_FAMILY, F.lit(-1).alias("sign"))
+    signed = private.union(held.select(*_FAMILY, F.lit(1)))
+    shared = signed.groupBy(_FAMILY).agg(F.sum("sign").alias("shared"))
+
+    sized = strays.join(sets.select("node", F.array_size("shingles").alias("size")), "node")
+    hopeful = 100 * F.col("shared") >= likeness.percent * F.col("size")
+    return look_up(sized, shared, _FAMILY).where(hopeful).drop("component", "size", "shared")
 
 
 def _verify(placed: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:

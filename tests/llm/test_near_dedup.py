@@ -73,6 +73,7 @@ def test_agrees_with_brute_force_on_large_groups_and_odd_rows(spark, likeness):
     texts = [edited(rng, original, rng.randint(0, 9)) for _ in range(120)]
     texts += [edited(rng, text, 2) for text in texts[:50]]
     texts += [f"{passage} {prose(rng, rng.randint(0, 50))}" for _ in range(100)]
+    texts += [edited(rng, text, 1) for text in texts[-30:] * 2]
     texts += [long, edited(rng, long, 700), edited(rng, long, 1500)]
     rng.shuffle(texts)
     rows = [*ODD_ROWS, *enumerate(texts, 100)]
