@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.arrays import array_literal
 from panelkit.llm.corpus import row_key, whole_row, whole_text
+from panelkit.llm.workspace import files_for
 from panelkit.operators.rows import number_rows, with_computed_once
 from panelkit.storage.scratch import as_lookup, materialize
 
@@ -100,8 +101,8 @@ def find_contamination(
         F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"),
         F.max("similarity").alias("similarity"),
     )
-    judged = docs.select(row_key()).join(as_lookup(found), "key", "left")
-    return judged.select(
+    found = as_lookup(found.coalesce(files_for(docs)))
+    return docs.select(row_key()).join(found, "key", "left").select(
         "key.doc_id",
         F.col("similarity").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -113,7 +114,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows, unchanged, that `find_contamination` calls clean."""
-    found = as_lookup(_matches(docs, benchmark, matching).select("key").distinct())
+    found = as_lookup(_matches(docs, benchmark, matching).select("key"))
     return docs.select(row_key(), whole_row()).join(found, "key", "left_anti").select("row.*")
 
 
@@ -180,7 +181,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     """``key``, ``item_id`` and ``similarity`` of each passage that is close enough to an item."""
     items = benchmark.select("item_id", _words()).where(F.array_size("words") >= SHINGLE_WORDS)
     items = items.groupBy("words").agg(F.collect_set(F.struct("item_id")).alias("ids"))
-    items = materialize(items.withColumn("item", F.xxhash64("words")))
+    items = items.withColumn("item", F.xxhash64("words"))
+    items = materialize(items.coalesce(files_for(benchmark)))
     targets = number_rows(_item_windows(items), ["size", "item", "offset"])
     per_part = max(1, matching.index_rows // sum(map(len, matching.variations())))
 
@@ -196,7 +198,7 @@ def _search(docs: DataFrame, items: DataFrame, targets: DataFrame, matching: Mat
     begin = F.col("start") - F.col("offset")
     first = F.greatest(begin, F.lit(0))
     passage = F.slice("words", first + 1, begin + F.col("length") - first).alias("passage")
-    wanted = as_lookup(items.join(targets, "item", "left_semi"))
+    wanted = as_lookup(items.join(targets, "item", "left_semi").coalesce(files_for(items)))
     pairs = hits.select("key", "item", passage).join(wanted, "item")
 
     # Each word that a passage lacks costs it a shingle, which rules out chance hits before the
@@ -208,7 +210,7 @@ def _search(docs: DataFrame, items: DataFrame, targets: DataFrame, matching: Mat
     similarity = shared / (F.array_size("words") + F.array_size("passage") - shared)
     scored = with_computed_once(pairs, "similarity", similarity)
     close = scored.where(F.col("similarity") >= matching.min_similarity)
-    return materialize(close.select("key", F.inline("ids"), "similarity"))
+    return materialize(close.select("key", F.inline("ids"), "similarity").coalesce(files_for(docs)))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:

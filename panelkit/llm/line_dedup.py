@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.corpus import doc_id, whole_row
-from panelkit.llm.workspace import workspace
+from panelkit.llm.workspace import files_for, workspace
 from panelkit.operators.lookups import hot_keys, look_up
 from panelkit.storage.scratch import materialize
 
@@ -69,25 +69,25 @@ def _boilerplate(
     host or a line may hold any share of the rows.
     """
     hashed = docs.select(_page(host), F.transform(_lines(), _line_hash).alias("hashes"))
-    line = ["site", "line_hash"]
-    with workspace(docs.sparkSession) as store:
+    line, files = ["site", "line_hash"], files_for(docs)
+    with workspace(docs.sparkSession, files) as store:
         copies = F.count("*").alias("copies")
         pages = store(hashed.groupBy("page").agg(F.first("hashes").alias("hashes"), copies))
         totals = pages.groupBy("page.site").agg(F.count("*").alias("total"))
         held = pages.select("page.site", F.explode(F.array_distinct("hashes"))).toDF(*line).dropna()
         counts = store(held.groupBy(line).count().where(F.col("count") >= min_pages))
-        rated = look_up(counts, totals, ["site"])
+        rated = look_up(counts, store(totals), ["site"], stored=True)
         common = store(rated.where(F.col("count") / F.col("total") > max_ratio).select(line))
 
         lines = pages.select("page", "page.site", F.posexplode("hashes").alias("at", "line_hash"))
         dropped = look_up(lines.dropna(), common, line, "left_semi", stored=True).groupBy("page")
-        dropped = materialize(dropped.agg(F.collect_list("at").alias("dropped")))
+        dropped = materialize(dropped.agg(F.collect_list("at").alias("dropped")).coalesce(files))
         return dropped, hot_keys(pages, ["page"], F.col("copies"))
 
 
 def _page(host: str) -> Column:
     """A host, wrapped so that null equals null, and 96 bits of a text's hashes."""
-    site = F.struct(F.col(host).alias("host")).alias("site")
+    site = F.struct(F.col(host).cast("string").alias("host")).alias("site")
     digest = F.xxhash64("text").alias("hash"), F.crc32("text").alias("check")
     return F.struct(site, *digest).alias("page")
 

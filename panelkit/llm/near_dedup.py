@@ -40,7 +40,7 @@ from panelkit.llm.batches import (
     split_words,
 )
 from panelkit.llm.corpus import groups_for, row_key, whole_row, whole_text
-from panelkit.llm.workspace import Store, workspace
+from panelkit.llm.workspace import Store, files_for, workspace
 from panelkit.operators.components import connected_components
 from panelkit.operators.lookups import hot_keys, look_up
 from panelkit.storage.scratch import as_lookup, materialize
@@ -100,8 +100,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the ``first`` key of its component."""
-    texts = docs.select(row_key(), whole_text())
-    with workspace(docs.sparkSession) as store:
+    texts, files = docs.select(row_key(), whole_text()), files_for(docs)
+    with workspace(docs.sparkSession, files) as store:
         added = "n_shingles bigint, digest binary, sketch array<bigint>"
         sketched = store(map_texts(texts, lambda: partial(_sketch, likeness), added))
         equal_sets = sketched.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
@@ -109,20 +109,23 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
         nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         members = _cell_members(nodes, likeness, store)
-        sets = store(_full_sets(texts, nodes.join(members, "node", "left_semi"), likeness))
+        candidates = nodes.join(members, "node", "left_semi").coalesce(files)
+        sets = store(_full_sets(texts, candidates, likeness))
         links = store(_verify(_own_tiles(members), sets, likeness))
-        labels = store(connected_components(links))
+        labels = connected_components(links, store=store)
         tiled = store(_labelled(members.where(F.col("tiles") > 1), labels))
         if not tiled.isEmpty():
-            strays = store(_with_enough_shared(store(_strays(tiled)), tiled, sets, likeness))
-            more = store(_verify(_other_tiles(strays, members, likeness), sets, likeness))
-            labels = labels if more.isEmpty() else connected_components(links.union(more))
+            strays = _with_enough_shared(_strays(tiled, store), tiled, sets, likeness, store)
+            more = store(_verify(_other_tiles(strays, members, likeness, store), sets, likeness))
+            if not more.isEmpty():
+                labels = connected_components(links.union(more), store=store)
 
         grouped = store(_labelled(nodes.select("node", "digest", "key"), labels))
-        firsts = grouped.groupBy("component").agg(F.min("key").alias("first"))
-        grouped = look_up(grouped, firsts, ["component"]).select("digest", "first")
-        found = look_up(sketched.drop("sketch"), grouped, ["digest"], "left")
-        return materialize(found.select("key", "n_shingles", F.nvl("first", "key").alias("first")))
+        firsts = store(grouped.groupBy("component").agg(F.min("key").alias("first")))
+        grouped = store(look_up(grouped, firsts, ["component"], stored=True)["digest", "first"])
+        found = look_up(sketched.drop("sketch"), grouped, ["digest"], "left", stored=True)
+        found = found.select("key", "n_shingles", F.nvl("first", "key").alias("first"))
+        return materialize(found.coalesce(files))
 
 
 def _cell_members(nodes: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
@@ -150,8 +153,8 @@ def _cell_members(nodes: DataFrame, likeness: Likeness, store: Store) -> DataFra
         _tiles_needed(likeness).alias("tiles"),
         F.max(F.struct("typicality", "node"))["node"].alias("centre"),
     )
-    cells = cells.where(F.col("size") > 1).drop("size")
-    return store(look_up(members.drop("typicality"), cells, ["cell"]))
+    cells = store(cells.where(F.col("size") > 1).drop("size"))
+    return store(look_up(members.drop("typicality"), cells, ["cell"], stored=True))
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -168,9 +171,11 @@ def _own_tiles(members: DataFrame) -> DataFrame:
     return placed.select("cell", "part", "node", "weight", F.lit(True).alias("seeking"))
 
 
-def _other_tiles(strays: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+def _other_tiles(
+    strays: DataFrame, members: DataFrame, likeness: Likeness, store: Store
+) -> DataFrame:
     """A grid of tiles for each cell, in which every stray meets every member once."""
-    heights = materialize(strays.groupBy("cell").agg(_tiles_needed(likeness).alias("height")))
+    heights = store(strays.groupBy("cell").agg(_tiles_needed(likeness).alias("height")))
     seekers = look_up(strays, heights, ["cell"], stored=True).select(
         "*", _lot("height").alias("y"), F.explode(_every("tiles")).alias("x")
     )
@@ -182,28 +187,29 @@ def _other_tiles(strays: DataFrame, members: DataFrame, likeness: Likeness) -> D
     return seekers.union(sought.select(*columns, F.lit(False)))
 
 
-def _strays(tiled: DataFrame) -> DataFrame:
+def _strays(tiled: DataFrame, store: Store) -> DataFrame:
     """The members of tiled cells that are outside their cell's largest component."""
     sizes = tiled.groupBy(_FAMILY).count().groupBy("cell")
     largest = sizes.agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-    return look_up(tiled, largest, _FAMILY, "left_anti")
+    return store(look_up(tiled, store(largest), _FAMILY, "left_anti", stored=True))
 
 
 def _with_enough_shared(
-    strays: DataFrame, tiled: DataFrame, sets: DataFrame, likeness: Likeness
+    strays: DataFrame, tiled: DataFrame, sets: DataFrame, likeness: Likeness, store: Store
 ) -> DataFrame:
     """Leave out strays whose component shares too few shingles with its cell for a further link."""
-    held = look_up(tiled, strays.select("cell").distinct(), ["cell"]).join(sets, "node")
-    held = materialize(held.select(*_FAMILY, F.explode("shingles").alias("shingle")).distinct())
+    cells = store(strays.select("cell").distinct())
+    held = look_up(tiled, cells, ["cell"], stored=True).join(sets, "node")
+    held = store(held.select(*_FAMILY, F.explode("shingles").alias("shingle")).distinct())
     holders = held.groupBy("cell", "shingle")
     holders = holders.agg(F.min("component").alias("component"), F.count("*").alias("holders"))
     private = holders.where(F.col("holders") == 1).select(*_FAMILY, F.lit(-1).alias("sign"))
     signed = private.union(held.select(*_FAMILY, F.lit(1)))
-    shared = signed.groupBy(_FAMILY).agg(F.sum("sign").alias("shared"))
+    shared = store(signed.groupBy(_FAMILY).agg(F.sum("sign").alias("shared")))
 
     sized = strays.join(sets.select("node", F.array_size("shingles").alias("size")), "node")
     hopeful = 100 * F.col("shared") >= likeness.percent * F.col("size")
-    return look_up(sized, shared, _FAMILY).where(hopeful).drop("component", "size", "shared")
+    return store(look_up(sized, shared, _FAMILY, stored=True).where(hopeful).select(strays.columns))
 
 
 def _verify(placed: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:

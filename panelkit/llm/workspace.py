@@ -15,16 +15,28 @@ from panelkit.storage.scratch import shared_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BYTES_PER_FILE = 32 << 20
+_ANY_NUMBER = 2**31 - 1
+
+
+def files_for(rows: DataFrame) -> int:
+    """In how many files at most to keep what is derived from a table: one per core or per 32 MB.
+
+    A file for every shuffle partition would bury the shared folder in tiny ones.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, size // _BYTES_PER_FILE), _ANY_NUMBER)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
+def workspace(spark: SparkSession, files: int | None = None) -> Iterator[Store]:
     """Gives a function that writes rows as a table and reads them back, which cuts their lineage.
 
     The tables outlive any executor but not the block, so checkpoint what is to be returned.
     """
     with Location(spark, shared_folder(spark)).working_folder("panelkit-work") as folder:
-        yield partial(_store, folder)
+        yield partial(_store, folder, files)
 
 
 @contextmanager
@@ -38,8 +50,8 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _store(folder: Location, rows: DataFrame) -> DataFrame:
+def _store(folder: Location, files: int | None, rows: DataFrame) -> DataFrame:
     path = str(folder / uuid.uuid4().hex)
     with releasing_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
+        (rows.coalesce(files) if files else rows).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
