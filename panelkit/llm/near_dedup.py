@@ -214,7 +214,7 @@ def _with_enough_shared(
 
 def _verify(placed: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Links that connect all that is linked within each tile. Small tiles share a Spark group."""
-    bundles = groups_for(placed.agg(F.sum("weight")).first()[0] or 0, likeness.tile_shingles // 4 + 1)
+    bundles = groups_for(placed.agg(F.sum("weight")).first()[0] or 0, likeness.tile_shingles)
     bundle = F.pmod(F.xxhash64("cell", "part"), F.lit(bundles))
     tiles = placed.join(sets, "node").withColumn("bundle", bundle).groupBy("bundle")
     return map_groups(tiles, partial(_link_tiles, likeness), "a bigint, b bigint")
