@@ -81,8 +81,9 @@ class Volume(NamedTuple):
         """The row of each hash in its shard of this volume, all 0 if it is absent."""
         if not len(self.keys):
             return np.zeros((len(hashes), self.rows.shape[1]), np.int64)
-        first_slot, first_key, first_row = (np.cumsum(self.sizes, axis=0) - self.sizes)[shards].T
-        slot = first_slot + _slot_of(hashes, self.sizes[shards, 0] - 1)
+        starts = np.cumsum(self.sizes, axis=0) - self.sizes
+        first_slot, first_key, first_row = starts.T.take(shards, axis=1)
+        slot = first_slot + _slot_of(hashes, self.sizes[:, 0].take(shards) - 1)
         at, end = first_key + self.slots[slot], first_key + self.slots[slot + 1]
         wanted = hashes.astype(np.uint32)
         for bit in reversed(range(int((end - at).max()).bit_length())):
@@ -118,13 +119,14 @@ class HashArray:
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """A line per field and a column per hash, all 0 for a hash that is absent."""
         first = self._volumes[0]
-        volumes, shards = np.divmod(shard_of(hashes, self._shards), len(first.sizes))
-        order = np.argsort(narrowed(volumes), kind="stable")
-        cuts = {*run_starts(volumes[order]), *range(0, len(order), _LOOKUPS_AT_ONCE), len(order)}
+        shards = shard_of(hashes, self._shards)
+        order = np.argsort(narrowed(shards), kind="stable")
+        (volumes, shards), hashes = np.divmod(shards[order], len(first.sizes)), hashes[order]
+        cuts = {*run_starts(volumes), *range(0, len(order), _LOOKUPS_AT_ONCE), len(order)}
         found = np.empty((len(hashes), first.rows.shape[1]), np.int64)
         for begin, end in pairwise(sorted(cuts)):
-            some = order[begin:end]
-            found[some] = self._volumes[volumes[some[0]]].find(shards[some], hashes[some])
+            volume = self._volumes[volumes[begin]]
+            found[order[begin:end]] = volume.find(shards[begin:end], hashes[begin:end])
         return found.T
 
 

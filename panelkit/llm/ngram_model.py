@@ -25,7 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from panelkit.llm.batches import map_groups, map_texts, shifted, split_words, text_slices
+from panelkit.llm.batches import (
+    keep_batches_small,
+    map_groups,
+    map_texts,
+    shifted,
+    split_words,
+    text_slices,
+)
 from panelkit.llm.corpus import doc_id, groups_for, text_bytes, whole_text
 from panelkit.llm.hash_arrays import SHARDS_PER_VOLUME, HashArray, Volume, narrowed, write_volume
 from panelkit.llm.ngram_counts import (
@@ -99,13 +106,16 @@ def train_ngram_model(
     # Array 0 is the vocabulary, and array n holds the n-grams.
     routes = [Route.first(few if n < 2 else most) for n in range(order + 1)]
 
-    with place.working_folder("shards") as loose:
+    keep_batches_small(spark)
+    with place.working_folder("words") as loose:
         drafts = loose.qualified()
         words = texts.mapInArrow(partial(_count_words, routes[0]), PACKETS)
         shards = deliver(words, routes[0], words=1, fields=1)
         _run(map_groups(shards, partial(_store_words, drafts, few), PACKETS))
         bound = [_bind(spark, drafts, folder, 0, few)]
 
+    with place.working_folder("grams") as loose:
+        drafts = loose.qualified()
         vocabulary = _opener(spark, folder, bound[0][0])
         grams = texts.mapInArrow(partial(_count_grams, vocabulary, order, routes[order]), PACKETS)
         for n in range(order, 0, -1):
