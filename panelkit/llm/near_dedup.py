@@ -46,6 +46,7 @@ from panelkit.operators.lookups import hot_keys, look_up
 from panelkit.storage.scratch import as_lookup, materialize
 
 _STANDARD_ERRORS = 5.7
+_SIEVE_WORDS = 1 << 20
 _FAMILY = ["cell", "component"]
 
 
@@ -109,7 +110,7 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
         nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         members = _cell_members(nodes, likeness, store)
-        candidates = nodes.join(members, "node", "left_semi").coalesce(files)
+        candidates = store(nodes.select("key", "node").join(members, "node", "left_semi"))
         sets = store(_full_sets(texts, candidates, likeness))
         links = store(_verify(_own_tiles(members), sets, likeness))
         labels = connected_components(links, store=store)
@@ -161,10 +162,19 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(_shingle_sets(texts, likeness.shingle_words), pa.list_(pa.int64()))]
 
-    wanted = texts.join(as_lookup(nodes.select("key", "node")), "key").dropDuplicates(["key"])
+    wanted = _sieved(texts, nodes).join(as_lookup(nodes), "key").dropDuplicates(["key"])
     return map_texts(wanted.drop("key"), lambda: compute, "shingles array<bigint>")
 
 
+def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with a wanted ``key`` and a few more, by a broadcast bitmap of bounded size."""
+    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), F.lit(_SIEVE_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word")
+    return marked.where(bit.bitwiseAND(F.col("bits")) != 0).select(rows.columns)
+
+
 def _own_tiles(members: DataFrame) -> DataFrame:
     tiles = F.when(F.col("node") == F.col("centre"), _every("tiles"))
     placed = members.withColumn("part", F.explode(tiles.otherwise(F.array(_lot("tiles")))))
