@@ -116,6 +116,7 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
         labels = connected_components(links, store=store)
         tiled = store(_labelled(members.where(F.col("tiles") > 1), labels))
         if not tiled.isEmpty():
+            sets = store(_sieved(sets, tiled, "node"))
             strays = _with_enough_shared(_strays(tiled, store), tiled, sets, likeness, store)
             more = store(_verify(_other_tiles(strays, members, likeness, store), sets, likeness))
             if not more.isEmpty():
@@ -162,14 +163,14 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(_shingle_sets(texts, likeness.shingle_words), pa.list_(pa.int64()))]
 
-    wanted = _sieved(texts, nodes).join(as_lookup(nodes), "key").dropDuplicates(["key"])
+    wanted = _sieved(texts, nodes, "key").join(as_lookup(nodes), "key").dropDuplicates(["key"])
     return map_texts(wanted.drop("key"), lambda: compute, "shingles array<bigint>")
 
 
-def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def _sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows with a wanted ``key`` and a few more, by a broadcast bitmap of bounded size."""
-    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), F.lit(_SIEVE_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SIEVE_WORDS)).alias("word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
     marked = rows.select("*", word).join(F.broadcast(bitmap), "word")
     return marked.where(bit.bitwiseAND(F.col("bits")) != 0).select(rows.columns)
