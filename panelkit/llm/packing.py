@@ -6,8 +6,9 @@ import base64
 import os
 import re
 from bisect import bisect_left, insort
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.batches import map_groups, map_texts
 from panelkit.llm.corpus import doc_id, groups_for, whole_text
-from panelkit.storage.scratch import materialize
+from panelkit.operators.lookups import hot_keys, look_up
+from panelkit.storage.scratch import materialize, materialize_table
 
 # The cost of training on one sequence of each length, in tokens: a fixed overhead, the tokens
 # themselves, and attention, which grows with the square of the length.
@@ -31,6 +33,7 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # The tokenizer fails on huge runs, so it gets stretches that end, if possible, where a token must.
 _STRETCH = re.compile(r".{1,16384}(?:\Z|(?<=\S)(?=[ \n]))|.{1,16384}", re.DOTALL)
 
+_PIECE = ("doc_id", "start", "n_tokens")
 _PLACED = ("sequence_id", "capacity", "position")
 
 
@@ -42,22 +45,7 @@ def count_tokens(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     text is just its end token. A run of over 16,384 characters without a word's end is encoded in
     parts of that length.
     """
-    lines = Path(ranks_file or Path(os.environ["TOKENIZER_DIR"], _RANKS_FILE)).read_bytes()
-
-    def start():
-        entries = map(bytes.split, lines.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encoding = tiktoken.Encoding(
-            "packing", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
-
-        def count(text: str) -> int:
-            return 1 + sum(len(encoding.encode_ordinary(part)) for part in _STRETCH.findall(text))
-
-        return lambda texts: [[count(text) for text in texts.to_pylist()]]
-
-    texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
-    return map_texts(texts, start, "n_tokens bigint")
+    return _encoded(docs, _vocabulary(ranks_file), len, "n_tokens bigint")
 
 
 def pack_documents(
@@ -77,21 +65,47 @@ def pack_documents(
     packed as often as it comes, and null ids like any other. A length that is null or not positive
     gives no piece. Other columns are ignored, and no rows give no rows.
     """
-    if not costs or min(costs) < 1:
-        raise ValueError("there must be at least one sequence length, and all must be positive")
-    longest, length = max(costs), F.col("n_tokens").cast("bigint")
-    cut = lengths.where(length > 0).select(doc_id(), length.alias("length"))
-    cut = cut.withColumn("start", F.explode(F.sequence(F.lit(0), cut.length - 1, F.lit(longest))))
-    size = F.least(cut.length - cut.start, F.lit(longest)).alias("n_tokens")
-    kinds = materialize(cut.groupBy("doc_id", "start", size).count())
-    shards = groups_for(kinds.agg(F.sum("count")).first()[0] or 0, pieces_per_shard)
+    pieces = _cut(lengths.select(doc_id(), F.col("n_tokens").cast("bigint")), costs)
+    return _place(materialize(pieces.groupBy(*_PIECE).count()), costs, pieces_per_shard)
+
+
+def fill_sequences(
+    docs: DataFrame,
+    costs: Mapping[int, float] = SEQUENCE_COSTS,
+    pieces_per_shard: int = PIECES_PER_SHARD,
+    ranks_file: str | None = None,
+) -> DataFrame:
+    """Encode every whole text once, pack as `pack_documents` does, and return the sequences.
+
+    A row has ``sequence_id``, ``capacity``, exactly that many ``tokens``, and its ``pieces`` in
+    order (``doc_id``, ``start``, ``n_tokens``), by which a trainer masks attention. The id after
+    the vocabulary's last ends each text and pads each sequence. No group outgrows one sequence.
 
-    # Equal pieces are numbered, so that even very many of them spread over the shards.
-    pieces = kinds.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    shard = F.pmod(F.xxhash64("doc_id", "start", "n_tokens", "copy"), F.lit(shards))
-    pieces = pieces.select("doc_id", "start", "n_tokens", shard.alias("shard"))
-    schema = ", ".join(f"{name} bigint" for name in ("doc_id", "start", "n_tokens", *_PLACED))
-    return map_groups(pieces.groupBy("shard"), partial(_pack_shard, dict(costs), shards), schema)
+    A null or empty text is its end token, and a long one is cut. Rows keep their own tokens even if
+    their ids are null or shared, ties being settled by content, and a repeated row is packed as
+    often as it comes. Other columns are ignored, and no rows give no rows.
+    """
+    vocabulary = _vocabulary(ranks_file)
+    encoded = _encoded(docs, vocabulary, partial(np.array, dtype=np.int32), "tokens array<int>")
+    pieces = _cut(encoded.withColumn("n_tokens", F.array_size("tokens").cast("bigint")), costs)
+    pieces = pieces.withColumn("tokens", F.slice("tokens", F.col("start") + 1, "n_tokens"))
+    kinds = pieces.groupBy(*_PIECE, "tokens").count().withColumn("content", F.xxhash64("tokens"))
+    kinds = materialize_table(kinds)
+
+    # In a struct, a null id equals a null id.
+    kind = F.struct(*_PIECE, "content").alias("kind")
+    placed = _place(kinds.drop("tokens"), costs, pieces_per_shard).select(kind, *_PLACED)
+    hot = hot_keys(kinds.select(kind, "count"), ["kind"], F.col("count"))
+    filled = look_up(placed, kinds.select(kind, "tokens"), ["kind"], stored=True, hot=hot)
+    part = F.struct("position", F.col("kind").dropFields("content").alias("piece"), "tokens")
+    sequences = filled.groupBy("sequence_id", "capacity")
+    sequences = sequences.agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    tokens = F.flatten("parts.tokens")
+    room = (F.col("capacity") - F.array_size(tokens)).cast("int")
+    padded = F.concat(tokens, F.array_repeat(F.lit(_end_token(vocabulary)), room))
+    return sequences.select(
+        "sequence_id", "capacity", padded.alias("tokens"), F.col("parts.piece").alias("pieces")
+    )
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, int, int]]:
@@ -125,10 +139,70 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int
     return [(number, capacities[number], position) for number, position in places]
 
 
-def _pack_shard(costs: Mapping[int, float], shards: int, pieces: pa.Table) -> pa.Table:
-    order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-    pieces = pieces.sort_by(order)
+def _vocabulary(ranks_file: str | None) -> dict[bytes, int]:
+    lines = Path(ranks_file or Path(os.environ["TOKENIZER_DIR"], _RANKS_FILE)).read_bytes()
+    entries = map(bytes.split, lines.splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in entries}
+
+
+def _end_token(vocabulary: Mapping[bytes, int]) -> int:
+    return max(vocabulary.values()) + 1
+
+
+def _encoded(
+    docs: DataFrame, vocabulary: dict[bytes, int], keep: Callable[[list[int]], object], added: str
+) -> DataFrame:
+    """``doc_id`` and the column ``added``, which is what ``keep`` makes of each text's tokens."""
+
+    def start():
+        end = _end_token(vocabulary)
+        encoding = tiktoken.Encoding(
+            "packing", pat_str=_WORD_PATTERN, mergeable_ranks=vocabulary, special_tokens={}
+        )
+
+        def encode(text: str) -> list[int]:
+            stretches = map(encoding.encode_ordinary, _STRETCH.findall(text))
+            return [*chain.from_iterable(stretches), end]
+
+        return lambda texts: [[keep(encode(text)) for text in texts.to_pylist()]]
+
+    texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
+    return map_texts(texts, start, added)
+
+
+def _cut(rows: DataFrame, costs: Mapping[int, float]) -> DataFrame:
+    """A row for each piece of at most the longest sequence, with its ``start`` and ``n_tokens``."""
+    if not costs or min(costs) < 1:
+        raise ValueError("there must be at least one sequence length, and all must be positive")
+    longest, length = F.lit(max(costs)), F.col("n_tokens")
+    starts = F.explode(F.sequence(F.lit(0), length - 1, longest))
+    pieces = rows.where(length > 0).withColumn("start", starts)
+    return pieces.withColumn("n_tokens", F.least(length - F.col("start"), longest))
+
+
+def _place(kinds: DataFrame, costs: Mapping[int, float], pieces_per_shard: int) -> DataFrame:
+    """Pack ``count`` copies of each distinct piece.
+
+    Copies are dealt around the shards as counts, and become rows only there, so one piece may make
+    up any share of all.
+    """
+    shards = groups_for(kinds.agg(F.sum("count")).first()[0] or 0, pieces_per_shard)
+    piece, copies, turn = kinds.drop("count").columns, F.col("count"), F.col("turn")
+    turns = F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(shards)) - 1))
+    dealt = kinds.withColumn("turn", turns).select(
+        *piece,
+        F.ceil((copies - turn) / shards).alias("count"),
+        ((F.pmod(F.xxhash64(*piece), F.lit(shards)) + turn) % shards).alias("shard"),
+    )
+    schema = ", ".join(f"{name} bigint" for name in (*piece, *_PLACED))
+    return map_groups(dealt.groupBy("shard"), partial(_pack_shard, dict(costs), shards), schema)
+
+
+def _pack_shard(costs: Mapping[int, float], shards: int, kinds: pa.Table) -> pa.Table:
+    ties = [(name, "ascending") for name in kinds.column_names if name != "n_tokens"]
+    kinds = kinds.sort_by([("n_tokens", "descending"), *ties])
+    copies = np.repeat(np.arange(len(kinds)), kinds["count"].to_numpy())
+    pieces = kinds.drop_columns(["count", "shard"]).take(copies)
     bins, capacities, positions = np.array(best_fit(pieces["n_tokens"].to_pylist(), costs)).T
-    placed = bins * shards + pieces["shard"].to_numpy(), capacities, positions
-    pieces = pieces.drop_columns("shard")
+    placed = bins * shards + kinds["shard"][0].as_py(), capacities, positions
     return pa.table([*pieces.columns, *placed], [*pieces.column_names, *_PLACED])

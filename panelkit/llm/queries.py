@@ -12,7 +12,7 @@ from panelkit.llm.language import identify_languages, train_dictionaries
 from panelkit.llm.line_dedup import dedup_lines
 from panelkit.llm.near_dedup import find_near_duplicates
 from panelkit.llm.ngram_model import score_documents, train_ngram_model
-from panelkit.llm.packing import count_tokens, pack_documents
+from panelkit.llm.packing import count_tokens, fill_sequences, pack_documents
 from panelkit.llm.pii import find_personal_data, labelled_snippets, train_tagger
 from panelkit.llm.pii_patterns import KINDS
 from panelkit.llm.substring_dedup import dedup_substrings
@@ -97,6 +97,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(count_tokens(read_table(spark, data_dir, "documents")))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed and padded token ids of all documents, one row per training sequence."""
+    return fill_sequences(read_table(spark, data_dir, "documents"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score under a trigram model of the nine tenths that are not held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 10)

@@ -1,11 +1,21 @@
+import base64
+import os
 import random
 from collections import Counter, defaultdict
+from itertools import islice
+from pathlib import Path
 
 import pytest
 
-from panelkit.llm.packing import SEQUENCE_COSTS, best_fit, count_tokens, pack_documents
+from panelkit.llm.packing import (
+    SEQUENCE_COSTS,
+    best_fit,
+    count_tokens,
+    fill_sequences,
+    pack_documents,
+)
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import documents, with_clashes
+from tests.llm.corpora import documents, prose, with_clashes
 
 
 def lengths(spark, rows):
@@ -49,6 +59,37 @@ def test_every_token_has_one_place_and_little_is_wasted(spark):
     assert_same_rows(pack_documents(lengths(spark, rows[::-1]), pieces_per_shard=2500), pieces)
 
 
+def test_copies_of_one_piece_are_dealt_evenly_over_the_shards(spark):
+    packed = pack_documents(lengths(spark, [(None, 8)] * 995), {8: 1}, pieces_per_shard=100)
+    by_shard = Counter(piece.sequence_id % 10 for piece in packed.collect())
+    assert sorted(by_shard.values()) == [99] * 5 + [100] * 5
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_sequences_decode_to_the_texts_they_were_filled_with(spark, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes().splitlines()
+    spelling = [*(base64.b64decode(line.split()[0]) for line in lines), b"<end>"]
+    rng = random.Random(1)
+    long = {n: prose(rng, rng.randint(1, 90), "ka lö 水 ne") for n in range(60)}
+    long[60] = prose(rng, 9000)
+    short = [(None, None), (None, ""), (None, "one"), (None, "two"), (-1, "red"), (-1, "blue")]
+    short += [(-2, "the same row")] * 400
+    docs = documents(spark, [*long.items(), *short])
+
+    found = []
+    for row in fill_sequences(docs, {16: 20, 64: 70}, pieces_per_shard=150).collect():
+        assert len(row.tokens) == row.capacity
+        tokens = (spelling[token] for token in row.tokens)
+        found += [(n, start, b"".join(islice(tokens, size))) for n, start, size in row.pieces]
+        assert set(tokens) <= {b"<end>"}
+    for doc_id, text in long.items():
+        parts = sorted((start, data) for n, start, data in found if n == doc_id)
+        assert b"".join(data for _, data in parts).decode() == f"{text}<end>"
+    rest = Counter((n, data.decode()) for n, _, data in found if n not in long)
+    assert rest == Counter((n, f"{text or ''}<end>") for n, text in short)
+
+
 def test_tokens_of_odd_texts(spark):
     rows = [(1, "Hello world"), (1, "Hello world"), (2, None), (None, ""), (3, " the" * 200_000)]
     rows += [(4, "<|endoftext|>"), (5, " " * 2_000_000), (6, "a" * 1_000_000)]
@@ -67,5 +108,6 @@ def test_tokens_of_odd_texts(spark):
 
 def test_no_rows_and_no_lengths(spark):
     assert pack_documents(count_tokens(documents(spark, []))).isEmpty()
+    assert fill_sequences(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="at least one"):
         pack_documents(lengths(spark, []), costs={})
