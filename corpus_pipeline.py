@@ -10,6 +10,7 @@ return the columns that they were given, whatever further ones there are, and no
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,8 @@ from panelkit.llm.language import keep_identified, train_dictionaries
 from panelkit.llm.line_dedup import strip_boilerplate
 from panelkit.llm.near_dedup import drop_near_duplicates
 from panelkit.llm.packing import count_tokens, pack_documents
-from panelkit.llm.workspace import workspace
+from panelkit.llm.workspace import through_tables
 from panelkit.session import build_session
-from panelkit.storage.scratch import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,11 +75,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result as Parquet and reading it back."""
-    docs = read_table(spark, sf_dir, "documents")
-    with workspace(spark) as store:
-        for _, stage in STAGES:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(docs)
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return through_tables(read_table(spark, sf_dir, "documents"), steps)
 
 
 if __name__ == "__main__":

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.storage.filesystem import Location
-from panelkit.storage.scratch import shared_folder
+from panelkit.storage.scratch import materialize, shared_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +39,19 @@ def workspace(spark: SparkSession, files: int | None = None) -> Iterator[Store]:
         yield partial(_store, folder, files)
 
 
+def through_tables(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the table that the one before it wrote, and checkpoint the last.
+
+    A table goes as soon as the next is complete, so the shared folder holds two at most.
+    """
+    with ExitStack() as held:
+        for step in steps:
+            with held.pop_all():
+                store = held.enter_context(workspace(rows.sparkSession))
+                rows = store(step(rows))
+        return materialize(rows)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have each action free its shuffle files as it ends, not at a later garbage collection."""
