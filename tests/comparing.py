@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelkit.sources.warehouse import SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """The result of a DuckDB statement over the warehouse tables in a folder."""
+    """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as db:
-        for name in SCHEMAS:
-            db.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            db.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(db.sql(statement))
 
 
