@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from panelkit.llm.corpus import in_fold, read_table
 from panelkit.llm.decontaminate import find_contamination
 from panelkit.llm.fingerprints import fingerprint_documents
 from panelkit.llm.language import identify_languages, train_dictionaries
-from panelkit.llm.line_dedup import dedup_lines
+from panelkit.llm.line_dedup import MAX_RATIO, MIN_PAGES, dedup_lines
 from panelkit.llm.near_dedup import find_near_duplicates
 from panelkit.llm.ngram_model import score_documents, train_ngram_model
 from panelkit.llm.packing import count_tokens, fill_sequences, pack_documents
@@ -82,6 +84,27 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 
+TEXTS_WITHOUT_BOILERPLATE_SQL = rf"""
+WITH pages AS (SELECT doc_id, [source] AS site, md5(text) AS page, split(text, chr(10)) AS parts
+    FROM documents),
+lines AS (
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
+    FROM (SELECT * EXCLUDE parts, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+        FROM pages)),
+totals AS (SELECT site, count(DISTINCT [page]) AS total FROM pages GROUP BY site),
+boilerplate AS (
+    SELECT site, content, true AS dropped FROM lines JOIN totals USING (site) WHERE content <> ''
+    GROUP BY site, content, total
+    HAVING count(DISTINCT page) >= {MIN_PAGES} AND count(DISTINCT page) / total > {MAX_RATIO}),
+stripped AS (
+    SELECT doc_id, count(*) AS n_lines, count(dropped) AS n_dropped,
+        coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (dropped IS NULL), '') AS text
+    FROM lines LEFT JOIN boilerplate USING (site, content) GROUP BY doc_id)
+SELECT doc_id, text, coalesce(n_lines, 0) AS n_lines, coalesce(n_dropped, 0) AS n_dropped
+FROM pages LEFT JOIN stripped USING (doc_id)
+"""
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fingerprint of every document, from which weighted similarities can be estimated."""
     return fingerprint_documents(read_table(spark, data_dir, "documents"))
@@ -92,6 +115,35 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS parts
+    FROM documents),
+words AS (
+    SELECT doc_id, len(parts) AS n_words, unnest(parts) AS word,
+        generate_subscripts(parts, 1) AS word_no
+    FROM texts),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM words
+    WINDOW five AS (PARTITION BY doc_id ORDER BY word_no ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY word_no <= greatest(n_words - 4, 1)),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+held AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM held a JOIN held b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other)
+SELECT doc_id, n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence and the position in it of every document's tokens."""
     return pack_documents(count_tokens(read_table(spark, data_dir, "documents")))

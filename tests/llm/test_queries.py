@@ -4,11 +4,13 @@ import math
 from hashlib import sha256
 from zlib import crc32
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from panelkit.llm import queries
 from panelkit.llm.__main__ import main
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from tests.llm.corpora import documents
 
 
@@ -73,6 +75,23 @@ def test_removed_bytes_are_counted_and_the_rest_digested(run):
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.texts_without_boilerplate, queries.TEXTS_WITHOUT_BOILERPLATE_SQL),
+        (queries.near_duplicates, queries.NEAR_DUPLICATES_SQL),
+    ],
+    ids=["boilerplate", "near_duplicates"],
+)
+def test_query_matches_its_sql(spark, data_root, tmp_path, query, statement):
+    sample = pq.read_table(data_root / "sf0.01/documents.parquet")
+    texts = [None, "", " \n", "Menu", "MENU", *(f"page {n}\n\n Menu\r" for n in range(5))]
+    odd = [{"doc_id": -1 - n, "text": text} for n, text in enumerate(texts)]
+    docs = pa.concat_tables([sample, pa.Table.from_pylist(odd, sample.schema)])
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    assert_same_table(query(spark, str(tmp_path)).toArrow(), run_sql(statement, str(tmp_path)))
+
+
 def test_a_query_can_be_run_from_the_command_line(spark, data_root, tmp_path):
     folder, target = data_root / "sf0.001", str(tmp_path / "out")
     main(["document_fingerprints", "--input", str(folder), "--target", target])
