@@ -115,6 +115,16 @@ def test_a_stored_trigram_model_of_the_sample(spark, data_root, tmp_path):
         train_ngram_model(known, folder=folder)
 
 
+def test_a_model_in_a_store_that_only_spark_reads_gives_the_same_scores(spark, tmp_path):
+    docs = documents(spark, [(n, prose(random.Random(n), 40)) for n in range(5)])
+    model = train_ngram_model(docs, folder=str(tmp_path / "trigrams"))
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
+    remote = NgramModel.load(spark, "viewfs://models/all/trigrams")
+    assert remote.folder.startswith("viewfs:")
+    assert_same_rows(score_documents(docs, remote), score_documents(docs, model))
+
+
 def test_the_formulas_give_a_distribution():
     plain = PlainKneserNey([prose(random.Random(seed), 200, "a b c") for seed in range(9)], 3)
     for context in [(START, START), ("a", "b"), ("unknown", "a"), ("unknown", "unknown")]:
