@@ -38,6 +38,7 @@ from panelkit.llm.batches import (
     true_runs,
 )
 from panelkit.llm.corpus import doc_id, groups_for, text_bytes, whole_text
+from panelkit.llm.exchange import Exchange
 from panelkit.llm.suffix_array import common_prefixes, eight_bytes, suffix_array
 from panelkit.llm.workspace import workspace
 from panelkit.storage.scratch import as_lookup
@@ -53,7 +54,6 @@ _SEPARATOR = b"\xff"
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = "doc_id bigint, text_hash bigint, start bigint"
-_ANCHORS = "block bigint, bucket bigint, keys binary, homes binary, uses binary"
 
 
 @dataclass(frozen=True)
@@ -132,10 +132,13 @@ def _find(pieces: DataFrame, search: _Search) -> DataFrame:
     """The ranges of the pieces that are repeats, and with their ``data`` those still undecided."""
     block = F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.lit(search.blocks))
     blocks = pieces.withColumn("block", block).groupBy("block")
-    anchors = map_groups(blocks, partial(_list_anchors, search), _ANCHORS)
-    shared = map_groups(anchors.groupBy("bucket"), _find_homes, _ANCHORS)
-    passages = blocks.cogroup(shared.groupBy("block")).applyInArrow(
-        partial(_cut_passages, search), f"{_PLACE}, data binary, array bigint, sharded boolean"
+    asked = Exchange.among(search.blocks, keys=np.uint32, pieces=np.uint16, uses=np.int32)
+    told = Exchange.among(search.blocks, keys=np.uint32, homes=np.int64, uses=np.int64)
+    anchors = map_groups(blocks, partial(_list_anchors, search, asked), asked.schema)
+    shared = map_groups(asked.deliver(anchors), partial(_find_homes, asked, told), told.schema)
+    passages = blocks.cogroup(told.deliver(shared)).applyInArrow(
+        partial(_cut_passages, search, told),
+        f"{_PLACE}, data binary, array bigint, sharded boolean",
     )
     findings = f"{_PLACE}, end bigint, data binary"
     return map_groups(passages.groupBy("array"), partial(_find_repeats, search.length), findings)
@@ -187,8 +190,8 @@ def _anchor_runs(
     return anchors[whole], piece[whole], begins[whole], begins[whole + 1]
 
 
-def _list_anchors(search: _Search, pieces: pa.Table) -> pa.Table:
-    """A block's distinct anchors with their first piece and their uses, packed by bucket.
+def _list_anchors(search: _Search, asked: Exchange, pieces: pa.Table) -> pa.Table:
+    """A block's distinct anchors with their first piece and their uses, for their buckets.
 
     The uses are negative if they are all in one document.
     """
@@ -202,16 +205,13 @@ def _list_anchors(search: _Search, pieces: pa.Table) -> pa.Table:
     uses = np.add.reduceat((ends - begins)[order] // search.length + 1, firsts)
     ids = pieces["doc_id"].to_numpy()
     uses[ids[lowest] == ids[highest]] *= -1
-    block = np.full(len(anchors), pieces["block"][0].as_py())
-    packed = anchors.astype(np.uint32), lowest.astype(np.uint16), uses.astype(np.int32)
-    return _pack(block, anchors >> 32, run_starts(anchors >> 32), *packed)
+    return asked.send(pieces["block"][0].as_py(), anchors >> 32, anchors & 0xFFFFFFFF, lowest, uses)
 
 
-def _find_homes(lists: pa.Table) -> pa.Table:
+def _find_homes(asked: Exchange, told: Exchange, lists: pa.Table) -> pa.Table:
     """Tell each block which of its anchors in one bucket are shared, their homes and all uses."""
-    keys, sizes = _unpack(lists["keys"], np.uint32)
-    uses, block = _unpack(lists["uses"], np.int32)[0], np.repeat(lists["block"].to_numpy(), sizes)
-    homes = (block << 16) | _unpack(lists["homes"], np.uint16)[0]
+    block, keys, pieces, uses = asked.receive(lists)
+    homes = (block << 16) | pieces
 
     order = np.argsort(keys)
     firsts = run_starts(keys[order])
@@ -221,39 +221,19 @@ def _find_homes(lists: pa.Table) -> pa.Table:
     shared = np.flatnonzero((uses > 0) | (in_blocks[group] > 1))
     homes = np.minimum.reduceat(homes[order], firsts)[group[shared]]
     uses = np.add.reduceat(np.abs(uses[order]), firsts, dtype=np.int64)[group[shared]]
-    bucket = np.full(len(shared), lists["bucket"][0].as_py())
-    return _pack(block[shared], bucket, run_starts(block[shared]), keys[shared], homes, uses)
+    return told.send(lists["receiver"][0].as_py(), block[shared], keys[shared], homes, uses)
 
 
-def _pack(block: np.ndarray, bucket: np.ndarray, firsts: np.ndarray, *arrays) -> pa.Table:
-    """One row for each run of entries: a Spark row per anchor would outweigh the text."""
-    bounds = np.append(firsts, len(block))
-
-    def packed(values: np.ndarray) -> pa.Array:
-        buffers = map(pa.py_buffer, ((bounds * values.itemsize).astype(np.int32), values))
-        return pa.Array.from_buffers(pa.binary(), len(firsts), [None, *buffers])
-
-    places = block[firsts].astype(np.int64), bucket[firsts].astype(np.int64)
-    columns = [*places, *map(packed, arrays)]
-    return pa.table(columns, ["block", "bucket", "keys", "homes", "uses"])
-
-
-def _unpack(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of all rows, and how many each row has."""
-    sizes = pc.binary_length(column).to_numpy() // np.dtype(kind).itemsize
-    return np.frombuffer(b"".join(column.to_numpy()), kind), sizes
-
-
-def _cut_passages(search: _Search, pieces: pa.Table, shared: pa.Table) -> pa.Table:
+def _cut_passages(search: _Search, told: Exchange, pieces: pa.Table, shared: pa.Table) -> pa.Table:
     """A block's strings with shared anchors, joined up as far as they go to one suffix array."""
-    keys, sizes = _unpack(shared["keys"], np.uint32)
-    known = (np.repeat(shared["bucket"].to_numpy().astype(np.uint64), sizes) << 32) | keys
+    buckets, keys, homes, uses = told.receive(shared)
+    known = (buckets.astype(np.uint64) << 32) | keys
     data, offsets = _joined(pieces)
     anchors, *runs = _anchor_runs(data, offsets, search)
     entry = pc.index_in(anchors, pa.array(known)).fill_null(-1).to_numpy()
     entry, piece, begins, ends = (values[entry >= 0] for values in (entry, *runs))
 
-    homes, uses = (_unpack(shared[name], np.int64)[0][entry] for name in ("homes", "uses"))
+    homes, uses = homes[entry], uses[entry]
     # Powers of two, so that the anchors of one passage mostly agree.
     shards = (2 ** np.ceil(np.log2(np.maximum(uses / search.uses_per_shard, 1)))).astype(np.uint64)
     lots = hash_columns(pieces[name].to_numpy() for name in (*_DOCUMENT, "start"))

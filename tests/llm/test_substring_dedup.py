@@ -97,7 +97,10 @@ def test_a_cut_character_is_replaced_in_the_text(spark):
     assert (row.kept, row.text) == (b"\xa8", "\ufffd")
 
 
-def test_agrees_with_brute_force_on_the_sample(spark, data_root):
+@pytest.mark.parametrize("relayed", [False, True])
+def test_agrees_with_brute_force_on_the_sample(spark, data_root, monkeypatch, relayed):
+    if relayed:
+        monkeypatch.setattr("panelkit.llm.exchange.DIRECT_GROUPS", 0)
     docs = spark.read.parquet(str(data_root / "sf0.001/documents.parquet"))
     assert deduped(docs, block_bytes=50_000) == by_brute_force(docs["doc_id", "text"].collect())
 
