@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.columns import DATE, MEASURES, PANEL_KEY
+from panelkit.functions.paths import file_date
 from panelkit.operators.lookups import look_up
 from panelkit.operators.panel import screened_sums
 from panelkit.operators.revisions import DELIVERY
@@ -56,10 +56,17 @@ class TotalsTable:
         anything new is recorded as ``run_no``, or under the next free number if that one is past.
         """
         self._settle()
-        run_no = max(run_no, (self._entries.latest().step or 0) + 1)
-        entries = screened_sums(self._unseen(sources), self._aliases, keys=_SOURCED_DELIVERY)
+        last = self._entries.latest()
+        run_no = max(run_no, (last.step or 0) + 1)
+        known = set(last.facts["sources"] if last.segments else ())
+        tagged = (rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+        reports = reduce(DataFrame.unionByName, tagged)
+        if known & sources.keys():
+            reports = self._unseen(reports)
+        entries = screened_sums(reports, self._aliases, keys=_SOURCED_DELIVERY)
         entries = entries.withColumn("run_no", F.lit(run_no))
-        any_new = self._entries.append(entries, step=run_no, if_any=True)
+        facts = {"sources": sorted(known | sources.keys())}
+        any_new = self._entries.append(entries, step=run_no, if_any=True, facts=facts)
         self._settle()
         return any_new
 
@@ -68,12 +75,11 @@ class TotalsTable:
         rejects = self._entries.read().where(F.isnotnull("reject"))
         return repeat_rows(rejects.select("reject.*", "report_rows"), "report_rows")
 
-    def _unseen(self, sources: Mapping[str, DataFrame]) -> DataFrame:
-        tagged = (rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
-        reports = reduce(DataFrame.unionByName, tagged)
-        if not self._entries.latest().segments:
-            return reports
-        seen = self._entries.read().select(_SOURCED_DELIVERY).distinct()
+    def _unseen(self, reports: DataFrame) -> DataFrame:
+        """The deliveries without entries. Only the entries of their own dates are opened."""
+        dates = reports.select("file_path").distinct().select(file_date(F.col("file_path")))
+        entries = self._entries.read([day for (day,) in dates.distinct().collect()])
+        seen = entries.select(_SOURCED_DELIVERY).distinct()
         return look_up(reports, seen, _SOURCED_DELIVERY, "left_anti")
 
     def _settle(self) -> None:

@@ -173,11 +173,17 @@ class AppendTable(CommittedTable):
     """A table that only gains rows."""
 
     def append(
-        self, rows: DataFrame, *, step: int | None = None, label: str = "rows", if_any: bool = False
+        self,
+        rows: DataFrame,
+        *,
+        step: int | None = None,
+        label: str = "rows",
+        if_any: bool = False,
+        facts: Mapping[str, Any] | None = None,
     ) -> bool:
         """Add the rows as a segment named after ``label``. False if the step is already in.
 
-        With ``if_any``, a step without rows is not taken either.
+        Any ``facts`` are committed with them. With ``if_any``, a step without rows is not taken.
         """
         base = self.latest()
         if base.includes(step):
@@ -185,7 +191,7 @@ class AppendTable(CommittedTable):
         segment, note = self._write(rows, label)
         if if_any and not note["dates"]:
             return False
-        self._add(base.after(step), segment, note)
+        self._add(base.after(step, facts), segment, note)
         return True
 
 

@@ -71,6 +71,19 @@ def test_a_merge_counts_each_delivery_once_and_keeps_to_its_dates(
     assert_same_rows(confirmed(totals), [*kept, ("Avon", day(2), 16)])
 
 
+def test_a_merge_does_not_open_the_history_of_other_months(spark, aliases, reports, tmp_path):
+    totals = TotalsTable(spark, str(tmp_path), aliases)
+    old = report("Avon", "Aland", 1, 3, file_path="reports/a/06-01-2019.csv")
+    totals.merge(reports=reports([old, *FIRST]))
+    stored = list(tmp_path.glob("*/segments/*/month=2019-06/*.parquet"))
+    for file in stored:
+        file.write_bytes(b"spoilt on purpose, so that any read of it fails")
+
+    assert len(stored) == 2
+    assert totals.merge(reports=reports([*FIRST, *REVISIONS]))
+    assert not totals.merge(reports=reports(REVISIONS))
+
+
 @pytest.mark.parametrize("stop", ["entries", "totals", "ledger"])
 def test_ledger_and_totals_agree_after_a_stopped_merge(spark, aliases, reports, tmp_path, stop):
     revisions = reports([*REVISIONS, *[report("Avon", "Aland", 1, file_path="undated.csv")] * 2])
