@@ -4,7 +4,7 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where the folder holds th
 ``documents`` and ``benchmark``. It works on all that the stage before it kept. All but the last
 return the columns that they were given, whatever further ones there are, and no rows give no rows.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py FOLDER TARGET
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py FOLDER TARGET [--tokens]
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from panelkit.llm.decontaminate import drop_contaminated
 from panelkit.llm.language import keep_identified, train_dictionaries
 from panelkit.llm.line_dedup import strip_boilerplate
 from panelkit.llm.near_dedup import drop_near_duplicates
-from panelkit.llm.packing import count_tokens, pack_documents
+from panelkit.llm.packing import count_tokens, fill_sequences, pack_documents
 from panelkit.llm.workspace import through_tables
 from panelkit.session import build_session
 
@@ -79,9 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return through_tables(read_table(spark, sf_dir, "documents"), steps)
 
 
+def run_to_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As `run`, but ending in each sequence's padded token ids rather than in their layout."""
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES[:-1])
+    return through_tables(read_table(spark, sf_dir, "documents"), [*steps, fill_sequences])
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("target", help="a new folder for the packed sequences")
+    parser.add_argument("--tokens", action="store_true", help="write the token ids themselves")
     arguments = parser.parse_args()
-    run(build_session(), arguments.folder).write.parquet(arguments.target)
+    job = run_to_tokens if arguments.tokens else run
+    job(build_session(), arguments.folder).write.parquet(arguments.target)

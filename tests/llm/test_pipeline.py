@@ -42,6 +42,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     packed = corpus_pipeline.run(spark, folder)
     assert {row.doc_id for row in packed.collect()} == ids
     assert_same_rows(packed, corpus_pipeline.pack(spark, docs, folder))
+    pieces = corpus_pipeline.run_to_tokens(spark, folder).selectExpr("inline(pieces)")
+    assert_same_rows(pieces, packed["doc_id", "start", "n_tokens"])
 
 
 @pytest.mark.parametrize("texts", [[], [(None, None, None)]])
