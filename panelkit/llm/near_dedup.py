@@ -92,11 +92,21 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row, unchanged, of each component: that of the smallest id, and only once."""
-    surplus = _components(docs, likeness).where(F.col("key") != F.col("first")).select("key")
-    rows = docs.select(row_key(), whole_row()).join(as_lookup(surplus), "key", "left_anti")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    """One row, unchanged, of each component: that of the smallest id, and only once.
+
+    Rows that stay are not shuffled, unless they are repeated or the others too many to broadcast.
+    """
+    keys = _components(docs, likeness).groupBy("key", "first").count()
+    leads, copies = F.col("key") == F.col("first"), F.col("count")
+    surplus = materialize(keys.where(~leads | (copies > 1)).coalesce(files_for(docs)))
+    rows, hot = docs.select(row_key(), whole_row()), hot_keys(surplus, ["key"], copies)
+    kept = look_up(rows, surplus.select("key"), ["key"], "left_anti", stored=True, hot=hot)
+    repeated = surplus.where(leads).select("key")
+    if not repeated.isEmpty():
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        again = look_up(rows, repeated, ["key"], "left_semi", stored=True, hot=hot)
+        kept = kept.union(again.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy"))
+    return kept.select("row.*")
 
 
 def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:

@@ -85,7 +85,9 @@ def test_agrees_with_brute_force_on_the_sample(spark, data_root):
     assert_same_rows(find_near_duplicates(docs), by_brute_force(docs["doc_id", "text"].collect()))
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     docs = documents(spark, ODD_ROWS)
     kept = drop_near_duplicates(docs)
     gone = {(6, "two\x0bwords\r\n"), (12, "x x x x x"), (None, numbered(0, 9))}
@@ -93,6 +95,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept["doc_id", "text"], set(ODD_ROWS) - gone)
 
 
+def test_the_texts_that_stay_are_not_shuffled(spark):
+    rows = [(1, numbered(0, 50)), (2, numbered(0, 49)), (3, numbered(100, 50))]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(kept["doc_id", "text"], rows[::2])
+
+
 def test_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 
