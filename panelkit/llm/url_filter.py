@@ -39,7 +39,9 @@ def filter_urls(
     and all subdomains where the path starts with its own. The longest wins; of equally long ones,
     that with the longer host. A host seeds trust or distrust if the rules allow or block more than
     half of its pages. A page without a rule is blocked if its host's distrust is above its trust
-    and at least ``min_distrust``, on a scale where a seed by itself has ``1 - damping``.
+    and at least ``min_distrust``, on a scale where a seed by itself has ``1 - damping``. However
+    large the graph, no score falls short by more than ``tolerance`` times ``min_distrust``, or by
+    more than ``tolerance`` if there is no minimum.
 
     A url that is null or lacks ``://`` has an empty host and path, is no part of the graph and is
     allowed. Null or empty html has no links, and long html is searched whole. Null ids and repeated
@@ -50,7 +52,8 @@ def filter_urls(
     located = pages.select("page_id", _host().alias("host"), _url_part(2).alias("path"))
     ruled = located.select("*", _longest_rule(rules).alias("fit")).select(*located.columns, "fit.*")
 
-    scores = propagate(host_links(pages), _seeds(ruled), damping, tolerance)
+    negligible = tolerance * min_distrust if min_distrust > 0 else tolerance
+    scores = propagate(host_links(pages), _seeds(ruled), damping, negligible)
     scored = look_up(ruled, scores, ["host"], "left", stored=True)
     scored = scored.fillna(0.0, ["trust", "distrust"])
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
@@ -73,7 +76,9 @@ def propagate(
 
     ``seeds`` has ``host`` and a boolean ``trusted``. Each starts with a mass of 1. At every step a
     host keeps ``1 - damping`` of what arrives and shares the rest among its neighbours, if it has
-    any. Both walks advance in one join, until less than ``tolerance`` of the mass is on its way.
+    any. Both walks advance in one join, until the mass on its way is at most ``tolerance``, which
+    then bounds what any score lacks. That mass is summed over all hosts, since many small shares
+    may yet meet in one. The steps grow at most with the logarithm of the number of seeds.
     What a hub receives is summed before the shuffle, and its own links are never shuffled.
     """
     if not (0 <= damping < 1 and tolerance > 0):
@@ -88,8 +93,7 @@ def propagate(
         hubs = hot_keys(degrees, node, F.col("count"))
         steps = store(look_up(steps, degrees, node, stored=True, hot=hubs))
         arrivals = [store(seeds.select(node).distinct().withColumn("mass", F.lit(1.0)))]
-        negligible = tolerance * _mass(arrivals[0])
-        while _mass(arrivals[-1]) > negligible:
+        while _mass(arrivals[-1]) > tolerance:
             sent = look_up(steps, arrivals[-1], node, stored=True, hot=hubs)
             sent = sent.groupBy("trusted", F.col("next").alias("host"))
             share = F.col("mass") * damping / F.col("count")

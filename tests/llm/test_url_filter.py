@@ -89,6 +89,32 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     assert_same_rows(blocked, [("bad.test",), ("farm.org",), ("feeder.org",)])
 
 
+def judged_hosts(spark, targets, **options):
+    rows = [(1, f"http://{host}/", linking(*hosts)) for host, hosts in targets.items()]
+    judged = filter_urls(pages(spark, rows), {"com/": "allow", "bad.test/": "block"}, **options)
+    return {row.host: (row.verdict, row.distrust) for row in judged.collect()}
+
+
+def test_thousands_of_unlinked_seeds_change_no_verdict(spark):
+    chain = {"bad.test": [], "farm.org": ["bad.test"], "feeder.org": ["farm.org"]}
+    crowded = judged_hosts(spark, chain | {f"site{number}.com": [] for number in range(3000)})
+    assert crowded["feeder.org"] == ("block", pytest.approx(0.15 * 0.85**2))
+    assert {host: crowded[host] for host in chain} == judged_hosts(spark, chain)
+
+
+def test_distrust_that_is_spread_thin_still_adds_up(spark):
+    farms = {f"farm{number}.org": ["bad.test"] for number in range(2000)}
+    unlinked = {f"site{number}.com": [] for number in range(2000)}
+    judged = judged_hosts(spark, {"bad.test": [], "feeder.org": farms} | farms | unlinked)
+    assert judged["feeder.org"] == ("block", pytest.approx(0.15 * 0.85**2))
+
+
+def test_a_lower_threshold_is_followed_further(spark):
+    chain = {"bad.test": [], "a.org": ["bad.test"], "b.org": ["a.org"], "c.org": ["b.org"]}
+    judged = judged_hosts(spark, chain, min_distrust=1e-7, damping=0.01)
+    assert judged["c.org"] == ("block", pytest.approx(0.99 * 0.01**3))
+
+
 def test_no_rows_and_no_rules(spark):
     assert filter_urls(pages(spark, []), URL_RULES).isEmpty()
     assert filter_urls(pages(spark, [(1, "http://a.org/", "")]), {}).first().verdict == "allow"
