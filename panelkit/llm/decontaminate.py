@@ -1,20 +1,19 @@
 """Finding benchmark items in documents with SimHash, in DataFrame operations.
 
-1. Items and documents are cut into windows of about an item's length, and each window gets the
-   SimHash of its words. Items are cut at every word and documents only every few words, so that a
-   quoted item still covers one whole window of the document.
+1. Items and documents are cut into windows at every word, and each window gets the SimHash of its
+   words. An item's windows are so short that every passage close enough to it holds one of them
+   word for word. So a document's window is needed only if it opens like some window of an item.
 2. The items' fingerprints are indexed by blocks of their bits. Two fingerprints within the radius
    differ by at most ``radius // blocks`` bits in some block, and the index lists each block with
    all such variations, so an equi-join finds every one of them.
-3. A hit says where in the document the item would begin. That stretch, of exactly the item's
-   length, is compared with the item by the weighted Jaccard similarity of their shingles.
+3. A hit says where in the document the item would lie. Every stretch of the item's length around
+   there is compared with the item by the weighted Jaccard similarity of their shingles.
 
 The windows of the corpus are never shuffled: they are made, probed and dropped in one stage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, count, pairwise
@@ -30,10 +29,11 @@ from panelkit.storage.scratch import as_lookup, materialize
 
 SHINGLE_WORDS = 5
 
-# The words in a window, and the words from one window of a document to the next. An item takes the
-# largest size that it is sure to cover. Sizes are odd, so that no vote on a bit is tied.
-_STRIDES = {5: 1, 7: 2, 9: 4, 15: 4, 23: 4, 31: 4}
-_VOTERS = max(_STRIDES)
+# The words in a window. An item takes the largest size that is sure to survive the edits allowed.
+# Sizes are odd, so that no vote on a bit is tied.
+_SIZES = (SHINGLE_WORDS, 7, 9, 15, 23, 31)
+_VOTERS = max(_SIZES)
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -87,8 +87,8 @@ def find_contamination(
     """``doc_id``, ``contaminated``, ``item_ids`` and the best ``similarity`` found, for every row.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in lower case,
-    and a shingle weighs as much as it occurs. An item that is quoted word for word is always found,
-    anywhere in a text of any length; an edited one if one of its windows stays within the radius.
+    and a shingle weighs as much as it occurs. Every passage that is close enough to an item is
+    found, edited or not, anywhere in a text of any length.
     A similarity of exactly the minimum counts. Clean rows have no items and a similarity of 0.
 
     Null and empty texts are clean. Items of under five words, or none, have no shingle and match
@@ -164,17 +164,21 @@ def within_radius(probes: DataFrame, targets: DataFrame, matching: Matching) ->
     return pairs.where(distance <= matching.radius)
 
 
-def document_windows(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """``key``, all ``words`` of the text, and the ``start`` and ``fingerprint`` of each window."""
-    strides = array_literal([_STRIDES.get(size, 0) for size in range(_VOTERS + 1)], "int")
-    last = F.array_size("words") - F.col("size")
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, strides[F.col("size")]))
+def document_windows(docs: DataFrame, openings: DataFrame) -> DataFrame:
+    """``key``, all ``words`` of the text, and the ``start`` and ``fingerprint`` of its windows.
+
+    A window of a ``size`` starts at every word where an ``opening`` shingle listed with that size
+    does. The caller bounds the openings, which are broadcast.
+    """
+    last = F.array_size("words") - SHINGLE_WORDS
     windows = (
         docs.select(row_key(), _words())
-        .withColumn("size", F.explode(array_literal(sizes, "int")))
-        .withColumn("start", F.explode(starts))
+        .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("opening", _opening())
+        .join(F.broadcast(openings), "opening")
+        .where(F.col("start") + F.col("size") <= F.array_size("words"))
     )
-    return with_simhash(windows.select("key", "words", "start", _window()))
+    return with_simhash(windows.select("key", "words", "start", "opening", _window()))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -183,7 +187,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     items = items.groupBy("words").agg(F.collect_set(F.struct("item_id")).alias("ids"))
     items = items.withColumn("item", F.xxhash64("words"))
     items = materialize(items.coalesce(files_for(benchmark)))
-    targets = number_rows(_item_windows(items), ["size", "item", "offset"])
+    targets = number_rows(_item_windows(items, matching), ["size", "item", "offset"])
     per_part = max(1, matching.index_rows // sum(map(len, matching.variations())))
 
     firsts = range(1, max(targets.count(), 1) + 1, per_part)
@@ -193,35 +197,67 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 
 def _search(docs: DataFrame, items: DataFrame, targets: DataFrame, matching: Matching) -> DataFrame:
     """One scan of the documents for a bounded number of the items' windows."""
-    sizes = sorted(row.size for row in targets.select("size").distinct().collect())
-    hits = within_radius(document_windows(docs, sizes), targets.drop("row_no", "size"), matching)
-    begin = F.col("start") - F.col("offset")
-    first = F.greatest(begin, F.lit(0))
-    passage = F.slice("words", first + 1, begin + F.col("length") - first).alias("passage")
+    windows = document_windows(docs, targets.select("opening", "size").distinct())
+    indexed = targets.drop("row_no", "size").withColumnRenamed("opening", "item_opening")
+    # A window is also near its neighbours in the item, whose hits would only repeat the work.
+    hits = within_radius(windows, indexed, matching).where("opening = item_opening")
+    begin, length = F.col("start") - F.col("offset"), F.col("length")
+    first = F.greatest(begin - length, F.lit(0))
+    nearby = F.slice("words", first + 1, begin + 2 * length - first).alias("nearby")
     wanted = as_lookup(items.join(targets, "item", "left_semi").coalesce(files_for(items)))
-    pairs = hits.select("key", "item", passage).join(wanted, "item")
+    pairs = hits.select("key", "item", nearby, (begin - first).alias("begin")).join(wanted, "item")
+
+    def has_enough_words(column: str) -> Column:
+        lacking = F.array_size(F.array_except("words", column))
+        return lacking <= (1 - matching.min_similarity) * F.array_size("words")
 
     # Each word that a passage lacks costs it a shingle, which rules out chance hits before the
-    # shuffle. The rest are verified once, however many of their windows have hit.
-    lacking = F.array_size(F.array_except("words", "passage"))
-    pairs = pairs.where(lacking <= (1 - matching.min_similarity) * F.array_size("words")).distinct()
-    pairs = _as_shingles(_as_shingles(pairs, "words"), "passage")
-    shared = F.array_size(F.array_intersect("words", "passage"))
-    similarity = shared / (F.array_size("words") + F.array_size("passage") - shared)
+    # shuffle. Each other place is verified once, however many of its windows have hit.
+    pairs = pairs.where(has_enough_words("nearby")).distinct()
+    pairs = _with_passages(_as_shingles(pairs.withColumn("shingles", F.col("words")), "shingles"))
+    pairs = _as_shingles(pairs.where(has_enough_words("passage")), "passage")
+    shared = F.array_size(F.array_intersect("shingles", "passage"))
+    similarity = shared / (F.array_size("shingles") + F.array_size("passage") - shared)
     scored = with_computed_once(pairs, "similarity", similarity)
     close = scored.where(F.col("similarity") >= matching.min_similarity)
     return materialize(close.select("key", F.inline("ids"), "similarity").coalesce(files_for(docs)))
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
+def _with_passages(pairs: DataFrame) -> DataFrame:
+    """Each ``passage`` of the ``nearby`` words that starts within an item's length of ``begin``."""
+    begin, start, length = F.col("begin"), F.col("start"), F.array_size("words")
+    starts = F.sequence(F.greatest(begin, F.lit(1)) - length, begin + length)
+    first = F.greatest(start, F.lit(0))
+    passage = F.slice("nearby", first + 1, start + length - first)
+    return pairs.withColumn("start", F.explode(starts)).withColumn("passage", passage)
+
+
+def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
     length = F.array_size("words")
-    covered = (F.when(length >= size + stride - 1, size) for size, stride in _STRIDES.items())
-    sized = items.withColumns({"length": length, "size": F.greatest(*covered)})
+    items = items.withColumn("intact", _intact_words(matching.min_similarity))
+    fitting = (F.when(F.col("intact") >= size, size) for size in _SIZES)
+    sized = items.withColumns({"length": length, "size": F.greatest(F.lit(_SIZES[0]), *fitting)})
     windows = sized.withColumn("start", F.explode(F.sequence(F.lit(0), length - F.col("size"))))
-    hashed = with_simhash(windows.select("item", "length", "size", "start", _window()))
+    hashed = with_simhash(windows.select("item", "length", "size", "start", _opening(), _window()))
     return hashed.withColumnsRenamed({"start": "offset", "fingerprint": "target"})
 
 
+def _intact_words(min_similarity: float) -> Column:
+    """How many of an item's ``words`` in a row every passage that is close enough must quote.
+
+    The passage can afford only so many foreign shingles, and each seam between two quoted stretches
+    makes one for every length under a shingle's at which the item repeats no phrase. That bounds
+    the number of stretches, of which the longest has at least its share of the common shingles.
+    """
+    phrases = (_phrases("words", size) for size in range(1, SHINGLE_WORDS))
+    per_seam = sum((F.array_distinct(each) == each).cast("int") for each in phrases)
+    shingles = F.array_size("words") - (SHINGLE_WORDS - 1)
+    foreign = shingles * (1 - min_similarity) / (1 + min_similarity)
+    seams = F.coalesce(F.floor(F.try_divide(foreign, per_seam) + _ROUNDING), shingles)
+    common = min_similarity * (shingles + seams * per_seam)
+    return F.ceil(common / (seams + 1) - _ROUNDING) + (SHINGLE_WORDS - 1)
+
+
 def _words() -> Column:
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
@@ -231,16 +267,28 @@ def _window() -> Column:
     return F.slice("words", F.col("start") + 1, "size").alias("window")
 
 
+def _opening() -> Column:
+    words = (F.col("words")[F.col("start") + at] for at in range(SHINGLE_WORDS))
+    return F.xxhash64(*words).alias("opening")
+
+
+def _phrases(column: str, size: int) -> Column:
+    """The hash of every run of ``size`` words in a column."""
+    runs = F.greatest(F.array_size(column) - (size - 1), F.lit(0))
+    return F.transform(
+        F.slice(column, 1, runs), lambda _, at: F.xxhash64(F.slice(column, at + 1, size))
+    )
+
+
 def _as_shingles(rows: DataFrame, column: str) -> DataFrame:
     """Replace a column's words by their shingles, each numbered among its equals.
 
     The intersection of two such sets then sums the smaller counts, and their union the larger.
     """
-    runs = F.greatest(F.array_size(column) - (SHINGLE_WORDS - 1), F.lit(0))
-    shingles = F.transform(
-        F.slice(column, 1, runs), lambda _, at: F.xxhash64(F.slice(column, at + 1, SHINGLE_WORDS))
-    )
-    numbered = F.transform(
-        column, lambda each, at: F.xxhash64(each, at - F.array_position(column, each))
-    )
-    return rows.withColumn(column, F.sort_array(shingles)).withColumn(column, numbered)
+
+    def numbered(each: Column, at: Column) -> Column:
+        repeated = F.get(column, at - 1) == each
+        return F.xxhash64(each, F.when(repeated, at - F.array_position(column, each)).otherwise(-1))
+
+    rows = rows.withColumn(column, F.sort_array(_phrases(column, SHINGLE_WORDS)))
+    return rows.withColumn(column, F.transform(column, numbered))

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -93,6 +94,25 @@ def test_edited_and_cut_items_against_brute_force(spark):
         assert similarity in exact[number].values() and similarity >= exact[number][starts[number]]
 
 
+def test_every_close_quote_is_found_wherever_it_is_edited(spark):
+    # The items and their corrupted quotes are made up for the test.
+    rng = random.Random(4)
+    items = [prose(rng, length) for length in range(15, 60)] + [prose(rng, 50, "zo vy")]
+    texts, leaks = [], []
+    for number, item in enumerate(items):
+        for removed, added in product(range(4), repeat=2):
+            words = item.split()
+            at = rng.choice([len(words) // 2, rng.randrange(len(words))])
+            words[at : at + removed] = edited(rng, prose(rng, added), added).split()
+            text = " ".join([prose(rng, rng.choice([0, 1, 2, 3, 70])), *words, prose(rng, 3)])
+            if (best := max(similarities(text, item).values())) >= 0.75:
+                leaks.append((len(texts), True, [number], best))
+            texts.append(text)
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, benchmark(spark, enumerate(items))).where("contaminated")
+    assert sorted(found.collect()) == leaks and len(leaks) > 250
+
+
 def test_odd_rows(spark):
     rng = random.Random(3)
     item, other, long = prose(rng, 20), prose(rng, 30), prose(rng, 60_000)
