@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelkit.columns import REPORT_CELLS
+from panelkit.columns import RAW_PLACE, REPORT_CELLS
 from panelkit.operators.cleanse import cleanse
-from panelkit.streaming.job import ReportStreamJob, StreamJob, updates_to, with_batch_time
+from panelkit.operators.grouping import aggregate_within
+from panelkit.streaming.job import ReportStreamJob, StreamJob
+
+_REPORT = ("file_path", *REPORT_CELLS)
+# Files are matched by bucket, so that their list can be broadcast however many a batch brings.
+_FILE_BUCKETS = 1 << 16
 
 
 class CleanReports(ReportStreamJob):
@@ -31,9 +36,8 @@ class CleanReports(ReportStreamJob):
 class DistinctReports(StreamJob):
     """Passes each report on once, however often and however late it is sent again.
 
-    ``dropDuplicates`` would shuffle every copy of a row to the one task that owns it. An aggregate
-    folds the copies before the shuffle. Its state holds the times of the first and the last batch
-    that had the report, and the report is new exactly when those are the same batch.
+    No report may ever be forgotten, so Spark's state would be a second copy of the table, by
+    default on the heap. The table itself is the state, and takes each batch number at most once.
     """
 
     SCHEMA = """
@@ -42,6 +46,29 @@ class DistinctReports(StreamJob):
     """
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        is_new = F.min("batch_time") == F.max("batch_time")
-        seen = with_batch_time(rows).groupBy("file_path", *REPORT_CELLS).agg(is_new.alias("is_new"))
-        return {"distinct": updates_to(self.table.append, seen.where("is_new"))}
+        return {"distinct": rows.writeStream.foreachBatch(self.take)}
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Append those of the batch's reports that the table does not hold yet."""
+        if self.table.latest().includes(batch_id):
+            return
+        unseen = unseen_reports(batch, self.table.read())
+        # A place's reports compress best side by side, on disk and when they are shuffled again.
+        self.table.append(unseen.sortWithinPartitions(F.xxhash64(*RAW_PLACE)), step=batch_id)
+
+
+def unseen_reports(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``arrived`` reports that are not ``stored``, comparing all cells, nulls equal.
+
+    A report can only repeat one of its own file, so other stored files stay out of the shuffle.
+    """
+    bucket = F.pmod(F.xxhash64("file_path"), F.lit(_FILE_BUCKETS))
+    buckets = F.broadcast(arrived.select(bucket.alias("bucket")).distinct())
+    known = stored.join(buckets, bucket == F.col("bucket"), "left_semi")
+    both = arrived.select(*_REPORT, F.lit(False).alias("seen"))
+    both = both.union(known.select(*_REPORT, F.lit(True)))
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_REPORT).agg(F.max("seen").alias("seen"))
+
+    return aggregate_within(both, RAW_PLACE, fold).where(~F.col("seen")).drop("seen")

@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelkit.operators.cleanse import rejected, with_reason
@@ -83,11 +82,6 @@ class ReportStreamJob(StreamJob):
             screened.unpersist()
 
 
-def with_batch_time(rows: DataFrame) -> DataFrame:
-    """Add ``batch_time``, which tells batches apart. A replayed batch keeps its original time."""
-    return rows.withColumn("batch_time", F.current_timestamp())
-
-
 def updates_to(write: Callable[..., bool], aggregate: DataFrame) -> DataStreamWriter:
     """Hand the groups that each batch touches to a table's ``append`` or ``upsert``, exactly once.
 
