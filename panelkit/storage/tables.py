@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from panelkit.columns import DATE
 from panelkit.functions.dates import on_dates
+from panelkit.operators.grouping import partition_by
 from panelkit.storage.filesystem import Location
 from panelkit.storage.scratch import broadcast_limit, bytes_in_memory
 
@@ -35,8 +36,8 @@ class Commit:
     """One state of a table: its segments, oldest first, and the last step that it includes.
 
     ``facts`` are small things that a writer knows about the rows and would rather not scan for.
-    ``notes`` give each segment's ``dates`` and ``key_bytes``, as measured while it was written, and
-    ``last_dates`` are those of the last write.
+    ``notes`` give each segment's ``dates``, ``rows`` and ``key_bytes``, as measured while it was
+    written, and ``last_dates`` are those of the last write.
     """
 
     schema: str
@@ -147,7 +148,8 @@ class CommittedTable:
         dates = F.collect_set(day).cast("array<string>")
         dates = F.array_append(dates, F.when(F.count("*") > F.count(day), _NO_DATE))
         key_bytes = bytes_in_memory(rows.select(self._empty.key)).alias("key_bytes")
-        rows = rows.observe(seen, F.array_join(dates, " ").alias("dates"), key_bytes)
+        size = F.count("*").alias("rows")
+        rows = rows.observe(seen, F.array_join(dates, " ").alias("dates"), size, key_bytes)
 
         folders = ["month"] if self._empty.by_month else []
         if folders:
@@ -258,7 +260,11 @@ class KeyedTable(CommittedTable):
             else:
                 near = on_dates(changed_dates, self._date) if self._date in key else F.lit(True)
                 untouched = rows.where(~near.eqNullSafe(True))
-                rows = untouched.union(_newest(rows.where(near).union(changes), key))
+                size = sum(commit.notes[name].get("rows", 0) for name in commit.segments[first:])
+                # The calendar bounds a series, and its rows compress far better when kept together.
+                series = [name for name in key if name != self._date] or key
+                versions = partition_by(rows.where(near).union(changes), series, size)
+                rows = untouched.union(_newest(versions, key))
         # A deletion must be kept for as long as an older segment may still hold its key.
         return rows if first else rows.where(~F.col("_deleted"))
 

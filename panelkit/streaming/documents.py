@@ -13,6 +13,7 @@ from panelkit.columns import COUNTS, MEASURES, PANEL_KEY, PLACE
 from panelkit.functions.dates import on_dates
 from panelkit.operators.axis import axis_of, report_dates, spread_over_axis
 from panelkit.operators.documents import PANEL_SCHEMA
+from panelkit.operators.grouping import partition_by
 from panelkit.operators.panel import totals_and_rejects, with_increments
 from panelkit.storage.scratch import as_lookup
 from panelkit.streaming.job import ReportStreamJob
@@ -41,33 +42,43 @@ class DeltaDocuments(ReportStreamJob):
 
         known_dates = set(map(date.fromisoformat, commit.facts.get("dates", [])))
         arrived_dates = set(report_dates(arrived))
-        changed = changed_documents(self.table.read(), known_dates, arrived, arrived_dates)
+        size = arrived.select().union(self.table.written_rows().select()).count()
+        changed = changed_documents(self.table.read(), known_dates, arrived, arrived_dates, size)
         dates = sorted(map(str, known_dates | arrived_dates))
         self.table.upsert(changed, step=batch_id, facts={"dates": dates})
 
 
 def changed_documents(
-    stored: DataFrame, known_dates: set[date], arrived: DataFrame, arrived_dates: set[date]
+    stored: DataFrame,
+    known_dates: set[date],
+    arrived: DataFrame,
+    arrived_dates: set[date],
+    size: int = 0,
 ) -> DataFrame:
     """The documents that are new or different once the ``arrived`` totals join a stored panel.
 
     A date's total bears on its own documents and on the next date's increments. So only those dates
     and the ones just before them are read, and only for the places in the batch unless it brings a
     new date. A new place gets every date.
+
+    Both sides are shuffled together, once and by place. Their number of rows, if it is given as
+    ``size``, decides into how many tasks.
     """
     all_dates = sorted(known_dates | arrived_dates)
     changing = arrived_dates | {after for day, after in pairwise(all_dates) if day in arrived_dates}
     needed = changing | {day for day, after in pairwise(all_dates) if after in changing}
 
-    nearby = stored.where(on_dates(needed)).select(*PANEL_KEY, F.struct(*COUNTS).alias("stored"))
+    nearby = stored.where(on_dates(needed)).select(*PANEL_KEY, *COUNTS)
     if arrived_dates <= known_dates:
         nearby = nearby.join(as_lookup(arrived.select(*PLACE).distinct()), list(PLACE), "left_semi")
 
-    rows = nearby.join(arrived, list(PANEL_KEY), "full").fillna(0, list(MEASURES)).select(
+    both = nearby.unionByName(arrived.select(*PANEL_KEY, *MEASURES), allowMissingColumns=True)
+    sides = [F.max(name).alias(name) for name in (*COUNTS, *MEASURES)]
+    rows = partition_by(both, PLACE, size).groupBy(*PANEL_KEY).agg(*sides).select(
         *PANEL_KEY,
-        *[(F.col(m) + F.coalesce(f"stored.total_{m}", F.lit(0))).alias(m) for m in MEASURES],
-        "stored",
-        (F.count("stored").over(Window.partitionBy(*PLACE)) == 0).alias("new_place"),
+        *[(F.zeroifnull(m) + F.zeroifnull(f"total_{m}")).alias(m) for m in MEASURES],
+        F.when(F.isnotnull("total_confirmed"), F.struct(*COUNTS)).alias("stored"),
+        (F.count("total_confirmed").over(Window.partitionBy(*PLACE)) == 0).alias("new_place"),
     )
 
     axis = F.when(F.col("new_place"), axis_of(all_dates)).otherwise(axis_of(needed))

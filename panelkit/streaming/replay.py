@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelkit.sources.line_archive import restore_files
@@ -17,19 +17,23 @@ BATCHES = 3
 def replay_rows(job: StreamJob, rows: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Deliver all rows to the job in batches, dealt out by hash; return its table.
 
-    The job is stopped after each batch and started again from its saved progress.
+    The job is stopped after each batch and started again from its saved progress. Each batch is
+    written by a scan of its own, as a partitioned write would sort every input split in memory.
     """
     spark = rows.sparkSession
     folder = Location(spark, job.folder)
     waiting, inbox = folder / "waiting", folder / "inbox"
     batch = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(str(waiting))
 
     inbox.make_folder()
     stream = stream_parquet(spark, str(inbox), rows.schema)
-    for number, name in enumerate(name for name in waiting.names() if name.startswith("batch=")):
-        (waiting / name).move_to(inbox / f"batch-{number}")
-        job.run(stream)
+    for number in range(batches):
+        name, seen = f"batch-{number}", Observation()
+        dealt = rows.where(batch == number).observe(seen, F.count("*").alias("rows"))
+        dealt.write.parquet(str(waiting / name))
+        if seen.get["rows"]:
+            (waiting / name).move_to(inbox / name)
+            job.run(stream)
     return job.table.read()
 
 

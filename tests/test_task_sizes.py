@@ -71,3 +71,10 @@ def test_seen_reports_are_remembered_by_the_table_alone(plans_run_by, cores):
     plans = plans_run_by("stream_distinct_reports")
     assert "StateStore" not in plans
     assert most_tasks(plans, "province_state", "country_region") > cores
+
+
+def test_stored_documents_meet_a_batch_without_a_join(plans_run_by, cores, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = plans_run_by("stream_delta_documents")
+    assert "FullOuter" not in plans
+    assert most_tasks(plans, "state", "country") > cores
