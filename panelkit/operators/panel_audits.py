@@ -17,6 +17,7 @@ from panelkit.operators.axis import (
     with_axis_position,
 )
 from panelkit.operators.dashboard import dated
+from panelkit.operators.grouping import partition_by
 from panelkit.operators.panel import with_increments
 from panelkit.storage.scratch import materialize
 
@@ -78,7 +79,7 @@ def reconcile(stored: DataFrame, totals: DataFrame) -> DataFrame:
     counts = F.struct(*[F.col(name).cast("bigint").alias(name) for name in COUNTS])
     both = stored.where(on_dates(dates)).unionByName(totals, allowMissingColumns=True)
     sides = [F.max(name).alias(name) for name in (*COUNTS, *MEASURES)]
-    sparse = both.repartition(*PLACE).groupBy(*PANEL_KEY).agg(*sides).select(
+    sparse = partition_by(both, PLACE, both.count()).groupBy(*PANEL_KEY).agg(*sides).select(
         *PANEL_KEY,
         *MEASURES,
         F.when(F.isnotnull("total_confirmed"), counts).alias("old"),

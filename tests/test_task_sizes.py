@@ -78,3 +78,7 @@ def test_stored_documents_meet_a_batch_without_a_join(plans_run_by, cores, confi
     plans = plans_run_by("stream_delta_documents")
     assert "FullOuter" not in plans
     assert most_tasks(plans, "state", "country") > cores
+
+
+def test_reconciliation_takes_more_tasks_for_more_documents(plans_run_by, cores):
+    assert most_tasks(plans_run_by("store_reconciliation"), "state", "country") > cores
