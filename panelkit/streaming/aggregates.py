@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.columns import DATE, MEASURES, PANEL_KEY, PLACE
+from panelkit.functions.dates import on_dates
 from panelkit.jobs.totals_merge import TOTALS_SCHEMA
 from panelkit.operators.axis import report_dates
 from panelkit.operators.dashboard import sliding_weeks, type_feed
+from panelkit.operators.grouping import partition_by
 from panelkit.operators.panel import totals_and_rejects
 from panelkit.operators.series import thresholds_reached
 from panelkit.streaming.job import ReportStreamJob, StreamJob, updates_to
@@ -35,11 +37,14 @@ class DailyTotals(ReportStreamJob):
         arrived, rejects = totals_and_rejects(batch, self.aliases, [newest])
         self.quarantine.append(rejects, step=batch_id)
 
-        stored = self.table.read(report_dates(arrived)).withColumn("arrived", F.lit(False))
+        dates = report_dates(arrived)
+        written = self.table.written_rows().where(on_dates(dates))
+        size = arrived.select().union(written.select()).count()
+        stored = self.table.read(dates).withColumn("arrived", F.lit(False))
         both = arrived.withColumn("arrived", F.lit(True)).unionByName(stored)
         sums = [F.sum(name).alias(name) for name in (*MEASURES, "report_rows")]
         maxima = [F.max(name).alias(name) for name in ("last_received_at", "arrived")]
-        totals = both.groupBy(*PANEL_KEY).agg(*sums, *maxima)
+        totals = partition_by(both, PLACE, size).groupBy(*PANEL_KEY).agg(*sums, *maxima)
         self.table.upsert(totals.where("arrived"), step=batch_id)
 
 

@@ -82,3 +82,7 @@ def test_stored_documents_meet_a_batch_without_a_join(plans_run_by, cores, confi
 
 def test_reconciliation_takes_more_tasks_for_more_documents(plans_run_by, cores):
     assert most_tasks(plans_run_by("store_reconciliation"), "state", "country") > cores
+
+
+def test_live_totals_take_more_tasks_for_more_stored_rows(plans_run_by, cores):
+    assert most_tasks(plans_run_by("stream_daily_totals"), "state", "country") > cores
