@@ -11,9 +11,10 @@ from panelkit.columns import COUNTS, DATE, MEASURES, PANEL_KEY, PLACE, REJECT_CO
 from panelkit.functions.numbers import sum_or_zero
 from panelkit.operators.axis import by_date, date_axis, latest_date, spread_over_axis
 from panelkit.operators.cleanse import default_counts, with_location, with_reason
+from panelkit.operators.grouping import aggregate_within, partition_by
 from panelkit.operators.rows import repeat_rows
 from panelkit.sources.aliases import Aliases
-from panelkit.storage.scratch import materialize
+from panelkit.storage.scratch import materialize, materialize_counted
 
 PREVIOUS = tuple(f"previous_{measure}" for measure in MEASURES)
 
@@ -26,7 +27,12 @@ def measure_sums() -> list[Column]:
 
 def sum_reports(clean: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     """Daily totals: counties, feeds, spellings and repeated rows all add up."""
-    return clean.groupBy(*keys, DATE).agg(*measure_sums())
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, DATE).agg(*measure_sums())
+
+    # Reports are made per county, so at that grain there are about as many totals as rows.
+    return aggregate_within(clean, keys, add_up) if "county" in keys else add_up(clean)
 
 
 def screened_sums(
@@ -63,8 +69,9 @@ def densify_with_previous(
     """`densify`, with each measure's value on the report date before as ``previous_<measure>``."""
     totals = totals.select(*keys, DATE, *MEASURES)
     if axis is None:
-        totals = materialize(totals)
+        totals, size = materialize_counted(totals)
         axis = date_axis(totals)
+        totals = partition_by(totals, keys, size)
     cells = spread_over_axis(totals, axis, keys, lagged=MEASURES)
     return default_counts(cells, (*MEASURES, *PREVIOUS))
 

@@ -75,6 +75,12 @@ def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows.observe(seen, bytes_in_memory(rows).alias("size"))), seen.get["size"]
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows from the same pass."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
 def bytes_in_memory(rows: DataFrame) -> Column:
     """An aggregate: about how much room all columns of the rows would take in a broadcast."""
     texts = [F.col(name).cast("string") for name, kind in rows.dtypes if _varies_in_size(kind)]

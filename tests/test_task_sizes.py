@@ -86,3 +86,9 @@ def test_reconciliation_takes_more_tasks_for_more_documents(plans_run_by, cores)
 
 def test_live_totals_take_more_tasks_for_more_stored_rows(plans_run_by, cores):
     assert most_tasks(plans_run_by("stream_daily_totals"), "state", "country") > cores
+
+
+def test_counties_are_summed_and_sorted_in_sized_tasks(plans_run_by, cores):
+    plans = plans_run_by("county_daily_deltas")
+    assert most_tasks(plans, "county", "state", "country") > cores
+    assert not re.search(r"\(county#\d+, state#\d+, country#\d+, \d+\), ENSURE_REQUIREMENTS", plans)
