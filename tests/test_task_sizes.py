@@ -92,3 +92,9 @@ def test_counties_are_summed_and_sorted_in_sized_tasks(plans_run_by, cores):
     plans = plans_run_by("county_daily_deltas")
     assert most_tasks(plans, "county", "state", "country") > cores
     assert not re.search(r"\(county#\d+, state#\d+, country#\d+, \d+\), ENSURE_REQUIREMENTS", plans)
+
+
+@pytest.mark.parametrize("name", ["stream_daily_totals", "stream_file_replacements"])
+def test_a_replay_deals_out_its_batches_without_sorting(plans_run_by, name):
+    plans = plans_run_by(name)
+    assert "/waiting" in plans and "Sort [batch#" not in plans
