@@ -12,6 +12,7 @@ from panelkit.functions.text import csv_cells, matches, without_bom
 from panelkit.functions.update_times import parse_update_time
 from panelkit.operators.axis import spread_over_axis
 from panelkit.operators.cleanse import with_file_date, with_reason
+from panelkit.operators.grouping import aggregate_within
 from panelkit.operators.revisions import DELIVERY
 from panelkit.sources.line_archive import csv_lines
 from panelkit.sources.report_files import REPORT_HEADER
@@ -64,7 +65,11 @@ def infer_layouts(lines: DataFrame) -> DataFrame:
 
 def profile_files(reports: DataFrame) -> DataFrame:
     """Per file, how many rows there are and how many are rejected, incomplete or repeated."""
-    distinct = reports.groupBy(*reports.columns).agg(F.count("*").alias("copies"))
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    distinct = aggregate_within(reports, RAW_PLACE, count_copies)
 
     def rows_where(flawed: Column) -> Column:
         return sum_or_zero(F.when(flawed, F.col("copies")))

@@ -98,3 +98,9 @@ def test_counties_are_summed_and_sorted_in_sized_tasks(plans_run_by, cores):
 def test_a_replay_deals_out_its_batches_without_sorting(plans_run_by, name):
     plans = plans_run_by(name)
     assert "/waiting" in plans and "Sort [batch#" not in plans
+
+
+def test_a_profile_folds_only_hot_places_before_its_shuffle(plans_run_by, cores):
+    plans = plans_run_by("file_quality_profile")
+    assert most_tasks(plans, "province_state", "country_region") > cores
+    assert "Filter (xxhash64(province_state" in plans
