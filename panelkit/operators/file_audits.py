@@ -108,6 +108,10 @@ def delivery_calendar(reports: DataFrame) -> DataFrame:
 
 def repeated_places(reports: DataFrame) -> DataFrame:
     """Raw places that a file lists more than once, and by how much summing them overcounts."""
+    return aggregate_within(reports, RAW_PLACE, _repeated_listings)
+
+
+def _repeated_listings(reports: DataFrame) -> DataFrame:
     listing = ("file_path", *RAW_PLACE)
     versions = reports.groupBy(*listing, "last_update", *MEASURES).count()
     confirmed = F.coalesce("confirmed", F.lit(0)).cast("bigint")

@@ -104,3 +104,9 @@ def test_a_profile_folds_only_hot_places_before_its_shuffle(plans_run_by, cores)
     plans = plans_run_by("file_quality_profile")
     assert most_tasks(plans, "province_state", "country_region") > cores
     assert "Filter (xxhash64(province_state" in plans
+
+
+def test_repeated_places_are_counted_in_sized_tasks_unless_hot(plans_run_by, cores):
+    plans = plans_run_by("duplicate_report_audit")
+    assert most_tasks(plans, "province_state", "country_region") > cores
+    assert "Filter (xxhash64(province_state" in plans
