@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.columns import DATE, MEASURES
 from panelkit.operators.axis import report_dates
 from panelkit.operators.cleanse import with_location, with_reason
+from panelkit.operators.grouping import partition_by
 from panelkit.operators.panel import measure_sums
 from panelkit.operators.revisions import DELIVERY, with_current
 from panelkit.sources.aliases import Aliases
@@ -59,10 +60,18 @@ def _ledger_entries(reports: DataFrame, aliases: Aliases) -> DataFrame:
 
 
 def _totals(ledger: DataFrame) -> DataFrame:
-    """Every key in the ledger; one that only replaced deliveries had comes with no source files."""
-    entries = with_current(ledger).dropna(subset="country")
+    """Every key in the ledger; one that only replaced deliveries had comes with no source files.
+
+    A distinct count of files would hold nearly every entry of an input split in memory. A file has
+    one current delivery, with at most one entry per country and batch, so the first of those stands
+    for the file. They are found in tasks of a bounded size.
+    """
+    share = (*DELIVERY, "country")
+    entries = partition_by(with_current(ledger).dropna(subset="country"), share, ledger.count())
+    part = F.row_number().over(Window.partitionBy(*share).orderBy(DATE))
+    entries = entries.withColumn("first", part == 1)
     current = F.col("current")
     return entries.groupBy("country", DATE).agg(
         *[F.sum(F.when(current, F.col(measure))).alias(measure) for measure in MEASURES],
-        F.count_distinct(F.when(current, F.col("file_path"))).alias("source_files"),
+        F.count_if(current & F.col("first")).alias("source_files"),
     )

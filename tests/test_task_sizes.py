@@ -100,6 +100,18 @@ def test_a_replay_deals_out_its_batches_without_sorting(plans_run_by, name):
     assert "/waiting" in plans and "Sort [batch#" not in plans
 
 
+def test_source_files_are_counted_in_sized_tasks(plans_run_by, cores, tmp_path):
+    feeds = [f"feed-{number}" for number in range(12 * cores)]
+    places = [(state, country) for state in "ABCD" for country in ("Aland", "Borea")]
+    reports = [report(*place, 1, 5, feed=feed) for feed in feeds for place in places]
+    newer = [report(name, "Aland", 1, 7, feed=feed, hour=9) for feed in feeds[1:] for name in "AB"]
+    write_warehouse(tmp_path, {"daily_reports": reports, "report_revisions": newer})
+
+    plans = plans_run_by("stream_file_replacements")
+    assert most_tasks(plans, "file_path", "received_at", "country") > cores
+    assert "count(distinct" not in plans
+
+
 def test_a_profile_folds_only_hot_places_before_its_shuffle(plans_run_by, cores):
     plans = plans_run_by("file_quality_profile")
     assert most_tasks(plans, "province_state", "country_region") > cores
